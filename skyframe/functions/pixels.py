@@ -45,11 +45,6 @@ def to_half(value: Column) -> Column:
     )
 
 
-def normalise(pixels: Column | str, minimum: Column, maximum: Column) -> Column:
-    """A line's pixels as archives hold them: rescaled, then rounded to half precision."""
-    return F.transform(F.transform(pixels, lambda pixel: rescale(pixel, minimum, maximum)), to_half)
-
-
 def padded_slice(pixels: Column, first: Column, length: Column) -> Column:
     """Exactly ``length`` pixels from 0-based ``first``, null where the line is short or absent."""
     blanks = F.array_repeat(F.lit(None).cast("float"), length)

@@ -66,10 +66,11 @@ def with_product(lines: DataFrame, products: DataFrame, *columns: str) -> DataFr
     return lines.join(products.select("product_id", *columns).distinct(), "product_id")
 
 
-def normalise_lines(bounded: DataFrame) -> DataFrame:
-    """Lines ``with_channel_bounds``, their pixels mapped to 0..1 in half precision as archives hold them."""
-    normalised = pixels.normalise("pixels", F.col("minimum"), F.col("maximum"))
-    return bounded.withColumn("pixels", normalised).drop("minimum", "maximum")
+def normalise_lines(bounded: DataFrame, half_precision: bool = True) -> DataFrame:
+    """Lines ``with_channel_bounds``, with their pixels mapped to 0..1. Archives hold them in half precision."""
+    scaled = F.transform("pixels", lambda pixel: pixels.rescale(pixel, F.col("minimum"), F.col("maximum")))
+    stored = F.transform(scaled, pixels.to_half) if half_precision else scaled
+    return bounded.withColumn("pixels", stored).drop("minimum", "maximum")
 
 
 def to_pixels(lines: DataFrame) -> DataFrame:

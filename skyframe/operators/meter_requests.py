@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions import csv_text, times
 from skyframe.functions.numbers import parse_finite, parse_whole
-from skyframe.operators.relational import computed_once, expand_range, newest
+from skyframe.operators.relational import computed_once, expand_range, newest, not_matching
 from skyframe.presets import METER_ENDPOINTS, METER_REFUSALS
 
 SLOT = ("request_id", "slot_start")
@@ -129,6 +129,17 @@ def reading_records(replies: DataFrame) -> DataFrame:
     return _typed(records, ["energy_wh", "voltage"])
 
 
+def failed_slots(answered: DataFrame) -> DataFrame:
+    """The answered slots that did not get a good reply, with their ``outcome``."""
+    return answered.select(*SLOT, "status", outcome().alias("outcome")).where("outcome != 'ok'")
+
+
+def served_readings(answered: DataFrame) -> DataFrame:
+    """The readings of the requests whose slots were all answered well. One bad slot fails its whole request."""
+    served = not_matching(answered, failed_slots(answered), ["request_id"])
+    return reading_records(served.select("request_id", "period_mins", "slot_start", "status", "body")).drop("status")
+
+
 def system_records(replies: DataFrame) -> DataFrame:
     """The typed entries of the system lists in the good replies."""
     records = csv_records(good_replies(replies), ["ss_id", "owner_name", "latitude", "longitude", "kwp"])

@@ -158,7 +158,8 @@ def map_batches(
 ) -> DataFrame:
     """Run ``work`` on Arrow batches, giving the ``keep`` columns and those declared in ``added``.
 
-    ``work`` yields pairs: for each output row the batch row that it comes from, and the added columns.
+    ``work`` yields pairs: for each output row the batch row that it comes from, and the added columns,
+    in which NaN becomes null.
     """
     added_fields = StructType.fromDDL(added)
     added_types = to_arrow_schema(added_fields)
@@ -169,7 +170,7 @@ def map_batches(
             for origins, columns in work(batch):
                 origins = pa.array(origins, pa.int64())
                 kept = [batch[name].take(origins) for name in keep]
-                made = [pa.array(columns[field.name], field.type) for field in added_types]
+                made = [pa.array(columns[field.name], field.type, from_pandas=True) for field in added_types]
                 yield pa.RecordBatch.from_arrays(kept + made, names)
 
     ship_package(rows.sparkSession)

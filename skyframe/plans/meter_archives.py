@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from skyframe import storage
 from skyframe.functions import names, times
 from skyframe.operators import meter_requests, meters
-from skyframe.operators.relational import newest, not_matching, only
+from skyframe.operators.relational import local_table, newest, not_matching, only
 from skyframe.plans import Output
 from skyframe.plans.summaries import Summary
 from skyframe.presets import DEFAULT_OWNER, METER_MONTH_OFFSET_HOURS, SYSTEMS_ENDPOINT
 from skyframe.sources.archive import Archive, Folder, Layout
 from skyframe.sources.meter_api import MeterTransport
 from skyframe.sources.reports import Reports
+from skyframe.sources.tables import SCHEMAS
 from skyframe.workspace import scratch
 
 
@@ -123,6 +124,15 @@ def merge_corrections(readings: DataFrame, root: str) -> Output:
     return output
 
 
+def window_requests(
+    spark: SparkSession, start: dt.datetime, end: dt.datetime, periods: Iterable[int], now: dt.datetime
+) -> DataFrame:
+    """A request per period for one window. Its id follows from those, so asking again adds nothing."""
+    bounds = dict(zip(("start_at", "end_at", "submitted_at"), map(times.as_utc, (start, end, now))))
+    requests = local_table(spark, ({"period_mins": period, **bounds} for period in set(periods)), SCHEMAS["build_requests"])
+    return requests.withColumn("request_id", F.xxhash64("start_at", "end_at", "period_mins"))
+
+
 def serve_requests(
     requests: DataFrame, transport: MeterTransport, systems: DataFrame, root: str, owner: str = DEFAULT_OWNER
 ) -> Output:
@@ -136,14 +146,9 @@ def serve_requests(
     reports.write("rejected", meter_requests.validate(requests).where("error IS NOT NULL").select("request_id", "error"))
     pending = not_matching(requests, archive.read(), ["request_id"])
     with scratch(archive.spark) as keep:
-        replies = transport.answer(meter_requests.plan_slots(pending))
-        replies = keep(replies.withColumn("outcome", meter_requests.outcome()))
-        failed = replies.where("outcome != 'ok'").select(*meter_requests.SLOT, "status", "outcome")
-        reports.write("failed_slots", failed)
-        served = not_matching(replies, failed, ["request_id"])
-        records = meters.of_owner(meter_requests.reading_records(served), systems, owner).select(
-            "request_id", "period_mins", "slot_start", "ss_id", "date", "energy_wh", "voltage", "note"
-        )
+        answered = keep(transport.answer(meter_requests.plan_slots(pending)))
+        reports.write("failed_slots", meter_requests.failed_slots(answered))
+        records = keep(meters.of_owner(meter_requests.served_readings(answered), systems, owner))
         reports.quarantine("bad_dates", meters.undated(records))
         archive.append(meters.dated(records))
     return output

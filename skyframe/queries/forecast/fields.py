@@ -21,6 +21,23 @@ GFS_COLUMNS = (
 )
 
 
+def variable_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The GFS values on the level types that are archived, under the names that they have in the cube."""
+    return cubes.rename_gfs_variables(Tables(spark, data_dir)["nwp_fields"].where("model = 'gfs'"))
+
+
+def cell_coords_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All forecast values with the latitude and longitude of their cell, null where the grid lacks it."""
+    tables = Tables(spark, data_dir)
+    return cubes.with_cell_coordinates(tables["nwp_fields"], tables["grid_cells"])
+
+
+def ensemble_stats(spark: SparkSession, data_dir: str, sample: bool = False) -> DataFrame:
+    """The mean and standard deviation over the members of every ensemble run's last delivery, in all cells."""
+    members = cubes.merge_copies(cubes.latest_deliveries(Tables(spark, data_dir)["nwp_fields"]).where("member > 0"))
+    return cubes.ensemble_statistics(members, [name for name in cubes.POINT if name != "member"], sample)
+
+
 def cube_merge(spark: SparkSession, data_dir: str, variables: Sequence[str] = GFS_COLUMNS, strict: bool = False) -> DataFrame:
     """The GFS variables aligned on their shared coordinates, with a column for each."""
     fields = Tables(spark, data_dir)["nwp_fields"].where("model = 'gfs' AND member = 0")

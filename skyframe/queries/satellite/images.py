@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyframe.operators import bands, holes, image_quality, imagery, models
-from skyframe.presets import STORE_WIDTH
+from skyframe.presets import QUALITY_REGION, STORE_WIDTH, Box
 from skyframe.sources.reports import Reports
 from skyframe.sources.tables import Tables
 from skyframe.streaming import scans as scan_streams
@@ -17,6 +17,31 @@ def image_null_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return image_quality.score_images(Tables(spark, data_dir)["sat_lines"])
 
 
+def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: how many decoded images miss more than 5% of the quality region."""
+    return image_null_fraction(spark, data_dir).groupBy("variable").agg(*image_quality.failure_totals())
+
+
+def roi_slice(spark: SparkSession, data_dir: str, region: Box = QUALITY_REGION) -> DataFrame:
+    """The pixels of all images inside a rectangle of geostationary coordinates."""
+    lines = imagery.distinct_lines(imagery.cut_region(Tables(spark, data_dir)["sat_lines"], region))
+    return imagery.to_located_pixels(lines).select(*imagery.LINE, "x_idx", "y_geostationary", "x_geostationary", "value")
+
+
+def channel_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the known channels mapped to 0..1, in single precision where archives use half."""
+    tables = Tables(spark, data_dir)
+    lines = imagery.with_channel_bounds(imagery.distinct_lines(tables["sat_lines"]), imagery.read_channels(tables["sat_channels"]))
+    return imagery.normalise_lines(lines, half_precision=False).select(*imagery.LINE, "pixels")
+
+
+def channel_reindex(spark: SparkSession, data_dir: str, channel_group: str = "nonhrv") -> DataFrame:
+    """A row per pixel and channel of one group, in which a channel that a scan lacks is all missing."""
+    tables = Tables(spark, data_dir)
+    channels = imagery.read_channels(tables["sat_channels"], channel_group)
+    return imagery.reindex_channels(tables["sat_lines"], [channel.variable for channel in channels])
+
+
 def image_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A NumPy calculation run over every two-dimensional image: its roughness, which shows striping."""
     return bands.roughness(Tables(spark, data_dir)["sat_lines"])

@@ -37,6 +37,12 @@ def single_entry_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.select("product_id", "n_data_files", "accepted", "data_file").distinct()
 
 
+def scan_time_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time and month under which each product is stored."""
+    products = catalogue.with_scan_time(Tables(spark, data_dir)["sat_products"])
+    return products.select("product_id", "sensing_end", "scan_time", "partition_month").distinct()
+
+
 def new_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scans that a resumed download still needs, each with the product and file to fetch."""
     tables = Tables(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyframe.operators import meter_requests
+from skyframe.sources.meter_api import RecordedReplies
 from skyframe.sources.reports import Reports
 from skyframe.sources.tables import Tables
 from skyframe.workspace import new_folder
@@ -40,3 +41,10 @@ def pv_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots that still lack a usable reply, so that a restart asks only for those."""
     tables = Tables(spark, data_dir)
     return meter_requests.refetch_plan(tables.requests("pv_readings"), tables["pv_responses"])
+
+
+def meter_readings_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings, of all owners, that the API serves for each request whose slots all succeed."""
+    tables = Tables(spark, data_dir)
+    slots = meter_requests.plan_slots(tables.requests("pv_readings"))
+    return meter_requests.served_readings(RecordedReplies(tables["pv_responses"]).answer(slots))

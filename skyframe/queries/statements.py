@@ -23,13 +23,12 @@ def _definitions(text: str) -> dict[str, str]:
     return found
 
 
-def load(path: Path) -> str:
-    """One file as a complete statement over the input tables."""
-    text = path.read_text()
+def complete(text: str) -> str:
+    """A statement with the definitions that it uses, so that it reads only the input tables."""
     shared = ",\n".join(f"{name} AS (\n{definition})" for name, definition in _definitions(text).items())
     return f"WITH {shared}\nSELECT * FROM (\n{text})" if shared else text
 
 
 def load_all() -> dict[str, str]:
     """Every statement, by the name of the query whose result it states."""
-    return {path.stem: load(path) for path in sorted(_HERE.glob("*/*.sql")) if path.parent != _COMMON}
+    return {path.stem: complete(path.read_text()) for path in sorted(_HERE.glob("*/*.sql")) if path.parent != _COMMON}

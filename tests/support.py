@@ -8,8 +8,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from skyframe.queries import statements
 from skyframe.sources.tables import SCHEMAS
 
 
@@ -27,6 +31,22 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def shared_rows(name: str, data_dir: str | Path) -> list[dict]:
+    """The rows of one of the SQL definitions that the statements share."""
+    return run_sql(statements.complete(f"-- uses: {name}\nSELECT * FROM {name}\n"), data_dir).to_pylist()
+
+
+def read_rows(data_dir: str | Path, name: str) -> list[dict]:
+    """The rows of an input table."""
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
+def write_rows(path: Path, name: str, rows: list[dict]) -> None:
+    """Write rows to a Parquet file with the schema of the input table ``name``."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))), path)
+
+
 def rows_of(table: DataFrame | pa.Table | list) -> list[tuple]:
     """Any result as a list of plain tuples."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
