@@ -43,9 +43,3 @@ def to_half(value: Column) -> Column:
         .otherwise(split - (split - wide))
         .cast("float")
     )
-
-
-def padded_slice(pixels: Column, first: Column, length: Column) -> Column:
-    """Exactly ``length`` pixels from 0-based ``first``, null where the line is short or absent."""
-    blanks = F.array_repeat(F.lit(None).cast("float"), length)
-    return F.coalesce(F.slice(F.concat(F.slice(pixels, first + 1, length), blanks), 1, length), blanks)

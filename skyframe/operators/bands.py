@@ -6,14 +6,14 @@ line is repeated. So one large image is spread over the cluster like many small
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyframe.functions import pixels
 from skyframe.functions.numbers import floor_div, span
 from skyframe.operators.imagery import IMAGE, LINE, distinct_lines
 from skyframe.operators.relational import map_batches
@@ -24,12 +24,12 @@ WHOLE_AXIS = -1
 # The imager's largest picture, the high-resolution channel's full disc.
 LARGEST_IMAGE_PIXELS = 11_136 * 11_136
 
+_PIXELS_AT_ONCE = 1 << 22
+
 Calculation = Callable[[np.ndarray], Sequence[float]]
 
 
-def to_bands(
-    lines: DataFrame, band_lines: int, above: int = 0, below: int = 0, image: Sequence[str] = IMAGE
-) -> DataFrame:
+def to_bands(lines: DataFrame, band_lines: int, above: int = 0, below: int = 0) -> DataFrame:
     """A row per image and ``band``, with its distinct ``lines`` (``y_idx``, ``pixels``) in order.
 
     A band also gets a margin of ``above`` lines before its own and ``below`` lines after them.
@@ -40,8 +40,8 @@ def to_bands(
     else:
         bands = span(floor_div(F.greatest(y_idx - below, F.lit(0)), band_lines), floor_div(y_idx + above, band_lines))
     return (
-        lines.select(*image, y_idx, "pixels", F.explode(bands.cast("array<int>")).alias("band"))
-        .groupBy(*image, "band")
+        lines.select(*IMAGE, y_idx, "pixels", F.explode(bands.cast("array<int>")).alias("band"))
+        .groupBy(*IMAGE, "band")
         .agg(F.sort_array(F.collect_set(F.struct("y_idx", "pixels"))).alias("lines"))
     )
 
@@ -52,7 +52,7 @@ class FlatBands:
     def __init__(self, batch: pa.RecordBatch):
         lines = batch["lines"].flatten()
         # Per line: the batch row that it is in, that row's band, its y_idx, and its place in `values`.
-        self.row = batch["lines"].value_parent_indices().to_numpy()
+        self.row = np.repeat(np.arange(batch.num_rows), batch["lines"].value_lengths().to_numpy())
         self.band = batch["band"].to_numpy()[self.row]
         self.y_idx = lines.field("y_idx").to_numpy().astype(np.int64)
         self.lengths = lines.field("pixels").value_lengths().to_numpy().astype(np.int64)
@@ -146,44 +146,64 @@ def roughness(lines: DataFrame, band_lines: int = BAND_LINES) -> DataFrame:
     return sums.select(*IMAGE, "height", "width", *means)
 
 
-def to_tiles(lines: DataFrame, tile_rows: int, tile_cols: int, image: Sequence[str] = IMAGE) -> DataFrame:
+def to_tiles(lines: DataFrame, tile_rows: int, tile_cols: int) -> DataFrame:
     """Cut each image's dense rectangle into tiles, with null for missing pixels; -1 is a whole axis."""
     if any(size < 1 and size != WHOLE_AXIS for size in (tile_rows, tile_cols)):
         raise ValueError("tile sizes must be positive or -1")
-    height, width = F.col("height"), F.col("width")
-    down = height if tile_rows == WHOLE_AXIS else F.lit(tile_rows)
-    across = width if tile_cols == WHOLE_AXIS else F.lit(tile_cols)
-    top = F.col("band") * down
-    n_rows = F.least(down, height - top)
-
-    def line(y_idx: Column) -> Column:
-        return F.get("lines", F.array_position("lines.y_idx", y_idx).cast("int") - 1)["pixels"]
-
-    def tile(left: Column) -> Column:
-        n_cols = F.least(across, width - left)
-        parts = F.transform(F.sequence(top, top + n_rows - 1), lambda y: pixels.padded_slice(line(y), left, n_cols))
-        return F.struct(n_cols.alias("n_cols"), pixels.without_nan(F.flatten(parts)).alias("pixels"))
-
-    return (
-        lines.groupBy(*image)
+    down = F.col("height") if tile_rows == WHOLE_AXIS else F.lit(tile_rows)
+    dense_bands = (
+        lines.groupBy(*IMAGE)
         .agg((F.max("y_idx") + 1).alias("height"), F.max(F.size("pixels")).alias("width"))
-        .where(width > 0)
-        .withColumn("band", F.explode(span(0, floor_div(height - 1, down).cast("int"))))
-        .join(to_bands(lines, tile_rows, image=image), [*image, "band"], "left")
-        .select(
-            *image,
-            F.col("band").alias("tile_y"),
-            n_rows.alias("n_rows"),
-            F.posexplode(F.transform(F.sequence(F.lit(0), width - 1, across), tile)).alias("tile_x", "tile"),
-        )
-        .select(*image, "tile_y", "tile_x", "n_rows", "tile.*")
+        .where("width > 0")
+        .withColumn("band", F.explode(span(0, floor_div(F.col("height") - 1, down).cast("int"))))
+        .withColumn("n_rows", F.least(down, F.col("height") - F.col("band") * down))
+        # The bands hold all the pixels, so they must stay spread however small Spark guesses them to be.
+        .join(to_bands(lines, tile_rows).hint("merge"), [*IMAGE, "band"], "left")
+        .withColumn("lines", F.coalesce("lines", F.array()))
     )
-
-
-def from_tiles(tiles: DataFrame, tile_rows: int, tile_cols: int, image: Sequence[str] = IMAGE) -> DataFrame:
+    work = functools.partial(_cut_tiles, tile_rows=tile_rows, tile_cols=tile_cols)
+    return map_batches(dense_bands, IMAGE, "tile_y int, tile_x int, n_rows int, n_cols int, pixels array<float>", work)
+
+
+def _cut_tiles(batch: pa.RecordBatch, tile_rows: int, tile_cols: int):
+    # Padding can make bands far larger than their lines, so the batch is taken in parts of bounded output.
+    sizes = batch["n_rows"].to_numpy().astype(np.int64) * batch["width"].to_numpy()
+    _, firsts, counts = np.unique(np.cumsum(sizes) // _PIXELS_AT_ONCE, return_index=True, return_counts=True)
+    for first, count in zip(firsts, counts):
+        part = batch.slice(first, count)
+        flat, n_rows, width = FlatBands(part), part["n_rows"].to_numpy(), part["width"].to_numpy()
+        across = width if tile_cols == WHOLE_AXIS else np.full_like(width, tile_cols)
+        band, tile_x, first_tile = _enumerate_each(-(-width // across))
+        n_cols = np.minimum(across[band], width[band] - tile_x * across[band])
+        offsets = np.concatenate([[0], np.cumsum(n_rows[band] * n_cols)])
+
+        # Each line falls into pieces, one per tile, and each piece moves to its place as a whole.
+        line, piece_x, _ = _enumerate_each(-(-flat.lengths // across[flat.row]))
+        tile, left = first_tile[flat.row[line]] + piece_x, piece_x * across[flat.row[line]]
+        target = offsets[tile] + (flat.y_idx - flat.band * tile_rows)[line] * n_cols[tile]
+        moves = np.repeat(target - flat.starts[line] - left, np.minimum(n_cols[tile], flat.lengths[line] - left))
+        values = np.full(offsets[-1], np.nan, np.float32)
+        values[np.arange(len(moves)) + moves] = flat.values
+        columns = {
+            "tile_y": part["band"].to_numpy()[band],
+            "tile_x": tile_x,
+            "n_rows": n_rows[band],
+            "n_cols": n_cols,
+            "pixels": pa.ListArray.from_arrays(offsets, pa.array(values, from_pandas=True)),
+        }
+        yield first + band, columns
+
+
+def _enumerate_each(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For owners of ``counts`` items each: every item's owner and place in it, and every owner's first item."""
+    owner, firsts = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
+    return owner, np.arange(len(owner)) - firsts[owner], firsts
+
+
+def from_tiles(tiles: DataFrame, tile_rows: int, tile_cols: int) -> DataFrame:
     """The reverse of ``to_tiles`` with the same sizes: a row per pixel of each dense image."""
     return tiles.select("*", F.posexplode("pixels").alias("at", "value")).select(
-        *image,
+        *IMAGE,
         (F.col("tile_y") * tile_rows + floor_div("at", F.col("n_cols"))).cast("int").alias("y_idx"),
         (F.col("tile_x") * tile_cols + F.col("at") % F.col("n_cols")).alias("x_idx"),
         "value",

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from skyframe.functions import names, times
 from skyframe.functions.numbers import finite_or_null, is_finite
-from skyframe.operators.relational import count_before, matching, newest
+from skyframe.operators.relational import count_before, newest
+from skyframe.workspace import materialize
 
 RUN = ("model", "init_time")
 FIELD = ("step_hours", "member", "variable", "level_type", "level", "step_type")
@@ -37,7 +38,7 @@ def merge_copies(fields: DataFrame, key: Sequence[str] = POINT) -> DataFrame:
 
 def latest_deliveries(fields: DataFrame) -> DataFrame:
     """The rows of each run's highest delivery, since a reissue replaces a run whole."""
-    latest = fields.groupBy(*RUN).agg(F.max("delivery").alias("delivery"))
+    latest = materialize(fields.groupBy(*RUN).agg(F.max("delivery").alias("delivery")))
     return fields.join(latest, [*RUN, "delivery"], "left_semi").select(*fields.columns)
 
 
@@ -99,12 +100,12 @@ def to_wide(fields: DataFrame, variables: Sequence[str], strict: bool = False) -
 def conflicts(fields: DataFrame) -> DataFrame:
     """The points whose copies disagree. The costly distinct counts run on those few points alone."""
     finite = fields.where(is_finite("value"))
-    values = F.count_distinct("value")
+    disputed = materialize(merge_copies(finite).where("has_conflict").select(*POINT))
     return (
-        matching(finite, merge_copies(finite).where("has_conflict"), POINT)
+        finite.join(disputed, list(POINT), "left_semi")
         .groupBy(*POINT)
         .agg(
-            values.cast("int").alias("n_values"),
+            F.count_distinct("value").cast("int").alias("n_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             (F.count_distinct("delivery", "value") > F.count_distinct("delivery")).alias("within_delivery"),
@@ -119,7 +120,7 @@ def stack_levels(fields: DataFrame) -> DataFrame:
     cube = count_before(merge_copies(on_levels, [*RUN, *order]).drop("has_conflict"), RUN, order, "position")
     axes = {"step_idx": "step_hours", "level_idx": "level"}
     ranks = {name: F.dense_rank().over(Window.partitionBy(*RUN).orderBy(axis)) - 1 for name, axis in axes.items()}
-    planes = cube.select(*RUN, *axes.values()).distinct().withColumns(ranks)
+    planes = materialize(on_levels.select(*RUN, *axes.values()).distinct().withColumns(ranks))
     return cube.join(planes, [*RUN, *axes.values()]).select(*RUN, *order, "value", *axes, "position")
 
 
@@ -151,25 +152,36 @@ def run_completeness(fields: DataFrame) -> DataFrame:
     A run is short of a variable or step if it counts fewer fields there than the model does. That
     needs no list of every run against every field.
     """
-    per_run = fields.groupBy(*RUN, *FIELD).agg((F.count_if(is_finite("value")) > 0).alias("present"))
+    per_run = materialize(fields.groupBy(*RUN, *FIELD).agg((F.count_if(is_finite("value")) > 0).alias("present")))
     present = per_run.where("present")
-    expected = present.select("model", *FIELD).distinct()
-    report = (
-        per_run.groupBy(*RUN)
-        .agg(F.count_if("present").alias("n_present"))
-        .join(expected.groupBy("model").agg(F.count("*").alias("n_expected")), "model", "left")
-    )
-    for name, axis in {"short_variables": "variable", "short_steps": "step_hours"}.items():
-        due = expected.groupBy("model", axis).count()
-        complete = present.groupBy(*RUN, axis).count().join(due, ["model", axis, "count"])
-        short = F.array_except(F.coalesce("due", F.array()), F.coalesce("complete", F.array()))
-        report = (
-            report.join(due.groupBy("model").agg(F.collect_list(axis).alias("due")), "model", "left")
-            .join(complete.groupBy(*RUN).agg(F.collect_list(axis).alias("complete")), list(RUN), "left")
-            .withColumn(name, F.sort_array(short))
-            .drop("due", "complete")
+    axes = ["variable", "step_hours"]
+
+    def counts(rows: DataFrame, *key: str) -> DataFrame:
+        """Fields per key and variable (with a null step), and per key and step (with a null variable)."""
+        counted = rows.groupingSets([[*key, axis] for axis in axes], *key, *axes).count()
+        return counted.select(*key, F.struct(*axes).alias("part"), "count")
+
+    def totals(name: str, listed: Column) -> list[Column]:
+        size = F.sum(F.when(F.col("part.variable").isNotNull(), F.col("count"))).alias(f"n_{name}")
+        return [size, F.collect_list(F.when(listed, F.col("part"))).alias(name)]
+
+    due = counts(present.select("model", *FIELD).distinct(), "model")
+    held = counts(present, *RUN).join(due.withColumnRenamed("count", "due"), ["model", "part"])
+    short = F.array_except(F.coalesce("expected", F.array()), F.coalesce("present", F.array()))
+    return (
+        per_run.select(*RUN)
+        .distinct()
+        .join(due.groupBy("model").agg(*totals("expected", F.lit(True))), "model", "left")
+        .join(held.groupBy(*RUN).agg(*totals("present", F.col("count") == F.col("due"))), list(RUN), "left")
+        .select(
+            *RUN,
+            "n_expected",
+            "n_present",
+            F.sort_array(F.array_compact(short["variable"])).alias("short_variables"),
+            F.sort_array(F.array_compact(short["step_hours"])).alias("short_steps"),
         )
-    return report.fillna({"n_expected": 0}).select(*RUN, "n_expected", "n_present", "short_variables", "short_steps")
+        .fillna(0)
+    )
 
 
 def latest_forecast(fields: DataFrame) -> DataFrame:

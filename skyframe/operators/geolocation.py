@@ -17,6 +17,7 @@ from skyframe.operators import imagery, projections
 from skyframe.operators.imagery import IMAGE, LINE
 from skyframe.operators.relational import computed_once, spread
 from skyframe.presets import AREAS
+from skyframe.workspace import materialize
 
 # Distances within a millimetre count as equal.
 _TIE_METRES = 0.001
@@ -76,7 +77,7 @@ def crop(lines: DataFrame, area: str) -> DataFrame:
             F.max("last_column").alias("last_column"),
         )
     )
-    kept = lines.join(rectangles, list(IMAGE)).where("y_idx BETWEEN _top AND _bottom")
+    kept = lines.join(materialize(rectangles), list(IMAGE)).where("y_idx BETWEEN _top AND _bottom")
     return imagery.cut_to_columns(kept.drop("_top", "_bottom"))
 
 
@@ -86,22 +87,25 @@ def resample(lines: DataFrame, target: Grid) -> DataFrame:
     A value is null if the nearest pixel is missing or over half a pixel away, or the place is hidden.
     Pixels cross the network only in the lines that some target pixel reads.
     """
-    rows = imagery.distinct_lines(lines.select(*LINE, "sub_lon", "y", (F.abs("x_step") / 2).alias("reach")))
-    images = rows.groupBy(*IMAGE).agg(F.bit_xor(F.xxhash64("sub_lon", "y_idx", "y", "reach")).alias("layout"))
+    rows = lines.select(*LINE, "sub_lon", "y", (F.abs("x_step") / 2).alias("reach"))
+    layout = F.bit_xor(F.xxhash64("sub_lon", "y_idx", "y", "reach")).alias("layout")
+    images = materialize(rows.distinct().groupBy(*IMAGE).agg(layout))
     examples = images.groupBy("layout").agg(F.min(F.struct(*IMAGE)).alias("image")).select("layout", "image.*")
-    reads = (
-        _nearest_lines(rows.join(examples, list(IMAGE)), target)
+    reads = materialize(
+        _nearest_lines(materialize(rows.join(examples, list(IMAGE)).drop(*IMAGE).distinct()), target)
         .groupBy("layout", "y_idx", "target_y")
         .agg(F.collect_list(F.struct("target_x", "x")).alias("wanted"))
     )
-    plan = images.join(reads, "layout")
-    read_lines = lines.select(*LINE, "x_first", "x_step", "pixels").join(plan, list(LINE), "left_semi")
-    return (
-        plan.join(imagery.distinct_lines(read_lines), list(LINE), "left")
+    used = lines.join(images, list(IMAGE)).join(reads, ["layout", "y_idx"], "left_semi")
+    covered = (
+        imagery.distinct_lines(used.select(*LINE, "layout", "x_first", "x_step", "pixels"))
+        .join(reads, ["layout", "y_idx"])
         .select("*", F.inline("wanted"))
         .transform(_with_nearest_pixel)
-        .select(*IMAGE, F.col("target_y").alias("y_idx"), F.col("target_x").alias("x_idx"), "value")
     )
+    uncovered = images.join(reads.where("y_idx IS NULL"), "layout").select("*", F.inline("wanted"))
+    place = [*IMAGE, F.col("target_y").alias("y_idx"), F.col("target_x").alias("x_idx")]
+    return covered.select(*place, "value").unionByName(uncovered.select(*place), allowMissingColumns=True)
 
 
 def _target_in_views(views: DataFrame, target: Grid) -> DataFrame:

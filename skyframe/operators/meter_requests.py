@@ -134,9 +134,9 @@ def failed_slots(answered: DataFrame) -> DataFrame:
     return answered.select(*SLOT, "status", outcome().alias("outcome")).where("outcome != 'ok'")
 
 
-def served_readings(answered: DataFrame) -> DataFrame:
-    """The readings of the requests whose slots were all answered well. One bad slot fails its whole request."""
-    served = not_matching(answered, failed_slots(answered), ["request_id"])
+def served_readings(answered: DataFrame, failed: DataFrame) -> DataFrame:
+    """The readings of the requests that have none of the ``failed_slots``. One bad slot fails its whole request."""
+    served = not_matching(answered, failed, ["request_id"])
     return reading_records(served.select("request_id", "period_mins", "slot_start", "status", "body")).drop("status")
 
 

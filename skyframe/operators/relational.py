@@ -115,7 +115,7 @@ def count_before(
     offsets = slices.select(*group, "_slice", (F.coalesce(before, F.lit(0)) - F.col("_origin")).alias("_offset"))
     return (
         sliced.withColumn("_local", local)
-        .join(offsets, [*group, "_slice"])
+        .join(materialize(offsets), [*group, "_slice"])
         .select(*rows.columns, (F.col("_offset") + F.col("_local")).alias(name))
     )
 

@@ -13,6 +13,7 @@ from skyframe.functions import names, times
 from skyframe.operators import cubes
 from skyframe.operators.relational import bounded_rows, matching, only
 from skyframe.plans import Output
+from skyframe.session import concurrently
 from skyframe.sources import publishing
 from skyframe.sources.archive import Archive, Layout
 from skyframe.sources.tables import SCHEMAS
@@ -87,13 +88,17 @@ def _build_months(
     fields = fields if months is None else fields.where(times.in_months("init_time", months))
     located = cubes.with_cell_coordinates(cubes.latest_deliveries(matching(fields, datasets, ["model"])), cells)
     key = ["dataset", *cubes.POINT, "latitude", "longitude"]
-    reason = F.when(F.isnull("latitude"), "unknown_cell").otherwise("conflicting_values")
+    reason = F.when(F.isnull("latitude"), "unknown_cell").otherwise("conflicting_values").alias("reason")
     with scratch(archive.spark) as keep:
         points = keep(cubes.merge_copies(cubes.in_dataset_areas(located, datasets), key))
-        doubtful = points.where("latitude IS NULL OR has_conflict")
-        output.reports.quarantine("doubtful", doubtful.select("dataset", *cubes.POINT, reason.alias("reason")))
+        doubtful = points.where("latitude IS NULL OR has_conflict").select("dataset", *cubes.POINT, reason)
         rows = finish(points.where("latitude IS NOT NULL")).withColumn("partition_month", times.month_of("init_time"))
-        output.reports.write("written", archive.summary(archive.replace(rows.select(archive.schema.names))))
+        written, _ = concurrently(
+            archive.spark,
+            lambda: archive.replace(rows.select(archive.schema.names)),
+            lambda: output.reports.quarantine("doubtful", doubtful),
+        )
+    output.reports.write("written", archive.summary(written))
     return output
 
 

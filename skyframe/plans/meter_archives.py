@@ -15,6 +15,7 @@ from skyframe.operators.relational import local_table, newest, not_matching, onl
 from skyframe.plans import Output
 from skyframe.plans.summaries import Summary
 from skyframe.presets import DEFAULT_OWNER, METER_MONTH_OFFSET_HOURS, SYSTEMS_ENDPOINT
+from skyframe.session import concurrently
 from skyframe.sources.archive import Archive, Folder, Layout
 from skyframe.sources.meter_api import MeterTransport
 from skyframe.sources.reports import Reports
@@ -79,8 +80,11 @@ def build_monthly_archive(
     ``months`` are first days. Reports ``written``, and quarantines the owner's ``bad_dates``.
     """
     owned = meters.of_owner(only(readings, period_mins=periods), systems, owner)
-    output = backfill_months(only(meters.dated(owned), partition_month=months), root)
-    output.reports.quarantine("bad_dates", meters.undated(owned))
+    output, _ = concurrently(
+        readings.sparkSession,
+        lambda: backfill_months(only(meters.dated(owned), partition_month=months), root),
+        lambda: Reports(readings.sparkSession, root).quarantine("bad_dates", meters.undated(owned)),
+    )
     return output
 
 
@@ -119,8 +123,13 @@ def merge_corrections(readings: DataFrame, root: str) -> Output:
     for lack of an id or a valid date.
     """
     output = Output.at(readings.sparkSession, root, CORRECTED)
-    output.archive.upsert(meters.dated(readings.dropna(subset=["ss_id"])), meters.READING, ["received_at", "energy_wh"])
-    output.reports.quarantine("unplaced", readings.where(F.isnull("ss_id") | times.parse_meter_date("date").isNull()))
+    placed = meters.dated(readings.dropna(subset=["ss_id"]))
+    unplaced = readings.where(F.isnull("ss_id") | times.parse_meter_date("date").isNull())
+    concurrently(
+        readings.sparkSession,
+        lambda: output.archive.upsert(placed, meters.READING, ["received_at", "energy_wh"]),
+        lambda: output.reports.quarantine("unplaced", unplaced),
+    )
     return output
 
 
@@ -143,14 +152,19 @@ def serve_requests(
     """
     output = Output.at(requests.sparkSession, root, REQUESTED)
     archive, reports = output.archive, output.reports
-    reports.write("rejected", meter_requests.validate(requests).where("error IS NOT NULL").select("request_id", "error"))
-    pending = not_matching(requests, archive.read(), ["request_id"])
+    rejected = meter_requests.validate(requests).where("error IS NOT NULL").select("request_id", "error")
+    slots = meter_requests.plan_slots(not_matching(requests, archive.read(), ["request_id"]))
     with scratch(archive.spark) as keep:
-        answered = keep(transport.answer(meter_requests.plan_slots(pending)))
-        reports.write("failed_slots", meter_requests.failed_slots(answered))
-        records = keep(meters.of_owner(meter_requests.served_readings(answered), systems, owner))
-        reports.quarantine("bad_dates", meters.undated(records))
-        archive.append(meters.dated(records))
+        answered, _ = concurrently(
+            archive.spark, lambda: keep(transport.answer(slots)), lambda: reports.write("rejected", rejected)
+        )
+        failed = reports.write("failed_slots", meter_requests.failed_slots(answered))
+        records = meters.of_owner(meter_requests.served_readings(answered, failed), systems, owner)
+        concurrently(
+            archive.spark,
+            lambda: archive.append(meters.dated(records)),
+            lambda: reports.quarantine("bad_dates", meters.undated(records)),
+        )
     return output
 
 
@@ -179,6 +193,9 @@ def audit_readings(readings: DataFrame, systems: DataFrame, root: str) -> Report
     """Judge every reading. Reports the ``verdicts`` per day of arrival, and quarantines ``faulty`` rows."""
     reports = Reports(readings.sparkSession, root)
     judged = meters.with_verdict(readings, systems)
-    reports.quarantine("faulty", judged.where("verdict != 'ok'"))
-    reports.write("verdicts", meters.count_verdicts(judged))
+    concurrently(
+        reports.spark,
+        lambda: reports.quarantine("faulty", judged.where("verdict != 'ok'")),
+        lambda: reports.write("verdicts", meters.count_verdicts(judged)),
+    )
     return reports

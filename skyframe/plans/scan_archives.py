@@ -12,9 +12,10 @@ from skyframe import storage
 from skyframe.functions import times
 from skyframe.operators import attributes, catalogue, image_quality, imagery
 from skyframe.operators.catalogue import SCAN
-from skyframe.operators.relational import matching, not_matching, only
+from skyframe.operators.relational import matching, not_matching, only, union_all
 from skyframe.plans import Output
 from skyframe.presets import CHANNELS, Box, Channel
+from skyframe.session import concurrently
 from skyframe.sources.archive import Archive, Layout
 from skyframe.sources.tables import SCHEMAS
 from skyframe.workspace import scratch
@@ -64,31 +65,40 @@ def build_scan_archive(
     """
     spark = products.sparkSession
     output = Output.at(spark, root, NORMALISED)
+    archive = output.archive
     wanted = [channel for channel in channels if channel_group in (None, channel.channel_group)]
     scope = {"collection_id": collections and list(collections), "partition_month": months and list(months)}
     products = only(catalogue.with_scan_time(products), **scope)
-    decoded = imagery.with_channel_bounds(lines, wanted).select("product_id", "channel_group").distinct()
+    lines = imagery.with_channel_bounds(lines, wanted)
+    decoded = lines.select("product_id", "channel_group").distinct()
     chosen = catalogue.choose_products(products).drop("data_file").join(decoded, "product_id", "left")
-    stored = only(output.archive.read(), channel_group={channel.channel_group for channel in wanted}, **scope)
+    stored = only(archive.read(), channel_group={channel.channel_group for channel in wanted}, **scope)
 
     with scratch(spark) as keep:
         plan = keep(not_matching(chosen, stored, [*SCAN, "channel_group"]))
-        rejected = catalogue.with_data_file(products).where("NOT accepted").withColumn("reason", F.lit("rejected"))
-        no_data = not_matching(plan.where("channel_group IS NULL"), stored, SCAN).withColumn("reason", F.lit("no_data"))
-        columns = ["product_id", *SCAN, "reason"]
-        output.reports.write("left_out", rejected.select(columns).distinct().unionByName(no_data.select(columns)))
-
-        # Attributes go first, so that every stored scan has them wherever the job stops.
-        new = plan.where("channel_group IS NOT NULL")
-        _store_attributes(products, new.select("product_id", "partition_month").distinct(), scan_attributes(spark, root))
-        new_lines = imagery.with_channel_bounds(lines, wanted).join(new, ["product_id", "channel_group"])
-        output.archive.append(imagery.normalise_lines(imagery.distinct_lines(new_lines)))
+        new, no_data = plan.where("channel_group IS NOT NULL"), plan.where("channel_group IS NULL")
+        normalised = imagery.normalise_lines(imagery.distinct_lines(lines.join(new, ["product_id", "channel_group"])))
+        staged, _, _ = concurrently(
+            spark,
+            lambda: archive.stage(archive.arrange(normalised)),
+            lambda: _store_attributes(products, new, scan_attributes(spark, root)),
+            lambda: output.reports.write("left_out", _left_out(products, not_matching(no_data, stored, SCAN))),
+        )
+    # The lines are committed last, so that every stored scan has its attributes wherever the job stops.
+    archive.commit(staged, "append")
     if validate:
         validate_scan_archive(spark, root, channels, *scope.values())
     return output
 
 
-def _store_attributes(products: DataFrame, wanted: DataFrame, store: Archive) -> None:
+def _left_out(products: DataFrame, no_data: DataFrame) -> DataFrame:
+    groups = {"rejected": catalogue.with_data_file(products).where("NOT accepted"), "no_data": no_data}
+    labelled = (rows.select("product_id", *SCAN, F.lit(reason).alias("reason")) for reason, rows in groups.items())
+    return union_all(labelled).distinct()
+
+
+def _store_attributes(products: DataFrame, new: DataFrame, store: Archive) -> None:
+    wanted = new.select("product_id", "partition_month").distinct()
     lacking = not_matching(wanted, store.read(store.folders_for(wanted)), ["product_id"])
     store.append(attributes.all_attributes(matching(products, lacking, ["product_id"])).join(lacking, "product_id"))
 
@@ -110,17 +120,17 @@ def validate_scan_archive(
     """Score the stored months by their missing pixels, and write and return the ``quality`` report."""
     output = Output.at(spark, root, NORMALISED)
     lines = only(output.archive.read(), collection_id=collections, partition_month=months)
-    output.reports.write("quality", image_quality.validate_archive(lines, channels))
-    return output.reports["quality"]
+    return output.reports.write("quality", image_quality.validate_archive(lines, channels))
 
 
 def append_scans(products: DataFrame, lines: DataFrame, root: str, batch_no: int) -> Archive:
     """Append the unchanged lines of the scans that a batch of products brings. A stored scan never changes."""
     archive = Archive(products.sparkSession, root, APPENDED)
+    offered = catalogue.first_of_each_scan(matching(products, lines, ["product_id"]))
+    stored = archive.read(archive.folders_for(catalogue.with_scan_time(products)))
     with scratch(archive.spark) as keep:
-        offered = keep(catalogue.first_of_each_scan(matching(products, lines, ["product_id"])))
-        new = not_matching(offered, archive.read(archive.folders_for(offered)), SCAN)
-        archive.append(imagery.distinct_lines(lines.join(new, "product_id")).withColumn("batch_no", F.lit(batch_no)))
+        new = keep(not_matching(offered, stored, SCAN)).withColumn("batch_no", F.lit(batch_no))
+        archive.append(imagery.distinct_lines(lines.join(new, "product_id")))
     return archive
 
 

@@ -47,4 +47,5 @@ def meter_readings_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings, of all owners, that the API serves for each request whose slots all succeed."""
     tables = Tables(spark, data_dir)
     slots = meter_requests.plan_slots(tables.requests("pv_readings"))
-    return meter_requests.served_readings(RecordedReplies(tables["pv_responses"]).answer(slots))
+    answered = RecordedReplies(tables["pv_responses"]).answer(slots)
+    return meter_requests.served_readings(answered, meter_requests.failed_slots(answered))

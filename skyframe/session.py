@@ -1,10 +1,14 @@
-"""Creating a Spark session and reading or briefly changing its settings."""
+"""Creating a Spark session and making good use of it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these, so the library also runs in a session made elsewhere.
@@ -18,8 +22,14 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs have many short stages. Without these, each compiles its code twice and then forgets it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_overrides: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "skyframe", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,13 +45,30 @@ def parallelism(spark: SparkSession) -> int:
 
 
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those ``settings`` that the session's owner has not chosen."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting within the block. If threads overlap, the last one to leave restores it."""
+    with _overrides_lock:
+        users, original = _overrides.get((spark, key)) or (0, spark.conf.get(key, None))
+        _overrides[spark, key] = users + 1, original
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _overrides_lock:
+            users, original = _overrides.pop((spark, key))
+            if users > 1:
+                _overrides[spark, key] = users - 1, original
+            elif original is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, original)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

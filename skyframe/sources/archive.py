@@ -10,8 +10,8 @@ partitions that it rewrites, and no rename of a folder is relied on. Nothing is
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from skyframe import storage
 from skyframe.operators.relational import local_table, newest, not_matching
-from skyframe.session import defaults, parallelism
+from skyframe.session import overriding, parallelism
 
 _WRITE = "write_id"
 _COMMITS = "_commits"
@@ -40,6 +40,7 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     ranged: bool = False
     zstd_level: int = 3
+    parquet_options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ class Archive:
         fields = list(self.schema)
         if extra_columns and folders:
             found = self._load(self.spark.read.format("parquet").option("mergeSchema", True), folders).schema
-            fields += [field for field in found if field.name not in (*self.schema.names, _WRITE)]
+            fields += [column for column in found if column.name not in (*self.schema.names, _WRITE)]
         schema = StructType(fields)
         if not folders:
             return local_table(self.spark, [], schema)
@@ -194,13 +195,14 @@ class Archive:
         options = {
             "compression": "zstd",
             "parquet.compression.codec.zstd.level": self.layout.zstd_level,
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+            **storage.NO_SUCCESS_FILE,
+            **self.layout.parquet_options,
         }
         if not partition_by:
             rows.write.options(**options).parquet(storage.join(self.root, f"{_WRITE}={write_id}"))
             return self._list(write_id)
         # Opening a file costs the same however few rows it gets, so even a tiny write uses many tasks.
-        with defaults(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        with overriding(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
             writer = rows.withColumn(_WRITE, F.lit(write_id)).write.options(**options)
             writer.mode("append").partitionBy(*partition_by, _WRITE).parquet(self.root)
         return self._list(write_id)
@@ -224,10 +226,10 @@ class Archive:
         return sorted(folders, key=lambda folder: folder.write_id)
 
     def _load(self, reader: DataFrameReader, folders: Sequence[Folder]) -> DataFrame:
-        settings = {
-            # Left alone, Spark lists many folders with a task for each, and guesses the types in their names.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(self.spark)),
-            "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
-        }
-        with defaults(self.spark, settings):
+        # Left alone, Spark lists many folders with a task for each, and guesses the types in their names.
+        tasks = str(parallelism(self.spark))
+        with (
+            overriding(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks),
+            overriding(self.spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"),
+        ):
             return reader.option("basePath", self.root).load([folder.path for folder in folders])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skyframe.functions.numbers import span
 from skyframe.functions.octets import ieee, signed, unsigned
 from skyframe.operators.relational import spread
-from skyframe.sources.landing import per_file
+from skyframe.sources.landing import content_of, described_by, per_file
 
 # Short names by "discipline.category.number" (code table 4.2), and the names that they take at fixed heights.
 _NAMES = """
@@ -45,7 +45,7 @@ def decode_grib2(files: DataFrame, wanted: Column | None = None) -> DataFrame:
 
     ``wanted`` is a condition on the message's columns other than ``values``.
     """
-    keep = [name for name in files.columns if name != "content"]
+    keep = described_by(files)
     sections = ", ".join(f"{name} binary" for name in _SECTIONS.values())
     fields = per_file(files, keep, f"message_no int, _discipline int, {sections}, _error string", _split_file)
     headers = {**_identity(), **_axes()}
@@ -56,8 +56,9 @@ def decode_grib2(files: DataFrame, wanted: Column | None = None) -> DataFrame:
 
 
 def _split_file(file: dict) -> list[dict]:
+    content = content_of(file) or b""
     try:
-        fields = [{"message_no": number, **field} for number, field in enumerate(_fields(file["content"] or b""), 1)]
+        fields = [{"message_no": number, **field} for number, field in enumerate(_fields(content), 1)]
     except ValueError as error:
         return [{"_error": str(error)}]
     return fields or [{"_error": "no messages"}]

@@ -113,7 +113,9 @@ def fetch_files(
 
     def fetch_all(files: DataFrame) -> DataFrame:
         calls = transport.prepare(files, attempts).select(*key, "call")
-        return per_file(calls.repartition(transport.concurrency or parallelism(spark), *key), key, _RESULT, fetch)
+        # A task makes one request at a time, so the number of tasks bounds the requests in flight.
+        tasks = transport.concurrency or parallelism(spark)
+        return per_file(calls.repartition(tasks, F.xxhash64(*key)), key, _RESULT, fetch)
 
     files = wanted.dropDuplicates(key)
     if not folder or not folder.exists():
@@ -123,9 +125,21 @@ def fetch_files(
     return fetch_all(files.join(landed, key, "left_anti")).unionByName(landed)
 
 
-def read_files(files: DataFrame) -> DataFrame:
-    """Add the ``content`` at each row's ``location``. Only those files are opened, and nothing is listed."""
-    return per_file(files, files.columns, "content binary", lambda row: [{"content": storage.read_bytes(row["location"])}])
+def content_of(file: dict) -> bytes | None:
+    """In a task, the bytes of a row that has either the ``content`` itself or its ``location``."""
+    return file["content"] if "content" in file else storage.read_bytes(file["location"])
+
+
+def described_by(files: DataFrame) -> list[str]:
+    """The columns of such a table other than those two."""
+    return [name for name in files.columns if name not in ("content", "location")]
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Such a table with ``content``. Only the files that it names are opened, and nothing is listed."""
+    if "content" in files.columns:
+        return files
+    return per_file(files, described_by(files), "content binary", lambda file: [{"content": content_of(file)}])
 
 
 def expand_files(files: DataFrame, compressed: Column) -> DataFrame:

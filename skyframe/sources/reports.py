@@ -21,10 +21,12 @@ class Reports:
     spark: SparkSession
     root: str
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Store this run's version of a report. Earlier versions stay on disk, as a history."""
-        self._table(name, rows.schema).replace(rows)
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store this run's version of a report and read it back. Earlier versions stay on disk, as a history."""
+        table = self._table(name, rows.schema)
+        written = table.replace(rows)
         log.info("wrote the report %r below %s", name, self.root)
+        return table.read(written)
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Add rows that a job cannot use to those of earlier runs. A rerun does not add them again."""

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _LOCATION = re.compile(r"(?:([A-Za-z][\w+.-]*):(?://([^/]*))?)?(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LONGEST_NAME = 200

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyframe import storage
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,32 +41,37 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table on shared storage and read that, cutting the lineage."""
+    """Compute ``rows`` once into a table on shared storage and read that, cutting the lineage.
+
+    Spark then also knows their real size. In a later join it broadcasts them if they are below its
+    threshold, sparing the other side a shuffle, and shuffles both if they are not.
+    """
     return _through_table(rows.sparkSession, rows, new_folder(rows.sparkSession, "table"))
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a ``materialize`` whose tables last only until the end of the block."""
+def scratch(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Yield a ``materialize`` whose tables last only until the end of the block. It takes Parquet options."""
     with storage.HadoopPath(spark, shared_folder(spark)).temporary_child() as folder:
-        yield lambda rows: _through_table(spark, rows, storage.join(folder, uuid.uuid4().hex))
+        yield lambda rows, **options: _through_table(spark, rows, storage.join(folder, uuid.uuid4().hex), **options)
 
 
-def _through_table(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _through_table(spark: SparkSession, rows: DataFrame, folder: str, **options) -> DataFrame:
+    rows.write.options(**storage.NO_SUCCESS_FILE, **options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, on executors where it is not installed."""
     package = Path(__file__).parent
-    if spark.sparkContext in _contexts_with_package or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as bundle:
-        for module in sorted(package.rglob("*.py")):
-            bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = storage.HadoopPath(spark, new_folder(spark, "package") + ".zip")
-    target.create(content.getvalue())
-    spark.sparkContext.addPyFile(target.qualified())
-    _contexts_with_package.add(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext in _contexts_with_package or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as bundle:
+            for module in sorted(package.rglob("*.py")):
+                bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        target = storage.HadoopPath(spark, new_folder(spark, "package") + ".zip")
+        target.create(content.getvalue())
+        spark.sparkContext.addPyFile(target.qualified())
+        _contexts_with_package.add(spark.sparkContext)
