@@ -26,6 +26,7 @@ from skyframe.sources.tables import Tables
 from skyframe.sources.transports import HttpTransport
 
 _DECODERS = {"grib2": decode_grib2, "json": decode_json_lines}
+_RUN_LAYOUTS = {"icon": run_archives.ICON_RUNS, "gfs": run_archives.GFS_RUNS}
 
 
 def _month(text: str) -> dt.date:
@@ -50,11 +51,12 @@ _OPTIONS = {
     "--channel-group": {"choices": ["nonhrv", "hrv"], "default": "nonhrv"},
     "--validate": {"action": "store_true", "help": "also report missing pixels"},
     "--dataset": {"nargs": "+", "help": "default all"},
+    "--model": {"choices": list(_RUN_LAYOUTS), "required": True},
     "--area": {"choices": ["eu", "global"], "required": True},
     "--date": {"type": dt.date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
-    "--run": {"type": int, "nargs": "+", "choices": presets.RUN_HOURS, "default": presets.RUN_HOURS, "help": "default all"},
+    "--run": {"type": int, "nargs": "+", "default": presets.RUN_HOURS, "metavar": "HOUR", "help": "default all four"},
     "--week": {"type": dt.date.fromisoformat, "nargs": "+", "required": True, "help": "any day of each week"},
-    "--base-url": {"help": "a mirror to use instead of the provider"},
+    "--base-url": {"help": "where to fetch from, such as a mirror"},
     "--concurrency": {"type": int, "default": HttpTransport.concurrency, "help": "most requests at once"},
     "--format": {"choices": list(_DECODERS), "default": "grib2", "help": "of the provider's grid files"},
     "--publish-to": {"help": "root of the shared store"},
@@ -97,12 +99,15 @@ def meter_fetch(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def scans(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Append new satellite scans, normalised, to their monthly archives."""
+    """Append new satellite scans to their monthly archives: decoded ones, or native files from --base-url."""
     tables = Tables(spark, args.tables)
-    inputs = tables["sat_products"], tables["sat_lines"]
-    channels = imagery.read_channels(tables["sat_channels"])
-    scope = args.channel_group, args.collection, args.month
-    return _show(scan_archives.build_scan_archive(*inputs, args.root, channels, *scope, validate=args.validate).reports)
+    products, channels = tables["sat_products"], imagery.read_channels(tables["sat_channels"])
+    settings = args.root, channels, args.channel_group, args.collection, args.month, args.validate
+    if args.base_url:
+        output = scan_archives.download_scans(products, HttpTransport(args.concurrency), args.base_url, *settings)
+    else:
+        output = scan_archives.build_scan_archive(products, tables["sat_lines"], *settings)
+    return _show(output.reports)
 
 
 def scans_validate(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -122,8 +127,8 @@ def scans_export(spark: SparkSession, args: argparse.Namespace) -> int:
 def icon(spark: SparkSession, args: argparse.Namespace) -> int:
     """Download, combine and publish a day's ICON runs."""
     requests = run_archives.icon_requests(spark, args.area, args.date, args.run, args.base_url or presets.ICON_URL)
-    transport = HttpTransport(args.concurrency)
-    reports = run_archives.build_icon_archives(requests, transport, args.root, args.publish_to, _DECODERS[args.format]).reports
+    transport, decoder = HttpTransport(args.concurrency), _DECODERS[args.format]
+    reports = run_archives.build_icon_archives(requests, transport, args.root, args.publish_to, decoder).reports
     unpublished = [reports["published"].where("outcome = 'failed'")] if args.publish_to else []
     return _show(reports, reports["runs"].where("status NOT IN ('stored', 'not_yet_available')"), *unpublished)
 
@@ -136,6 +141,12 @@ def gfs(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(reports, reports["conflicts"])
 
 
+def runs_export(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Export stored ICON or GFS runs as Zarr stores."""
+    exports.export_runs(Archive(spark, args.source, _RUN_LAYOUTS[args.model]).read(), args.root).show(truncate=60)
+    return 0
+
+
 def forecast_months(spark: SparkSession, args: argparse.Namespace) -> int:
     """Archive decoded forecasts by dataset and month."""
     tables = Tables(spark, args.tables)
@@ -176,11 +187,12 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int], str] = {
     meter_months: "--tables --root --owner --period --month",
     meter_years: "--source --root --period --year",
     meter_fetch: "--root --start --end --owner --period --base-url --concurrency",
-    scans: "--tables --root --channel-group --collection --month --validate",
+    scans: "--tables --root --channel-group --collection --month --validate --base-url --concurrency",
     scans_validate: "--source --collection --month",
     scans_export: "--source --root --collection --month",
     icon: "--root --area --date --run --publish-to --base-url --concurrency --format",
     gfs: "--root --date --run --base-url --concurrency --format",
+    runs_export: "--source --root --model",
     forecast_months: "--tables --root --dataset --month",
     ensemble_months: "--tables --root --dataset --month",
     forecasts_export: "--tables --root",

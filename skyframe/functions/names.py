@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.numbers import as_column
 from skyframe.functions.times import DAY, format_day, format_digits, parse_digits, to_micros
+from skyframe.presets import RAPID_SCAN_SATELLITE
 
 # Meter datasets keep their old, shorter file names, which hold only the period.
 _METER_DATASET = r"\Apassiv_(\d+min)_\w+\z"
@@ -70,6 +71,17 @@ def published_run_name(model: Column | str, init_time: Column | str) -> Column:
     return F.format_string("%s/data/%s_%02d", model, format_day(init_time, "y/M/d/yyyyMMdd"), F.hour(init_time))
 
 
+def run_store_name(model: Column | str, init_time: Column | str) -> Column:
+    """The Zarr store of a model run, such as ``gfs/202403050600.zarr``."""
+    return F.format_string("%s/%s.zarr", model, format_digits(init_time, 12))
+
+
+def image_store_name(satellite: Column | str, channel_group: Column | str, month: Column | str) -> Column:
+    """The Zarr store of a month of imagery, such as ``2024-03_hrv_iodc.zarr``. Rapid scans name no satellite."""
+    suffix = F.nullif(as_column(satellite), F.lit(RAPID_SCAN_SATELLITE))
+    return F.concat(F.concat_ws("_", format_day(month, "yyyy-MM"), channel_group, suffix), F.lit(".zarr"))
+
+
 def gfs_variable(name: Column | str, level_type: Column | str, step_type: Column | str) -> Column:
     """A GFS field's name in the cube, where one quantity comes on several level types; null if not kept."""
     name, level_type, step_type = as_column(name), as_column(level_type), as_column(step_type)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE = r"\A[ \t]*[+-]?\d+[ \t]*\z"
 _DECIMAL = r"\A[ \t]*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?[ \t]*\z"
 
 
@@ -56,12 +55,6 @@ def exceeds_percent(part: Column | str, whole: Column | str, percent: float) ->
     return as_column(part) * 100 > as_column(whole) * percent
 
 
-def parse_whole(text: Column | str) -> Column:
-    """The whole number that a text spells, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_WHOLE), text.try_cast("bigint"))
-
-
 def parse_finite(text: Column | str) -> Column:
     """The finite decimal number that a text spells, else null. A bare cast would also take ``1d``."""
     text = as_column(text)

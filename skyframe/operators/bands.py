@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.numbers import floor_div, span
 from skyframe.operators.imagery import IMAGE, LINE, distinct_lines
-from skyframe.operators.relational import map_batches
+from skyframe.operators.relational import map_batches, never_broadcast
 from skyframe.workspace import ship_package
 
 BAND_LINES = 128
@@ -120,7 +120,8 @@ def sum_over_images(
         sizes = {"height": flat.y_idx[firsts[1:] - 1] + 1, "width": np.maximum.reduceat(flat.lengths, firsts[:-1])}
         yield np.arange(batch.num_rows), {**sizes, **dict(zip(names, sums.T))}
 
-    partial = map_batches(to_bands(lines, band_lines, below=reach), IMAGE, f"height int, width int, {_doubles(names)}", run)
+    overlapping = to_bands(lines, band_lines, below=reach)
+    partial = map_batches(overlapping, IMAGE, f"height int, width int, {_doubles(names)}", run)
     return partial.groupBy(*IMAGE).agg(
         F.max("height").alias("height"), F.max("width").alias("width"), *(F.sum(name).alias(name) for name in names)
     )
@@ -157,8 +158,7 @@ def to_tiles(lines: DataFrame, tile_rows: int, tile_cols: int) -> DataFrame:
         .where("width > 0")
         .withColumn("band", F.explode(span(0, floor_div(F.col("height") - 1, down).cast("int"))))
         .withColumn("n_rows", F.least(down, F.col("height") - F.col("band") * down))
-        # The bands hold all the pixels, so they must stay spread however small Spark guesses them to be.
-        .join(to_bands(lines, tile_rows).hint("merge"), [*IMAGE, "band"], "left")
+        .join(never_broadcast(to_bands(lines, tile_rows)), [*IMAGE, "band"], "left")
         .withColumn("lines", F.coalesce("lines", F.array()))
     )
     work = functools.partial(_cut_tiles, tile_rows=tile_rows, tile_cols=tile_cols)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyframe import presets
 from skyframe.functions import times
 from skyframe.functions.numbers import floor_div, span
-from skyframe.operators.relational import count_before, expand_range, find_gaps, matching, not_matching
+from skyframe.operators.relational import count_before, expand_range, find_gaps, matching, never_broadcast, not_matching
 
 SCAN = ("collection_id", "scan_time")
 
@@ -37,7 +37,7 @@ def first_of_each_scan(products: DataFrame, *columns: str) -> DataFrame:
 
 def choose_products(products: DataFrame) -> DataFrame:
     """The product to archive for each scan: the first of those with exactly one data file."""
-    return first_of_each_scan(with_data_file(products).where("accepted"), "data_file")
+    return first_of_each_scan(with_data_file(products).where("accepted"), "satellite", "data_file")
 
 
 def new_scans(products: DataFrame, held: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def search(requests: DataFrame, products: DataFrame) -> DataFrame:
     ranked, windows = _merge_with_bounds(requests, products)
     first = F.col("first_rank")
     return (
-        expand_range(windows, first, first + F.col("n_found") - 1, "rank")
+        never_broadcast(expand_range(windows, first, first + F.col("n_found") - 1, "rank"))
         .join(ranked, ["collection_id", "rank"])
         .select(
             "request_id",
@@ -134,7 +134,7 @@ def match_wanted_times(requests: DataFrame, products: DataFrame) -> DataFrame:
     )
     earlier = at - F.pmod(at - F.col("phase"), period)
     points = (
-        instants.join(active, ["collection_id", "day"])
+        instants.join(never_broadcast(active), ["collection_id", "day"])
         .withColumn("wanted", F.explode(F.array(earlier, earlier + period)))
         .groupBy(*lattice, "wanted")
         .agg(

@@ -15,7 +15,7 @@ from skyframe.functions.numbers import nan_to_null, span
 from skyframe.functions.pixels import pixel_x
 from skyframe.operators import imagery, projections
 from skyframe.operators.imagery import IMAGE, LINE
-from skyframe.operators.relational import computed_once, spread
+from skyframe.operators.relational import spread
 from skyframe.presets import AREAS
 from skyframe.workspace import materialize
 
@@ -108,19 +108,17 @@ def resample(lines: DataFrame, target: Grid) -> DataFrame:
     return covered.select(*place, "value").unionByName(uncovered.select(*place), allowMissingColumns=True)
 
 
-def _target_in_views(views: DataFrame, target: Grid) -> DataFrame:
-    """Each target pixel's ``x`` and ``y`` as seen from every ``sub_lon`` in ``views``."""
-    target_lines = views.select(F.col("sub_lon").alias("view"), F.explode(span(0, target.height - 1)).alias("target_y"))
+def _with_target_pixels(views: DataFrame, target: Grid) -> DataFrame:
+    """Repeat each row for every target pixel, with the ``x`` and ``seen_y`` that it has from ``sub_lon``."""
     points = (
-        spread(target_lines)
+        spread(views.withColumn("target_y", F.explode(span(0, target.height - 1))))
         .withColumn("target_x", F.explode(span(0, target.width - 1)))
         .withColumn("x", target.x_first + target.x_step * F.col("target_x").cast("double"))
         .withColumn("y", target.y_first + target.y_step * F.col("target_y").cast("double"))
-        .withColumn("sub_lon", F.lit(target.sub_lon))
+        .withColumns({"view": F.col("sub_lon"), "sub_lon": F.lit(target.sub_lon)})
     )
     places = projections.with_lonlat(points).withColumn("sub_lon", F.col("view")).drop("x", "y")
-    seen = computed_once(projections.with_view(places), seen_x=F.col("x"), seen_y=F.col("y"))
-    return seen.select("sub_lon", "target_y", "target_x", F.col("seen_x").alias("x"), "seen_y")
+    return projections.with_view(places).select(*views.columns, "target_y", "target_x", "x", F.col("y").alias("seen_y"))
 
 
 def _nearest_lines(rows: DataFrame, target: Grid) -> DataFrame:
@@ -142,7 +140,7 @@ def _nearest_lines(rows: DataFrame, target: Grid) -> DataFrame:
     tied = F.when(distance <= F.col("least") + _TIE_METRES, F.col("y_idx"))
     close_enough = F.when(distance <= F.col("reach") + _TIE_METRES, F.col("y_idx"))
     return (
-        layouts.join(_target_in_views(layouts.select("sub_lon").distinct(), target), "sub_lon")
+        _with_target_pixels(layouts, target)
         .withColumn("strip", F.floor(F.col("seen_y") / F.col("strip_size")))
         .join(candidates, ["layout", "strip"], "left")
         .withColumn("least", F.min(distance).over(Window.partitionBy(*pixel)))
@@ -162,9 +160,10 @@ def _with_nearest_pixel(reads: DataFrame) -> DataFrame:
         return F.abs(pixel_x(position) - F.col("x"))
 
     first_tied = F.ceil(F.col("exact") - F.try_divide(distance("nearest") + _TIE_METRES, step))
+    close_enough = distance("chosen") <= step / 2 + _TIE_METRES
     return (
         reads.withColumn("exact", F.try_divide(F.col("x") - F.col("x_first"), F.col("x_step")))
         .withColumn("nearest", within_line(F.rint("exact")))
         .withColumn("chosen", within_line(first_tied))
-        .withColumn("value", F.when(distance("chosen") <= step / 2 + _TIE_METRES, nan_to_null(F.get("pixels", "chosen"))))
+        .withColumn("value", F.when(close_enough, nan_to_null(F.get("pixels", "chosen"))))
     )

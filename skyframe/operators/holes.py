@@ -76,7 +76,8 @@ def find_regions(lines: DataFrame, band_lines: int = BAND_LINES) -> DataFrame:
     pieces that reach a band's edge are then merged across bands as a graph. A run, a piece and a region
     are all known by the position of their first pixel, ``y_idx << 32 | x_idx``.
     """
-    runs = lines.where(F.exists("pixels", lambda pixel: is_missing(pixel))).select(*LINE, _run_edges().alias("pixels"))
+    holed = lines.where(F.exists("pixels", lambda pixel: is_missing(pixel)))
+    runs = map_batches(holed.select(*LINE, "pixels"), LINE, "pixels array<int>", _run_edges)
     work = functools.partial(_label_bands, band_lines=band_lines)
     added = "node bigint, n_pixels bigint, bottom int, min_x int, max_x int, seam array<bigint>"
     pieces = materialize(map_batches(to_bands(runs, band_lines, below=1), IMAGE, added, work))
@@ -102,14 +103,15 @@ def find_regions(lines: DataFrame, band_lines: int = BAND_LINES) -> DataFrame:
     )
 
 
-def _run_edges() -> Column:
-    """Where a line's runs of missing pixels start and stop, in turn."""
-    length = F.size("pixels")
-
-    def missing_at(position: Column) -> Column:
-        return is_missing(F.get("pixels", position)) & (position >= 0) & (position < length)
-
-    return F.filter(F.sequence(F.lit(0), length), lambda position: missing_at(position) != missing_at(position - 1))
+def _run_edges(batch: pa.RecordBatch):
+    """In place of each line's pixels, where its runs of missing ones start and stop, in turn."""
+    starts = np.concatenate([[0], np.cumsum(batch["pixels"].value_lengths())])
+    # A known pixel before and after every line keeps runs from spanning two.
+    missing = np.insert(np.isnan(batch["pixels"].flatten().to_numpy(zero_copy_only=False)), starts, False)
+    edges, padded_starts = np.flatnonzero(np.diff(missing)), starts + np.arange(len(starts))
+    offsets = np.searchsorted(edges, padded_starts)
+    within_lines = edges - np.repeat(padded_starts[:-1], np.diff(offsets))
+    yield np.arange(batch.num_rows), {"pixels": pa.ListArray.from_arrays(offsets, within_lines)}
 
 
 def _label_bands(batch: pa.RecordBatch, band_lines: int):

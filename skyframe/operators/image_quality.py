@@ -17,6 +17,9 @@ from skyframe.operators.imagery import IMAGE, LINE
 from skyframe.operators.relational import computed_once, local_table
 from skyframe.presets import MAX_MISSING_PERCENT, QUALITY_REGION, Box, Channel
 
+# A quantile sketch of this size takes about 200 KB and is off by about 0.02% in rank.
+_SKETCH_SIZE = 16_384
+
 
 def _column_spans() -> Column:
     """Aggregate: the distinct ``first_column..last_column`` spans. Lines on one grid share a span."""
@@ -134,20 +137,17 @@ def channel_bounds(lines: DataFrame, channels: Sequence[Channel]) -> DataFrame:
     return _for_every_channel(statistics, channels, ["n_values", "n_below", "n_above"])
 
 
-def channel_quantiles(
-    lines: DataFrame, channels: Sequence[Channel], tail: float = 0.005, rank_error: float = 0.0004
-) -> DataFrame:
+def channel_quantiles(lines: DataFrame, channels: Sequence[Channel], tail: float = 0.005) -> DataFrame:
     """Robust bounds (``tail`` from either end) and the median of each channel, from mergeable sketches."""
-    estimates = F.percentile_approx(F.col("value").cast("double"), [tail, 0.5, 1 - tail], round(1 / rank_error))
+    sketch = F.kll_sketch_agg_float("value", _SKETCH_SIZE)
+    ranks = {"low": tail, "median": 0.5, "high": 1 - tail}
+    estimates = {name: F.kll_sketch_get_quantile_float(sketch, F.lit(rank)) for name, rank in ranks.items()}
     statistics = (
         imagery.distinct_lines(imagery.select_channels(lines, channels))
         .select("variable", F.explode("pixels").alias("value"))
         .where(is_finite("value"))
         .groupBy("variable")
-        .agg(
-            F.count("*").alias("n_values"),
-            *(F.get(estimates, index).alias(name) for index, name in enumerate(["low", "median", "high"])),
-        )
+        .agg(F.count("*").alias("n_values"), *(value.cast("double").alias(name) for name, value in estimates.items()))
     )
     return _for_every_channel(statistics, channels, ["n_values"])
 

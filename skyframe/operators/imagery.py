@@ -77,9 +77,13 @@ def to_pixels(lines: DataFrame) -> DataFrame:
     """A row per pixel, with ``x_idx`` and ``value``. Cut lines count from their ``first_column``."""
     keep = [name for name in lines.columns if name not in ("pixels", "first_column", "last_column")]
     first = F.col("first_column") if "first_column" in lines.columns else F.lit(0)
-    return lines.select(*keep, first.alias("_first"), F.posexplode_outer("pixels")).where("pos IS NOT NULL").select(
-        *keep, (F.col("_first") + F.col("pos")).alias("x_idx"), nan_to_null("col").alias("value")
-    )
+    exploded = _explode(lines.withColumn("_first", first), "pixels")
+    return exploded.select(*keep, (F.col("_first") + F.col("pos")).alias("x_idx"), nan_to_null("col").alias("value"))
+
+
+def _explode(rows: DataFrame, array: str) -> DataFrame:
+    """``posexplode``, without the filter on the array's size for which Catalyst would compute it twice more."""
+    return rows.select("*", F.posexplode_outer(array)).where("pos IS NOT NULL")
 
 
 def with_columns_in(lines: DataFrame, region: Box) -> DataFrame:
@@ -139,13 +143,11 @@ def trim(lines: DataFrame, width: int = STORE_WIDTH) -> DataFrame:
     )
 
 
-def axis_coordinates(lines: DataFrame, channels: Sequence[Channel]) -> DataFrame:
-    """Each scan's own coordinates per channel group and axis, and whether its lines agree on them."""
-    grid = ["product_id", "channel_group"]
-    grouped = with_channel_bounds(lines, channels)
-    y_axis = grouped.select(*grid, F.lit("y").alias("axis"), F.col("y_idx").alias("idx"), F.col("y").alias("at"))
+def axis_coordinates(lines: DataFrame, grid: Sequence[str]) -> DataFrame:
+    """The ``coordinate`` of each ``axis`` and ``idx`` of every grid, and whether its lines agree on it."""
+    y_axis = lines.select(*grid, F.lit("y").alias("axis"), F.col("y_idx").alias("idx"), F.col("y").alias("at"))
     x_axis = (
-        grouped.groupBy(*grid, "x_first", "x_step")
+        lines.groupBy(*grid, "x_first", "x_step")
         .agg(F.max(F.size("pixels")).alias("width"))
         .withColumn("idx", F.explode(span(0, F.col("width") - 1)))
         .select(*grid, F.lit("x").alias("axis"), "idx", pixels.pixel_x("idx").alias("at"))
@@ -180,9 +182,8 @@ def unstack_channels(stacked: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The reverse of ``stack_channels``: a row per position and ``variable``, keeping null values."""
     keep = [name for name in stacked.columns if name != "channel_values"]
     names = F.lit(list(variables)).cast("array<string>")
-    return stacked.select(*keep, F.posexplode_outer("channel_values")).where("pos IS NOT NULL").select(
-        *keep, F.get(names, "pos").alias("variable"), F.col("col").alias("value")
-    )
+    exploded = _explode(stacked, "channel_values")
+    return exploded.select(*keep, F.get(names, "pos").alias("variable"), F.col("col").alias("value"))
 
 
 def reindex_channels(lines: DataFrame, variables: Sequence[str], scan: Sequence[str] = ("product_id",)) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.functions import csv_text, times
-from skyframe.functions.numbers import parse_finite, parse_whole
+from skyframe.functions.numbers import parse_finite
 from skyframe.operators.relational import computed_once, expand_range, newest, not_matching
 from skyframe.presets import METER_ENDPOINTS, METER_REFUSALS
 
@@ -147,4 +147,5 @@ def system_records(replies: DataFrame) -> DataFrame:
 
 
 def _typed(records: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    return records.withColumns({"ss_id": parse_whole("ss_id"), **{name: parse_finite(name) for name in numbers}})
+    finite = {name: parse_finite(name) for name in numbers}
+    return records.withColumns({"ss_id": F.col("ss_id").try_cast("bigint"), **finite})

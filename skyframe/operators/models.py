@@ -101,7 +101,8 @@ def predict_channel(
         .select(*key, "x_idx", *values, (F.col("product_id") % _HOLD_OUT_EVERY == 0).alias("held_out"))
         .dropna(subset=features)
     )
-    return examples.withColumn("predicted", fit_linear(examples.where("NOT held_out"), features, "actual")).drop(*features)
+    prediction = fit_linear(examples.where("NOT held_out"), features, "actual")
+    return examples.withColumn("predicted", prediction).drop(*features)
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
@@ -133,8 +134,9 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.01, m
     mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})").alias("mean")
 
     def groups(assignment: Column) -> list:
-        moved = F.count_if(assignment != cluster).alias("moved")
-        return sorted(profiles.groupBy(assignment.alias("cluster")).agg(mean, moved, F.count("*").alias("size")).collect())
+        """A row per cluster, so at most ``k``."""
+        moved, size = F.count_if(assignment != cluster).alias("moved"), F.count("*").alias("size")
+        return sorted(profiles.groupBy(assignment.alias("cluster")).agg(mean, moved, size).collect())
 
     current = groups(cluster)
     for _ in range(max_steps if current else 0):

@@ -109,8 +109,9 @@ def with_national_grid(places: DataFrame) -> DataFrame:
     return (
         places.withColumns(dict(zip(("_x", "_y", "_z"), gps)))
         .withColumns(dict(zip(("_x", "_y", "_z"), shifted)))
-        # The point is within a few hundred metres of the new ellipsoid, so its height can be ignored.
-        .withColumn("_sine", z / _length(z, _length(x, y) * (1 - eccentricity**2)))
+        # The point lies tens of metres off the new ellipsoid. So close, that ratio replaces the usual iteration.
+        .withColumn("_ratio", _length(_length(x, y) / _AIRY[0], z / _AIRY[1]))
+        .withColumn("_sine", z / _length(z, _length(x, y) * (1 - eccentricity**2 / F.col("_ratio"))))
         .withColumn("_turn", F.atan2(y, x) - math.radians(_ORIGIN_LONGITUDE))
         .withColumn("_slope", F.sinh(F.atanh(sine) - eccentricity * F.atanh(eccentricity * sine)))
         .withColumn("_up", F.atan2(slope, F.cos(turn)))

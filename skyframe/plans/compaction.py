@@ -39,14 +39,13 @@ def compact(source: Archive, target: Archive, file_bytes: int = TARGET_FILE_BYTE
         if target.folders():
             expected = keep(not_matching(expected, fingerprints(target.folders()), expected.columns))
         filled = F.sum("file_bytes").over(Window.partitionBy(*partition).orderBy("first", "file"))
-        packing = files.join(expected, partition, "left_semi").select(
-            "file", F.floor((filled - F.col("file_bytes")) / file_bytes).alias("_pack"), *partition
-        )
-        n_packs = packing.select(*partition, "_pack").distinct().count()
-        packed = rows.join(packing, ["file", *partition])
-        staged = target.stage(
-            packed.repartition(max(n_packs, parallelism(source.spark)), *partition, "_pack").select(*columns)
-        )
+        pack = F.floor((filled - F.col("file_bytes")) / file_bytes)
+        # A partition's packs go to consecutive tasks. Hashing them would put some into one file.
+        tasks = parallelism(source.spark) + (files.agg(F.sum("file_bytes")).first()[0] or 0) // file_bytes
+        task = F.pmod(F.hash(F.lit(0), *partition) + pack, F.lit(tasks)).cast("int").alias("_task")
+        packing = keep(files.join(expected, partition, "left_semi").select("file", *partition, task))
+        packed = rows.join(packing, ["file", *partition]).repartitionById(tasks, "_task")
+        staged = target.stage(packed.select(*columns))
         if not not_matching(expected, fingerprints(staged), expected.columns).isEmpty():
             raise RuntimeError(f"the compacted rows differ from those of {source.root}; nothing was committed")
         target.commit(staged, "replace")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyframe import presets
 from skyframe.operators import manifests
-from skyframe.operators.relational import local_table
+from skyframe.operators.relational import local_table, never_broadcast
 from skyframe.sources.landing import fetch_files
 from skyframe.sources.reports import Reports
 from skyframe.sources.tables import SCHEMAS
@@ -43,19 +43,22 @@ def probe_runs(requests: DataFrame, transport: Transport) -> DataFrame:
     """How much of each requested model run the provider delivers, found without keeping any file."""
     files = manifests.run_files(requests)
     log = fetch_files(files.select("url"), transport, expand=True)
-    return files.join(log, "url").groupBy("request_id", "job").agg(*manifests.delivery_totals())
+    return never_broadcast(files).join(log, "url").groupBy("request_id", "job").agg(*manifests.delivery_totals())
 
 
-def build_cams_archive(requests: DataFrame, transport: Transport, root: str, listing: DataFrame | None = None) -> Reports:
+def build_cams_archive(
+    requests: DataFrame, transport: Transport, root: str, listing: DataFrame | None = None
+) -> Reports:
     """Land each requested week's air-quality files. The report ``weeks`` is not ``ok`` for a week without any."""
     manifest = manifests.cams_manifest(requests)
     reports = land_manifest(manifest, transport, root, listing)
     landed = F.col("outcome") != "failed"
     in_order = F.sort_array(F.collect_list(F.when(landed, F.struct("mention", "target"))))["target"]
-    counts = (F.count_if(F.col("outcome") == name).cast("int").alias(f"n_{name}") for name in ("skipped", "fetched", "failed"))
+    outcomes = ("skipped", "fetched", "failed")
+    counts = (F.count_if(F.col("outcome") == name).cast("int").alias(f"n_{name}") for name in outcomes)
     weeks = (
         reports["fetch_log"]
-        .join(manifest.select("request_id", "url", "mention"), ["request_id", "url"])
+        .join(never_broadcast(manifest.select("request_id", "url", "mention")), ["request_id", "url"])
         .groupBy("request_id")
         .agg(
             *counts,

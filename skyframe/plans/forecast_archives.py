@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,10 @@ from skyframe.sources.tables import SCHEMAS
 from skyframe.workspace import scratch
 
 _FIELD = "variable string, level_type string, level double, step_type string, cell_id bigint"
-_BY_MONTH = {"partition_by": ("dataset", "partition_month"), "sort_by": ("init_time", "variable", "step_hours", "cell_id")}
+_BY_MONTH = {
+    "partition_by": ("dataset", "partition_month"),
+    "sort_by": ("init_time", "variable", "step_hours", "cell_id"),
+}
 _STATISTIC = ("dataset", "init_time", "step_hours", "variable", "level_type", "level", "step_type", "cell_id")
 _CUBE_ORDER = ("step_hours", "level", "variable", "cell_id")
 _MAX_DELIVERIES = 1000
@@ -59,7 +63,8 @@ def build_monthly_archives(
     points in an ``unknown_cell`` and those with ``conflicting_values``, which are stored as null.
     """
     wanted = only(datasets, dataset=dataset_names).where("NOT summarised")
-    return _build_months(fields, cells, wanted, months, Output.at(fields.sparkSession, root, MONTHLY), lambda rows: rows)
+    output = Output.at(fields.sparkSession, root, MONTHLY)
+    return _build_months(fields, cells, wanted, months, output, finish=lambda points: points)
 
 
 def build_ensemble_archives(
@@ -73,7 +78,8 @@ def build_ensemble_archives(
     """``build_monthly_archives`` for the datasets that hold the members' mean and standard deviation."""
     wanted = only(datasets, dataset=dataset_names).where("summarised")
     output = Output.at(fields.sparkSession, root, STATISTICS)
-    return _build_months(fields, cells, wanted, months, output, lambda rows: cubes.ensemble_statistics(rows, _STATISTIC))
+    summarise = functools.partial(cubes.ensemble_statistics, key=_STATISTIC)
+    return _build_months(fields, cells, wanted, months, output, finish=summarise)
 
 
 def _build_months(

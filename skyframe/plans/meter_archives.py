@@ -28,9 +28,7 @@ def by_period_and_month(columns: str) -> Layout:
     return Layout(f"{columns}, partition_month date", ("period_mins", "partition_month"), ("datetime_gmt", "ss_id"))
 
 
-MONTHLY = by_period_and_month(
-    "ss_id bigint, period_mins int, date string, energy_wh double, received_at timestamp_ntz, datetime_gmt timestamp_ntz"
-)
+MONTHLY = by_period_and_month(f"{SCHEMAS['pv_readings']}, datetime_gmt timestamp_ntz")
 CORRECTED = by_period_and_month(
     "ss_id bigint, period_mins int, datetime_gmt timestamp_ntz, energy_wh double, received_at timestamp_ntz"
 )
@@ -101,7 +99,8 @@ def build_yearly_archive(
     of a good size and order, so nothing is shuffled. Reports ``written``.
     """
     months = Archive(spark, monthly_root, MONTHLY).read(extra_columns=True)
-    rows = only(months.withColumn("partition_year", F.year("partition_month")), period_mins=periods, partition_year=years)
+    months = months.withColumn("partition_year", F.year("partition_month"))
+    rows = only(months, period_mins=periods, partition_year=years)
     output = Output.at(spark, root, YEARLY)
     written = output.archive.commit(output.archive.stage(rows), "replace")
     output.reports.write("written", output.archive.summary(written))
@@ -138,7 +137,8 @@ def window_requests(
 ) -> DataFrame:
     """A request per period for one window. Its id follows from those, so asking again adds nothing."""
     bounds = dict(zip(("start_at", "end_at", "submitted_at"), map(times.as_utc, (start, end, now))))
-    requests = local_table(spark, ({"period_mins": period, **bounds} for period in set(periods)), SCHEMAS["build_requests"])
+    rows = ({"period_mins": period, **bounds} for period in set(periods))
+    requests = local_table(spark, rows, SCHEMAS["build_requests"])
     return requests.withColumn("request_id", F.xxhash64("start_at", "end_at", "period_mins"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,30 +15,37 @@ from skyframe.operators import attributes, catalogue, image_quality, imagery
 from skyframe.operators.catalogue import SCAN
 from skyframe.operators.relational import matching, not_matching, only, union_all
 from skyframe.plans import Output
-from skyframe.presets import CHANNELS, Box, Channel
+from skyframe.presets import CHANNELS, SCAN_FETCH_ATTEMPTS, Box, Channel
 from skyframe.session import concurrently
+from skyframe.sources import native_scans
 from skyframe.sources.archive import Archive, Layout
+from skyframe.sources.landing import fetch_files
 from skyframe.sources.tables import SCHEMAS
+from skyframe.sources.transports import Transport
 from skyframe.workspace import scratch
 
-_TIMED_LINE = f"{SCHEMAS['sat_lines']}, scan_time timestamp_ntz, partition_month date"
-_SCAN_ORDER = ("scan_time", "product_id", "variable", "y_idx")
-_IMAGE_ZSTD_LEVEL = 5
+_LINES = Layout(
+    f"{SCHEMAS['sat_lines']}, scan_time timestamp_ntz, partition_month date",
+    sort_by=("scan_time", "product_id", "variable", "y_idx"),
+    zstd_level=5,
+)
 
 
-def _line_layout(columns: str, *partition_by: str, sort_by: tuple[str, ...] = _SCAN_ORDER) -> Layout:
-    return Layout(f"{_TIMED_LINE}, {columns}", partition_by, sort_by, zstd_level=_IMAGE_ZSTD_LEVEL)
+def _line_layout(more_columns: str, *partition_by: str) -> Layout:
+    return replace(_LINES, schema=f"{_LINES.schema}, {more_columns}", partition_by=partition_by)
 
 
 # Normalised lines: one store per channel group, collection and month.
-NORMALISED = _line_layout("channel_group string, collection_id bigint", "channel_group", "collection_id", "partition_month")
+NORMALISED = _line_layout(
+    "satellite string, channel_group string, collection_id bigint", "channel_group", "collection_id", "partition_month"
+)
 # Lines as decoded, appended batch by batch.
 APPENDED = _line_layout("collection_id bigint, batch_no int", "collection_id", "partition_month")
 # Lines as decoded, as hourly deliveries leave them, and after compaction.
 HOURLY = _line_layout("satellite string, scan_hour timestamp_ntz", "satellite", "partition_month", "scan_hour")
-COMPACTED = _line_layout("satellite string, scan_hour timestamp_ntz", "satellite", "partition_month")
+COMPACTED = replace(HOURLY, partition_by=("satellite", "partition_month"))
 # Lines as decoded, ordered so that Parquet's statistics skip unwanted channels and rows of the image.
-CUBE = Layout(_TIMED_LINE, ("partition_month",), ("variable", "y", "scan_time"), zstd_level=_IMAGE_ZSTD_LEVEL)
+CUBE = replace(_LINES, partition_by=("partition_month",), sort_by=("variable", "y", "scan_time"))
 ATTRIBUTES = Layout(
     "product_id bigint, attr_key string, attr_value string, partition_month date", ("partition_month",), ("product_id",)
 )
@@ -54,8 +62,8 @@ def build_scan_archive(
     root: str,
     channels: Sequence[Channel] = CHANNELS,
     channel_group: str | None = "nonhrv",
-    collections: Iterable[int] | None = None,
-    months: Iterable[dt.date] | None = None,
+    collections: Sequence[int] | None = None,
+    months: Sequence[dt.date] | None = None,
     validate: bool = False,
 ) -> Output:
     """Normalise the scans that are not stored yet, and append them with their coordinates and attributes.
@@ -67,7 +75,7 @@ def build_scan_archive(
     output = Output.at(spark, root, NORMALISED)
     archive = output.archive
     wanted = [channel for channel in channels if channel_group in (None, channel.channel_group)]
-    scope = {"collection_id": collections and list(collections), "partition_month": months and list(months)}
+    scope = {"collection_id": collections, "partition_month": months}
     products = only(catalogue.with_scan_time(products), **scope)
     lines = imagery.with_channel_bounds(lines, wanted)
     decoded = lines.select("product_id", "channel_group").distinct()
@@ -87,7 +95,7 @@ def build_scan_archive(
     # The lines are committed last, so that every stored scan has its attributes wherever the job stops.
     archive.commit(staged, "append")
     if validate:
-        validate_scan_archive(spark, root, channels, *scope.values())
+        validate_scan_archive(spark, root, channels, collections, months)
     return output
 
 
@@ -103,6 +111,37 @@ def _store_attributes(products: DataFrame, new: DataFrame, store: Archive) -> No
     store.append(attributes.all_attributes(matching(products, lacking, ["product_id"])).join(lacking, "product_id"))
 
 
+def download_scans(
+    products: DataFrame,
+    transport: Transport,
+    base_url: str,
+    root: str,
+    channels: Sequence[Channel] = CHANNELS,
+    channel_group: str = "nonhrv",
+    collections: Sequence[int] | None = None,
+    months: Sequence[dt.date] | None = None,
+    validate: bool = False,
+) -> Output:
+    """``build_scan_archive`` from the provider's native files, which lie below ``base_url``.
+
+    Only scans that are not stored are fetched. Files that are absent or damaged are reported as ``bad_files``.
+    """
+    output = Output.at(products.sparkSession, root, NORMALISED)
+    scope = {"collection_id": collections, "partition_month": months}
+    stored = only(output.archive.read(), channel_group=[channel_group], **scope)
+    wanted = not_matching(only(catalogue.choose_products(products), **scope), stored, SCAN)
+    wanted = wanted.select("product_id", F.concat_ws("/", F.lit(base_url), "data_file").alias("url"))
+    log = fetch_files(wanted, transport, storage.join(root, "_landed"), attempts=SCAN_FETCH_ATTEMPTS)
+    with scratch(products.sparkSession) as keep:
+        files = keep(wanted.join(log, "url"))
+        headers = native_scans.read_headers(files.where("location IS NOT NULL"))
+        problems = union_all(rows.select("product_id", "error") for rows in (files, headers))
+        output.reports.write("bad_files", problems.where("error IS NOT NULL"))
+        variables = [channel.variable for channel in channels if channel.channel_group == channel_group]
+        lines = keep(native_scans.read_lines(headers, variables))
+        return build_scan_archive(products, lines, root, channels, channel_group, collections, months, validate)
+
+
 def read_scan_cube(archive: Archive, channels: Sequence[Channel]) -> DataFrame:
     """A normalised archive as a dense cube: a row per scan, position and given channel, null where absent."""
     lines = only(archive.read(), channel_group={channel.channel_group for channel in channels})
@@ -114,8 +153,8 @@ def validate_scan_archive(
     spark: SparkSession,
     root: str,
     channels: Sequence[Channel] = CHANNELS,
-    collections: Iterable[int] | None = None,
-    months: Iterable[dt.date] | None = None,
+    collections: Sequence[int] | None = None,
+    months: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """Score the stored months by their missing pixels, and write and return the ``quality`` report."""
     output = Output.at(spark, root, NORMALISED)
@@ -143,7 +182,9 @@ def store_lines(products: DataFrame, lines: DataFrame, root: str, layout: Layout
     return archive
 
 
-def scan_cube(archive: Archive, variables: Iterable[str], start: dt.datetime, end: dt.datetime, region: Box) -> DataFrame:
+def scan_cube(
+    archive: Archive, variables: Iterable[str], start: dt.datetime, end: dt.datetime, region: Box
+) -> DataFrame:
     """The pixels of some channels, times and a region of any archive of lines, opening no other month."""
     first, last = times.time_literal(start), times.add_micros(times.time_literal(end), -1)
     in_months = F.col("partition_month").between(times.month_of(first), times.month_of(last))

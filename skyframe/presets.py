@@ -63,6 +63,7 @@ CHANNELS = (
 RAPID_SCAN_SATELLITE = "seviri"
 RAPID_SCAN_MINUTES = 5
 FULL_SCAN_MINUTES = 15
+SCAN_FETCH_ATTEMPTS = 6
 # Named crop areas in longitude and latitude. The rapid-scan area is the whole image.
 AREAS = {"UK": Box(-16, 45, 10, 62), "RSS": None}
 # The part of an image, in geostationary metres, in which missing pixels are counted.

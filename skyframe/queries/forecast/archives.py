@@ -15,7 +15,8 @@ from skyframe.workspace import new_folder
 
 def _icon_runs(tables: Tables, job: str) -> DataFrame:
     root, public = new_folder(tables.spark, job), new_folder(tables.spark, "published")
-    output = run_archives.build_icon_archives(tables.requests(job), RecordedTransport(tables["provider_files"]), root, public)
+    transport = RecordedTransport(tables["provider_files"])
+    output = run_archives.build_icon_archives(tables.requests(job), transport, root, public)
     return run_archives.read_icon_runs(output.archive)
 
 
@@ -79,4 +80,5 @@ def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's pressure-level fields stacked by ascending step and level, with their axis positions."""
-    return forecast_archives.write_level_cubes(Tables(spark, data_dir)["nwp_fields"], new_folder(spark, "levels")).read()
+    fields = Tables(spark, data_dir)["nwp_fields"]
+    return forecast_archives.write_level_cubes(fields, new_folder(spark, "levels")).read()

@@ -38,7 +38,9 @@ def ensemble_stats(spark: SparkSession, data_dir: str, sample: bool = False) ->
     return cubes.ensemble_statistics(members, [name for name in cubes.POINT if name != "member"], sample)
 
 
-def cube_merge(spark: SparkSession, data_dir: str, variables: Sequence[str] = GFS_COLUMNS, strict: bool = False) -> DataFrame:
+def cube_merge(
+    spark: SparkSession, data_dir: str, variables: Sequence[str] = GFS_COLUMNS, strict: bool = False
+) -> DataFrame:
     """The GFS variables aligned on their shared coordinates, with a column for each."""
     fields = Tables(spark, data_dir)["nwp_fields"].where("model = 'gfs' AND member = 0")
     return cubes.to_wide(cubes.rename_gfs_variables(fields), variables, strict)

@@ -51,4 +51,6 @@ def backfill_plan(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
 def source_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much meter, satellite and forecast data each day has."""
     tables = Tables(spark, data_dir)
-    return coverage.day_coverage(tables["pv_readings"], tables["sat_products"], tables["sat_lines"], tables["nwp_fields"])
+    return coverage.day_coverage(
+        tables["pv_readings"], tables["sat_products"], tables["sat_lines"], tables["nwp_fields"]
+    )

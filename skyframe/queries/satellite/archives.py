@@ -51,8 +51,8 @@ def cube_append(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.dat
     """The scans stored by a batch of the products published promptly before ``cutoff``, one of all, and its replay."""
     tables = Tables(spark, data_dir)
     products, root = tables["sat_products"], new_folder(spark, "appended-scans")
-    published = F.col("published_at")
-    prompt = products.where((published < times.time_literal(cutoff)) & (published <= times.add_micros("sensing_end", times.HOUR)))
+    published, deadline = F.col("published_at"), times.add_micros("sensing_end", times.HOUR)
+    prompt = products.where((published < times.time_literal(cutoff)) & (published <= deadline))
     for batch_no, batch in enumerate([prompt, products, products], 1):
         archive = scan_archives.append_scans(batch, tables["sat_lines"], root, batch_no)
     return (

@@ -25,13 +25,15 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def roi_slice(spark: SparkSession, data_dir: str, region: Box = QUALITY_REGION) -> DataFrame:
     """The pixels of all images inside a rectangle of geostationary coordinates."""
     lines = imagery.distinct_lines(imagery.cut_region(Tables(spark, data_dir)["sat_lines"], region))
-    return imagery.to_located_pixels(lines).select(*imagery.LINE, "x_idx", "y_geostationary", "x_geostationary", "value")
+    pixels = imagery.to_located_pixels(lines)
+    return pixels.select(*imagery.LINE, "x_idx", "y_geostationary", "x_geostationary", "value")
 
 
 def channel_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the known channels mapped to 0..1, in single precision where archives use half."""
     tables = Tables(spark, data_dir)
-    lines = imagery.with_channel_bounds(imagery.distinct_lines(tables["sat_lines"]), imagery.read_channels(tables["sat_channels"]))
+    channels = imagery.read_channels(tables["sat_channels"])
+    lines = imagery.with_channel_bounds(imagery.distinct_lines(tables["sat_lines"]), channels)
     return imagery.normalise_lines(lines, half_precision=False).select(*imagery.LINE, "pixels")
 
 
@@ -56,7 +58,8 @@ def axis_trim(spark: SparkSession, data_dir: str, width: int = STORE_WIDTH) -> D
 def scan_axis_coords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan's own x and y coordinates, since the grid can shift from one scan to the next."""
     tables = Tables(spark, data_dir)
-    return imagery.axis_coordinates(tables["sat_lines"], imagery.read_channels(tables["sat_channels"]))
+    lines = imagery.with_channel_bounds(tables["sat_lines"], imagery.read_channels(tables["sat_channels"]))
+    return imagery.axis_coordinates(lines, ["product_id", "channel_group"])
 
 
 def cube_tile(spark: SparkSession, data_dir: str, tile_rows: int = 8, tile_cols: int = 8) -> DataFrame:

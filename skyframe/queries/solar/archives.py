@@ -42,7 +42,8 @@ def pv_request_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_metadata_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table of solar systems, merged from all the lists that the provider has sent."""
-    return meter_archives.sync_systems(Tables(spark, data_dir)["pv_responses"], new_folder(spark, "systems")).archive.read()
+    replies = Tables(spark, data_dir)["pv_responses"]
+    return meter_archives.sync_systems(replies, new_folder(spark, "systems")).archive.read()
 
 
 def pv_late_upsert(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1, 18)) -> DataFrame:
@@ -76,7 +77,9 @@ def partition_scan(
     return window.select("ss_id", "datetime_gmt", "energy_wh", "received_at", "partition_month")
 
 
-def partition_get_or_build(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1, 6)) -> DataFrame:
+def partition_get_or_build(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1, 6)
+) -> DataFrame:
     """The months ``stored`` at ``cutoff``, which a later backfill leaves alone, and those it ``built``."""
     readings, root = meters.dated(Tables(spark, data_dir)["pv_readings"]), new_folder(spark, "meter-months")
     meter_archives.backfill_months(readings.where(F.col("received_at") < time_literal(cutoff)), root)
@@ -99,8 +102,8 @@ def partition_get_or_build(spark: SparkSession, data_dir: str, cutoff: dt.dateti
 
 def stream_pv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owner's archive, kept up to date from the stream of raw API replies."""
-    tables = Tables(spark, data_dir)
-    live = meter_streams.archive_replies(tables.stream("pv_responses"), tables["pv_systems"], new_folder(spark, "live-meters"))
+    tables, root = Tables(spark, data_dir), new_folder(spark, "live-meters")
+    live = meter_streams.archive_replies(tables.stream("pv_responses"), tables["pv_systems"], root)
     return live.finished().drop("received_at", "record_no")
 
 

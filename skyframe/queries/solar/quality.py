@@ -13,8 +13,8 @@ from skyframe.workspace import new_folder
 
 def pv_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of each kind of fault per day of arrival; the faulty rows go to a quarantine."""
-    tables = Tables(spark, data_dir)
-    return meter_archives.audit_readings(tables["pv_readings"], tables["pv_systems"], new_folder(spark, "audit"))["verdicts"]
+    tables, root = Tables(spark, data_dir), new_folder(spark, "audit")
+    return meter_archives.audit_readings(tables["pv_readings"], tables["pv_systems"], root)["verdicts"]
 
 
 def pv_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,9 @@ def pv_nearest_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def pv_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solar yield predicted from archived irradiance; the error on unseen systems is reported as ``errors``."""
     tables = Tables(spark, data_dir)
-    scored = models.predict_yield(tables["pv_readings"], tables["pv_systems"], tables["nwp_fields"], tables["grid_cells"])
+    scored = models.predict_yield(
+        tables["pv_readings"], tables["pv_systems"], tables["nwp_fields"], tables["grid_cells"]
+    )
     Reports(spark, new_folder(spark, "yield-model")).write("errors", models.prediction_errors(scored))
     return scored
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyframe.operators import meter_requests
+from skyframe.operators.relational import spread_if_few_files
 from skyframe.sources.meter_api import RecordedReplies
 from skyframe.sources.reports import Reports
 from skyframe.sources.tables import Tables
@@ -31,10 +32,11 @@ def response_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed readings in all good replies. Replies that give none are reported as ``unusable_replies``."""
-    replies = meter_requests.reading_replies(Tables(spark, data_dir)["pv_responses"]).select("response_id", "status", "body")
+    replies = meter_requests.reading_replies(Tables(spark, data_dir)["pv_responses"])
+    replies = replies.select("response_id", "status", "body")
     unusable = meter_requests.unusable_replies(replies).select("response_id", "reason")
     Reports(spark, new_folder(spark, "meter-replies")).write("unusable_replies", unusable)
-    return meter_requests.reading_records(replies).drop("status")
+    return meter_requests.reading_records(spread_if_few_files(replies)).drop("status")
 
 
 def pv_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.numbers import span
 from skyframe.functions.octets import ieee, signed, unsigned
-from skyframe.operators.relational import spread
+from skyframe.operators.relational import computed_once, spread
 from skyframe.sources.landing import content_of, described_by, per_file
 
 # Short names by "discipline.category.number" (code table 4.2), and the names that they take at fixed heights.
@@ -48,8 +48,9 @@ def decode_grib2(files: DataFrame, wanted: Column | None = None) -> DataFrame:
     keep = described_by(files)
     sections = ", ".join(f"{name} binary" for name in _SECTIONS.values())
     fields = per_file(files, keep, f"message_no int, _discipline int, {sections}, _error string", _split_file)
-    headers = {**_identity(), **_axes()}
-    described = fields.withColumns({**headers, **_scaling(), "_error": F.coalesce("_error", _unsupported())})
+    headers = {**_identity(), "lats": _spaced(F.col("lats")), "lons": _spaced(F.col("lons"))}
+    checked = {**_scaling(), "_error": F.coalesce("_error", _unsupported())}
+    described = computed_once(fields, **_extents()).withColumns({**headers, **checked})
     if wanted is not None:
         described = described.where(wanted | F.isnull("message_no"))
     return per_file(spread(described), [*keep, "message_no", *headers], "values array<double>, error string", _unpack)
@@ -109,13 +110,14 @@ def _identity() -> dict[str, Column]:
     level = F.when(surface == 100, scaled / 100).otherwise(scaled)
     name = _named(_NAMES, F.concat(F.col("_discipline"), F.lit("."), product(10), F.lit("."), product(11)), "param_")
     at_height = F.when(surface == 103, _look_up(_NAMES_AT_HEIGHT, F.concat(name, F.lit("@"), level)))
+    over_interval = _named(_STEP_TYPES, product(statistic), "stat_")
     layer = F.when(product(29) != _ABSENT, "Layer").otherwise("")
     clock = (unsigned("_origin", octet).cast("int") for octet in range(15, 20))
     return {
         "name": F.coalesce(at_height, name),
         "level_type": F.concat(_named(_LEVEL_TYPES, surface, "level_"), layer),
         "level": level,
-        "step_type": F.when(is_interval, _named(_STEP_TYPES, product(statistic), "stat_")).when(~is_interval, "instant"),
+        "step_type": F.when(is_interval, over_interval).when(~is_interval, "instant"),
         "issued_at": F.try_make_timestamp_ntz(unsigned("_origin", 13, 2).cast("int"), *clock),
         "lead_hours": (minutes(18) + F.when(is_interval, minutes(statistic + 2)).otherwise(0)) / 60,
         "member": F.when(is_member, product(36)).when(~is_member, 0).cast("int"),
@@ -128,13 +130,12 @@ def _is_row_by_row() -> Column:
     return (unsigned("_grid", 13, 2) == _REGULAR) & shape_fits & (unsigned("_grid", 72).bitwiseAND(0x3F) == 0)
 
 
-def _axes() -> dict[str, Column]:
-    """The axes of grid template 3.0. They are spaced between its corners, as its increments are rounded."""
+def _extents() -> dict[str, Column]:
+    """The first value, extent and number of steps of each axis of grid template 3.0; null for another grid."""
 
-    def axis(count: Column, first: Column, extent: Column) -> Column:
-        ends = F.array(F.struct(first.alias("first"), extent.alias("extent"), (count - 1).alias("last")))
-        points = F.transform(ends, lambda end: _spaced(end["first"], end["extent"], end["last"]))
-        return F.when(_is_row_by_row(), points[0])
+    def axis(first: Column, extent: Column, count_octet: int) -> Column:
+        steps = (unsigned("_grid", count_octet, 4) - 1).alias("steps")
+        return F.when(_is_row_by_row(), F.struct(first.alias("first"), extent.alias("extent"), steps))
 
     north, east = signed("_grid", 47, 4), signed("_grid", 51, 4)
     direction = 1 - 2 * F.getbit(unsigned("_grid", 72), F.lit(7))
@@ -142,13 +143,15 @@ def _axes() -> dict[str, Column]:
     # A row that crosses the prime meridian is given negative longitudes west of it.
     turn = F.when(along < 0, 360 * _MICRODEGREES).otherwise(0)
     return {
-        "lats": axis(unsigned("_grid", 35, 4), north, signed("_grid", 56, 4) - north),
-        "lons": axis(unsigned("_grid", 31, 4), east - F.greatest(turn * direction, F.lit(0)), (along + turn) * direction),
+        "lats": axis(north, signed("_grid", 56, 4) - north, 35),
+        "lons": axis(east - F.greatest(turn * direction, F.lit(0)), (along + turn) * direction, 31),
     }
 
 
-def _spaced(first: Column, extent: Column, last: Column) -> Column:
-    return F.transform(span(0, last), lambda index: (first + extent * index / F.greatest(last, F.lit(1))) / _MICRODEGREES)
+def _spaced(axis: Column) -> Column:
+    """An axis in degrees. It is spaced between its ends, since the increments in the file are rounded."""
+    step = axis["extent"] / F.greatest(axis["steps"], F.lit(1))
+    return F.transform(span(0, axis["steps"]), lambda index: (axis["first"] + step * index) / _MICRODEGREES)
 
 
 def _scaling() -> dict[str, Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyframe import storage
-from skyframe.operators.relational import map_batches
+from skyframe.operators.relational import map_batches, spread
 from skyframe.presets import FETCH_ATTEMPTS
 from skyframe.session import parallelism
 from skyframe.sources.transports import Transport
@@ -44,6 +44,16 @@ def per_file(files: DataFrame, keep: Sequence[str], added: str, work: Callable[[
     return map_batches(files, keep, added, run)
 
 
+def for_each_file(files: DataFrame, act: Callable[[dict], None]) -> None:
+    """Run ``act`` on every row now, spread over the executors. It must be safe to repeat."""
+
+    def work(file: dict) -> list[dict]:
+        act(file)
+        return []
+
+    per_file(spread(files), [], "unused boolean", work).write.format("noop").mode("append").save()
+
+
 def expand_bz2(content: bytes | None) -> bytes:
     """The bytes of one or more complete bzip2 streams. Unlike ``bz2.decompress``, anything else is an error."""
     if not content:

@@ -20,7 +20,7 @@ from skyframe import storage
 from skyframe.functions import times
 from skyframe.functions.numbers import span
 from skyframe.functions.octets import ieee, unsigned
-from skyframe.operators.relational import computed_once, local_table, map_batches, spread
+from skyframe.operators.relational import computed_once, local_table, map_batches, never_broadcast, spread
 from skyframe.sources.landing import per_file
 from skyframe.workspace import materialize
 
@@ -34,16 +34,20 @@ SOLAR_IRRADIANCE = {
     "IR_016": (62.3715, 61.9923, 62.0208, 61.9416),
     "HRV": (78.7599, 79.0113, 78.9416, 79.0035),
 }
-# Thermal channels: central wavenumber, and the alpha and beta that correct Planck's law for the band's width.
+# Thermal channels, for each satellite in turn: the central wavenumber, and the alpha and beta that correct
+# Planck's law for the band's width.
+_THERMAL_TABLE = """
+    IR_039  2567.330 0.9956 3.410   2568.832 0.9954 3.438   2547.771 0.9915 2.9002   2555.280 0.9916 2.9438
+    WV_062  1598.103 0.9962 2.218   1600.548 0.9963 2.185   1595.621 0.9960 2.0337   1596.080 0.9959 2.0780
+    WV_073  1362.081 0.9991 0.478   1360.330 0.9991 0.470   1360.337 0.9991 0.4340   1361.748 0.9990 0.4929
+    IR_087  1149.069 0.9996 0.179   1148.620 0.9996 0.179   1148.130 0.9996 0.1714   1147.433 0.9996 0.1731
+    IR_097  1034.343 0.9999 0.060   1035.289 0.9999 0.056   1034.715 0.9999 0.0527   1034.851 0.9998 0.0597
+    IR_108   930.647 0.9983 0.625    931.700 0.9983 0.640    929.842 0.9983 0.6084    931.122 0.9983 0.6256
+    IR_120   839.660 0.9988 0.397    836.445 0.9988 0.408    838.659 0.9988 0.3882    839.113 0.9988 0.4002
+    IR_134   752.387 0.9981 0.578    751.792 0.9981 0.561    750.653 0.9982 0.5390    748.585 0.9981 0.5635"""
 THERMAL_BANDS = {
-    "IR_039": ((2567.330, 0.9956, 3.410), (2568.832, 0.9954, 3.438), (2547.771, 0.9915, 2.9002), (2555.280, 0.9916, 2.9438)),
-    "WV_062": ((1598.103, 0.9962, 2.218), (1600.548, 0.9963, 2.185), (1595.621, 0.9960, 2.0337), (1596.080, 0.9959, 2.0780)),
-    "WV_073": ((1362.081, 0.9991, 0.478), (1360.330, 0.9991, 0.470), (1360.337, 0.9991, 0.4340), (1361.748, 0.9990, 0.4929)),
-    "IR_087": ((1149.069, 0.9996, 0.179), (1148.620, 0.9996, 0.179), (1148.130, 0.9996, 0.1714), (1147.433, 0.9996, 0.1731)),
-    "IR_097": ((1034.343, 0.9999, 0.060), (1035.289, 0.9999, 0.056), (1034.715, 0.9999, 0.0527), (1034.851, 0.9998, 0.0597)),
-    "IR_108": ((930.647, 0.9983, 0.625), (931.700, 0.9983, 0.640), (929.842, 0.9983, 0.6084), (931.122, 0.9983, 0.6256)),
-    "IR_120": ((839.660, 0.9988, 0.397), (836.445, 0.9988, 0.408), (838.659, 0.9988, 0.3882), (839.113, 0.9988, 0.4002)),
-    "IR_134": ((752.387, 0.9981, 0.578), (751.792, 0.9981, 0.561), (750.653, 0.9982, 0.5390), (748.585, 0.9981, 0.5635)),
+    variable: np.array(numbers, float).reshape(len(PLATFORMS), 3)
+    for variable, *numbers in map(str.split, _THERMAL_TABLE.strip().splitlines())
 }
 PLANCK_C1, PLANCK_C2 = 1.19104273e-5, 1.43877523
 
@@ -185,7 +189,7 @@ def read_lines(headers: DataFrame, variables: Sequence[str] = FILE_CHANNELS, blo
     """The lines of the good files in ``read_headers``, in the schema of ``sat_lines``."""
     good = headers.where("error IS NULL")
     numbers = [FILE_CHANNELS.index(variable) + 1 for variable in variables]
-    blocks = good.join(_channel_plans(good), "product_id").select(
+    blocks = good.join(never_broadcast(_channel_plans(good)), "product_id").select(
         "product_id",
         "location",
         "record_bytes",
@@ -195,8 +199,8 @@ def read_lines(headers: DataFrame, variables: Sequence[str] = FILE_CHANNELS, blo
     )
     added = "number int, y_idx int, days bigint, millis bigint, pixels array<float>"
     lines = map_batches(spread(blocks), ["product_id"], added, functools.partial(_unpack, block_records=block_records))
-    is_fine = F.col("number") == len(FILE_CHANNELS)
-    return lines.withColumn("is_fine", is_fine).join(_grids(good), ["product_id", "is_fine"]).select(
+    lines = lines.withColumn("is_fine", F.col("number") == len(FILE_CHANNELS))
+    return lines.join(_grids(good), ["product_id", "is_fine"], "left").select(
         "product_id",
         F.element_at(F.lit(list(FILE_CHANNELS)), F.col("number")).alias("variable"),
         "y_idx",
@@ -262,4 +266,5 @@ def _unpack(blocks: pa.RecordBatch, block_records: int):
 
 def scan_attributes(headers: DataFrame) -> DataFrame:
     """What the good files say about their scans."""
-    return headers.where("error IS NULL").select("product_id", "platform_name", "sub_lon", "sensing_start", "sensing_end")
+    good = headers.where("error IS NULL")
+    return good.select("product_id", "platform_name", "sub_lon", "sensing_start", "sensing_end")

@@ -24,7 +24,8 @@ READINESS = Layout(
 )
 _ANNOUNCEMENTS = Layout("folder string, init_time timestamp_ntz, ready_at timestamp_ntz")
 FETCH_HEALTH = Layout(
-    "host string, hour_start timestamp_ntz, n_tries bigint, n_retries bigint, n_failed bigint, n_bytes bigint, month date",
+    """host string, hour_start timestamp_ntz, n_tries bigint, n_retries bigint, n_failed bigint, n_bytes bigint,
+    month date""",
     ("month",),
     ("hour_start",),
 )

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyframe import storage
 from skyframe.functions import times
 from skyframe.operators import meter_requests, meters
+from skyframe.operators.relational import spread_if_few_files
 from skyframe.plans import Output
 from skyframe.plans.meter_archives import by_period_and_month
 from skyframe.plans.summaries import Summary
 from skyframe.presets import DEFAULT_OWNER
+from skyframe.session import concurrently
 from skyframe.sources.archive import Archive, Layout
 from skyframe.streaming import LiveTable, feed
 
@@ -19,21 +23,40 @@ LIVE_READINGS = by_period_and_month(
     """ss_id bigint, period_mins int, datetime_gmt timestamp_ntz, energy_wh double, response_id bigint,
     received_at timestamp_ntz, record_no int"""
 )
+LIVE_READINGS_BY_DAY = replace(
+    LIVE_READINGS, schema=f"{LIVE_READINGS.schema}, day date", partition_by=(*LIVE_READINGS.partition_by, "day")
+)
 _SLOT = "period_mins int, slot_start timestamp_ntz, month date"
 SLOT_TOTALS = Layout(f"{_SLOT}, n_systems bigint, total_wh double", ("month",), ("slot_start",))
-_SLOT_READINGS = Layout(f"{_SLOT}, ss_id bigint, received_at timestamp_ntz, energy_wh double", ("month",), ("slot_start",))
+_SLOT_READINGS = Layout(
+    f"{_SLOT}, ss_id bigint, received_at timestamp_ntz, energy_wh double", ("month",), ("slot_start",)
+)
 
 
 def archive_replies(
-    replies: DataFrame, systems: DataFrame, root: str, owner: str = DEFAULT_OWNER, every: str | None = None
+    replies: DataFrame,
+    systems: DataFrame,
+    root: str,
+    owner: str = DEFAULT_OWNER,
+    every: str | None = None,
+    by_day: bool = False,
 ) -> LiveTable:
-    """Keep one owner's archive at the newest version of each reading. Quarantines ``unusable_replies``."""
-    output = Output.at(replies.sparkSession, root, LIVE_READINGS)
+    """Keep one owner's archive at the newest version of each reading. Quarantines ``unusable_replies``.
+
+    A batch rewrites the months that it touches. For frequent batches from a large fleet, start the
+    archive ``by_day``: its months are then split into days, and only the touched days are rewritten.
+    """
+    output = Output.at(replies.sparkSession, root, LIVE_READINGS_BY_DAY if by_day else LIVE_READINGS)
 
     def store(batch: DataFrame) -> None:
-        output.reports.quarantine("unusable_replies", meter_requests.unusable_replies(batch))
-        records = meters.of_owner(meter_requests.reading_records(batch), systems.dropna(subset=["ss_id"]), owner)
-        output.archive.upsert(meters.dated(records), meters.READING, ["received_at", "response_id", "record_no"])
+        records = meter_requests.reading_records(spread_if_few_files(batch))
+        owned = meters.dated(meters.of_owner(records, systems.dropna(subset=["ss_id"]), owner))
+        owned = owned.withColumn("day", F.col("datetime_gmt").cast("date"))
+        concurrently(
+            batch.sparkSession,
+            lambda: output.archive.upsert(owned, meters.READING, ["received_at", "response_id", "record_no"]),
+            lambda: output.reports.quarantine("unusable_replies", meter_requests.unusable_replies(batch)),
+        )
 
     return feed(output.archive, meter_requests.reading_replies(replies), store, every)
 

@@ -26,7 +26,9 @@ _HOUR = "variable string, hour_start timestamp_ntz, month date"
 HOURLY_QUALITY = Layout(
     f"{_HOUR}, n_lines bigint, n_pixels bigint, n_missing bigint, alert boolean", ("month",), ("hour_start",)
 )
-_LINE_COUNTS = Layout(f"{_HOUR}, product_id bigint, y_idx int, n_pixels int, n_missing int", ("month",), ("hour_start",))
+_LINE_COUNTS = Layout(
+    f"{_HOUR}, product_id bigint, y_idx int, n_pixels int, n_missing int", ("month",), ("hour_start",)
+)
 
 
 def ingest_lines(

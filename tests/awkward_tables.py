@@ -62,13 +62,24 @@ def _with_copies(chance: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _systems(chance: random.Random) -> list[dict]:
-    far = [(90.0, 0.0), (-90.0, 10.0), (0.0, 180.0), (0.05, -180.0), (-52.0, 179.0), (52.05, -1.0), (91.0, 0.0), (nan, 0.0)]
+    far = [
+        (90.0, 0.0),
+        (-90.0, 10.0),
+        (0.0, 180.0),
+        (0.05, -180.0),
+        (-52.0, 179.0),
+        (52.05, -1.0),
+        (91.0, 0.0),
+        (nan, 0.0),
+    ]
     places = far + [(None, 1.0)] + [(chance.uniform(51.4, 52.6), chance.choice([-1.5, -1.05, -0.5])) for _ in range(25)]
     ids = [*range(20, 29), None, *range(1, 13), *range(1, 13)]
     return [
         {
             "ss_id": ss_id,
-            "owner_name": "Passiv" if ss_id in (None, 1, 2, 5) else chance.choice(["Passiv", "passiv", "Passiv ", None]),
+            "owner_name": "Passiv" if ss_id in (None, 1, 2, 5) else chance.choice(
+                ["Passiv", "passiv", "Passiv ", None]
+            ),
             "latitude": latitude,
             "longitude": longitude,
             "kwp": _mostly(chance, chance.uniform(0.5, 4), *ODD_NUMBERS, share=0.3),
@@ -119,11 +130,21 @@ def _replies(chance: random.Random, slots: list[dict]) -> list[dict]:
     def reading(time: dt.datetime) -> dict:
         date = _mostly(chance, time.isoformat(chance.choice(" T")), *BAD_DATES[1:])
         note = chance.choice(["", " ok ", 'a "b", c', "two\nlines\n\nand a gap"])
-        return {"ss_id": ss_id(), "date": date, "energy_wh": number(chance.random()), "voltage": number(230), "note": note}
+        return {
+            "ss_id": ss_id(),
+            "date": date,
+            "energy_wh": number(chance.random()),
+            "voltage": number(230),
+            "note": note,
+        }
 
     def system() -> dict:
         owner = chance.choice(["Passiv", " Passiv", "", 'The "Made Up" Trust, Ltd', "Two\r\nLines"])
-        return {"ss_id": ss_id(), "owner_name": owner, **{name: number(chance.random()) for name in ("latitude", "longitude", "kwp")}}
+        return {
+            "ss_id": ss_id(),
+            "owner_name": owner,
+            **{name: number(chance.random()) for name in ("latitude", "longitude", "kwp")},
+        }
 
     rows = []
     lists = [{"request_id": 1, "slot_start": None, "period_mins": None}] * 8
@@ -155,7 +176,10 @@ def _products(chance: random.Random) -> list[dict]:
     for product_id in range(1, 161):
         collection = chance.choice([1, 1, 1, 2, 3, 4])
         end = chance.choice(MOMENTS[1:]) + chance.randrange(30) * 2.5 * MINUTE + _mostly(chance, 0 * DAY, MINUTE / 60e6)
-        orbit = {f"actual_{name}": _mostly(chance, chance.random() * 1e8, *ODD_NUMBERS) for name in ("longitude", "latitude", "altitude")}
+        orbit = {
+            f"actual_{name}": _mostly(chance, chance.random() * 1e8, *ODD_NUMBERS)
+            for name in ("longitude", "latitude", "altitude")
+        }
         attrs = {
             "platform_name": _mostly(chance, "Made-up 1", None),
             "start_time": _mostly(chance, end, None, end + MINUTE / 600, share=0.4),
@@ -163,7 +187,11 @@ def _products(chance: random.Random) -> list[dict]:
             "orbital_parameters": _mostly(chance, orbit, None),
         }
         channel_attrs = [
-            {"variable": chance.choice(["HRV", "end", None]), "name": chance.choice(attribute_names), "value": _mostly(chance, str(n), None)}
+            {
+                "variable": chance.choice(["HRV", "end", None]),
+                "name": chance.choice(attribute_names),
+                "value": _mostly(chance, str(n), None),
+            }
             for n in range(8)
         ]
         rows.append(
@@ -184,9 +212,17 @@ def _products(chance: random.Random) -> list[dict]:
 
 def _lines(chance: random.Random, products: list[dict]) -> list[dict]:
     # The first pixel's x and y, and the step: over the quality region, exactly on its edges, and across the limb.
-    grids = [(-400_000.0, 4_450_000.0, -90_000.0), (-480_064.6, 4_512_606.3, -60_000.0), (-1_000_000.0, 4_500_000.0, 70_000.0)]
+    grids = [
+        (-400_000.0, 4_450_000.0, -90_000.0),
+        (-480_064.6, 4_512_606.3, -60_000.0),
+        (-1_000_000.0, 4_500_000.0, 70_000.0),
+    ]
     grids += [(-456_000.0, 4_488_000.0, -48_000.0), (900_000.0, 4_000_000.0, -400_000.0)]
-    decoded = [product["product_id"] for product in products if product["sensing_end"].minute < 10 or product["collection_id"] == 4]
+    decoded = [
+        product["product_id"]
+        for product in products
+        if product["sensing_end"].minute < 10 or product["collection_id"] == 4
+    ]
     rows = []
     for number, product_id in enumerate([*decoded[:28], 9999]):
         x_first, y_first, step = grids[number % len(grids)]
@@ -195,7 +231,9 @@ def _lines(chance: random.Random, products: list[dict]) -> list[dict]:
         for variable, y_idx in itertools.product(variables, range(300 if is_tall else 5)):
             if chance.random() < (0.005 if is_tall else 0.07):
                 continue
-            width = 0 if number == 3 and variable == "HRV" else _mostly(chance, 10, 0, 1, 4, 13, share=0.02 if is_tall else 0.2)
+            width = 0 if number == 3 and variable == "HRV" else _mostly(
+                chance, 10, 0, 1, 4, 13, share=0.02 if is_tall else 0.2
+            )
             holes = 0.7 if is_tall else [0.0, 0.05, 0.4][number % 3]
             rows.append(
                 {
@@ -206,22 +244,39 @@ def _lines(chance: random.Random, products: list[dict]) -> list[dict]:
                     "x_first": _mostly(chance, x_first, x_first + 2 * step, share=0.05),
                     "x_step": _mostly(chance, step, step / 4, 0.0, share=0.04),
                     "acq_time": _mostly(chance, MOMENTS[number % 4] + y_idx * 10 * MINUTE, None),
-                    "pixels": [_mostly(chance, chance.uniform(-80, 350), nan, None, nan, None, inf, share=holes) for _ in range(width)],
+                    "pixels": [
+                        _mostly(chance, chance.uniform(-80, 350), nan, None, nan, None, inf, share=holes)
+                        for _ in range(width)
+                    ],
                 }
             )
-    return [*rows, {**rows[-1], "product_id": decoded[1], "variable": "HRV", "y_idx": 9, "x_step": -300.0, "pixels": [1.0, nan] * 2784}]
+    return [
+        *rows,
+        {
+            **rows[-1],
+            "product_id": decoded[1],
+            "variable": "HRV",
+            "y_idx": 9,
+            "x_step": -300.0,
+            "pixels": [1.0, nan] * 2784,
+        },
+    ]
 
 
 def _cells() -> list[dict]:
     places = [(51.9 + row / 10, -1.2 + column / 10) for row in range(3) for column in range(3)]
     places += [(62.0, 10.0), (20.0, 70.0), (6.0, 98.0), (0.0, 179.9), (0.0, -179.9), (-89.0, 0.0), (-89.0, 120.0)]
-    return [{"cell_id": 100 - n, "latitude": latitude, "longitude": longitude} for n, (latitude, longitude) in enumerate(places)]
+    return [
+        {"cell_id": 100 - n, "latitude": latitude, "longitude": longitude}
+        for n, (latitude, longitude) in enumerate(places)
+    ]
 
 
 def _fields(chance: random.Random) -> list[dict]:
     quantities = {
-        "gfs": "t surface 0 instant|prate surface 0 avg|unknown surface 0 instant|prmsl meanSea 0 instant|u isobaricInhPa 500 instant"
-        "|t isobaricInhPa 850 instant|T isobaricInhPa 1000 instant|t2m heightAboveGround 2 instant|t2m heightAboveGround 80 instant",
+        "gfs": """t surface 0 instant|prate surface 0 avg|unknown surface 0 instant|prmsl meanSea 0 instant
+            |u isobaricInhPa 500 instant|t isobaricInhPa 850 instant|T isobaricInhPa 1000 instant
+            |t2m heightAboveGround 2 instant|t2m heightAboveGround 80 instant""",
         "ifs": "dswrf surface 0 avg|t isobaricInhPa 850 instant",
         "ens": "t2m heightAboveGround 2 instant",
         "all missing": "t surface 0 instant",
@@ -237,9 +292,22 @@ def _fields(chance: random.Random) -> list[dict]:
             for _ in range(chance.choice([0, 1, 1, 2, 3])):
                 rows.append(
                     {
-                        **{"cell_id": cell_id, "model": model, "init_time": init_time, "step_hours": step, "member": member},
-                        **{"variable": variable, "level_type": level_type, "level": float(level), "step_type": step_type},
-                        "value": nan if model == "all missing" else _mostly(chance, value, value + 1, *ODD_NUMBERS, share=0.3),
+                        **{
+                            "cell_id": cell_id,
+                            "model": model,
+                            "init_time": init_time,
+                            "step_hours": step,
+                            "member": member,
+                        },
+                        **{
+                            "variable": variable,
+                            "level_type": level_type,
+                            "level": float(level),
+                            "step_type": step_type,
+                        },
+                        "value": nan if model == "all missing" else _mostly(
+                            chance, value, value + 1, *ODD_NUMBERS, share=0.3
+                        ),
                         "delivery": chance.choice([1, 2, 3]) if init_time == runs[1] and step < 2 else 1,
                         "received_at": init_time + chance.choice([HOUR, 90 * DAY]),
                     }
@@ -248,7 +316,7 @@ def _fields(chance: random.Random) -> list[dict]:
 
 
 def _datasets() -> list[dict]:
-    columns = "dataset unit start_date offset_hours lag_windows model summarised min_lon min_lat max_lon max_lat".split()
+    columns = [field.split()[0] for field in SCHEMAS["datasets"].split(",")]
     rows = [
         ("cams-europe", "week", dt.date(2025, 2, 8), 0, 2, None, False),
         ("weekly-late", "week", dt.date(2025, 5, 5), 30, 0, None, False),
@@ -268,13 +336,27 @@ def _requests(chance: random.Random) -> list[dict]:
     rows = []
 
     def add(job: str, start: dt.datetime, length: dt.timedelta, **more) -> None:
-        bounds = {"start_at": _mostly(chance, start, None, share=0.03), "end_at": _mostly(chance, start + length, None, share=0.03)}
+        bounds = {
+            "start_at": _mostly(chance, start, None, share=0.03),
+            "end_at": _mostly(chance, start + length, None, share=0.03),
+        }
         submitted = _mostly(chance, start + length, start - MINUTE, start, share=0.1)
-        rows.append({"request_id": len(rows), "job": job, "dataset": chance.choice(names), "submitted_at": submitted, **bounds, **more})
+        rows.append(
+            {
+                "request_id": len(rows),
+                "job": job,
+                "dataset": chance.choice(names),
+                "submitted_at": submitted,
+                **bounds,
+                **more,
+            }
+        )
 
     for _ in range(40):
         start = chance.choice(MOMENTS) + chance.choice([0, 0, 7, 2.5, 1 / 60e6]) * MINUTE
-        length, period = chance.choice([3, 3, 10, 30, 63, 0, -5]) * MINUTE, _mostly(chance, chance.choice([5, 30]), None, 0, 7)
+        length, period = chance.choice([3, 3, 10, 30, 63, 0, -5]) * MINUTE, _mostly(
+            chance, chance.choice([5, 30]), None, 0, 7
+        )
         add("pv_readings", start, length, period_mins=period)
         add("sat", start, length * 2, period_mins=period, collection_id=chance.choice([1, 1, 1, 2, 3, 77, None]))
     for days in (27, 28, 31, 33, 364, 365, 366, 367):
@@ -290,7 +372,9 @@ def _requests(chance: random.Random) -> list[dict]:
             folder=f"/data/{job}",
             steps=_mostly(chance, [6, 0, 6, None, -1, 1000], None, [], [-3], share=0.1),
             variables=_mostly(chance, ["t_2m", None, "", "ir10.8", "t", "t_2m"], None, ["", None], share=0.25),
-            level_variables=_mostly(chance, ["t@850", "t@500", "t@850", "u850", "t@0", "@5", "u@high", None], None, [], share=0.4),
+            level_variables=_mostly(
+                chance, ["t@850", "t@500", "t@850", "u850", "t@0", "@5", "u@high", None], None, [], share=0.4
+            ),
         )
     return rows
 
@@ -298,20 +382,44 @@ def _requests(chance: random.Random) -> list[dict]:
 def _grid_file(chance: random.Random, url: str) -> bytes:
     def message(name: str | None, level_type: str, level: float | None, step_type: str | None = "instant") -> dict:
         values = [_mostly(chance, round(chance.uniform(-90, 90), 2), None) for _ in range(_mostly(chance, 4, 0, 3, 7))]
-        axes = {} if "icosahedral" in url else _mostly(chance, {"lats": [52.1, 52.2], "lons": [0.1, 0.2]}, {}, {"lats": [1], "lons": []})
-        return {"name": name, "level_type": level_type, "level": level, "step_type": step_type, **axes, "values": values}
+        axes = {} if "icosahedral" in url else _mostly(
+            chance, {"lats": [52.1, 52.2], "lons": [0.1, 0.2]}, {}, {"lats": [1], "lons": []}
+        )
+        return {
+            "name": name,
+            "level_type": level_type,
+            "level": level,
+            "step_type": step_type,
+            **axes,
+            "values": values,
+        }
 
     messages = [message("t", "surface", 0), message("t", "isobaricInhPa", 850)]
     if "gfs" in url:
-        messages += [message("unknown", "surface", 0), message("prmsl", "meanSea", 0), message("t2m", "heightAboveGround", 2, "max")]
-        messages += [message(None, "surface", 0), message("u", "isobaricInhPa", None), message("v", "isobaricInhPa", 500, None)]
+        messages += [
+            message("unknown", "surface", 0),
+            message("prmsl", "meanSea", 0),
+            message("t2m", "heightAboveGround", 2, "max"),
+        ]
+        messages += [
+            message(None, "surface", 0),
+            message("u", "isobaricInhPa", None),
+            message("v", "isobaricInhPa", 500, None),
+        ]
         # A longer repeat on other axes, which fills the first message's gaps, and in one run contradicts it.
         repeat = [5.0 if value is None else chance.choice([value, None]) for value in messages[0]["values"]]
         messages.append({**messages[0], "lats": [10, 11, 12], "lons": [20, 21, 22], "values": [*repeat, 6.0]})
         if "mirror1" in url and "2024070112" in url:
             messages.append({**messages[0], "values": [*repeat, 7.0]})
     text = chance.choice(["\n", "\r\n", "\n \n"]).join(map(json.dumps, messages)).encode() + b"\n"
-    damaged = [text[:-9], b" \n", text + b'{"values": [1, "2"]}', text + b'{"values": [1]} x', text + b"[]", text + b'{"name": "t"}']
+    damaged = [
+        text[:-9],
+        b" \n",
+        text + b'{"values": [1, "2"]}',
+        text + b'{"values": [1]} x',
+        text + b"[]",
+        text + b'{"name": "t"}',
+    ]
     return _mostly(chance, text, *damaged, text + b'{"name": "\xff", "values": []}', b"<html>", share=0.05)
 
 
@@ -336,12 +444,26 @@ def _tries(chance: random.Random, urls: list[str]) -> list[dict]:
 
 
 def _listing(chance: random.Random, targets: list[str]) -> list[dict]:
-    paths = [target + _mostly(chance, "", ".bz2", ".tmp", share=0.4) for target in chance.sample(targets, len(targets) // 2)]
+    paths = [
+        target + _mostly(chance, "", ".bz2", ".tmp", share=0.4) for target in chance.sample(targets, len(targets) // 2)
+    ]
     icon = "/odd/icon_global_icosahedral_"
-    paths += [f"{icon}{tail}.grib2" for tail in ("single-level_2024010100_003_850_T", "time-invariant_2024010100_003_X")]
-    paths += [f"{icon}{tail}.grib2" for tail in ("pressure-level_2024010100_003_T", "pressure-level_2024010100_003_12345_T")]
-    paths += [f"/odd/gfs.0p25.{run}.grib2" for run in ("2024023000.f003", "2024010124.f003", "2024010100.f004", "2024010100.f084")]
-    paths += ["gfs.0p25.2024010100.f003.grib2", "/v1.2/sat/X-20240331023000.5Z.nat", "/sat/20240101000000.nat", "/sat/short.nat"]
+    paths += [
+        f"{icon}{tail}.grib2" for tail in ("single-level_2024010100_003_850_T", "time-invariant_2024010100_003_X")
+    ]
+    paths += [
+        f"{icon}{tail}.grib2" for tail in ("pressure-level_2024010100_003_T", "pressure-level_2024010100_003_12345_T")
+    ]
+    paths += [
+        f"/odd/gfs.0p25.{run}.grib2"
+        for run in ("2024023000.f003", "2024010124.f003", "2024010100.f004", "2024010100.f084")
+    ]
+    paths += [
+        "gfs.0p25.2024010100.f003.grib2",
+        "/v1.2/sat/X-20240331023000.5Z.nat",
+        "/sat/20240101000000.nat",
+        "/sat/short.nat",
+    ]
     paths += ["/sat/v1.2-20240101000000.nat", "/sat/X-20240230000000.nat", "/sat/X-20240101000000.NAT", ".nat"]
     folders = itertools.product(
         ["/a", "s3://b/archive/c", ""],
@@ -349,7 +471,9 @@ def _listing(chance: random.Random, targets: list[str]) -> list[dict]:
         ["20250209", "20250505", "20210102", "20250401", "20250230"],
     )
     for root, dataset, day in folders:
-        names = chance.sample(["a.parquet", "B.parquet", "é.parquet", "a.parquet.tmp", "deeper/a.parquet"], chance.randrange(4))
+        names = chance.sample(
+            ["a.parquet", "B.parquet", "é.parquet", "a.parquet.tmp", "deeper/a.parquet"], chance.randrange(4)
+        )
         paths += [f"{root}/archive/{dataset}/{day}/{name}" for name in names]
     rows = [{"path": path, "n_bytes": _mostly(chance, len(path), 0)} for path in paths]
     rows += [{"path": f"/whole/gfs.0p25.2024033102.f{step:03d}.grib2", "n_bytes": 1} for step in range(0, 84, 3)]

@@ -78,7 +78,9 @@ def _owned(folder: str) -> set:
 
 
 def _reading(record: dict) -> tuple:
-    return _whole(record["ss_id"]), record["date"], _finite(record["energy_wh"]), _finite(record["voltage"]), record["note"]
+    return _whole(record["ss_id"]), record["date"], _finite(record["energy_wh"]), _finite(record["voltage"]), record[
+        "note"
+    ]
 
 
 def csv_payload_parse(folder: str) -> list[tuple]:
@@ -92,7 +94,9 @@ def csv_payload_parse(folder: str) -> list[tuple]:
 
 def meter_readings_source(folder: str) -> list[tuple]:
     last = {(reply["request_id"], reply["slot_start"]): reply for reply in _replies(folder, "attempt", "response_id")}
-    slots = [(slot, last.get((slot["request_id"], slot["slot_start"]))) for slot in shared_rows("request_slots", folder)]
+    slots = [
+        (slot, last.get((slot["request_id"], slot["slot_start"]))) for slot in shared_rows("request_slots", folder)
+    ]
     failed = {slot["request_id"] for slot, reply in slots if not reply or reply["outcome"] != "ok"}
     return [
         (*slot.values(), number, *_reading(record))
@@ -182,7 +186,9 @@ def bz2_extract(folder: str) -> list[tuple]:
     for row in read_rows(folder, "provider_files"):
         if row["status"] == 200 and row["url"].endswith(".bz2"):
             content = _expanded(row["url"], row["content"])
-            facts = (False, None, None) if content is None else (True, len(content), hashlib.sha256(content).hexdigest())
+            facts = (False, None, None) if content is None else (
+                True, len(content), hashlib.sha256(content).hexdigest()
+            )
             rows.append((row["url"], row["attempt"], row["url"].split("/")[-1][:-4], *facts))
     return rows
 
@@ -196,13 +202,25 @@ def fetch_summary(folder: str) -> list[tuple]:
     for request_id, tried in results.items():
         landed = [(attempt > 1, len(content)) for attempt, content in tried if content is not None]
         totals = sum(retried for retried, _ in landed), sum(size for _, size in landed)
-        rows.append((request_id, jobs[request_id], len(tried), len(landed), len(tried) - len(landed), *totals, bool(landed)))
+        rows.append(
+            (request_id, jobs[request_id], len(tried), len(landed), len(tried) - len(landed), *totals, bool(landed))
+        )
     return rows
 
 
 def grid_ingest(folder: str) -> list[tuple]:
     return [
-        (url, number, cell, message["name"], message["level_type"], _at([message["level"]], 0), message["step_type"], *place, value)
+        (
+            url,
+            number,
+            cell,
+            message["name"],
+            message["level_type"],
+            _at([message["level"]], 0),
+            message["step_type"],
+            *place,
+            value,
+        )
         for url, (_, content) in _served(folder, max, 99).items()
         if url.endswith((".grib2", ".grib2.bz2"))
         for number, message in enumerate(_messages(content), 1)
@@ -222,7 +240,18 @@ def _icon_runs(folder: str, job: str) -> list[tuple]:
         for file, message in kept:
             for cell, place, value in _cells(message) if file["kind"] != "time-invariant" else []:
                 place = (_at(axes["clat"], cell), _at(axes["clon"], cell)) if axes else place
-                rows.append((request_id, file["variable"], file["step_hours"], file["level"] or 0, cell, init_time, *place, value))
+                rows.append(
+                    (
+                        request_id,
+                        file["variable"],
+                        file["step_hours"],
+                        file["level"] or 0,
+                        cell,
+                        init_time,
+                        *place,
+                        value,
+                    )
+                )
     return rows
 
 
@@ -235,20 +264,32 @@ def icon_global_run_archive(folder: str) -> list[tuple]:
 
 
 def gfs_run_archive(folder: str) -> list[tuple]:
-    patterns = {"surface": "{name}_surface_{step_type}", "heightAboveGround": "{name}_{step_type}", "isobaricInhPa": "{name}"}
+    patterns = {
+        "surface": "{name}_surface_{step_type}",
+        "heightAboveGround": "{name}_{step_type}",
+        "isobaricInhPa": "{name}",
+    }
     served, init_times = _served(folder, min, 5), _run_times(folder, "gfs")
     places, values = {}, defaultdict(set)
     for file in shared_rows("gfs_files", folder):
         for message in _messages(served[file["url"]][1]):
             variable = patterns.get(message["level_type"], "").format(**message)
-            if variable in ("", "unknown_surface_instant") or None in (message["name"], message["level"], message["step_type"]):
+            if variable in ("", "unknown_surface_instant") or None in (
+                message["name"], message["level"], message["step_type"]
+            ):
                 continue
             for cell, place, value in _cells(message):
-                key = file["request_id"], file["step_hours"], variable, message["level_type"], float(message["level"]), cell
+                key = file["request_id"], file["step_hours"], variable, message["level_type"], float(
+                    message["level"]
+                ), cell
                 places.setdefault(key, place)
                 values[key] |= {value} - {None}
     failed = {key[0] for key, found in values.items() if len(found) > 1}
-    return [(*key, init_times[key[0]], *place, min(values[key], default=None)) for key, place in places.items() if key[0] not in failed]
+    return [
+        (*key, init_times[key[0]], *place, min(values[key], default=None))
+        for key, place in places.items()
+        if key[0] not in failed
+    ]
 
 
 # ---- Images ----
@@ -285,7 +326,9 @@ def filled(lines: list[dict], passes: int) -> list[tuple]:
     for image, pixels in images(lines).items():
         known = {place: pixel for place, pixel in pixels.items() if math.isfinite(pixel)}
         for number in range(1, passes + 1):
-            around = {place: [known[n] for n in _beside(*place) if n in known] for place in pixels if place not in known}
+            around = {
+                place: [known[n] for n in _beside(*place) if n in known] for place in pixels if place not in known
+            }
             reached = {place: sum(values) / len(values) for place, values in around.items() if values}
             rows += [(*image, *place, value, number) for place, value in reached.items()]
             known |= reached
@@ -338,7 +381,11 @@ def _resampled(lines: list[dict], place: tuple[float, float] | None) -> float |
 def grid_resample(folder: str) -> list[tuple]:
     views = {product["product_id"]: product["sub_lon"] for product in read_rows(folder, "sat_products")}
     targets = {
-        view: {(y, x): _seen_from(view, -480_000 - 48_000 * x, 4_512_000 + 48_000 * y) for y in range(12) for x in range(11)}
+        view: {
+            (y, x): _seen_from(view, -480_000 - 48_000 * x, 4_512_000 + 48_000 * y)
+            for y in range(12)
+            for x in range(11)
+        }
         for view in set(views.values())
     }
     by_image = defaultdict(list)
