@@ -62,6 +62,10 @@ class FlatBands:
         self.has_next = np.append((np.diff(self.row) == 0) & (np.diff(self.y_idx) == 1), False)
 
 
+def _image_sizes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*IMAGE).agg((F.max("y_idx") + 1).alias("height"), F.max(F.size("pixels")).alias("width"))
+
+
 def _dense(rows: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Lines given in ascending ``rows`` as a rectangle, NaN wherever a pixel is absent or not finite."""
     row_lengths = np.zeros(rows[-1] + 1, np.int64)
@@ -85,13 +89,13 @@ def apply_to_images(
         rows, line_pixels = image["y_idx"].to_numpy(), image["pixels"].chunk(0)
         lengths = line_pixels.value_lengths().to_numpy()
         height, width = int(rows[-1]) + 1, int(lengths.max())
-        if height * width > max_pixels:
-            raise ValueError(f"an image of {height} by {width} pixels is above the limit of {max_pixels}")
         numbers = calculation(_dense(rows, lengths, line_pixels.flatten().to_numpy(zero_copy_only=False)))
         sizes = [pa.array([size], pa.int32()) for size in (height, width)]
         results = [pa.array([number], pa.float64(), from_pandas=True) for number in numbers]
         return pa.table([*image.select(IMAGE)[:1].columns, *sizes, *results], [*IMAGE, "height", "width", *names])
 
+    if large := _image_sizes(lines).where(F.col("height").cast("bigint") * F.col("width") > max_pixels).first():
+        raise ValueError(f"an image of {large.height} by {large.width} pixels is above the limit of {max_pixels}")
     ship_package(lines.sparkSession)
     schema = lines.select(*IMAGE).schema.toDDL() + ", height int, width int, " + _doubles(names)
     return distinct_lines(lines.select(*LINE, "pixels")).groupBy(*IMAGE).applyInArrow(run, schema)
@@ -153,8 +157,7 @@ def to_tiles(lines: DataFrame, tile_rows: int, tile_cols: int) -> DataFrame:
         raise ValueError("tile sizes must be positive or -1")
     down = F.col("height") if tile_rows == WHOLE_AXIS else F.lit(tile_rows)
     dense_bands = (
-        lines.groupBy(*IMAGE)
-        .agg((F.max("y_idx") + 1).alias("height"), F.max(F.size("pixels")).alias("width"))
+        _image_sizes(lines)
         .where("width > 0")
         .withColumn("band", F.explode(span(0, floor_div(F.col("height") - 1, down).cast("int"))))
         .withColumn("n_rows", F.least(down, F.col("height") - F.col("band") * down))

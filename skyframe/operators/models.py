@@ -139,10 +139,10 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.01, m
         return sorted(profiles.groupBy(assignment.alias("cluster")).agg(mean, moved, size).collect())
 
     current = groups(cluster)
-    for _ in range(max_steps if current else 0):
+    for step in range(max_steps if current else 0):
         proposal = _nearest_centre([group.mean for group in current])
         current = groups(proposal)
-        if sum(group.moved for group in current) <= tolerance * sum(group.size for group in current):
+        if step > 0 and sum(group.moved for group in current) <= tolerance * sum(group.size for group in current):
             break
         cluster = proposal
     return profiles.withColumn("cluster", cluster).drop("mean_hour")

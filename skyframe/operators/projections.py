@@ -1,7 +1,7 @@
 """Map projections as chains of column arithmetic, which Spark compiles into one loop.
 
 The geostationary view follows the CGMS LRIT/HRIT Global Specification with sweep axis y. The national
-grid follows the Ordnance Survey's "A Guide to Coordinate Systems in Great Britain".
+grid follows "A Guide to Coordinate Systems in Great Britain".
 """
 
 from __future__ import annotations

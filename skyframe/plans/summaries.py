@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyframe.operators.relational import matching
 from skyframe.session import concurrently
@@ -31,20 +30,10 @@ class Summary:
 
         Adding a batch again changes no row of the table, and completes a call that was stopped.
         """
-        affected = self._with_earlier_facts(batch)
+        earlier = self.facts.read_near(batch, self.group)
+        affected = batch if earlier is None else batch.unionByName(matching(earlier, batch, self.group))
         concurrently(self.table.spark, lambda: self.facts.append(batch), lambda: self._refresh(affected))
 
-    def _with_earlier_facts(self, batch: DataFrame) -> DataFrame:
-        earlier = self.facts.folders_for(batch)
-        if not earlier:
-            return batch
-        # Fact files are sorted, so a range on their first sort column skips most of what they hold.
-        leading = self.facts.layout.sort_by[0]
-        bounds = batch.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-        low, high = (F.lit(bound).cast(batch.schema[leading].dataType) for bound in bounds)
-        stored = self.facts.read(earlier).where(F.col(leading).between(low, high))
-        return batch.unionByName(matching(stored, batch, self.group))
-
     def _refresh(self, facts: DataFrame) -> None:
         with scratch(self.table.spark) as keep:
             self.table.upsert(keep(self.summarise(facts)), self.group)

@@ -75,7 +75,7 @@ class Archive:
         return [folder for folders in live.values() for folder in folders]
 
     def folders_for(self, rows: DataFrame) -> list[Folder]:
-        """The ``folders`` of the partitions that ``rows`` fall in."""
+        """The ``folders`` of the partitions that ``rows`` fall in. Only the partitions' names are collected."""
         folders = self.folders()
         if not folders or not self.layout.partition_by:
             return folders
@@ -113,6 +113,22 @@ class Archive:
             return local_table(self.spark, [], schema)
         return self._load(self.spark.read.format("parquet").schema(schema), folders).select(*schema.names)
 
+    def read_near(self, rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+        """The stored rows that could share a key with ``rows``; ``None`` if their partitions are all new.
+
+        Files are sorted, so if the key holds the first sort column, its range skips most of a partition.
+        """
+        folders = self.folders_for(rows)
+        if not folders:
+            return None
+        leading = next(iter(self.layout.sort_by), None)
+        if leading not in key:
+            return self.read(folders)
+        # As text, times come back unchanged whatever the time zone of this machine.
+        bounds = rows.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        low, high = (F.lit(bound).cast(self.schema[leading].dataType) for bound in bounds)
+        return self.read(folders).where(F.col(leading).between(low, high) | F.isnull(leading))
+
     def read_with_files(self, folders: Sequence[Folder] | None = None, extra_columns: bool = False) -> DataFrame:
         """``read``, with the URI of each row's ``file`` and that file's ``file_bytes``."""
         folders = self.folders() if folders is None else folders
@@ -157,9 +173,9 @@ class Archive:
         return self.commit(self.stage(self.arrange(rows)), "append")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> list[Folder]:
-        """Add the rows whose key their partition does not hold yet, so that a replay adds nothing."""
-        stored = self.folders_for(rows)
-        return self.append(not_matching(rows, self.read(stored), key) if stored else rows)
+        """Add the rows whose key is not stored yet, so that a replay adds nothing. A key stays in one partition."""
+        stored = self.read_near(rows, key)
+        return self.append(rows if stored is None else not_matching(rows, stored, key))
 
     def add_absent(self, rows: DataFrame) -> list[Folder]:
         """Write only the partitions that are not stored. A half-written one counts as absent."""

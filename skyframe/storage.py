@@ -55,6 +55,10 @@ class HadoopPath:
         """The location with its scheme, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """``qualified``, with spaces and the like escaped."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -16,6 +16,7 @@ from skyframe.plans.summaries import Summary
 from skyframe.presets import CHANNELS, Channel
 from skyframe.sources.archive import Archive, Layout
 from skyframe.streaming import LiveTable, feed
+from skyframe.workspace import materialize
 
 SCANS = Layout(
     "collection_id bigint, scan_time timestamp_ntz, product_id bigint, partition_month date",
@@ -34,9 +35,12 @@ _LINE_COUNTS = Layout(
 def ingest_lines(
     lines: DataFrame, products: DataFrame, root: str, channels: Sequence[Channel] = CHANNELS, every: str | None = None
 ) -> LiveTable:
-    """Normalise the lines of each scan's chosen product as they land, and append those not stored yet."""
+    """Normalise the lines of each scan's chosen product as they land, and append those not stored yet.
+
+    The catalogue is read once, at the start. Products published later are left to ``build_scan_archive``.
+    """
     archive = Archive(lines.sparkSession, root, NORMALISED)
-    chosen = catalogue.choose_products(products).drop("data_file")
+    chosen = materialize(catalogue.choose_products(products).drop("data_file"))
     normalised = imagery.normalise_lines(imagery.with_channel_bounds(lines, channels).join(chosen, "product_id"))
 
     def store(batch: DataFrame) -> None:

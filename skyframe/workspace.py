@@ -73,5 +73,5 @@ def ship_package(spark: SparkSession) -> None:
                 bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         target = storage.HadoopPath(spark, new_folder(spark, "package") + ".zip")
         target.create(content.getvalue())
-        spark.sparkContext.addPyFile(target.qualified())
+        spark.sparkContext.addPyFile(target.uri())
         _contexts_with_package.add(spark.sparkContext)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from skyframe.operators.relational import local_table
+from skyframe.queries.registry import all_queries
 from skyframe.session import build_session
 from skyframe.sources.tables import SCHEMAS, Tables
 from tests import awkward_tables
@@ -58,6 +60,21 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """The result of a query by its ``name`` and ``data_dir``.
+
+    Small queries mostly wait for Spark to plan them, so those that the module will ask for run four at a time.
+    """
+    queries, results = all_queries(), {}
+    with ThreadPoolExecutor(4) as pool:
+        for params in (test.callspec.params for test in request.session.items if test.module is request.module):
+            key = params["name"], request.getfixturevalue(params["data_dir"])
+            results[key] = pool.submit(lambda name, folder: queries[name](spark, folder).toArrow(), *key)
+        yield lambda *key: results[key].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def table(spark):
     """Make a table from dicts, with the schema of an input table or one spelled out."""

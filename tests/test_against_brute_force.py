@@ -8,7 +8,7 @@ from tests.support import assert_same_rows
 
 
 @pytest.mark.parametrize("name", sorted(set(all_queries()) & set(dir(brute_force))))
-def test_query_equals_brute_force(spark, data_dir, name):
+def test_query_equals_brute_force(result_of, data_dir, name):
     expected = getattr(brute_force, name)(data_dir)
     assert expected
-    assert_same_rows(all_queries()[name](spark, data_dir), expected)
+    assert_same_rows(result_of(name, data_dir), expected)
