@@ -18,13 +18,16 @@ def _number(time: Column) -> Column:
     return times.window_number(time, F.col("unit"), F.col("offset_hours"))
 
 
+def _start(number: Column) -> Column:
+    return times.window_start(number, F.col("unit"), F.col("offset_hours"))
+
+
 def _windows(datasets: DataFrame, first: Column, last: Column) -> DataFrame:
     """Repeat each row for the windows numbered ``first..last`` of its calendar."""
-    number, unit, offset = F.col("_number"), F.col("unit"), F.col("offset_hours")
     return datasets.select("*", F.posexplode(span(first, last)).alias("_index", "_number")).select(
         *datasets.columns,
-        times.window_start(number, unit, offset).alias("window_start"),
-        times.window_start(number + 1, unit, offset).alias("window_end"),
+        _start(F.col("_number")).alias("window_start"),
+        _start(F.col("_number") + 1).alias("window_end"),
         (F.col("_index") + 1).alias("window_no"),
     )
 
@@ -36,6 +39,12 @@ def due_windows(datasets: DataFrame, as_of: dt.datetime) -> DataFrame:
     return _windows(datasets, first, last).select("dataset", "window_start", "window_end", "window_no")
 
 
+def assign_windows(rows: DataFrame, time: str) -> DataFrame:
+    """Add the ``window_start`` and ``window_end`` around each row's ``time``, by its ``unit`` and ``offset_hours``."""
+    number = _number(F.col(time))
+    return rows.withColumns({"window_start": _start(number), "window_end": _start(number + 1)})
+
+
 def overlapping_windows(requests: DataFrame, datasets: DataFrame) -> DataFrame:
     """The stored windows that each request reads. A yearly dataset is made from its monthly one.
 

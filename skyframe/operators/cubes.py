@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions import names, times
 from skyframe.functions.numbers import finite_or_null, is_finite
-from skyframe.operators.relational import count_before, newest
+from skyframe.operators.relational import count_before, look_up, newest
 from skyframe.workspace import materialize
 
 RUN = ("model", "init_time")
@@ -39,7 +39,7 @@ def merge_copies(fields: DataFrame, key: Sequence[str] = POINT) -> DataFrame:
 def latest_deliveries(fields: DataFrame) -> DataFrame:
     """The rows of each run's highest delivery, since a reissue replaces a run whole."""
     latest = materialize(fields.groupBy(*RUN).agg(F.max("delivery").alias("delivery")))
-    return fields.join(latest, [*RUN, "delivery"], "left_semi").select(*fields.columns)
+    return look_up(fields, latest, [*RUN, "delivery"])
 
 
 def instantaneous(fields: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def rename_gfs_variables(fields: DataFrame) -> DataFrame:
 
 def with_cell_coordinates(fields: DataFrame, cells: DataFrame) -> DataFrame:
     """Add each cell's ``latitude`` and ``longitude``; null for a cell that the grid lacks."""
-    return fields.join(cells, "cell_id", "left").select(*fields.columns, "latitude", "longitude")
+    return look_up(fields, cells.select("cell_id", "latitude", "longitude"), ["cell_id"], "left")
 
 
 def in_dataset_areas(points: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def conflicts(fields: DataFrame) -> DataFrame:
     finite = fields.where(is_finite("value"))
     disputed = materialize(merge_copies(finite).where("has_conflict").select(*POINT))
     return (
-        finite.join(disputed, list(POINT), "left_semi")
+        look_up(finite, disputed, POINT)
         .groupBy(*POINT)
         .agg(
             F.count_distinct("value").cast("int").alias("n_values"),

@@ -15,7 +15,7 @@ from skyframe.functions.numbers import nan_to_null, span
 from skyframe.functions.pixels import pixel_x
 from skyframe.operators import imagery, projections
 from skyframe.operators.imagery import IMAGE, LINE
-from skyframe.operators.relational import spread
+from skyframe.operators.relational import look_up, matching, spread
 from skyframe.presets import AREAS
 from skyframe.workspace import materialize
 
@@ -68,7 +68,7 @@ def crop(lines: DataFrame, area: str) -> DataFrame:
         .where("first_column IS NOT NULL")
     )
     rectangles = (
-        geometry.join(crossings, list(_LINE_GEOMETRY))
+        look_up(geometry, crossings, _LINE_GEOMETRY)
         .groupBy(*IMAGE)
         .agg(
             F.min("y_idx").alias("_top"),
@@ -77,7 +77,7 @@ def crop(lines: DataFrame, area: str) -> DataFrame:
             F.max("last_column").alias("last_column"),
         )
     )
-    kept = lines.join(materialize(rectangles), list(IMAGE)).where("y_idx BETWEEN _top AND _bottom")
+    kept = look_up(lines, materialize(rectangles), IMAGE).where("y_idx BETWEEN _top AND _bottom")
     return imagery.cut_to_columns(kept.drop("_top", "_bottom"))
 
 
@@ -92,11 +92,11 @@ def resample(lines: DataFrame, target: Grid) -> DataFrame:
     images = materialize(rows.distinct().groupBy(*IMAGE).agg(layout))
     examples = images.groupBy("layout").agg(F.min(F.struct(*IMAGE)).alias("image")).select("layout", "image.*")
     reads = materialize(
-        _nearest_lines(materialize(rows.join(examples, list(IMAGE)).drop(*IMAGE).distinct()), target)
+        _nearest_lines(materialize(look_up(rows, examples, IMAGE).drop(*IMAGE).distinct()), target)
         .groupBy("layout", "y_idx", "target_y")
         .agg(F.collect_list(F.struct("target_x", "x")).alias("wanted"))
     )
-    used = lines.join(images, list(IMAGE)).join(reads, ["layout", "y_idx"], "left_semi")
+    used = matching(look_up(lines, images, IMAGE), reads, ["layout", "y_idx"])
     covered = (
         imagery.distinct_lines(used.select(*LINE, "layout", "x_first", "x_step", "pixels"))
         .join(reads, ["layout", "y_idx"])

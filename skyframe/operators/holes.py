@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyframe.functions.numbers import is_missing
 from skyframe.operators.bands import BAND_LINES, FlatBands, to_bands
 from skyframe.operators.imagery import IMAGE, LINE
-from skyframe.operators.relational import map_batches
+from skyframe.operators.relational import look_up, map_batches
 from skyframe.workspace import materialize
 
 
@@ -161,14 +161,14 @@ def connected_components(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """From links between a ``node`` and a smaller ``root``, the least node of each node's component.
 
     ``graph`` columns keep separate graphs apart, and a component's least node gets no row. This is the
-    alternating large-star and small-star method of Kiveris et al. (2014): a logarithmic number of steps,
-    none of which gathers a node's neighbours in one place.
+    alternating large-star and small-star method of Kiveris et al. (2014). It needs few steps even for
+    long chains, and each is a minimum and a join, so no task holds a node's neighbours in memory.
     """
     node, root = F.col("node"), F.col("root")
 
     def with_least_neighbour(pairs: DataFrame) -> DataFrame:
         least = pairs.groupBy(*graph, "node").agg(F.least(F.min("root"), node).alias("least"))
-        return pairs.join(least, [*graph, "node"])
+        return look_up(pairs, least, [*graph, "node"])
 
     def relinked(pairs: DataFrame, member: Column) -> DataFrame:
         return pairs.select(*graph, member.alias("node"), F.col("least").alias("root")).where(node != root).distinct()

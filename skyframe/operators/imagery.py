@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions import pixels
 from skyframe.functions.numbers import nan_to_null, span
-from skyframe.operators.relational import bounded_rows, computed_once
+from skyframe.operators.relational import bounded_rows, computed_once, look_up
 from skyframe.presets import STORE_WIDTH, Box, Channel
 
 IMAGE = ("product_id", "variable")
@@ -63,7 +63,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def with_product(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """The lines of catalogued products, with the given columns of their product."""
-    return lines.join(products.select("product_id", *columns).distinct(), "product_id")
+    return look_up(lines, products.select("product_id", *columns).distinct(), ["product_id"])
 
 
 def normalise_lines(bounded: DataFrame, half_precision: bool = True) -> DataFrame:

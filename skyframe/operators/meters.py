@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions import times
 from skyframe.functions.numbers import floor_div, is_finite, nan_to_null
-from skyframe.operators.relational import computed_once, find_gaps, matching, newest
+from skyframe.operators.relational import computed_once, find_gaps, look_up, matching, newest
 from skyframe.presets import METER_ENDPOINTS, METER_MONTH_OFFSET_HOURS
 
 SERIES = ("ss_id", "period_mins")
@@ -135,7 +135,7 @@ def with_verdict(readings: DataFrame, systems: DataFrame) -> DataFrame:
         .when(energy * 60 > F.col("_kwp") * 1000 * period, "over_capacity")
         .otherwise("ok")
     )
-    joined = computed_once(readings.join(capacities, "ss_id", "left"), _time=times.parse_meter_date("date"))
+    joined = computed_once(look_up(readings, capacities, ["ss_id"], "left"), _time=times.parse_meter_date("date"))
     return computed_once(joined, verdict=verdict).select(*readings.columns, "verdict")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.numbers import clip, finite_or_null, is_finite
 from skyframe.operators import cubes, imagery, meters
+from skyframe.operators.relational import look_up
 from skyframe.workspace import materialize
 
 _HOURS = range(24)
@@ -73,8 +74,8 @@ def predict_yield(
     )
     examples = materialize(
         _half_hours(readings)
-        .join(sized, "ss_id")
-        .join(sunlight, ["whole_latitude", "whole_longitude", "datetime_gmt"])
+        .transform(look_up, sized, ["ss_id"])
+        .transform(look_up, sunlight, ["whole_latitude", "whole_longitude", "datetime_gmt"])
         .select(
             "ss_id",
             "datetime_gmt",

@@ -46,20 +46,25 @@ def only(rows: DataFrame, **allowed: Iterable | None) -> DataFrame:
     return rows
 
 
+def look_up(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, in which one key may be hot, with a table that has few rows per key. Null matches null.
+
+    Adaptive execution shares a hot key among tasks, but not if an aggregation before or after the join
+    reuses its shuffle. A null-safe join never lends its shuffle, so it can always be split.
+    """
+    renamed = {name: f"_{name}" for name in key}
+    same = functools.reduce(operator.and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()))
+    return rows.join(others.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, null matching null."""
-    return _filter_join(rows, others, key, "left_semi")
+    return look_up(rows, others.select(*key).distinct(), key, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, null matching null."""
-    return _filter_join(rows, others, key, "left_anti")
-
-
-def _filter_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*(F.col(name).alias(f"_{name}") for name in key)).distinct()
-    same = functools.reduce(operator.and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key))
-    return rows.join(keys, same, how)
+    return look_up(rows, others.select(*key).distinct(), key, "left_anti")
 
 
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str], *extras: Column) -> DataFrame:

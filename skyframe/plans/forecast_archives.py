@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,25 +22,22 @@ from skyframe.sources.tables import SCHEMAS
 from skyframe.workspace import scratch
 
 _FIELD = "variable string, level_type string, level double, step_type string, cell_id bigint"
-_BY_MONTH = {
-    "partition_by": ("dataset", "partition_month"),
-    "sort_by": ("init_time", "variable", "step_hours", "cell_id"),
-}
 _STATISTIC = ("dataset", "init_time", "step_hours", "variable", "level_type", "level", "step_type", "cell_id")
-_CUBE_ORDER = ("step_hours", "level", "variable", "cell_id")
 _MAX_DELIVERIES = 1000
 
 MONTHLY = Layout(
     f"""dataset string, init_time timestamp_ntz, step_hours int, member int, {_FIELD},
     latitude double, longitude double, value float, partition_month date""",
-    **_BY_MONTH,
+    partition_by=("dataset", "partition_month"),
+    sort_by=("init_time", "variable", "step_hours", "cell_id"),
+    ranged=True,
 )
-STATISTICS = Layout(
-    f"""dataset string, init_time timestamp_ntz, step_hours int, {_FIELD},
+STATISTICS = replace(
+    MONTHLY,
+    schema=f"""dataset string, init_time timestamp_ntz, step_hours int, {_FIELD},
     n_members int, mean double, std double, partition_month date""",
-    **_BY_MONTH,
 )
-RUNS = Layout(SCHEMAS["nwp_fields"], cubes.RUN, _CUBE_ORDER, zstd_level=9)
+RUNS = Layout(SCHEMAS["nwp_fields"], cubes.RUN, ("step_hours", "level", "variable", "cell_id"), ranged=True)
 LEVEL_CUBES = Layout(
     """model string, init_time timestamp_ntz, step_hours int, level double, variable string, cell_id bigint,
     value float, step_idx int, level_idx int, position bigint""",

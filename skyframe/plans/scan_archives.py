@@ -13,7 +13,7 @@ from skyframe import storage
 from skyframe.functions import times
 from skyframe.operators import attributes, catalogue, image_quality, imagery
 from skyframe.operators.catalogue import SCAN
-from skyframe.operators.relational import matching, not_matching, only, union_all
+from skyframe.operators.relational import look_up, matching, not_matching, only, union_all
 from skyframe.plans import Output
 from skyframe.presets import CHANNELS, SCAN_FETCH_ATTEMPTS, Box, Channel
 from skyframe.session import concurrently
@@ -27,7 +27,6 @@ from skyframe.workspace import scratch
 _LINES = Layout(
     f"{SCHEMAS['sat_lines']}, scan_time timestamp_ntz, partition_month date",
     sort_by=("scan_time", "product_id", "variable", "y_idx"),
-    zstd_level=5,
 )
 
 
@@ -85,7 +84,8 @@ def build_scan_archive(
     with scratch(spark) as keep:
         plan = keep(not_matching(chosen, stored, [*SCAN, "channel_group"]))
         new, no_data = plan.where("channel_group IS NOT NULL"), plan.where("channel_group IS NULL")
-        normalised = imagery.normalise_lines(imagery.distinct_lines(lines.join(new, ["product_id", "channel_group"])))
+        new_lines = look_up(lines, new, ["product_id", "channel_group"])
+        normalised = imagery.normalise_lines(imagery.distinct_lines(new_lines))
         staged, _, _ = concurrently(
             spark,
             lambda: archive.stage(archive.arrange(normalised)),
@@ -169,7 +169,7 @@ def append_scans(products: DataFrame, lines: DataFrame, root: str, batch_no: int
     stored = archive.read(archive.folders_for(catalogue.with_scan_time(products)))
     with scratch(archive.spark) as keep:
         new = keep(not_matching(offered, stored, SCAN)).withColumn("batch_no", F.lit(batch_no))
-        archive.append(imagery.distinct_lines(lines.join(new, "product_id")))
+        archive.append(imagery.distinct_lines(look_up(lines, new, ["product_id"])))
     return archive
 
 

@@ -18,6 +18,13 @@ def partition_calendar(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     return calendars.due_windows(Tables(spark, data_dir)["datasets"], as_of)
 
 
+def partition_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window of its dataset's calendar in which each request starts."""
+    tables = Tables(spark, data_dir)
+    requests = tables["build_requests"].where("start_at IS NOT NULL").join(tables["datasets"], "dataset")
+    return calendars.assign_windows(requests, "start_at").select("request_id", "dataset", "window_start", "window_end")
+
+
 def partition_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored windows that each requested window overlaps, and so depends on."""
     tables = Tables(spark, data_dir)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyframe.operators import meter_requests
 from skyframe.operators.relational import spread_if_few_files
+from skyframe.presets import SYSTEMS_ENDPOINT
 from skyframe.sources.meter_api import RecordedReplies
 from skyframe.sources.reports import Reports
 from skyframe.sources.tables import Tables
-from skyframe.workspace import new_folder
+from skyframe.workspace import materialize, new_folder
 
 
 def request_validate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -49,5 +51,11 @@ def meter_readings_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings, of all owners, that the API serves for each request whose slots all succeed."""
     tables = Tables(spark, data_dir)
     slots = meter_requests.plan_slots(tables.requests("pv_readings"))
-    answered = RecordedReplies(tables["pv_responses"]).answer(slots)
+    answered = materialize(RecordedReplies(tables["pv_responses"]).answer(slots))
     return meter_requests.served_readings(answered, meter_requests.failed_slots(answered))
+
+
+def system_metadata_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed entries of every list of systems that the API has served."""
+    lists = Tables(spark, data_dir)["pv_responses"].where(F.col("endpoint") == SYSTEMS_ENDPOINT)
+    return meter_requests.system_records(lists.select("response_id", "status", "body")).drop("status")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -64,6 +64,11 @@ def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
                 spark.conf.set(key, original)
 
 
+def writing_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep even a tiny shuffle on all cores within the block: opening a file costs the same however small it is."""
+    return overriding(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from skyframe import storage
 from skyframe.operators.relational import local_table, newest, not_matching
-from skyframe.session import overriding, parallelism
+from skyframe.session import overriding, parallelism, writing_many_files
 
 _WRITE = "write_id"
 _COMMITS = "_commits"
@@ -32,14 +32,15 @@ class Layout:
     """How an archive's rows lie in files.
 
     Every file is sorted by ``sort_by``. With ``ranged``, the files of a partition also follow each other
-    in that order, for the price of a sampling pass before the write.
+    in that order, for the price of a sampling pass before the write. Parquet's own encodings leave a
+    higher ``zstd_level`` little to gain, while level 9 triples the cost of each file.
     """
 
     schema: str | StructType
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     ranged: bool = False
-    zstd_level: int = 3
+    zstd_level: int = 1
     parquet_options: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -58,6 +59,8 @@ class Archive:
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
         self.root = storage.HadoopPath(spark, root).qualified()
+        if set(self.root) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read the root {self.root!r} as a glob pattern")
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema) if isinstance(layout.schema, str) else layout.schema
 
@@ -198,7 +201,8 @@ class Archive:
         """Shuffle rows for writing. Large partitions are split among tasks and small ones share a task."""
         order = [*self.layout.partition_by, *self.layout.sort_by]
         if self.layout.ranged:
-            return rows.repartitionByRange(*order)
+            # Ties are split by the task that they come from, so that even copies of one row are shared out.
+            return rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order, "_task").drop("_task")
         return rows.hint("rebalance", *self.layout.partition_by) if self.layout.partition_by else rows
 
     def stage(self, rows: DataFrame) -> list[Folder]:
@@ -217,8 +221,7 @@ class Archive:
         if not partition_by:
             rows.write.options(**options).parquet(storage.join(self.root, f"{_WRITE}={write_id}"))
             return self._list(write_id)
-        # Opening a file costs the same however few rows it gets, so even a tiny write uses many tasks.
-        with overriding(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
+        with writing_many_files(self.spark):
             writer = rows.withColumn(_WRITE, F.lit(write_id)).write.options(**options)
             writer.mode("append").partitionBy(*partition_by, _WRITE).parquet(self.root)
         return self._list(write_id)

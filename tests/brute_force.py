@@ -78,9 +78,8 @@ def _owned(folder: str) -> set:
 
 
 def _reading(record: dict) -> tuple:
-    return _whole(record["ss_id"]), record["date"], _finite(record["energy_wh"]), _finite(record["voltage"]), record[
-        "note"
-    ]
+    numbers = _finite(record["energy_wh"]), _finite(record["voltage"])
+    return _whole(record["ss_id"]), record["date"], *numbers, record["note"]
 
 
 def csv_payload_parse(folder: str) -> list[tuple]:
@@ -125,13 +124,21 @@ def stream_pv_archive(folder: str) -> list[tuple]:
     return [key + value for key, value in latest.items()]
 
 
-def system_metadata_sync(folder: str) -> list[tuple]:
-    latest, listed_in = {}, defaultdict(set)
+def system_metadata_source(folder: str) -> list[tuple]:
+    rows = []
     for reply in _replies(folder, "received_at", "response_id"):
-        for record in _records(reply) if reply["endpoint"] == "owner_system_params_rounded" else []:
+        records = _records(reply) if reply["endpoint"] == "owner_system_params_rounded" else []
+        for record_no, record in enumerate(records, 1):
             numbers = [_finite(record[name]) for name in ("latitude", "longitude", "kwp")]
-            latest[_whole(record["ss_id"])] = record["owner_name"], *numbers, reply["response_id"]
-            listed_in[_whole(record["ss_id"])].add(reply["response_id"])
+            rows.append((reply["response_id"], record_no, _whole(record["ss_id"]), record["owner_name"], *numbers))
+    return rows
+
+
+def system_metadata_sync(folder: str) -> list[tuple]:
+    latest, listed_in = {}, defaultdict(set)
+    for response_id, _, ss_id, *entry in system_metadata_source(folder):
+        latest[ss_id] = *entry, response_id
+        listed_in[ss_id].add(response_id)
     return [(ss_id, *entry, len(listed_in[ss_id])) for ss_id, entry in latest.items() if ss_id is not None]
 
 

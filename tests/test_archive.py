@@ -31,6 +31,11 @@ def test_an_absent_archive_is_empty(spark, tmp_path):
     assert all(table.isEmpty() for table in (absent.read(), absent.summary(), absent.files(), absent.partitions()))
 
 
+def test_a_root_that_looks_like_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="glob"):
+        Archive(spark, tmp_path / "runs[2024]", LAYOUT)
+
+
 def test_replacing_touches_only_the_partitions_written(archive, rows):
     before = data_files(archive.root)
     archive.replace(rows(("a", 9, 2)))

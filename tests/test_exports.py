@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,8 @@ import zstandard
 from skyframe.operators import cubes
 from skyframe.plans import exports, run_archives, scan_archives
 from skyframe.presets import CHANNELS
+from skyframe.queries.partitions.exports import array_store_export, run_store_export
+from tests import brute_force
 from tests.support import at, read_rows, shared_rows
 
 
@@ -118,3 +121,24 @@ def test_run_stores_on_regular_and_unstructured_grids(table, tmp_path):
     assert axes == [[0, 3], [500, 850], [50, 51], [1, 2, 3]]
     np.testing.assert_equal(world["z0"], [[[1, 2, 3]]])
     np.testing.assert_equal([world["latitude"], world["longitude"]], [[10.1, 20.2, np.nan], [30.3, 40.4, np.nan]])
+
+
+def test_all_archived_pixels_are_exported(spark, sample_dir):
+    written = array_store_export(spark, sample_dir).collect()
+    n_pixels = sum(len(line["pixels"]) for line in shared_rows("normalised_lines", sample_dir))
+    assert sum(row.n_values for row in written if (row.cube, row.array) == ("image", "data")) == n_pixels
+    runs = {(row["model"], row["init_time"]) for row in read_rows(sample_dir, "nwp_fields")}
+    assert len({row.store for row in written if row.cube == "forecast"}) == len(runs)
+
+
+def test_all_values_of_each_runs_newest_request_are_exported(spark, awkward_dir):
+    archives = brute_force.icon_europe_run_archive, brute_force.icon_global_run_archive, brute_force.gfs_run_archive
+    n_values = Counter(row[0] for archive in archives for row in archive(awkward_dir))
+    requests = sorted(read_rows(awkward_dir, "build_requests"), key=lambda request: request["request_id"])
+    expected = {
+        f"{request['job']}/{request['start_at']:%Y%m%d%H%M}.zarr": n_values[request["request_id"]]
+        for request in requests
+        if request["request_id"] in n_values
+    }
+    exported = run_store_export(spark, awkward_dir).where("size(dims) > 1").groupBy("store").sum("n_values")
+    assert dict(exported.collect()) == expected

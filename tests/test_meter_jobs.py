@@ -108,9 +108,8 @@ def test_strict_validation_raises(spark):
 
 
 def test_serving_requests_again_adds_no_rows_and_retries_only_failures(awkward, tmp_path):
-    arguments = awkward.requests("pv_readings"), RecordedReplies(awkward["pv_responses"]), awkward[
-        "pv_systems"
-    ], tmp_path
+    transport = RecordedReplies(awkward["pv_responses"])
+    arguments = awkward.requests("pv_readings"), transport, awkward["pv_systems"], tmp_path
     meter_archives.serve_requests(*arguments)
     stored = data_files(tmp_path)
     output = meter_archives.serve_requests(*arguments)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyframe.operators import relational
 from skyframe.operators.holes import connected_components
+from skyframe.session import overriding
 from tests.support import assert_same_rows
 
 
@@ -25,6 +26,22 @@ def test_counting_runs_on_across_the_slices_of_a_hot_group(table, only_even):
     )
 
 
+def test_a_hot_key_is_split_even_between_two_aggregations(spark, capsys):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 > 0, 1, id) AS key", "id")
+    others = spark.range(1000).groupBy(F.col("id").alias("key")).count()
+    with (
+        overriding(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        overriding(spark, "spark.sql.shuffle.partitions", "16"),
+        overriding(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        overriding(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB"),
+        overriding(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1KB"),
+    ):
+        totals = relational.look_up(rows, others, ["key"]).groupBy("key").agg(F.sum("id"), F.sum("count"))
+        totals.collect()
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_long_range_is_complete_and_shared_among_tasks(table):
     ranges = table("low bigint, high bigint", {"low": -3, "high": 50_000}, {"low": 2, "high": 1}, {"low": 1})
     numbers = relational.expand_range(ranges, F.col("low"), F.col("high"), "n").withColumn(
