@@ -105,10 +105,12 @@ def fetch_files(
 
     def download(file: dict) -> tuple[int, bytes]:
         for attempt in range(1, attempts + 1):
-            status, content = get(file["url"], attempt, file["call"])
-            if status == 200 and content is not None:
-                return attempt, expand_bz2(content) if expands(file) else content
-        raise ValueError(f"no content after {attempts} tries; last status {status}")
+            reply = get(file["url"], attempt, file["call"])
+            if reply.status == 200 and reply.content is not None:
+                return attempt, expand_bz2(reply.content) if expands(file) else reply.content
+            if reply.final:
+                break
+        raise ValueError(f"no content by try {attempt}; last status {reply.status}")
 
     def fetch(file: dict):
         try:

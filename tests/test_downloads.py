@@ -2,6 +2,7 @@
 
 import bz2
 import datetime as dt
+import urllib.error
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -68,6 +69,16 @@ def test_a_restart_fetches_only_what_is_absent(table, tmp_path):
     assert landed(root) == {"site/a": b"first", "site/empty": b"", "site/late": b"now out"}
 
 
+@pytest.mark.parametrize(("status", "tries"), [(404, 1), (429, 5), (503, 5)])
+def test_only_failures_that_may_pass_are_retried(table, status, tries):
+    def refuse(url: str, timeout: float):
+        raise urllib.error.HTTPError(url, status, "made-up refusal", {}, None)
+
+    transport = HttpTransport(1, backoff_seconds=0, open_url=refuse)
+    log = landing.fetch_files(table("url string", {"url": "https://made.up/file"}), transport).first()
+    assert (log.outcome, log.error) == ("failed", f"no content by try {tries}; last status {status}")
+
+
 def test_no_more_tasks_fetch_than_the_provider_allows(spark, table):
     wanted = spark.range(200).select(F.col("id").cast("string").alias("url"))
     log = landing.fetch_files(wanted, RecordedTransport(table("provider_files"), concurrency=2))
