@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +46,14 @@ def dated(readings: DataFrame) -> DataFrame:
     return stamp(readings).where(F.col("datetime_gmt").isNotNull())
 
 
+def dated_in(readings: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    """The ``dated`` readings of the archive months that start on the given days."""
+    # Valid dates sort as text, so the scan can skip other months without parsing them.
+    first, last = min(months, default=dt.date.max), max(months, default=dt.date.min)
+    nearby = readings.where(F.col("date").between(str(first), str(last + dt.timedelta(days=32))))
+    return dated(nearby).where(F.col("partition_month").isin(list(months)))
+
+
 def undated(readings: DataFrame) -> DataFrame:
     """The readings, unchanged, whose date is not valid."""
     return readings.where(times.parse_meter_date("date").isNull())

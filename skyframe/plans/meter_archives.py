@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ def build_monthly_archive(
     root: str,
     owner: str = DEFAULT_OWNER,
     periods: Iterable[int] | None = None,
-    months: Iterable[dt.date] | None = None,
+    months: Sequence[dt.date] | None = None,
 ) -> Output:
     """Archive one owner's readings by period and month, building only the months that are not stored.
 
@@ -80,7 +80,7 @@ def build_monthly_archive(
     owned = meters.of_owner(only(readings, period_mins=periods), systems, owner)
     output, _ = concurrently(
         readings.sparkSession,
-        lambda: backfill_months(only(meters.dated(owned), partition_month=months), root),
+        lambda: backfill_months(meters.dated(owned) if months is None else meters.dated_in(owned, months), root),
         lambda: Reports(readings.sparkSession, root).quarantine("bad_dates", meters.undated(owned)),
     )
     return output

@@ -1,7 +1,8 @@
 -- The points of each run's last delivery, for every dataset whose area holds them, with their one finite value.
 SELECT dataset, summarised, init_time, step_hours, member, variable, level_type, level, step_type, cell_id,
        latitude, longitude,
-       CASE WHEN count(DISTINCT value) FILTER (isfinite(value)) = 1 THEN min(value) FILTER (isfinite(value)) END AS value,
+       CASE WHEN count(DISTINCT value) FILTER (isfinite(value)) = 1
+            THEN min(value) FILTER (isfinite(value)) END AS value,
        date_trunc('month', init_time)::DATE AS partition_month
 FROM (SELECT * FROM nwp_fields QUALIFY delivery = max(delivery) OVER (PARTITION BY model, init_time))
 JOIN grid_cells USING (cell_id)

@@ -19,7 +19,8 @@ WITH stepped AS (
 )
 SELECT request_id, kind, variable, step_hours, level,
        concat_ws('_', if(job = 'icon_eu', 'icon-eu_europe_regular-lat-lon', 'icon_global_icosahedral'), kind,
-                 strftime(start_at, '%Y%m%d%H'), printf('%03d', step_hours), level, upper(variable)) || '.grib2' AS name,
+                 strftime(start_at, '%Y%m%d%H'), printf('%03d', step_hours), level, upper(variable)) || '.grib2'
+                  AS name,
        concat_ws('/', base_url, if(job = 'icon_eu', 'icon-eu', 'icon'), 'grib', strftime(start_at, '%H'), variable,
                  name || '.bz2') AS url,
        folder || '/' || name AS target

@@ -10,9 +10,11 @@ WITH patterns(kind, pattern) AS (
     FROM stored_files, patterns
     WHERE ends_with(path, '.grib2') AND regexp_matches(name, regex)
 )
-SELECT path, CASE WHEN kind = 'step' THEN 'gfs' WHEN name LIKE 'icon-eu%' THEN 'icon_eu' ELSE 'icon_global' END AS model,
+SELECT path, CASE WHEN kind = 'step' THEN 'gfs' WHEN name LIKE 'icon-eu%'
+     THEN 'icon_eu' ELSE 'icon_global' END AS model,
        kind, try_strptime(regexp_extract(name, regex, 1), '%Y%m%d%H') AS init_time,
-       try_cast(regexp_extract(name, regex, 2) AS INT) AS step_hours, try_cast(regexp_extract(name, regex, 3) AS INT) AS level,
+       try_cast(regexp_extract(name, regex, 2) AS INT) AS step_hours,
+       try_cast(regexp_extract(name, regex, 3) AS INT) AS level,
        nullif(lower(regexp_extract(name, regex, 4)), '') AS variable, n_bytes
 FROM matched
 WHERE init_time IS NOT NULL

@@ -12,7 +12,8 @@ SELECT init_time, step_hours, pressure_level, cell_id,
 FROM (
     SELECT init_time, step_hours, if(level_type = 'isobaricInhPa', level, 0) AS pressure_level, cell_id, variable,
            count(DISTINCT value) FILTER (isfinite(value)) AS n_values,
-           CASE WHEN count(DISTINCT value) FILTER (isfinite(value)) = 1 THEN min(value) FILTER (isfinite(value)) END AS value
+           CASE WHEN count(DISTINCT value) FILTER (isfinite(value)) = 1
+                THEN min(value) FILTER (isfinite(value)) END AS value
     FROM gfs_fields
     WHERE member = 0 AND variable IN ('t_surface_instant', 'dswrf_surface_avg', 'prate_surface_instant',
                                       'prate_surface_avg', 't2m_instant', 'u10_instant', 't', 'u')

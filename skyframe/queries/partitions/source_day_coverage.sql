@@ -10,5 +10,6 @@ FULL JOIN (
     FROM products WHERE product_id IN (SELECT product_id FROM sat_lines) GROUP BY day
 ) scans USING (day)
 FULL JOIN (
-    SELECT init_time::DATE AS day, count(DISTINCT (model, init_time)) AS n FROM nwp_fields WHERE isfinite(value) GROUP BY day
+    SELECT init_time::DATE AS day, count(DISTINCT (model, init_time)) AS n FROM nwp_fields
+    WHERE isfinite(value) GROUP BY day
 ) runs USING (day)

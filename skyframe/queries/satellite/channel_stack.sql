@@ -1,2 +1,3 @@
 -- uses: aligned_pixels
-SELECT product_id, y_idx, x_idx, list(value ORDER BY ordinal, variable) AS channel_values FROM aligned_pixels GROUP BY ALL
+SELECT product_id, y_idx, x_idx, list(value ORDER BY ordinal, variable) AS channel_values
+FROM aligned_pixels GROUP BY ALL

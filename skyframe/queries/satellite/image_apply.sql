@@ -1,5 +1,6 @@
 -- uses: image_sizes, image_pixels
-WITH known AS (SELECT product_id, variable, y_idx, x_idx, value::DOUBLE AS value FROM image_pixels WHERE isfinite(value))
+WITH known AS (SELECT product_id, variable, y_idx, x_idx, value::DOUBLE AS value FROM image_pixels
+    WHERE isfinite(value))
 SELECT product_id, variable, height, width, avg(abs(here.value - beside.value)) AS x_roughness,
        avg(abs(here.value - beneath.value)) AS y_roughness
 FROM image_sizes

@@ -1,10 +1,12 @@
 -- uses: chosen_products, image_pixels
 WITH regions AS (
-    SELECT DISTINCT product_id, channel_group, y_idx, x_idx FROM image_pixels JOIN sat_channels USING (variable) WHERE in_region
+    SELECT DISTINCT product_id, channel_group, y_idx, x_idx FROM image_pixels JOIN sat_channels USING (variable)
+    WHERE in_region
 ), images AS (
     SELECT product_id, channel_group, variable, count(*) AS n_pixels, count(*) - count(value) AS n_missing,
            count(DISTINCT x_idx) AS n_columns
-    FROM regions JOIN sat_channels USING (channel_group) LEFT JOIN image_pixels USING (product_id, variable, y_idx, x_idx)
+    FROM regions JOIN sat_channels USING (channel_group)
+    LEFT JOIN image_pixels USING (product_id, variable, y_idx, x_idx)
     GROUP BY ALL
 )
 SELECT collection_id, channel_group, partition_month, count(*) AS n_images,

@@ -6,5 +6,6 @@ FROM (
     FROM build_requests WHERE job = 'sat' AND start_at < end_at AND period_mins > 0
 ) w
 LEFT JOIN products p
-  ON p.collection_id = w.collection_id AND sensing_start >= wanted_time - period AND sensing_start < wanted_time + period
+  ON p.collection_id = w.collection_id AND sensing_start >= wanted_time - period
+       AND sensing_start < wanted_time + period
 GROUP BY request_id, wanted_time
