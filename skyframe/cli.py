@@ -120,7 +120,8 @@ def scans_export(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export stored satellite months as Zarr stores."""
     lines = Archive(spark, args.source, scan_archives.NORMALISED).read()
     wanted = only(lines, collection_id=args.collection, partition_month=args.month)
-    exports.export_images(wanted, presets.CHANNELS, args.root).show(truncate=60)
+    attributes = scan_archives.scan_attributes(spark, args.source).read()
+    exports.export_images(wanted, attributes, presets.CHANNELS, args.root).show(truncate=60)
     return 0
 
 

@@ -286,9 +286,8 @@ def gfs_run_archive(folder: str) -> list[tuple]:
             ):
                 continue
             for cell, place, value in _cells(message):
-                key = file["request_id"], file["step_hours"], variable, message["level_type"], float(
-                    message["level"]
-                ), cell
+                level = message["level_type"], float(message["level"])
+                key = file["request_id"], file["step_hours"], variable, *level, cell
                 places.setdefault(key, place)
                 values[key] |= {value} - {None}
     failed = {key[0] for key, found in values.items() if len(found) > 1}

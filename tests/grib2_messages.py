@@ -42,9 +42,9 @@ def product(parameter=(0, 0), surface=(1, 0, 0), hours=0, member=None, statistic
 
 
 def _packing(count: int, template: int, width: int, scaling: tuple[float, int, int]) -> bytes:
-    return struct.pack(
-        ">IHf", count, template, scaling[0]
-    ) + signed(scaling[1], 2) + signed(scaling[2], 2) + bytes([width, 0])
+    base, binary_scale, decimal_scale = scaling
+    scales = signed(binary_scale, 2) + signed(decimal_scale, 2)
+    return struct.pack(">IHf", count, template, base) + scales + bytes([width, 0])
 
 
 def simple(numbers: list[int | None], scaling=(0.0, 0, 0), same_bitmap: bool = False) -> bytes:

@@ -53,12 +53,8 @@ def test_a_restart_fetches_only_what_is_absent(table, tmp_path):
     manifest = table("request_id bigint, url string, target string", *rows)
 
     def outcomes() -> list[str]:
-        return [
-            row.outcome
-            for row in downloads.land_manifest(
-                manifest, HttpTransport(2, backoff_seconds=0), root
-            )["fetch_log"].sort("url").collect()
-        ]
+        reports = downloads.land_manifest(manifest, HttpTransport(2, backoff_seconds=0), root)
+        return [row.outcome for row in reports["fetch_log"].sort("url").collect()]
 
     (provider / "a").write_bytes(b"first")
     (provider / "empty").write_bytes(b"")

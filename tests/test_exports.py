@@ -46,11 +46,11 @@ def index_of(axis: np.ndarray, value) -> int:
     return list(axis).index(value)
 
 
-def test_image_stores(awkward, tmp_path):
-    archive = scan_archives.build_scan_archive(
-        awkward["sat_products"], awkward["sat_lines"], tmp_path / "in", channel_group=None
-    ).archive
-    written = exports.export_images(archive.read(), CHANNELS, tmp_path / "out", chunk_lines=64).collect()
+def test_image_stores(spark, awkward, tmp_path):
+    inputs = awkward["sat_products"], awkward["sat_lines"]
+    lines = scan_archives.build_scan_archive(*inputs, tmp_path / "in", channel_group=None).archive.read()
+    attributes = scan_archives.scan_attributes(spark, tmp_path / "in").read()
+    written = exports.export_images(lines, attributes, CHANNELS, tmp_path / "out", chunk_lines=64).collect()
     stores = open_stores(tmp_path / "out")
     assert sum(row.n_bytes for row in written) == sum(
         file.stat().st_size for file in (tmp_path / "out").glob("*/*/*/[0-9]*")
@@ -68,9 +68,12 @@ def test_image_stores(awkward, tmp_path):
         stored[:] = np.nan
     assert all(store["data"].dtype == np.float16 and np.isnan(store["data"]).all() for store in stores.values())
     assert all((np.diff(store["time"]) > 0).all() for store in stores.values())
+    for name, store in stores.items():
+        end_time = json.loads((tmp_path / "out" / name / ".zattrs").read_text())["end_time"]
+        assert np.datetime64(end_time) == store["time"].view("datetime64[ns]")[-1]
 
     with pytest.raises(ValueError, match="exists"):
-        exports.export_images(archive.read(), CHANNELS, tmp_path / "out")
+        exports.export_images(lines, attributes, CHANNELS, tmp_path / "out")
 
 
 def test_forecast_stores(awkward, tmp_path):

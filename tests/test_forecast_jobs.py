@@ -55,9 +55,8 @@ def test_icon_runs_are_reported_replaced_and_published(spark, table, provider, t
     }
     root, public = tmp_path / "runs", tmp_path / "public"
 
-    reports = run_archives.build_icon_archives(
-        requests, provider({**first, url[0, "b", 1]: b"<html>"}), root, public
-    ).reports
+    transport = provider({**first, url[0, "b", 1]: b"<html>"})
+    reports = run_archives.build_icon_archives(requests, transport, root, public).reports
     assert_same_rows(
         reports["runs"].select("request_id", "status", "n_landed", "n_failed", "dropped_variables"),
         [(0, "stored", 5, 1, ["b"]), (6, "no_coordinates", 2, 4, []), (12, "not_yet_available", 0, 6, None)],
@@ -151,9 +150,8 @@ def test_a_failed_copy_is_set_aside_unseen_and_published_later(spark, table, tmp
         return forecast_archives.publish_runs(archive, str(public), **options).select("model", "outcome", "attempts")
 
     assert_same_rows(publish(copy=flaky_copy), [("good", "published", 1), ("unlucky", "failed", 51)])
-    assert not (public / "unlucky").exists() and publishing.read_published(
-        spark, str(public), "cell_id bigint"
-    ).count() == 1
+    assert not (public / "unlucky").exists()
+    assert publishing.read_published(spark, str(public), "cell_id bigint").count() == 1
     assert len(data_files(tmp_path / "staged/_failed/unlucky/data/2024/3/5/20240305_06")) == 2
 
     assert_same_rows(publish(), [("good", "unchanged", 0), ("unlucky", "published", 1)])

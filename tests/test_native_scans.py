@@ -96,10 +96,8 @@ def test_every_line_is_calibrated(lines):
         if variable == "IR_108":
             planck = radiance and 1.43877523 * 931.122 / math.log(1 + 1.19104273e-5 * 931.122**3 / radiance)
             return (planck - 0.6256) / 0.9983 if radiance else math.nan
-        return math.pi * radiance * 100 * 0.9833**2 / {
-            "VIS006": 65.2656,
-            "HRV": 79.0035,
-        }[variable] if count else math.nan
+        irradiance = {"VIS006": 65.2656, "HRV": 79.0035}[variable]
+        return math.pi * radiance * 100 * 0.9833**2 / irradiance if count else math.nan
 
     assert len(lines) == (5 + 1) * 5
     for (product_id, variable, y_idx), line in lines.items():
