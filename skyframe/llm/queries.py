@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframe.llm import arrays, bpe, substrings, tables
+from skyframe.llm import arrays, bpe, jaccard, licences, personal_data, quality, substrings, tables, toxicity, urls
+from skyframe.llm.decontamination import find_leaks
 from skyframe.llm.rows import add_computed
 from skyframe.llm.token_counts import count_tokens
 
+URL_RULES = {
+    "org/": urls.ALLOW,
+    "example.org/es/": urls.BLOCK,
+    "example.org/en/1": urls.BLOCK,
+    "com/fr/": urls.ALLOW,
+    "com/de/": urls.BLOCK,
+}
+
 
 def substring_dedup(spark: SparkSession, data_dir: str, window: int = 20) -> DataFrame:
     """Per document, how many words repeat an earlier passage, and a digest of the others joined by spaces."""
@@ -40,3 +50,73 @@ def _digest_ids(token_ids: pa.Array) -> dict:
     offsets, ids = arrays.from_lists(token_ids)
     ids = ids.to_numpy().astype("<u4")
     return {"ids_sha256": [hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])]}
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much personal data of each seed kind it has, a digest of those spans, and all its spans."""
+    found = personal_data.find(tables.read(spark, data_dir, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.SEED_PATTERNS),
+        F.sha2(spelled(of_kinds(*personal_data.SEED_PATTERNS)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """Per document, the size of its shingle set, its group of near copies, and how many documents it links to."""
+    linked = jaccard.link_similar(tables.read(spark, data_dir, "documents"), shingle_words, threshold)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Mapping[str, str] = URL_RULES) -> DataFrame:
+    """Per page, whether its URL is allowed or blocked, by which rule, and what the language models make of it."""
+    judged = urls.judge(tables.read(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text statistics, the share of it that is content, and whether it is kept."""
+    documents = tables.read(spark, data_dir, "documents")
+    assessed = quality.assess(documents, quality.fit(documents, tables.read(spark, data_dir, "labels")))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "content_share")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it names well-known licences, which ones, and the labels and score with notices included."""
+    return licences.scan(tables.read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, the similarity of the closest, and their ids."""
+    found = find_leaks(tables.read(spark, data_dir, "documents"), tables.read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it is toxic, its grade (0 clean, 1 mild, 2 severe) and its expected severity."""
+    documents = tables.read(spark, data_dir, "documents")
+    graded = toxicity.grade(documents, toxicity.fit(documents, tables.read(spark, data_dir, "labels")))
+    return graded.select("doc_id", "toxic", "grade", "expected_severity", "toxic_probability")

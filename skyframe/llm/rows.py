@@ -94,19 +94,23 @@ class Keyed:
     rows: DataFrame
     key: str
     n_bytes: int
+    ids_repeat: bool
 
     @classmethod
     def of(cls, documents: DataFrame) -> Keyed:
         doc_id, content = F.col("doc_id").cast("long"), F.xxhash64("text")
         per_id = documents.groupBy(doc_id.alias("id")).agg(
-            (F.min(content) != F.max(content)).alias("shared"), F.sum(F.octet_length("text")).alias("n_bytes")
+            (F.min(content) != F.max(content)).alias("shared"),
+            F.sum(F.octet_length("text")).alias("n_bytes"),
+            (F.count("*") > 1).alias("repeats"),
         )
-        shared_id = F.when(F.col("shared"), F.col("id")).alias("id")
-        summary = materialize(per_id.groupBy(shared_id).agg(F.sum("n_bytes").alias("n_bytes")))
+        totals = F.sum("n_bytes").alias("n_bytes"), F.bool_or("repeats").alias("repeats")
+        summary = materialize(per_id.groupBy(F.when(F.col("shared"), F.col("id")).alias("id")).agg(*totals))
+        n_bytes, ids_repeat = summary.agg(*totals).first()
         key = unused_name()
         marked = attach(documents, summary.where("id IS NOT NULL").select("id", F.lit(True).alias(key)), id=doc_id)
         value = F.when(F.col(key) | doc_id.isNull(), F.xxhash64(doc_id, "text")).otherwise(doc_id)
-        return cls(marked.withColumn(key, value), key, summary.agg(F.sum("n_bytes")).first()[0] or 0)
+        return cls(marked.withColumn(key, value), key, n_bytes or 0, bool(ids_repeat))
 
     def texts(self) -> DataFrame:
         """Just ``key``, ``doc_id`` and ``text``."""

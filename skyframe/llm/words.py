@@ -46,6 +46,11 @@ def slices(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def places_in(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """For every hash its place among the ``known`` ones, or -1."""
+    return pc.index_in(hashes.view(np.int64), pa.array(known.view(np.int64))).fill_null(-1).to_numpy()
+
+
 class Words:
     """The maximal runs of ``word_bytes`` in some texts, numbered through the whole batch.
 
@@ -81,15 +86,22 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word. Words of up to 16 bytes are read as two numbers, all at once."""
         lengths = self.ends - self.starts
-        eight_bytes = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
-        hashes = mix(eight_bytes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+        hashes = mix(self.leading_bytes(8)) + lengths.view(np.uint64)
         longer = np.flatnonzero(lengths > 8)
-        hashes[longer] ^= eight_bytes[self.starts[longer] + 8] & _LOW_BYTES[np.minimum(lengths[longer] - 8, 8)]
+        hashes[longer] ^= self._eight_bytes[self.starts[longer] + 8] & _LOW_BYTES[np.minimum(lengths[longer] - 8, 8)]
         longest = longer[lengths[longer] > 16]
         bounds = zip(self.starts[longest].tolist(), self.ends[longest].tolist())
         hashes[longest] = np.fromiter((xxhash.xxh3_64_intdigest(self.data[a:b]) for a, b in bounds), np.uint64)
         return mix(hashes)
 
+    @functools.cached_property
+    def _eight_bytes(self) -> np.ndarray:
+        return np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
+
+    def leading_bytes(self, count: int) -> np.ndarray:
+        """Up to ``count`` bytes, eight at most, from the start of every word, as one number."""
+        return self._eight_bytes[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, count)]
+
     def window_starts(self, length: int) -> np.ndarray:
         """The first word of every run of ``length`` words that lies within one text."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - length + 1, 0))
