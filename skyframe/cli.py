@@ -13,10 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from skyframe import presets
 from skyframe.functions.times import as_utc
 from skyframe.operators import imagery
-from skyframe.operators.relational import only
-from skyframe.plans import downloads, exports, forecast_archives, meter_archives, run_archives, scan_archives
+from skyframe.plans import (
+    downloads,
+    exports,
+    forecast_archives,
+    image_stores,
+    meter_archives,
+    meter_publishing,
+    run_archives,
+    scan_archives,
+)
 from skyframe.queries.registry import all_queries
 from skyframe.session import build_session
+from skyframe.sources import landing, native_scans, packed_scans
 from skyframe.sources.archive import Archive
 from skyframe.sources.grib2 import decode_grib2
 from skyframe.sources.grid_files import decode_json_lines
@@ -26,6 +35,7 @@ from skyframe.sources.tables import Tables
 from skyframe.sources.transports import HttpTransport
 
 _DECODERS = {"grib2": decode_grib2, "json": decode_json_lines}
+_SCAN_DECODERS = {"native": native_scans.decode, "packed": packed_scans.decode}
 _RUN_LAYOUTS = {"icon": run_archives.ICON_RUNS, "gfs": run_archives.GFS_RUNS}
 
 
@@ -37,6 +47,10 @@ def _moment(text: str) -> dt.datetime:
     return as_utc(dt.datetime.fromisoformat(text))
 
 
+def _now() -> dt.datetime:
+    return as_utc(dt.datetime.now(dt.timezone.utc))
+
+
 _OPTIONS = {
     "--tables": {"required": True, "help": "folder of input tables"},
     "--root": {"required": True, "help": "where to write, on any store that Spark can reach"},
@@ -47,6 +61,10 @@ _OPTIONS = {
     "--year": {"type": int, "nargs": "+", "help": "default all"},
     "--start": {"type": _moment, "required": True, "help": "ISO time; UTC unless it has an offset"},
     "--end": {"type": _moment, "required": True, "help": "ISO time, not included"},
+    "--as-of": {"type": _moment, "help": "ISO time to run as if it were; default now"},
+    "--crop": {"choices": list(presets.AREAS), "help": "keep only the pixels that cover this area"},
+    "--grid-coordinates": {"action": "store_true", "help": "also store British National Grid coordinates"},
+    "--scan-format": {"choices": list(_SCAN_DECODERS), "default": "native", "help": "of the provider's scan files"},
     "--collection": {"type": int, "nargs": "+", "help": "default all"},
     "--channel-group": {"choices": ["nonhrv", "hrv"], "default": "nonhrv"},
     "--validate": {"action": "store_true", "help": "also report missing pixels"},
@@ -73,10 +91,26 @@ def _show(reports: Reports, *failures: DataFrame) -> int:
 
 
 def meter_months(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Archive one owner's meter readings by month, building only absent months."""
+    """Archive one owner's meter readings by month, building only months that are over and absent."""
     tables = Tables(spark, args.tables)
     inputs = tables["pv_readings"], tables["pv_systems"]
-    return _show(meter_archives.build_monthly_archive(*inputs, args.root, args.owner, args.period, args.month).reports)
+    settings = args.root, args.owner, args.period, args.month, args.as_of or _now()
+    return _show(meter_archives.build_monthly_archive(*inputs, *settings).reports)
+
+
+def meter_backfill(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Build the meter months that the datasets' calendars make due, as plain Parquet under their public names."""
+    tables = Tables(spark, args.tables)
+    inputs = tables["datasets"], tables["pv_readings"], tables["pv_systems"]
+    meter_publishing.backfill(*inputs, args.root, args.as_of or _now(), args.owner)
+    return _show(Reports(spark, args.root))
+
+
+def meter_publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish a monthly meter archive as plain Parquet by month and year, replacing only what changed."""
+    scope = args.period, args.month or (), args.year or ()
+    meter_publishing.publish_archive(spark, args.source, args.root, *scope).show(truncate=60)
+    return 0
 
 
 def meter_years(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -92,8 +126,8 @@ def meter_fetch(spark: SparkSession, args: argparse.Namespace) -> int:
         args.base_url or presets.METER_API_URL,
         http=HttpTransport(args.concurrency),
     )
-    now = as_utc(dt.datetime.now(dt.timezone.utc))
-    requests = meter_archives.window_requests(spark, args.start, args.end, args.period or presets.METER_ENDPOINTS, now)
+    periods = args.period or presets.METER_ENDPOINTS
+    requests = meter_archives.window_requests(spark, args.start, args.end, periods, _now())
     reports = meter_archives.serve_requests(requests, api, api.systems(spark), args.root, args.owner).reports
     return _show(reports, reports["rejected"], reports["failed_slots"])
 
@@ -102,12 +136,13 @@ def scans(spark: SparkSession, args: argparse.Namespace) -> int:
     """Append new satellite scans to their monthly archives: decoded ones, or native files from --base-url."""
     tables = Tables(spark, args.tables)
     products, channels = tables["sat_products"], imagery.read_channels(tables["sat_channels"])
-    settings = args.root, channels, args.channel_group, args.collection, args.month, args.validate
-    if args.base_url:
-        output = scan_archives.download_scans(products, HttpTransport(args.concurrency), args.base_url, *settings)
-    else:
-        output = scan_archives.build_scan_archive(products, tables["sat_lines"], *settings)
-    return _show(output.reports)
+    settings = args.root, channels, args.channel_group, args.collection, args.month
+    options = {"validate": args.validate, "area": args.crop, "grid_coordinates": args.grid_coordinates}
+    if not args.base_url:
+        return _show(scan_archives.build_scan_archive(products, tables["sat_lines"], *settings, **options).reports)
+    source, decoder = (HttpTransport(args.concurrency), args.base_url), _SCAN_DECODERS[args.scan_format]
+    reports = scan_archives.download_scans(products, *source, *settings, decoder, **options).reports
+    return _show(reports, reports["bad_files"])
 
 
 def scans_validate(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -117,21 +152,23 @@ def scans_validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def scans_export(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Export stored satellite months as Zarr stores."""
-    lines = Archive(spark, args.source, scan_archives.NORMALISED).read()
-    wanted = only(lines, collection_id=args.collection, partition_month=args.month)
-    attributes = scan_archives.scan_attributes(spark, args.source).read()
-    exports.export_images(wanted, attributes, presets.CHANNELS, args.root).show(truncate=60)
+    """Add stored satellite scans to the monthly Zarr stores that lack them."""
+    archive = Archive(spark, args.source, scan_archives.NORMALISED)
+    lines = archive.within(collection_id=args.collection, partition_month=args.month).read()
+    attributes = scan_archives.scan_attributes(spark, args.source).within(partition_month=args.month).read()
+    image_stores.export_images(lines, attributes, presets.CHANNELS, args.root).show(truncate=60)
     return 0
 
 
 def icon(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Download, combine and publish a day's ICON runs."""
+    """Download, combine and publish a day's ICON runs, each as a Zarr store."""
     requests = run_archives.icon_requests(spark, args.area, args.date, args.run, args.base_url or presets.ICON_URL)
     transport, decoder = HttpTransport(args.concurrency), _DECODERS[args.format]
-    reports = run_archives.build_icon_archives(requests, transport, args.root, args.publish_to, decoder).reports
+    settings = args.root, args.publish_to, decoder
+    reports = run_archives.build_icon_archives(requests, transport, *settings, publish_cubes=True).reports
     unpublished = [reports["published"].where("outcome = 'failed'")] if args.publish_to else []
-    return _show(reports, reports["runs"].where("status NOT IN ('stored', 'not_yet_available')"), *unpublished)
+    unstored = reports["runs"].where("status NOT IN ('stored', 'not_yet_available')")
+    return _show(reports, unstored, landing.unreadable(reports["bad_files"]), *unpublished)
 
 
 def gfs(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -139,7 +176,7 @@ def gfs(spark: SparkSession, args: argparse.Namespace) -> int:
     requests = run_archives.gfs_requests(spark, args.date, args.run, args.base_url or presets.GFS_URL)
     transport = HttpTransport(args.concurrency)
     reports = run_archives.build_gfs_archives(requests, transport, args.root, _DECODERS[args.format]).reports
-    return _show(reports, reports["conflicts"])
+    return _show(reports, reports["conflicts"], reports["bad_files"])
 
 
 def runs_export(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -185,10 +222,13 @@ def query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int], str] = {
-    meter_months: "--tables --root --owner --period --month",
+    meter_months: "--tables --root --owner --period --month --as-of",
+    meter_backfill: "--tables --root --owner --as-of",
+    meter_publish: "--source --root --period --month --year",
     meter_years: "--source --root --period --year",
     meter_fetch: "--root --start --end --owner --period --base-url --concurrency",
-    scans: "--tables --root --channel-group --collection --month --validate --base-url --concurrency",
+    scans: """--tables --root --channel-group --collection --month --validate --crop --grid-coordinates
+        --base-url --concurrency --scan-format""",
     scans_validate: "--source --collection --month",
     scans_export: "--source --root --collection --month",
     icon: "--root --area --date --run --publish-to --base-url --concurrency --format",

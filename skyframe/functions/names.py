@@ -66,6 +66,11 @@ def meter_month_name(month: Column | str, period_mins: Column | str) -> Column:
     return F.format_string("%s_%dmin.parquet", format_day(month, "yyyy/MM/yyyyMM"), period_mins)
 
 
+def meter_year_name(month: Column | str, period_mins: Column | str) -> Column:
+    """The published name of the year of meter readings that holds a month, such as ``2024/2024_30min.parquet``."""
+    return F.format_string("%s_%dmin.parquet", format_day(month, "yyyy/yyyy"), period_mins)
+
+
 def published_run_name(model: Column | str, init_time: Column | str) -> Column:
     """The public name of a model run, such as ``gfs/data/2024/3/5/20240305_06``."""
     return F.format_string("%s/data/%s_%02d", model, format_day(init_time, "y/M/d/yyyyMMdd"), F.hour(init_time))

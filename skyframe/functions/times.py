@@ -82,6 +82,13 @@ def month_of(time: Column | str, offset_hours: int = 0) -> Column:
     return F.trunc(shifted.cast("date"), "month")
 
 
+def months_between(start: dt.datetime, end: dt.datetime, offset_hours: int = 0) -> list[dt.date]:
+    """The ``month_of`` every time from ``start`` until before ``end``."""
+    bounds = (as_utc(bound) - dt.timedelta(hours=offset_hours) for bound in (start, end - dt.datetime.resolution))
+    first, last = (bound.year * 12 + bound.month - 1 for bound in bounds)
+    return [dt.date(number // 12, number % 12 + 1, 1) for number in range(first, last + 1)]
+
+
 def in_months(time: Column | str, months: Iterable[dt.date]) -> Column:
     """Whether a time lies in the month of one of the dates, as ranges that a Parquet scan can use."""
     time, inside = as_column(time), F.lit(False)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.numbers import floor_div, span
 from skyframe.operators.imagery import IMAGE, LINE, distinct_lines
-from skyframe.operators.relational import map_batches, never_broadcast
-from skyframe.workspace import ship_package
+from skyframe.operators.relational import map_batches, never_broadcast, not_matching, union_all
+from skyframe.workspace import materialize, ship_package
 
 BAND_LINES = 128
 WHOLE_AXIS = -1
@@ -81,7 +81,8 @@ def apply_to_images(
     """Run any ``calculation`` on each whole image, a 2-D array with NaN for unknown pixels.
 
     The result has the image's ``height`` and ``width`` and the calculation's numbers under ``names``.
-    An image must fit one task, so one above ``max_pixels`` is an error; ``sum_over_images`` has no limit.
+    An image must fit one task. One above ``max_pixels`` gets null numbers and an ``error``, and the others are
+    calculated all the same; ``sum_over_images`` has no limit.
     """
 
     def run(image: pa.Table) -> pa.Table:
@@ -94,11 +95,12 @@ def apply_to_images(
         results = [pa.array([number], pa.float64(), from_pandas=True) for number in numbers]
         return pa.table([*image.select(IMAGE)[:1].columns, *sizes, *results], [*IMAGE, "height", "width", *names])
 
-    if large := _image_sizes(lines).where(F.col("height").cast("bigint") * F.col("width") > max_pixels).first():
-        raise ValueError(f"an image of {large.height} by {large.width} pixels is above the limit of {max_pixels}")
+    large = materialize(_image_sizes(lines).where(F.col("height").cast("bigint") * F.col("width") > max_pixels))
+    fitting = distinct_lines(not_matching(lines.select(*LINE, "pixels"), large, IMAGE))
     ship_package(lines.sparkSession)
     schema = lines.select(*IMAGE).schema.toDDL() + ", height int, width int, " + _doubles(names)
-    return distinct_lines(lines.select(*LINE, "pixels")).groupBy(*IMAGE).applyInArrow(run, schema)
+    refused = large.withColumn("error", F.lit(f"more than {max_pixels} pixels"))
+    return union_all([fitting.groupBy(*IMAGE).applyInArrow(run, schema), refused])
 
 
 def sum_over_images(

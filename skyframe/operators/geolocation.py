@@ -16,7 +16,7 @@ from skyframe.functions.pixels import pixel_x
 from skyframe.operators import imagery, projections
 from skyframe.operators.imagery import IMAGE, LINE
 from skyframe.operators.relational import look_up, matching, spread
-from skyframe.presets import AREAS
+from skyframe.presets import AREAS, Box
 from skyframe.workspace import materialize
 
 # Distances within a millimetre count as equal.
@@ -51,18 +51,27 @@ def pixel_places(lines: DataFrame) -> DataFrame:
     return _locate(spread(imagery.distinct_lines(_geometry(lines)))).select(*LINE, "x_idx", "longitude", "latitude")
 
 
-def crop(lines: DataFrame, area: str) -> DataFrame:
-    """Cut each image to the smallest pixel rectangle that holds its part of a named area."""
+def area_box(area: str) -> Box | None:
+    """The longitudes and latitudes of a named area; ``None`` for the one that means no crop."""
     if area not in AREAS:
         raise ValueError(f"unknown area {area!r}; choose from {sorted(AREAS)}")
-    box = AREAS[area]
+    return AREAS[area]
+
+
+def is_inside(box: Box) -> Column:
+    """Whether a row's ``longitude`` and ``latitude`` lie in a box or on its edge; null off the Earth's disc."""
+    return F.col("longitude").between(box.min_x, box.max_x) & F.col("latitude").between(box.min_y, box.max_y)
+
+
+def crop(lines: DataFrame, area: str) -> DataFrame:
+    """Cut each image to the smallest pixel rectangle that holds its part of a named area."""
+    box = area_box(area)
     if box is None:
         return lines
-    inside = F.col("longitude").between(box.min_x, box.max_x) & F.col("latitude").between(box.min_y, box.max_y)
     geometry = _geometry(lines)
     crossings = (
         _locate(spread(geometry.select(*_LINE_GEOMETRY).distinct()))
-        .withColumn("x_idx", F.when(inside, F.col("x_idx")))
+        .withColumn("x_idx", F.when(is_inside(box), F.col("x_idx")))
         .groupBy(*_LINE_GEOMETRY)
         .agg(F.min("x_idx").alias("first_column"), F.max("x_idx").alias("last_column"))
         .where("first_column IS NOT NULL")

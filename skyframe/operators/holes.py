@@ -14,7 +14,7 @@ from skyframe.functions.numbers import is_missing
 from skyframe.operators.bands import BAND_LINES, FlatBands, to_bands
 from skyframe.operators.imagery import IMAGE, LINE
 from skyframe.operators.relational import look_up, map_batches
-from skyframe.workspace import materialize
+from skyframe.workspace import materialize, scratch
 
 
 def fill_holes(lines: DataFrame, passes: int = 5, band_lines: int = BAND_LINES) -> DataFrame:
@@ -174,11 +174,12 @@ def connected_components(links: DataFrame, graph: Sequence[str]) -> DataFrame:
         return pairs.select(*graph, member.alias("node"), F.col("least").alias("root")).where(node != root).distinct()
 
     links = links.where(node != root)
-    while True:
-        both_ways = links.unionByName(links.select(*graph, root.alias("node"), node.alias("root")))
-        # In a finished star, a node with a smaller neighbour has no other.
-        unsettled = both_ways.groupBy(*graph, "node").agg((F.max(root < node) & (F.count("*") > 1)).alias("open"))
-        if unsettled.where("open").isEmpty():
-            return links
-        large_stars = relinked(with_least_neighbour(both_ways).where(root > node), root)
-        links = materialize(relinked(with_least_neighbour(large_stars), F.explode(F.array(node, root))))
+    with scratch(links.sparkSession) as keep:
+        while True:
+            both_ways = links.unionByName(links.select(*graph, root.alias("node"), node.alias("root")))
+            # In a finished star, a node with a smaller neighbour has no other.
+            unsettled = both_ways.groupBy(*graph, "node").agg((F.max(root < node) & (F.count("*") > 1)).alias("open"))
+            if unsettled.where("open").isEmpty():
+                return materialize(links)
+            large_stars = relinked(with_least_neighbour(both_ways).where(root > node), root)
+            links = keep(relinked(with_least_neighbour(large_stars), F.explode(F.array(node, root))))

@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 
 from skyframe.functions import pixels
 from skyframe.functions.numbers import nan_to_null, span
-from skyframe.operators.relational import bounded_rows, computed_once, look_up
+from skyframe.operators.relational import computed_once, look_up
 from skyframe.presets import STORE_WIDTH, Box, Channel
 
 IMAGE = ("product_id", "variable")
 LINE = (*IMAGE, "y_idx")
 
-_MAX_CHANNELS = 256
-
 
 def read_channels(channels: DataFrame, group: str | None = None) -> list[Channel]:
-    """The channels of one group, or all, in stacking order. They become constants of the plan."""
-    rows = sorted(bounded_rows(channels, _MAX_CHANNELS, "channels"), key=lambda row: (row.ordinal, row.variable))
+    """The channels of one group, or all, in stacking order. The instrument fixes them, so they become constants."""
+    rows = sorted(channels.collect(), key=lambda row: (row.ordinal, row.variable))
     listed = [Channel(row.variable, row.channel_group, row.minimum, row.maximum) for row in rows]
     return [channel for channel in listed if group in (None, channel.channel_group)]
 

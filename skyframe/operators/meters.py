@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,23 @@ def dated_in(readings: DataFrame, months: Sequence[dt.date]) -> DataFrame:
     return dated(nearby).where(F.col("partition_month").isin(list(months)))
 
 
+def outside_months(readings: DataFrame, months: Iterable[tuple[int, dt.date]]) -> DataFrame:
+    """Skip, by a filter that reaches the scan, most readings of the given pairs of period and archive month.
+
+    Readings of a day on which such a month begins or ends may stay, and so may bad dates.
+    """
+    stretches: list[list] = []
+    for period, month in sorted(months):
+        end = (month + min(dt.timedelta(days=31), dt.date.max - month)).replace(day=1)
+        if stretches and stretches[-1][::2] == [period, month]:
+            stretches[-1][2] = end
+        else:
+            stretches.append([period, month.replace(day=2), end])
+    for period, first, end in stretches:
+        readings = readings.where(f"period_mins != {period} OR date < '{first}' OR date >= '{end}'")
+    return readings
+
+
 def undated(readings: DataFrame) -> DataFrame:
     """The readings, unchanged, whose date is not valid."""
     return readings.where(times.parse_meter_date("date").isNull())

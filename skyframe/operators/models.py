@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Sequence
 
@@ -122,7 +123,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.01, max_steps: int = 100) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.01) -> DataFrame:
     """Add a ``cluster`` by k-means, until at most a share ``tolerance`` of profiles would still move.
 
     It starts from equal groups ordered by how late in the day they produce. So the result is repeatable,
@@ -140,7 +141,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.01, m
         return sorted(profiles.groupBy(assignment.alias("cluster")).agg(mean, moved, size).collect())
 
     current = groups(cluster)
-    for step in range(max_steps if current else 0):
+    for step in itertools.count() if current else ():
         proposal = _nearest_centre([group.mean for group in current])
         current = groups(proposal)
         if step > 0 and sum(group.moved for group in current) <= tolerance * sum(group.size for group in current):

@@ -88,12 +88,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession))
 
 
-def spread_if_few_files(rows: DataFrame) -> DataFrame:
-    """``spread`` a table of costly rows if it has too few files to keep the cluster busy by itself."""
-    # The JVM's list is only measured, since copying a long one to Python takes a call per file.
-    return spread(rows) if len(rows._jdf.inputFiles()) < parallelism(rows.sparkSession) else rows
-
-
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark one side of a join as expanded. Spark sizes rows by the files they came from, ignoring ``explode``."""
     return rows.hint("merge")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyframe import storage
 from skyframe.functions import names, times
 from skyframe.operators import cubes
-from skyframe.operators.relational import bounded_rows, matching, only
+from skyframe.operators.relational import matching, only
 from skyframe.plans import Output
 from skyframe.session import concurrently
 from skyframe.sources import publishing
@@ -23,7 +23,6 @@ from skyframe.workspace import scratch
 
 _FIELD = "variable string, level_type string, level double, step_type string, cell_id bigint"
 _STATISTIC = ("dataset", "init_time", "step_hours", "variable", "level_type", "level", "step_type", "cell_id")
-_MAX_DELIVERIES = 1000
 
 MONTHLY = Layout(
     f"""dataset string, init_time timestamp_ntz, step_hours int, member int, {_FIELD},
@@ -114,10 +113,8 @@ def write_runs(fields: DataFrame, root: str) -> Archive:
 
 
 def write_deliveries(fields: DataFrame, root: str) -> Archive:
-    """``write_runs`` for each delivery in turn, so that a reissued run ends with only its last one."""
-    for row in sorted(bounded_rows(fields.select("delivery").distinct(), _MAX_DELIVERIES, "deliveries")):
-        write_runs(fields.where(F.col("delivery") == row.delivery), root)
-    return Archive(fields.sparkSession, root, RUNS)
+    """``write_runs`` for any number of deliveries. Only each run's last is written, as it replaces the others."""
+    return write_runs(cubes.latest_deliveries(fields), root)
 
 
 def publish_runs(archive: Archive, root: str, **options) -> DataFrame:

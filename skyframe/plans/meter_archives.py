@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyframe import storage
 from skyframe.functions import names, times
 from skyframe.operators import meter_requests, meters
-from skyframe.operators.relational import local_table, newest, not_matching, only
+from skyframe.operators.relational import local_table, newest, not_matching, only, union_all
 from skyframe.plans import Output
 from skyframe.plans.summaries import Summary
 from skyframe.presets import DEFAULT_OWNER, METER_MONTH_OFFSET_HOURS, SYSTEMS_ENDPOINT
@@ -72,20 +72,45 @@ def build_monthly_archive(
     owner: str = DEFAULT_OWNER,
     periods: Iterable[int] | None = None,
     months: Sequence[dt.date] | None = None,
+    as_of: dt.datetime | None = None,
 ) -> Output:
     """Archive one owner's readings by period and month, building only the months that are not stored.
 
-    ``months`` are first days. Reports ``written``, and quarantines the owner's ``bad_dates``.
+    ``months`` are first days. With ``as_of``, a month that is still open then is left for a later run. Readings
+    of stored months are skipped in the scan. Reports ``written``, and quarantines the owner's ``bad_dates``.
     """
-    owned = meters.of_owner(only(readings, period_mins=periods), systems, owner)
-    output, _ = concurrently(
-        readings.sparkSession,
-        lambda: backfill_months(meters.dated(owned) if months is None else meters.dated_in(owned, months), root),
-        lambda: Reports(readings.sparkSession, root).quarantine("bad_dates", meters.undated(owned)),
+    output, periods = Output.at(readings.sparkSession, root, MONTHLY), None if periods is None else list(periods)
+    archive = output.archive.within(period_mins=periods, partition_month=months)
+    readings = only(readings, period_mins=periods)
+    stored = {folder.partition for folder in archive.folders() if all(folder.partition)}
+    unstored = meters.outside_months(readings, ((int(period), dt.date.fromisoformat(day)) for period, day in stored))
+    owned = meters.of_owner(unstored, systems, owner)
+    rows = meters.dated(owned) if months is None else meters.dated_in(owned, months)
+    if as_of is not None:
+        open_month = times.month_of(times.time_literal(as_of), METER_MONTH_OFFSET_HOURS)
+        rows = rows.where(F.col("partition_month") < open_month)
+    concurrently(
+        archive.spark,
+        lambda: _report_months(output, archive.add_absent(rows)),
+        lambda: quarantine_bad_dates(readings, systems, owner, output.reports),
     )
     return output
 
 
+def quarantine_bad_dates(readings: DataFrame, systems: DataFrame, owner: str, reports: Reports) -> None:
+    """Add the owner's readings with ``bad_dates`` to that quarantine, reading only what arrived since the last run.
+
+    The report ``dates_checked`` keeps, per period, the latest arrival that has been looked at.
+    """
+    checked = reports.get("dates_checked")
+    if checked is not None:
+        for period, until in checked.dropna().selectExpr("period_mins", "string(received_at)").collect():
+            readings = readings.where(f"period_mins != {period} OR received_at >= TIMESTAMP_NTZ '{until}'")
+    reports.quarantine("bad_dates", meters.undated(meters.of_owner(readings, systems, owner)))
+    arrivals = union_all(rows.select("period_mins", "received_at") for rows in (readings, checked) if rows is not None)
+    reports.write("dates_checked", arrivals.groupBy("period_mins").agg(F.max("received_at").alias("received_at")))
+
+
 def build_yearly_archive(
     spark: SparkSession,
     monthly_root: str,
@@ -110,9 +135,9 @@ def build_yearly_archive(
 def read_window(archive: Archive, period_mins: int, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """One period's readings from ``start`` until before ``end``, opening no month outside that window."""
     first, last = times.time_literal(start), times.add_micros(times.time_literal(end), -1)
-    months = (times.month_of(bound, METER_MONTH_OFFSET_HOURS) for bound in (first, last))
-    in_partitions = (F.col("period_mins") == period_mins) & F.col("partition_month").between(*months)
-    return archive.read().where(in_partitions & F.col("datetime_gmt").between(first, last))
+    months = times.months_between(start, end, METER_MONTH_OFFSET_HOURS)
+    window = archive.within(period_mins=[period_mins], partition_month=months).read()
+    return window.where(F.col("datetime_gmt").between(first, last))
 
 
 def merge_corrections(readings: DataFrame, root: str) -> Output:

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe import storage
 from skyframe.functions import times
-from skyframe.operators import attributes, catalogue, image_quality, imagery
+from skyframe.functions.numbers import floor_div
+from skyframe.operators import attributes, catalogue, geolocation, image_quality, imagery, scan_grids
+from skyframe.operators.bands import BAND_LINES
 from skyframe.operators.catalogue import SCAN
 from skyframe.operators.relational import look_up, matching, not_matching, only, union_all
 from skyframe.plans import Output
+from skyframe.plans.scan_index import ScanIndex
 from skyframe.presets import CHANNELS, SCAN_FETCH_ATTEMPTS, Box, Channel
 from skyframe.session import concurrently
-from skyframe.sources import native_scans
+from skyframe.sources import landing, native_scans
 from skyframe.sources.archive import Archive, Layout
-from skyframe.sources.landing import fetch_files
 from skyframe.sources.tables import SCHEMAS
 from skyframe.sources.transports import Transport
 from skyframe.workspace import scratch
@@ -38,6 +40,8 @@ def _line_layout(more_columns: str, *partition_by: str) -> Layout:
 NORMALISED = _line_layout(
     "satellite string, channel_group string, collection_id bigint", "channel_group", "collection_id", "partition_month"
 )
+# The same with the columns that cropping and grid coordinates add; see scan_grids.cut_lines.
+LOCATED = replace(NORMALISED, schema=f"{NORMALISED.schema}, column_offset int, grid_row bigint")
 # Lines as decoded, appended batch by batch.
 APPENDED = _line_layout("collection_id bigint, batch_no int", "collection_id", "partition_month")
 # Lines as decoded, as hourly deliveries leave them, and after compaction.
@@ -48,6 +52,17 @@ CUBE = replace(_LINES, partition_by=("partition_month",), sort_by=("variable", "
 ATTRIBUTES = Layout(
     "product_id bigint, attr_key string, attr_value string, partition_month date", ("partition_month",), ("product_id",)
 )
+COORDINATES = Layout(
+    f"grid_row bigint, places {scan_grids.PLACES}, units string, partition_month date", ("partition_month",)
+)
+
+# Takes files with a product_id and a location, and the wanted variables. Gives lines, and an error for each bad file.
+ScanDecoder = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def scan_coordinates(spark: SparkSession, root: str) -> Archive:
+    """The places of the grid rows in the normalised archive at ``root``, each stored once a month."""
+    return Archive(spark, storage.join(root, "_coordinates"), COORDINATES)
 
 
 def scan_attributes(spark: SparkSession, root: str) -> Archive:
@@ -64,91 +79,137 @@ def build_scan_archive(
     collections: Sequence[int] | None = None,
     months: Sequence[dt.date] | None = None,
     validate: bool = False,
+    area: str | None = None,
+    grid_coordinates: bool = False,
 ) -> Output:
     """Normalise the scans that are not stored yet, and append them with their coordinates and attributes.
 
-    ``channel_group`` may be ``None`` for all groups, and ``months`` are first days. Products that are
-    ``rejected`` or have ``no_data`` are reported as ``left_out``; ``validate`` adds the ``quality`` report.
+    ``channel_group`` may be ``None`` for all groups, and ``months`` are first days. With an ``area``, each scan
+    is cut to the pixel rectangle that covers it, and ``grid_coordinates`` also stores every position's place
+    on the British National Grid; give a root the same two settings on every run. Products that are ``rejected``,
+    have ``no_data`` or lie ``outside_area`` are reported as ``left_out``; ``validate`` adds the ``quality`` report.
     """
-    spark = products.sparkSession
-    output = Output.at(spark, root, NORMALISED)
-    archive = output.archive
+    spark, box = products.sparkSession, None if area is None else geolocation.area_box(area)
+    output = Output.at(spark, root, LOCATED if box or grid_coordinates else NORMALISED)
     wanted = [channel for channel in channels if channel_group in (None, channel.channel_group)]
     scope = {"collection_id": collections, "partition_month": months}
+    archive = output.archive.within(channel_group=channel_group and [channel_group], **scope)
     products = only(catalogue.with_scan_time(products), **scope)
     lines = imagery.with_channel_bounds(lines, wanted)
-    decoded = lines.select("product_id", "channel_group").distinct()
+    decoded = lines.select(*scan_grids.GRID).distinct()
     chosen = catalogue.choose_products(products).drop("data_file").join(decoded, "product_id", "left")
-    stored = only(archive.read(), channel_group={channel.channel_group for channel in wanted}, **scope)
+    stored, write_id = ScanIndex(archive).stored(), archive.new_write_id()
 
     with scratch(spark) as keep:
         plan = keep(not_matching(chosen, stored, [*SCAN, "channel_group"]))
-        new, no_data = plan.where("channel_group IS NOT NULL"), plan.where("channel_group IS NULL")
-        new_lines = look_up(lines, new, ["product_id", "channel_group"])
-        normalised = imagery.normalise_lines(imagery.distinct_lines(new_lines))
-        staged, _, _ = concurrently(
+        new = plan.where("channel_group IS NOT NULL")
+        left_out = {
+            "rejected": catalogue.with_data_file(products).where("NOT accepted"),
+            "no_data": not_matching(plan.where("channel_group IS NULL"), stored, SCAN),
+        }
+        lines = look_up(lines, new, scan_grids.GRID)
+        if box or grid_coordinates:
+            rows = keep(scan_grids.grid_rows(imagery.with_product(lines, products, "sub_lon"), wanted))
+            rows = keep(scan_grids.covering(rows, box)) if box else rows.where("last_column >= 0")
+            left_out["outside_area"] = not_matching(new, rows, scan_grids.GRID)
+            lines, new = scan_grids.cut_lines(lines, rows), matching(new, rows, scan_grids.GRID)
+            if grid_coordinates:
+                places = keep(scan_grids.places(look_up(rows, new, scan_grids.GRID), "partition_month"))
+                in_metres = places.withColumn("units", F.lit("m"))
+                scan_coordinates(spark, root).append_new(in_metres, ["partition_month", "grid_row"])
+        staged, *_ = concurrently(
             spark,
-            lambda: archive.stage(archive.arrange(normalised)),
+            lambda: archive.stage(imagery.normalise_lines(_distinct_in_order(lines, archive.layout)), write_id),
+            lambda: ScanIndex(archive).add(new, write_id),
             lambda: _store_attributes(products, new, scan_attributes(spark, root)),
-            lambda: output.reports.write("left_out", _left_out(products, not_matching(no_data, stored, SCAN))),
+            lambda: output.reports.write("left_out", _with_reasons(left_out)),
         )
-    # The lines are committed last, so that every stored scan has its attributes wherever the job stops.
+    # The lines are committed last, so that every stored scan has all that goes with it wherever the job stops.
     archive.commit(staged, "append")
     if validate:
         validate_scan_archive(spark, root, channels, collections, months)
     return output
 
 
-def _left_out(products: DataFrame, no_data: DataFrame) -> DataFrame:
-    groups = {"rejected": catalogue.with_data_file(products).where("NOT accepted"), "no_data": no_data}
+def _distinct_in_order(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Each line once, ready to be staged, for the price of one shuffle.
+
+    A task gets whole bands of an hour's scans, about 250 MB each at full size, so copies meet there.
+    """
+    bands = {"_hour": times.hour_of("scan_time"), "_band": floor_div("y_idx", BAND_LINES)}
+    dealt = lines.withColumns(bands).repartition(*layout.partition_by, *bands)
+    return dealt.dropDuplicates([*layout.partition_by, *layout.sort_by, *bands]).drop(*bands)
+
+
+def _with_reasons(groups: dict[str, DataFrame]) -> DataFrame:
     labelled = (rows.select("product_id", *SCAN, F.lit(reason).alias("reason")) for reason, rows in groups.items())
     return union_all(labelled).distinct()
 
 
 def _store_attributes(products: DataFrame, new: DataFrame, store: Archive) -> None:
     wanted = new.select("product_id", "partition_month").distinct()
-    lacking = not_matching(wanted, store.read(store.folders_for(wanted)), ["product_id"])
+    store = store.around(wanted)
+    lacking = not_matching(wanted, store.read(), ["product_id"])
     store.append(attributes.all_attributes(matching(products, lacking, ["product_id"])).join(lacking, "product_id"))
 
 
 def download_scans(
     products: DataFrame,
     transport: Transport,
-    base_url: str,
+    source: str | Column,
     root: str,
     channels: Sequence[Channel] = CHANNELS,
-    channel_group: str = "nonhrv",
+    channel_group: str | None = "nonhrv",
     collections: Sequence[int] | None = None,
     months: Sequence[dt.date] | None = None,
-    validate: bool = False,
+    decoder: ScanDecoder = native_scans.decode,
+    **options,
 ) -> Output:
-    """``build_scan_archive`` from the provider's native files, which lie below ``base_url``.
+    """``build_scan_archive``, with its ``options``, from the provider's files. Their lines have ``origin`` fetched.
 
-    Only scans that are not stored are fetched. Files that are absent or damaged are reported as ``bad_files``.
+    ``source`` is the URL below which the files lie, or an expression in ``product_id`` and ``data_file`` for each
+    file's own. Only scans of which the channel group holds nothing are fetched. Files that are absent or damaged
+    are reported as ``bad_files`` and give no lines, and the next run fetches them again.
     """
     output = Output.at(products.sparkSession, root, NORMALISED)
     scope = {"collection_id": collections, "partition_month": months}
-    stored = only(output.archive.read(), channel_group=[channel_group], **scope)
+    stored = ScanIndex(output.archive.within(channel_group=channel_group and [channel_group], **scope)).stored()
+    url = F.concat_ws("/", F.lit(source), "data_file") if isinstance(source, str) else source
     wanted = not_matching(only(catalogue.choose_products(products), **scope), stored, SCAN)
-    wanted = wanted.select("product_id", F.concat_ws("/", F.lit(base_url), "data_file").alias("url"))
-    log = fetch_files(wanted, transport, storage.join(root, "_landed"), attempts=SCAN_FETCH_ATTEMPTS)
+    variables = [channel.variable for channel in channels if channel_group in (None, channel.channel_group)]
     with scratch(products.sparkSession) as keep:
+        wanted = keep(wanted.select("product_id", url.alias("url")))
+        folder, again = storage.join(root, "_landed"), landing.unreadable(output.reports.get("bad_files"))
+        log = landing.fetch_files(wanted, transport, folder, attempts=SCAN_FETCH_ATTEMPTS, again=again)
         files = keep(wanted.join(log, "url"))
-        headers = native_scans.read_headers(files.where("location IS NOT NULL"))
-        problems = union_all(rows.select("product_id", "error") for rows in (files, headers))
-        output.reports.write("bad_files", problems.where("error IS NOT NULL"))
-        variables = [channel.variable for channel in channels if channel.channel_group == channel_group]
-        lines = keep(native_scans.read_lines(headers, variables))
-        return build_scan_archive(products, lines, root, channels, channel_group, collections, months, validate)
+        decoded = keep(decoder(files.where("location IS NOT NULL").select("product_id", "location"), variables))
+        bad = landing.bad_files(files, decoded.join(wanted, "product_id"), "product_id")
+        bad = output.reports.write("bad_files", bad.distinct())
+        columns = [name for name in output.archive.schema.names if name in decoded.columns]
+        lines = not_matching(decoded, bad, ["product_id"]).select(*columns, F.lit("fetched").alias("origin"))
+        return build_scan_archive(products, lines, root, channels, channel_group, collections, months, **options)
 
 
 def read_scan_cube(archive: Archive, channels: Sequence[Channel]) -> DataFrame:
     """A normalised archive as a dense cube: a row per scan, position and given channel, null where absent."""
-    lines = only(archive.read(), channel_group={channel.channel_group for channel in channels})
+    lines = archive.within(channel_group={channel.channel_group for channel in channels}).read()
     variables = [channel.variable for channel in channels]
     return imagery.reindex_channels(lines, variables, [*SCAN, "product_id", "partition_month"])
 
 
+def read_located_cube(archive: Archive, channels: Sequence[Channel]) -> DataFrame:
+    """``read_scan_cube`` for one channel group stored with grid coordinates: original indices, and every place."""
+    lines = archive.within(channel_group={channel.channel_group for channel in channels}).read()
+    variables, row = [channel.variable for channel in channels], [*SCAN, "product_id", "partition_month", "y_idx"]
+    rows = imagery.side_by_side(lines, variables, [*row, "grid_row"], F.min("column_offset").alias("column_offset"))
+    rows = look_up(rows, scan_coordinates(archive.spark, archive.root).read(), ["partition_month", "grid_row"])
+    values = F.array(*(F.get(f"pixels_{index}", "pos") for index in range(len(variables)))).cast("array<float>")
+    positions = rows.select("*", F.posexplode("places")).select(
+        *row, F.expr("column_offset + pos AS x_idx"), "col.*", values.alias("channel_values")
+    )
+    return imagery.unstack_channels(positions, variables)
+
+
 def validate_scan_archive(
     spark: SparkSession,
     root: str,
@@ -158,7 +219,7 @@ def validate_scan_archive(
 ) -> DataFrame:
     """Score the stored months by their missing pixels, and write and return the ``quality`` report."""
     output = Output.at(spark, root, NORMALISED)
-    lines = only(output.archive.read(), collection_id=collections, partition_month=months)
+    lines = output.archive.within(collection_id=collections, partition_month=months).read()
     return output.reports.write("quality", image_quality.validate_archive(lines, channels))
 
 
@@ -166,10 +227,12 @@ def append_scans(products: DataFrame, lines: DataFrame, root: str, batch_no: int
     """Append the unchanged lines of the scans that a batch of products brings. A stored scan never changes."""
     archive = Archive(products.sparkSession, root, APPENDED)
     offered = catalogue.first_of_each_scan(matching(products, lines, ["product_id"]))
-    stored = archive.read(archive.folders_for(catalogue.with_scan_time(products)))
+    touched, write_id = archive.around(catalogue.with_scan_time(products)), archive.new_write_id()
     with scratch(archive.spark) as keep:
-        new = keep(not_matching(offered, stored, SCAN)).withColumn("batch_no", F.lit(batch_no))
-        archive.append(imagery.distinct_lines(look_up(lines, new, ["product_id"])))
+        new = keep(not_matching(offered, ScanIndex(touched).stored(), SCAN)).withColumn("batch_no", F.lit(batch_no))
+        ScanIndex(touched).add(new, write_id)
+        new_lines = _distinct_in_order(look_up(lines, new, ["product_id"]), APPENDED)
+        touched.commit(touched.stage(new_lines, write_id), "append")
     return archive
 
 
@@ -187,6 +250,6 @@ def scan_cube(
 ) -> DataFrame:
     """The pixels of some channels, times and a region of any archive of lines, opening no other month."""
     first, last = times.time_literal(start), times.add_micros(times.time_literal(end), -1)
-    in_months = F.col("partition_month").between(times.month_of(first), times.month_of(last))
-    lines = only(archive.read().where(in_months & F.col("scan_time").between(first, last)), variable=variables)
+    months = archive.within(partition_month=times.months_between(start, end)).read()
+    lines = only(months.where(F.col("scan_time").between(first, last)), variable=variables)
     return imagery.to_located_pixels(imagery.cut_region(lines, region))

@@ -17,7 +17,8 @@ from skyframe.workspace import scratch
 class Summary:
     """A ``table`` with a row per ``group`` of ``facts``, made by a ``summarise`` that ignores repeated facts.
 
-    The facts are kept as Parquet and not as stream state, so they need no watermark and no memory.
+    The facts are kept as Parquet and not as stream state, so they need no watermark and no memory. A batch
+    rereads only the partitions of the facts that it falls in.
     """
 
     facts: Archive
@@ -30,9 +31,10 @@ class Summary:
 
         Adding a batch again changes no row of the table, and completes a call that was stopped.
         """
-        earlier = self.facts.read_near(batch, self.group)
+        facts = self.facts.around(batch)
+        earlier = facts.read_near(batch, self.group)
         affected = batch if earlier is None else batch.unionByName(matching(earlier, batch, self.group))
-        concurrently(self.table.spark, lambda: self.facts.append(batch), lambda: self._refresh(affected))
+        concurrently(self.table.spark, lambda: facts.append(batch), lambda: self._refresh(affected))
 
     def _refresh(self, facts: DataFrame) -> None:
         with scratch(self.table.spark) as keep:

@@ -1,9 +1,4 @@
--- uses: chosen_products, image_lines
--- The lines of archived products, rescaled and rounded to the 11 significant bits of half precision.
-SELECT collection_id, scan_time, partition_month, product_id, channel_group, variable, y_idx, y,
-       list_transform(
-           list_transform(pixels, lambda p: CASE WHEN NOT isnan(p) THEN
-               least(greatest((p::DOUBLE - minimum) / (maximum - minimum), 0), 1)::FLOAT::DOUBLE END),
-           lambda v: (round_even(v / pow(2, floor(log2(greatest(v, pow(2, -14)))) - 10), 0)
-                      * pow(2, floor(log2(greatest(v, pow(2, -14)))) - 10))::FLOAT) AS pixels
-FROM image_lines JOIN chosen_products USING (product_id) JOIN sat_channels USING (variable)
+-- uses: chosen_products, half_precision_lines
+-- The lines of archived products, as they are stored.
+SELECT collection_id, scan_time, partition_month, half_precision_lines.*
+FROM half_precision_lines JOIN chosen_products USING (product_id)

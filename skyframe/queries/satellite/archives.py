@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.functions import times
-from skyframe.operators import imagery
+from skyframe.operators import catalogue, imagery
 from skyframe.operators.catalogue import SCAN
-from skyframe.plans import compaction, scan_archives
+from skyframe.operators.relational import look_up
+from skyframe.plans import compaction, image_stores, scan_archives
 from skyframe.presets import QUALITY_REGION, Box
+from skyframe.sources import packed_scans
 from skyframe.sources.archive import Archive
+from skyframe.sources.reports import Reports
 from skyframe.sources.tables import Tables
+from skyframe.sources.transports import RecordedTransport
 from skyframe.streaming import scans as scan_streams
-from skyframe.workspace import new_folder
+from skyframe.workspace import materialize, new_folder
 
 
 def sat_monthly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +42,55 @@ def sat_hrv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.archive.read().select(*SCAN, "variable", "y_idx", "product_id", y, "pixels", "partition_month")
 
 
+def sat_area_archive(spark: SparkSession, data_dir: str, area: str = "UK") -> DataFrame:
+    """The monthly archives cropped to a named area, with every pixel's geostationary and National Grid place."""
+    tables = Tables(spark, data_dir)
+    channels, root = imagery.read_channels(tables["sat_channels"], "nonhrv"), new_folder(spark, "area-scans")
+    inputs = tables["sat_products"], tables["sat_lines"]
+    output = scan_archives.build_scan_archive(*inputs, root, channels, area=area, grid_coordinates=True)
+    place = "x_geostationary", "y_geostationary", "x_osgb", "y_osgb"
+    cube = scan_archives.read_located_cube(output.archive, channels)
+    return cube.select(*SCAN, "variable", "y_idx", "x_idx", "product_id", "value", *place, "partition_month")
+
+
+def native_scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives of all channels: scans ``stored`` from decoded lines, and the others as ``fetched`` files."""
+    tables = Tables(spark, data_dir)
+    products, root = tables["sat_products"], new_folder(spark, "scans")
+    settings = root, imagery.read_channels(tables["sat_channels"]), None
+    scan_archives.build_scan_archive(products, tables["sat_lines"].withColumn("origin", F.lit("stored")), *settings)
+    url = F.format_string("products/%d", "product_id")
+    transport = RecordedTransport(tables["scan_files"].withColumn("url", url))
+    scan_archives.download_scans(products, transport, url, *settings, decoder=packed_scans.decode)
+    layout = replace(scan_archives.NORMALISED, schema=f"{scan_archives.NORMALISED.schema}, origin string")
+    lines = Archive(spark, root, layout).read()
+    return lines.select(
+        *SCAN, "variable", "y_idx", "product_id", "origin", "y", "x_first", "x_step", "pixels", "partition_month"
+    )
+
+
+def native_scan_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scan file as last served: calibrated lines with their coordinates, attributes and catalogued scan."""
+    tables = Tables(spark, data_dir)
+    served = tables["scan_files"].where("status = 200 AND content IS NOT NULL").groupBy("product_id")
+    lines = materialize(packed_scans.decode(served.agg(F.max_by("content", "attempt").alias("content"))))
+    bad_files = lines.where("error IS NOT NULL").select("product_id", "error")
+    Reports(spark, new_folder(spark, "scan-files")).write("bad_files", bad_files)
+    scans = catalogue.with_scan_time(tables["sat_products"]).select("product_id", *SCAN).distinct()
+    return look_up(lines.where("error IS NULL").drop("error", "acq_time"), scans, ["product_id"], "left")
+
+
+def scan_store_append(spark: SparkSession, data_dir: str, prompt_minutes: int = 5) -> DataFrame:
+    """The images in the monthly Zarr stores after a run on promptly published products, one on all, and its replay."""
+    tables = Tables(spark, data_dir)
+    products, root = tables["sat_products"], new_folder(spark, "image-stores")
+    channels = imagery.read_channels(tables["sat_channels"])
+    prompt = products.where(F.col("published_at") <= times.add_micros("sensing_end", times.minutes(prompt_minutes)))
+    for run_no, seen in enumerate([prompt, products, products], 1):
+        image_stores.append_scans(seen, tables["sat_lines"], root, channels, run_no=run_no)
+    return image_stores.summarise_stores(spark, root)
+
+
 def sat_archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each monthly archive, how many images miss more than 5% of the quality region."""
     tables = Tables(spark, data_dir)

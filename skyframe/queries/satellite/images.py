@@ -44,9 +44,12 @@ def channel_reindex(spark: SparkSession, data_dir: str, channel_group: str = "no
     return imagery.reindex_channels(tables["sat_lines"], [channel.variable for channel in channels])
 
 
-def image_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A NumPy calculation run over every two-dimensional image: its roughness, which shows striping."""
-    return bands.roughness(Tables(spark, data_dir)["sat_lines"])
+def image_apply(
+    spark: SparkSession, data_dir: str, calculation: bands.Calculation | None = None, names: tuple[str, ...] = ()
+) -> DataFrame:
+    """A NumPy calculation's numbers, under ``names``, for every image; by default roughness, which shows stripes."""
+    lines = Tables(spark, data_dir)["sat_lines"]
+    return bands.apply_to_images(lines, calculation, names) if calculation else bands.roughness(lines)
 
 
 def axis_trim(spark: SparkSession, data_dir: str, width: int = STORE_WIDTH) -> DataFrame:

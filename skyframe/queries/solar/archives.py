@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from skyframe.functions import names
 from skyframe.functions.times import time_literal
 from skyframe.operators import meters
-from skyframe.plans import meter_archives
+from skyframe.operators.relational import look_up, union_all
+from skyframe.plans import meter_archives, meter_publishing
+from skyframe.presets import DEFAULT_OWNER
 from skyframe.sources.meter_api import RecordedReplies
 from skyframe.sources.tables import Tables
 from skyframe.streaming import meters as meter_streams
 from skyframe.workspace import new_folder
 
+_BACKFILL_RUNS = (dt.datetime(2024, 2, 1, 20), dt.datetime(2025, 1, 6, 20), dt.datetime(2025, 1, 6, 20))
+
 
 def pv_monthly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """One owner's 5-minute and 30-minute readings, archived by month."""
@@ -32,6 +37,40 @@ def pv_yearly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return meter_archives.build_yearly_archive(spark, months, new_folder(spark, "meter-years")).archive.read()
 
 
+def pv_archive_publish(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1, 18)
+) -> DataFrame:
+    """The readings under each public monthly and yearly name, after publishing at ``cutoff`` and again with all."""
+    tables = Tables(spark, data_dir)
+    root, public = new_folder(spark, "meter-months"), new_folder(spark, "published")
+    owned = meters.dated(meters.of_owner(tables["pv_readings"], tables["pv_systems"], DEFAULT_OWNER))
+    for readings in (owned.where(F.col("received_at") < time_literal(cutoff)), owned):
+        meter_archives.write_months(readings, root)
+        windows = meter_publishing.publish_archive(spark, root, public)
+    rows = meter_publishing.read_published(spark, public)
+    named = look_up(rows, windows, ["published_path"])
+    return named.select(F.col("published_path").alias("path"), "kind", *rows.columns[1:])
+
+
+def pv_calendar_backfill(spark: SparkSession, data_dir: str, runs: Sequence[dt.datetime] = _BACKFILL_RUNS) -> DataFrame:
+    """The meter months that are due after backfills at the given times: which run built each, and what it holds."""
+    tables, root = Tables(spark, data_dir), new_folder(spark, "meter-calendar")
+    inputs = tables["datasets"], tables["pv_readings"], tables["pv_systems"]
+    reports = [meter_publishing.backfill(*inputs, root, as_of) for as_of in runs]
+    built = union_all(
+        report.where("outcome = 'built'").select("published_path", F.lit(run_no).alias("run_no"))
+        for run_no, report in enumerate(reports, 1)
+    )
+    stored = meter_publishing.read_published(spark, root).groupBy("published_path").agg(
+        F.col("published_path").alias("path"),
+        F.count("*").alias("n_rows"),
+        F.count_distinct("ss_id").alias("n_systems"),
+        F.max("received_at").alias("last_received"),
+    )
+    windows = reports[-1].join(built.join(stored, "published_path"), "published_path", "left")
+    return windows.fillna(0, ["n_rows", "n_systems"]).drop("published_path", "outcome")
+
+
 def pv_request_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owner's readings for every meter request whose slots were all answered well."""
     tables = Tables(spark, data_dir)
@@ -104,7 +143,7 @@ def stream_pv_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owner's archive, kept up to date from the stream of raw API replies."""
     tables, root = Tables(spark, data_dir), new_folder(spark, "live-meters")
     live = meter_streams.archive_replies(tables.stream("pv_responses"), tables["pv_systems"], root)
-    return live.finished().drop("received_at", "record_no")
+    return live.finished().drop("received_at", "record_no", "day")
 
 
 def stream_pv_slot_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.operators import meter_requests
-from skyframe.operators.relational import spread_if_few_files
+from skyframe.operators.relational import spread
 from skyframe.presets import SYSTEMS_ENDPOINT
 from skyframe.sources.meter_api import RecordedReplies
 from skyframe.sources.reports import Reports
@@ -38,7 +38,7 @@ def csv_payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = replies.select("response_id", "status", "body")
     unusable = meter_requests.unusable_replies(replies).select("response_id", "reason")
     Reports(spark, new_folder(spark, "meter-replies")).write("unusable_replies", unusable)
-    return meter_requests.reading_records(spread_if_few_files(replies)).drop("status")
+    return meter_requests.reading_records(spread(replies)).drop("status")
 
 
 def pv_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

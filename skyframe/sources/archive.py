@@ -1,16 +1,23 @@
 """Partitioned Parquet archives in which a write shows either whole or not at all.
 
-Spark writes every batch into new folders, ``{root}/{column}={value}/.../write_id={id}``, and an empty
-marker in ``{root}/_commits`` then makes the batch count. Readers skip folders without a marker and
+Spark writes every batch into new folders, ``{root}/{column}={value}/.../write_id={number}-{random}``, and an empty
+marker in ``{root}/_commits/{number}`` then makes the batch count. Readers skip folders without a marker and
 folders that a later write replaced. So a failed or stopped job changes nothing, a job may read the
 partitions that it rewrites, and no rename of a folder is relied on. Nothing is ever deleted here:
 ``Archive.unused_folders`` names what a retention job may remove. An archive has one writer at a time.
+
+Markers are looked up by number and never listed, and a view lists only its own partitions. So work on one
+month costs the same however long the history of the others is.
 """
 
 from __future__ import annotations
 
+import bisect
+import copy
+import itertools
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -25,6 +32,8 @@ from skyframe.session import overriding, parallelism, writing_many_files
 _WRITE = "write_id"
 _COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The characters that Spark percent-encodes in the name of a partition.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 @dataclass(frozen=True)
@@ -63,29 +72,45 @@ class Archive:
             raise ValueError(f"Spark would read the root {self.root!r} as a glob pattern")
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema) if isinstance(layout.schema, str) else layout.schema
+        self._scope = [("*",) * len(layout.partition_by)]
+
+    # ---- Views, which see and write only some partitions ----
+
+    def within(self, **allowed: Iterable | None) -> Archive:
+        """A view of the partitions whose named columns hold one of the given values. ``None`` allows any."""
+        choices = (
+            ["*"] if allowed.get(name) is None else list(map(_glob_for, allowed[name]))
+            for name in self.layout.partition_by
+        )
+        return self._view(itertools.product(*choices))
+
+    def around(self, rows: DataFrame) -> Archive:
+        """A view that covers the partitions that ``rows`` fall in. Only the partitions' names are collected."""
+        if not any("*" in partition for partition in self._scope) or not self._has_commit(1):
+            return self
+        values = rows.select(*(F.col(name).cast("string") for name in self.layout.partition_by))
+        return self._view(tuple(map(_glob_for, row)) for row in values.distinct().collect())
+
+    def _view(self, scope: Iterable[tuple[str, ...]]) -> Archive:
+        view = copy.copy(self)
+        view._scope = list(scope)
+        return view
 
     # ---- What is stored ----
 
     def folders(self) -> list[Folder]:
         """The folders that count: per partition, those committed since it was last replaced."""
-        commits = self._commits()
+        listed = self._list()
+        markers = self._markers({_number(folder.write_id) for folder in listed})
+        commits = {write_id: mode for write_id, mode, _ in markers}
         live: dict[tuple, list[Folder]] = {}
-        for folder in self._list() if commits else []:
+        for folder in listed:
             if commits.get(folder.write_id) == "replace":
                 live[folder.partition] = [folder]
             elif folder.write_id in commits:
                 live.setdefault(folder.partition, []).append(folder)
         return [folder for folders in live.values() for folder in folders]
 
-    def folders_for(self, rows: DataFrame) -> list[Folder]:
-        """The ``folders`` of the partitions that ``rows`` fall in. Only the partitions' names are collected."""
-        folders = self.folders()
-        if not folders or not self.layout.partition_by:
-            return folders
-        values = rows.select(*(F.col(name).cast("string") for name in self.layout.partition_by))
-        touched = {tuple(value or None for value in row) for row in values.distinct().collect()}
-        return [folder for folder in folders if folder.partition in touched]
-
     def unused_folders(self) -> list[Folder]:
         """The folders of replaced and unfinished writes."""
         live = set(self.folders())
@@ -121,7 +146,7 @@ class Archive:
 
         Files are sorted, so if the key holds the first sort column, its range skips most of a partition.
         """
-        folders = self.folders_for(rows)
+        folders = self.around(rows).folders()
         if not folders:
             return None
         leading = next(iter(self.layout.sort_by), None)
@@ -173,12 +198,19 @@ class Archive:
 
     def append(self, rows: DataFrame) -> list[Folder]:
         """Add rows without touching any stored file."""
-        return self.commit(self.stage(self.arrange(rows)), "append")
+        return self.commit(self.around(rows).stage(self.arrange(rows)), "append")
+
+    def append_batch(self, rows: DataFrame, batch: int) -> list[Folder]:
+        """``append`` a numbered batch of a stream, unless this is the replay of the batch that was added last."""
+        if any(label == str(batch) for *_, label in self._markers([self._last_number()])):
+            return []
+        return self.commit(self.around(rows).stage(self.arrange(rows)), "append", str(batch))
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> list[Folder]:
         """Add the rows whose key is not stored yet, so that a replay adds nothing. A key stays in one partition."""
-        stored = self.read_near(rows, key)
-        return self.append(rows if stored is None else not_matching(rows, stored, key))
+        touched = self.around(rows)
+        stored = touched.read_near(rows, key)
+        return touched.append(rows if stored is None else not_matching(rows, stored, key))
 
     def add_absent(self, rows: DataFrame) -> list[Folder]:
         """Write only the partitions that are not stored. A half-written one counts as absent."""
@@ -190,12 +222,13 @@ class Archive:
 
         The greatest ``version`` wins. Without one, ``rows`` must be unique by key and win over stored rows.
         """
-        stored = self.read(self.folders_for(rows))
+        touched = self.around(rows)
+        stored = touched.read()
         rows = rows.select(*stored.columns)
         if not version:
-            return self.replace(not_matching(stored, rows, key).unionByName(rows))
+            return touched.replace(not_matching(stored, rows, key).unionByName(rows))
         key = list(dict.fromkeys([*key, *self.layout.partition_by]))
-        return self.replace(newest(stored.unionByName(rows), key, version))
+        return touched.replace(newest(stored.unionByName(rows), key, version))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows for writing. Large partitions are split among tasks and small ones share a task."""
@@ -205,10 +238,13 @@ class Archive:
             return rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order, "_task").drop("_task")
         return rows.hint("rebalance", *self.layout.partition_by) if self.layout.partition_by else rows
 
-    def stage(self, rows: DataFrame) -> list[Folder]:
+    def new_write_id(self) -> str:
+        """A name for the next write, which sorts after those of all committed ones."""
+        return f"{self._last_number() + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def stage(self, rows: DataFrame, write_id: str | None = None) -> list[Folder]:
         """Write rows, with all their columns, as they are distributed. Nobody sees them before ``commit``."""
-        number = 1 + max((int(name.split("-")[0]) for name in self._commits()), default=0)
-        write_id = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        write_id = write_id or self.new_write_id()
         partition_by = self.layout.partition_by
         order = [*partition_by, *self.layout.sort_by]
         rows = rows.sortWithinPartitions(*order) if order else rows
@@ -226,24 +262,44 @@ class Archive:
             writer.mode("append").partitionBy(*partition_by, _WRITE).parquet(self.root)
         return self._list(write_id)
 
-    def commit(self, staged: list[Folder], mode: str) -> list[Folder]:
+    def commit(self, staged: list[Folder], mode: str, label: str = "done") -> list[Folder]:
         """Make one staged write count, to ``replace`` its partitions or ``append`` to them."""
         if staged:
-            storage.HadoopPath(self.spark, storage.join(self.root, _COMMITS, f"{staged[0].write_id}.{mode}")).create()
+            write_id = staged[0].write_id
+            marker = storage.join(self.root, _COMMITS, str(_number(write_id)), f"{write_id}.{mode}.{label}")
+            storage.HadoopPath(self.spark, marker).create()
         return staged
 
-    def _commits(self) -> dict[str, str]:
-        markers = storage.HadoopPath(self.spark, storage.join(self.root, _COMMITS, "*-*.*")).matches()
-        return dict(marker.rsplit("/", 1)[1].split(".", 1) for marker in markers)
+    def _has_commit(self, number: int) -> bool:
+        return storage.HadoopPath(self.spark, storage.join(self.root, _COMMITS, str(number))).exists()
+
+    def _last_number(self) -> int:
+        """Commits are numbered from 1 without gaps, so the last is found by doubling and then halving."""
+        absent = 1
+        while self._has_commit(absent):
+            absent *= 2
+        return bisect.bisect_left(range(absent), True, absent // 2 + 1, key=lambda n: not self._has_commit(n)) - 1
+
+    def _markers(self, numbers: Iterable[int]) -> list[list[str]]:
+        """The write id, mode and label of the commits with these numbers."""
+        return [path.rsplit("/", 1)[1].split(".") for path in self._glob(f"{_COMMITS}/{n}/[0-9]*" for n in numbers)]
 
     def _list(self, write_id: str = "*") -> list[Folder]:
-        levels = [*(f"{name}=*" for name in self.layout.partition_by), f"{_WRITE}={write_id}"]
+        names = [*self.layout.partition_by, _WRITE]
+        patterns = ("/".join(map("=".join, zip(names, [*partition, write_id]))) for partition in self._scope)
         folders = []
-        for path in storage.HadoopPath(self.spark, storage.join(self.root, *levels)).matches():
-            *values, write = (unquote(part.split("=", 1)[1]) for part in path.split("/")[-len(levels) :])
+        for path in self._glob(patterns):
+            *values, write = (unquote(part.split("=", 1)[1]) for part in path.split("/")[-len(names) :])
             folders.append(Folder(tuple(None if value == _NULL_PARTITION else value for value in values), write, path))
         return sorted(folders, key=lambda folder: folder.write_id)
 
+    def _glob(self, patterns: Iterable[str]) -> list[str]:
+        """Hadoop follows each alternative that has a slash by itself, without listing the folders on its way."""
+        alternatives = ",".join(patterns)
+        if not alternatives:
+            return []
+        return sorted(set(storage.HadoopPath(self.spark, storage.join(self.root, f"{{{alternatives}}}")).matches()))
+
     def _load(self, reader: DataFrameReader, folders: Sequence[Folder]) -> DataFrame:
         # Left alone, Spark lists many folders with a task for each, and guesses the types in their names.
         tasks = str(parallelism(self.spark))
@@ -252,3 +308,14 @@ class Archive:
             overriding(self.spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"),
         ):
             return reader.option("basePath", self.root).load([folder.path for folder in folders])
+
+
+def _number(write_id: str) -> int:
+    return int(write_id.split("-")[0])
+
+
+def _glob_for(value: object) -> str:
+    """A pattern for a partition value as Spark spells it in a folder's name."""
+    if value is None or value == "":
+        return _NULL_PARTITION
+    return re.sub("[,}]", "?", _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", str(value)))

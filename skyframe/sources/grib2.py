@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyframe.functions.numbers import span
 from skyframe.functions.octets import ieee, signed, unsigned
 from skyframe.operators.relational import computed_once, spread
+from skyframe.sources.grid_files import only_wanted
 from skyframe.sources.landing import content_of, described_by, per_file
 
 # Short names by "discipline.category.number" (code table 4.2), and the names that they take at fixed heights.
@@ -50,9 +51,7 @@ def decode_grib2(files: DataFrame, wanted: Column | None = None) -> DataFrame:
     fields = per_file(files, keep, f"message_no int, _discipline int, {sections}, _error string", _split_file)
     headers = {**_identity(), "lats": _spaced(F.col("lats")), "lons": _spaced(F.col("lons"))}
     checked = {**_scaling(), "_error": F.coalesce("_error", _unsupported())}
-    described = computed_once(fields, **_extents()).withColumns({**headers, **checked})
-    if wanted is not None:
-        described = described.where(wanted | F.isnull("message_no"))
+    described = only_wanted(computed_once(fields, **_extents()).withColumns({**headers, **checked}), wanted)
     return per_file(spread(described), [*keep, "message_no", *headers], "values array<double>, error string", _unpack)
 
 
@@ -114,7 +113,7 @@ def _identity() -> dict[str, Column]:
     layer = F.when(product(29) != _ABSENT, "Layer").otherwise("")
     clock = (unsigned("_origin", octet).cast("int") for octet in range(15, 20))
     return {
-        "name": F.coalesce(at_height, name),
+        "name": F.when(product(11) == _ABSENT, "unknown").otherwise(F.coalesce(at_height, name)),
         "level_type": F.concat(_named(_LEVEL_TYPES, surface, "level_"), layer),
         "level": level,
         "step_type": F.when(is_interval, over_interval).when(~is_interval, "instant"),

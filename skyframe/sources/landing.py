@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import bz2
 import hashlib
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyframe import storage
-from skyframe.operators.relational import map_batches, spread
+from skyframe.operators.relational import map_batches, not_matching, spread
 from skyframe.presets import FETCH_ATTEMPTS
 from skyframe.session import parallelism
-from skyframe.sources.transports import Transport
+from skyframe.sources.transports import BrokenTransfer, Transport
 from skyframe.workspace import materialize
 
 _FLUSH_BYTES = 32 << 20
@@ -54,21 +55,36 @@ def for_each_file(files: DataFrame, act: Callable[[dict], None]) -> None:
     per_file(spread(files), [], "unused boolean", work).write.format("noop").mode("append").save()
 
 
+def expand_pieces(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The bytes of one or more complete bzip2 streams. Unlike with ``bz2.open``, anything else is an error."""
+    stream = None
+    for piece in pieces:
+        while piece:
+            stream = bz2.BZ2Decompressor() if stream is None or stream.eof else stream
+            try:
+                yield stream.decompress(piece, storage.PIECE_BYTES)
+                while not (stream.eof or stream.needs_input):
+                    yield stream.decompress(b"", storage.PIECE_BYTES)
+            except OSError as error:
+                raise ValueError("not a bzip2 stream") from error
+            piece = stream.unused_data
+    if stream is None or not stream.eof:
+        raise ValueError("bzip2 stream is cut short" if stream else "no content")
+
+
 def expand_bz2(content: bytes | None) -> bytes:
-    """The bytes of one or more complete bzip2 streams. Unlike ``bz2.decompress``, anything else is an error."""
-    if not content:
-        raise ValueError("no content")
-    parts = []
-    while content:
-        stream = bz2.BZ2Decompressor()
-        try:
-            parts.append(stream.decompress(content))
-        except OSError as error:
-            raise ValueError("not a bzip2 stream") from error
-        if not stream.eof:
-            raise ValueError("bzip2 stream is cut short")
-        content = stream.unused_data
-    return b"".join(parts)
+    """``expand_pieces`` for content in one piece."""
+    return b"".join(expand_pieces([content]))
+
+
+def _store(location: str | None, pieces: Iterable[bytes]) -> int:
+    """Write pieces, if there is a location, and count them. A refused name is this file's fault alone."""
+    try:
+        return storage.write_pieces(location, pieces) if location else sum(map(len, pieces))
+    except OSError as error:
+        if storage.refuses_name(error):
+            raise ValueError("the store refuses a name this long") from error
+        raise
 
 
 def fetch_files(
@@ -76,64 +92,80 @@ def fetch_files(
     transport: Transport,
     root: str | None = None,
     *,
-    name: str = "url",
+    name: str | None = None,
     expand: bool = False,
     attempts: int = FETCH_ATTEMPTS,
+    again: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch each distinct file once, and return a log of ``outcome``, ``attempt``, ``n_bytes`` and ``error``.
 
-    A file lands whole or not at all, at the ``location`` below ``root`` that its column ``name`` gives.
-    Files that are already there are ``skipped``, and without a root nothing is kept. With ``expand``,
-    ``.bz2`` files are stored expanded, and one that does not expand has ``failed``. A provider's failure
-    is a row of the log, while a failure of our own storage raises. The log is lazy: write it once.
+    A file is streamed to its ``location`` below ``root``, where it shows whole or not at all. That is the path in
+    its column ``name``, or else a place of its ``url`` alone. Files that are already there are ``skipped``, unless
+    their URL is in ``again`` and the provider still has it. Without a root nothing is kept. With ``expand``,
+    ``.bz2`` files are stored expanded, and one that does not expand has ``failed``. A provider's failure or a
+    refused name is a row of the log, while a failure of our own storage raises. The log is lazy: write it once.
     """
     spark, get = wanted.sparkSession, transport.get
-    key = list(dict.fromkeys(["url", name]))
+    key = ["url", name] if name else ["url"]
     folder = storage.HadoopPath(spark, root) if root else None
     root = folder.qualified() if folder else None
+    # A provider that allows few requests keeps few tasks busy, so the whole cluster expands its files afterwards.
+    expand_later = bool(expand and root and transport.concurrency)
+    fetches_again = bool(root) and again is not None
 
     def expands(file: dict) -> bool:
         return expand and file["url"].endswith(".bz2")
 
-    def location_of(file: dict) -> str:
+    def location_of(file: dict) -> str | None:
+        if not (root and name):
+            return root and storage.for_url(root, file["url"])
         return storage.below(root, file[name].removesuffix(".bz2") if expands(file) else file[name])
 
-    def look(file: dict):
+    def look(file: dict) -> list[dict]:
         size = storage.file_size(location_of(file))
-        if size is not None:
-            yield {"outcome": "skipped", "n_bytes": size, "location": location_of(file)}
+        return [] if size is None else [{"outcome": "skipped", "n_bytes": size, "location": location_of(file)}]
 
-    def download(file: dict) -> tuple[int, bytes]:
+    def download(file: dict) -> dict:
+        location = f"{location_of(file)}.bz2" if expands(file) and expand_later else location_of(file)
         for attempt in range(1, attempts + 1):
             reply = get(file["url"], attempt, file["call"])
             if reply.status == 200 and reply.content is not None:
-                return attempt, expand_bz2(reply.content) if expands(file) else reply.content
+                pieces = [reply.content] if isinstance(reply.content, bytes) else reply.content
+                with suppress(BrokenTransfer):
+                    n_bytes = _store(location, expand_pieces(pieces) if expands(file) and not expand_later else pieces)
+                    return {"outcome": "fetched", "attempt": attempt, "n_bytes": n_bytes, "location": location}
             if reply.final:
                 break
         raise ValueError(f"no content by try {attempt}; last status {reply.status}")
 
-    def fetch(file: dict):
+    def fetch(file: dict) -> list[dict]:
         try:
-            attempt, content = download(file)
+            return [download(file)]
         except ValueError as error:
-            yield {"outcome": "failed", "error": str(error)}
-            return
-        location = location_of(file) if root else None
-        if location:
-            storage.write_bytes(location, content)
-        yield {"outcome": "fetched", "attempt": attempt, "n_bytes": len(content), "location": location}
+            return (fetches_again and look(file)) or [{"outcome": "failed", "error": str(error)}]
+
+    def expand_landed(file: dict) -> list[dict]:
+        if file["outcome"] != "fetched" or not expands(file):
+            return [file]
+        try:
+            n_bytes = _store(location_of(file), expand_pieces(storage.read_pieces(file["location"])))
+        except ValueError as error:
+            return [{"outcome": "failed", "error": str(error)}]
+        return [file | {"n_bytes": n_bytes, "location": location_of(file)}]
 
     def fetch_all(files: DataFrame) -> DataFrame:
         calls = transport.prepare(files, attempts).select(*key, "call")
         # A task makes one request at a time, so the number of tasks bounds the requests in flight.
         tasks = transport.concurrency or parallelism(spark)
-        return per_file(calls.repartition(tasks, F.xxhash64(*key)), key, _RESULT, fetch)
+        log = per_file(calls.repartition(tasks, F.xxhash64(*key)), key, _RESULT, fetch)
+        return per_file(spread(log), key, _RESULT, expand_landed) if expand_later else log
 
     files = wanted.dropDuplicates(key)
     if not folder or not folder.exists():
         return fetch_all(files)
     # What is there is settled before anything is fetched, so that a repeated task reports the same outcome.
-    landed = materialize(per_file(files.select(*key), key, _RESULT, look))
+    trusted = not_matching(files, again, ["url"]) if fetches_again else files
+    landed = materialize(per_file(trusted.select(*key), key, _RESULT, look))
     return fetch_all(files.join(landed, key, "left_anti")).unionByName(landed)
 
 
@@ -175,15 +207,29 @@ def extract_files(files: DataFrame, root: str, name: Column) -> DataFrame:
     root = storage.HadoopPath(files.sparkSession, root).qualified()
 
     def extract(file: dict):
+        location = storage.below(root, file["_name"])
         try:
             content = expand_bz2(file["content"])
+            _store(location, [content])
         except ValueError as error:
             yield {"ok": False, "error": str(error)}
             return
-        location = storage.below(root, file["_name"])
-        storage.write_bytes(location, content)
         yield {"ok": True, "n_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest(), "location": location}
 
     keep = [column for column in files.columns if column != "content"]
     added = "ok boolean, n_bytes bigint, sha256 string, location string, error string"
     return per_file(files.withColumn("_name", name), keep, added, extract)
+
+
+def bad_files(log: DataFrame, decoded: DataFrame, *keep: str) -> DataFrame:
+    """The ``url``, ``problem`` and ``error`` of files that are ``absent`` from a fetch log or were ``unreadable``."""
+
+    def with_error(rows: DataFrame, problem: str) -> DataFrame:
+        return rows.where("error IS NOT NULL").select(*keep, "url", F.lit(problem).alias("problem"), "error")
+
+    return with_error(log, "absent").unionByName(with_error(decoded, "unreadable"))
+
+
+def unreadable(report: DataFrame | None) -> DataFrame | None:
+    """What to fetch again after an earlier run's ``bad_files``, such as error pages served as if they were files."""
+    return None if report is None else report.where("problem = 'unreadable'")

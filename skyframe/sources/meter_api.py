@@ -63,7 +63,7 @@ class MeterApi:
         query = {name: time.isoformat() for name, time in bounds.items() if time}
         url = f"{self.base_url}/{slot['endpoint']}?{urlencode({**query, 'user_id': self.user_id, 'key': self.api_key})}"
         for attempt in range(1, self.retries + 2):
-            status, content, _ = self.http.get(url, attempt)
+            status, content, _ = self.http.get_whole(url, attempt)
             if status not in _TRANSIENT:
                 break
         yield {"status": status, "body": None if content is None else content.decode(errors="replace")}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,7 +21,7 @@ from skyframe import storage
 from skyframe.functions import times
 from skyframe.functions.numbers import span
 from skyframe.functions.octets import ieee, unsigned
-from skyframe.operators.relational import computed_once, local_table, map_batches, never_broadcast, spread
+from skyframe.operators.relational import computed_once, local_table, map_batches, never_broadcast, spread, union_all
 from skyframe.sources.landing import per_file
 from skyframe.workspace import materialize
 
@@ -186,7 +187,7 @@ def _channel_plans(headers: DataFrame) -> DataFrame:
 
 
 def read_lines(headers: DataFrame, variables: Sequence[str] = FILE_CHANNELS, block_records: int = 128) -> DataFrame:
-    """The lines of the good files in ``read_headers``, in the schema of ``sat_lines``."""
+    """The lines of the good files in ``read_headers``, as in ``sat_lines``. A damaged part gives an ``error``."""
     good = headers.where("error IS NULL")
     numbers = [FILE_CHANNELS.index(variable) + 1 for variable in variables]
     blocks = good.join(never_broadcast(_channel_plans(good)), "product_id").select(
@@ -197,7 +198,7 @@ def read_lines(headers: DataFrame, variables: Sequence[str] = FILE_CHANNELS, blo
         F.filter("channels", lambda channel: channel["number"].isin(numbers)).alias("channels"),
         F.explode(F.sequence(F.lit(0), F.col("n_lines") - 1, F.lit(block_records))).alias("first"),
     )
-    added = "number int, y_idx int, days bigint, millis bigint, pixels array<float>"
+    added = "number int, y_idx int, days bigint, millis bigint, pixels array<float>, error string"
     lines = map_batches(spread(blocks), ["product_id"], added, functools.partial(_unpack, block_records=block_records))
     lines = lines.withColumn("is_fine", F.col("number") == len(FILE_CHANNELS))
     return lines.join(_grids(good), ["product_id", "is_fine"], "left").select(
@@ -209,9 +210,16 @@ def read_lines(headers: DataFrame, variables: Sequence[str] = FILE_CHANNELS, blo
         "x_step",
         F.when(F.col("days") > 0, _moment(F.col("days"), F.col("millis"))).alias("acq_time"),
         "pixels",
+        "error",
     )
 
 
+def decode(files: DataFrame, variables: Sequence[str] = FILE_CHANNELS) -> DataFrame:
+    """``read_lines`` of each ``product_id`` and ``location``. Every bad file has a row with an ``error``."""
+    headers = read_headers(files)
+    return union_all([read_lines(headers, variables), headers.where("error IS NOT NULL").select("product_id", "error")])
+
+
 def _grids(headers: DataFrame) -> DataFrame:
     """Each file's coarse and fine grid. At full width, the fine one has a lower and an upper window."""
     # Products from before December 2017 lie half a coarse pixel off, and say so by their Earth model.
@@ -249,7 +257,8 @@ def _unpack(blocks: pa.RecordBatch, block_records: int):
             line_bytes = LINE_HEADER_BYTES + width * 10 // 8
             lines = records[:, offset : offset + per_record * line_bytes].reshape(-1, line_bytes)
             if not np.isin(lines[:, _CHANNEL_OCTET], (0, number)).all():
-                raise ValueError(f"the lines of {block['location']} do not follow the layout in its header")
+                yield [row], defaultdict(lambda: [None], error=["the lines do not follow the layout in the header"])
+                continue
             octets = lines[:, LINE_HEADER_BYTES:].reshape(-1, 5).astype(np.uint16)
             counts = (octets[:, :4] << 8 | octets[:, 1:]) >> np.uint16([6, 4, 2, 0]) & (_COUNTS - 1)
             clock = lines[:, _CHANNEL_OCTET + 1 : _CHANNEL_OCTET + 7].copy().view(">u2, >u4").ravel()
@@ -260,6 +269,7 @@ def _unpack(blocks: pa.RecordBatch, block_records: int):
                 "days": clock["f0"].astype(np.int64),
                 "millis": clock["f1"].astype(np.int64),
                 "pixels": pa.ListArray.from_arrays(np.arange(len(lines) + 1) * width, values),
+                "error": [None] * len(lines),
             }
             yield np.full(len(lines), row), columns
 

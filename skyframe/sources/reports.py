@@ -33,17 +33,27 @@ class Reports:
         self._table(name, rows.schema).append_new(rows, rows.columns)
         log.info("updated the quarantine %r below %s", name, self.root)
 
+    def quarantine_batch(self, name: str, rows: DataFrame, batch: int) -> None:
+        """``quarantine`` for a stream. A replay is known by its number, so rows equal to earlier ones all stay."""
+        if not rows.isEmpty():
+            self._table(name, rows.schema).append_batch(rows, batch)
+
+    def get(self, name: str) -> DataFrame | None:
+        """A report, or ``None`` if no run has written it."""
+        table = self._table(name, StructType())
+        folders = table.folders()
+        return table.read(folders, extra_columns=True) if folders else None
+
     def names(self) -> list[str]:
         """The reports and quarantines that exist."""
         folders = storage.HadoopPath(self.spark, storage.join(self.root, "_reports", "*")).matches()
         return [folder.rsplit("/", 1)[1] for folder in folders]
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._table(name, StructType())
-        folders = table.folders()
-        if not folders:
+        report = self.get(name)
+        if report is None:
             raise KeyError(f"no report {name!r} below {self.root}")
-        return table.read(folders, extra_columns=True)
+        return report
 
     def _table(self, name: str, schema: StructType) -> Archive:
         return Archive(self.spark, storage.join(self.root, "_reports", name), Layout(schema))

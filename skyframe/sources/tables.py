@@ -51,6 +51,8 @@ SCHEMAS = {
         steps array<int>, variables array<string>, level_variables array<string>""",
     # What providers answered to each try at a URL.
     "provider_files": "url string, attempt int, status int, served_at timestamp_ntz, content binary",
+    # What the satellite provider answered to each try at a product's data file.
+    "scan_files": "product_id bigint, attempt int, status int, served_at timestamp_ntz, content binary",
     # A listing of the storage sites.
     "stored_files": "path string, n_bytes bigint, modified_at timestamp_ntz",
 }

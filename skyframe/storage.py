@@ -6,13 +6,13 @@ Code inside a task has no JVM and uses Arrow's file systems on the same fully qu
 
 from __future__ import annotations
 
+import errno
 import functools
 import hashlib
 import posixpath
 import re
-import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 
 import pyarrow as pa
@@ -20,11 +20,10 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+PIECE_BYTES = 4 << 20
 
 _LOCATION = re.compile(r"(?:([A-Za-z][\w+.-]*):(?://([^/]*))?)?(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_LONGEST_NAME = 200
-_COPY_BUFFER = 8 << 20
 
 
 def join(root: str, *parts: str) -> str:
@@ -33,14 +32,20 @@ def join(root: str, *parts: str) -> str:
 
 
 def below(root: str, name: str) -> str:
-    """Where an untrusted path or URL goes below ``root``. The result never leaves ``root``."""
-    return join(root, *(_safe_segment(part) for part in name.replace("://", "/", 1).split("/") if part))
+    """Where an untrusted path goes below ``root``. Names are kept, but for escaping what would lead elsewhere."""
+    parts = name.replace("://", "/", 1).replace("\0", "%00").split("/")
+    return join(root, *(part.replace(".", "%2E") if part in (".", "..") else part for part in parts if part))
 
 
-def _safe_segment(part: str) -> str:
-    if part in (".", "..") or "\0" in part or len(part.encode()) > _LONGEST_NAME:
-        return hashlib.sha256(part.encode()).hexdigest()
-    return part
+def for_url(root: str, url: str) -> str:
+    """A location below ``root`` for a copy of one URL, shared with no other however alike they are."""
+    digest = hashlib.sha256(url.encode()).hexdigest()
+    return join(root, digest[:2], digest[2:])
+
+
+def refuses_name(error: OSError) -> bool:
+    """Whether a store failed over one file's name, and not because it is out of order."""
+    return error.errno == errno.ENAMETOOLONG or "KeyTooLong" in str(error)
 
 
 class HadoopPath:
@@ -108,10 +113,22 @@ def _filesystem(scheme: str, authority: str) -> tuple[arrow_fs.FileSystem, str]:
 def file_size(location: str) -> int | None:
     """A file's length in bytes, or ``None`` if there is no such file."""
     filesystem, path = resolve(location)
-    info = filesystem.get_file_info(path)
+    try:
+        info = filesystem.get_file_info(path)
+    except OSError as error:
+        if refuses_name(error):
+            return None
+        raise
     return info.size if info.is_file else None
 
 
+def list_folder(location: str, recursive: bool = False) -> dict[str, int | None]:
+    """What a folder holds, by relative name, with each file's size. An absent folder is empty."""
+    filesystem, path = resolve(location)
+    found = filesystem.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+    return {posixpath.relpath(info.path, path): info.size for info in found}
+
+
 def read_bytes(location: str, offset: int = 0, length: int | None = None) -> bytes:
     """A file's bytes as stored, or ``length`` of them from ``offset``."""
     filesystem, path = resolve(location)
@@ -143,8 +160,20 @@ def write_bytes(location: str, content: bytes) -> None:
         file.write(content)
 
 
+def read_pieces(location: str) -> Iterator[bytes]:
+    """A file's bytes as stored, a few megabytes at a time."""
+    filesystem, path = resolve(location)
+    with filesystem.open_input_stream(path, compression=None) as file:
+        while piece := file.read(PIECE_BYTES):
+            yield piece
+
+
+def write_pieces(location: str, pieces: Iterable[bytes]) -> int:
+    """``write_bytes`` for content that arrives in pieces; returns its length."""
+    with _appearing_whole(location) as file:
+        return sum(map(file.write, pieces))
+
+
 def copy_file(source: str, target: str) -> None:
     """Stream a file between any two stores; the copy appears whole or not at all."""
-    filesystem, path = resolve(source)
-    with filesystem.open_input_stream(path, compression=None) as reader, _appearing_whole(target) as writer:
-        shutil.copyfileobj(reader, writer, _COPY_BUFFER)
+    write_pieces(target, read_pieces(source))

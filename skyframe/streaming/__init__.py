@@ -7,7 +7,7 @@ checkpointed below the root and every sink ignores replays, so a restart neither
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyframe import storage
 from skyframe.sources.archive import Archive
+from skyframe.sources.reports import Reports
 from skyframe.workspace import scratch
 
 
@@ -32,15 +33,26 @@ class LiveTable:
 
 
 def feed(
-    archive: Archive, stream: DataFrame, store: Callable[[DataFrame], object], every: str | None, mode: str = "append"
+    archive: Archive,
+    stream: DataFrame,
+    store: Callable[[DataFrame], object],
+    every: str | None,
+    mode: str = "append",
+    set_aside: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> LiveTable:
-    """Start a query that hands each batch of ``stream`` to ``store``, which writes to ``archive``."""
+    """Start a query that hands each batch of ``stream`` to ``store``, which writes to ``archive``.
 
-    def handle(batch: DataFrame, _: int) -> None:
+    ``set_aside`` names quarantines, each with a function that picks the batch's rows for it.
+    """
+    reports = Reports(archive.spark, archive.root)
+
+    def handle(batch: DataFrame, number: int) -> None:
         # Sinks read a batch several times, which must not repeat its work or its changes to stream state.
         with scratch(archive.spark) as keep:
             batch = keep(batch)
             if not batch.isEmpty():
+                for name, pick in (set_aside or {}).items():
+                    reports.quarantine_batch(name, pick(batch), number)
                 store(batch)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", storage.join(archive.root, "_progress"))

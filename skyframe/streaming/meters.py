@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from skyframe import storage
 from skyframe.functions import times
 from skyframe.operators import meter_requests, meters
-from skyframe.operators.relational import spread_if_few_files
-from skyframe.plans import Output
+from skyframe.operators.relational import spread
 from skyframe.plans.meter_archives import by_period_and_month
 from skyframe.plans.summaries import Summary
 from skyframe.presets import DEFAULT_OWNER
-from skyframe.session import concurrently
 from skyframe.sources.archive import Archive, Layout
 from skyframe.streaming import LiveTable, feed
+from skyframe.workspace import scratch
 
 LIVE_READINGS = by_period_and_month(
     """ss_id bigint, period_mins int, datetime_gmt timestamp_ntz, energy_wh double, response_id bigint,
@@ -26,10 +25,10 @@ LIVE_READINGS = by_period_and_month(
 LIVE_READINGS_BY_DAY = replace(
     LIVE_READINGS, schema=f"{LIVE_READINGS.schema}, day date", partition_by=(*LIVE_READINGS.partition_by, "day")
 )
-_SLOT = "period_mins int, slot_start timestamp_ntz, month date"
-SLOT_TOTALS = Layout(f"{_SLOT}, n_systems bigint, total_wh double", ("month",), ("slot_start",))
+_SLOT = "period_mins int, slot_start timestamp_ntz"
+SLOT_TOTALS = Layout(f"{_SLOT}, month date, n_systems bigint, total_wh double", ("month",), ("slot_start",))
 _SLOT_READINGS = Layout(
-    f"{_SLOT}, ss_id bigint, received_at timestamp_ntz, energy_wh double", ("month",), ("slot_start",)
+    f"{_SLOT}, day date, ss_id bigint, received_at timestamp_ntz, energy_wh double", ("day",), ("slot_start",)
 )
 
 
@@ -39,26 +38,24 @@ def archive_replies(
     root: str,
     owner: str = DEFAULT_OWNER,
     every: str | None = None,
-    by_day: bool = False,
+    by_day: bool = True,
 ) -> LiveTable:
     """Keep one owner's archive at the newest version of each reading. Quarantines ``unusable_replies``.
 
-    A batch rewrites the months that it touches. For frequent batches from a large fleet, start the
-    archive ``by_day``: its months are then split into days, and only the touched days are rewritten.
+    Months are split into days, and a batch reads and rewrites only the days that it touches. A small fleet
+    can start the archive without ``by_day``, for fewer and larger files.
     """
-    output = Output.at(replies.sparkSession, root, LIVE_READINGS_BY_DAY if by_day else LIVE_READINGS)
+    archive = Archive(replies.sparkSession, root, LIVE_READINGS_BY_DAY if by_day else LIVE_READINGS)
 
     def store(batch: DataFrame) -> None:
-        records = meter_requests.reading_records(spread_if_few_files(batch))
+        records = meter_requests.reading_records(spread(batch))
         owned = meters.dated(meters.of_owner(records, systems.dropna(subset=["ss_id"]), owner))
-        owned = owned.withColumn("day", F.col("datetime_gmt").cast("date"))
-        concurrently(
-            batch.sparkSession,
-            lambda: output.archive.upsert(owned, meters.READING, ["received_at", "response_id", "record_no"]),
-            lambda: output.reports.quarantine("unusable_replies", meter_requests.unusable_replies(batch)),
-        )
+        with scratch(archive.spark) as keep:
+            owned = keep(owned.withColumn("day", F.col("datetime_gmt").cast("date")).select(archive.schema.names))
+            archive.upsert(owned, meters.READING, ["received_at", "response_id", "record_no"])
 
-    return feed(output.archive, meter_requests.reading_replies(replies), store, every)
+    set_aside = {"unusable_replies": meter_requests.unusable_replies}
+    return feed(archive, meter_requests.reading_replies(replies), store, every, set_aside=set_aside)
 
 
 def total_slots(readings: DataFrame, root: str, every: str | None = None) -> LiveTable:
@@ -71,4 +68,5 @@ def total_slots(readings: DataFrame, root: str, every: str | None = None) -> Liv
         summarise=lambda slotted: meters.slot_totals(slotted).withColumn("month", times.month_of("slot_start")),
     )
     slotted = meters.usable(readings).withColumn("slot_start", times.slot_start("slot", F.col("period_mins")))
-    return feed(totals.table, slotted.withColumn("month", times.month_of("slot_start")).drop("slot"), totals.add, every)
+    facts = slotted.withColumn("day", F.col("slot_start").cast("date")).drop("slot")
+    return feed(totals.table, facts, totals.add, every)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,42 +11,67 @@ from skyframe import storage
 from skyframe.functions import times
 from skyframe.operators import catalogue, image_quality, imagery
 from skyframe.operators.catalogue import SCAN
+from skyframe.operators.relational import look_up, matching, not_matching
+from skyframe.plans import Output
 from skyframe.plans.scan_archives import NORMALISED
 from skyframe.plans.summaries import Summary
 from skyframe.presets import CHANNELS, Channel
 from skyframe.sources.archive import Archive, Layout
 from skyframe.streaming import LiveTable, feed
-from skyframe.workspace import materialize
+from skyframe.workspace import scratch
 
 SCANS = Layout(
     "collection_id bigint, scan_time timestamp_ntz, product_id bigint, partition_month date",
     ("partition_month",),
     ("scan_time",),
 )
-_HOUR = "variable string, hour_start timestamp_ntz, month date"
+_HOUR = "variable string, hour_start timestamp_ntz"
 HOURLY_QUALITY = Layout(
-    f"{_HOUR}, n_lines bigint, n_pixels bigint, n_missing bigint, alert boolean", ("month",), ("hour_start",)
+    f"{_HOUR}, month date, n_lines bigint, n_pixels bigint, n_missing bigint, alert boolean",
+    ("month",),
+    ("hour_start",),
 )
 _LINE_COUNTS = Layout(
-    f"{_HOUR}, product_id bigint, y_idx int, n_pixels int, n_missing int", ("month",), ("hour_start",)
+    f"{_HOUR}, day date, product_id bigint, y_idx int, n_pixels int, n_missing int", ("day",), ("hour_start",)
 )
 
 
 def ingest_lines(
-    lines: DataFrame, products: DataFrame, root: str, channels: Sequence[Channel] = CHANNELS, every: str | None = None
+    lines: DataFrame,
+    products: DataFrame | Callable[[], DataFrame],
+    root: str,
+    channels: Sequence[Channel] = CHANNELS,
+    every: str | None = None,
 ) -> LiveTable:
     """Normalise the lines of each scan's chosen product as they land, and append those not stored yet.
 
-    The catalogue is read once, at the start. Products published later are left to ``build_scan_archive``.
+    Give ``products`` as a function to have the catalogue read anew for every batch. Lines that arrive before
+    their product is listed are quarantined as ``uncatalogued``, from where ``catch_up_lines`` stores them.
     """
     archive = Archive(lines.sparkSession, root, NORMALISED)
-    chosen = materialize(catalogue.choose_products(products).drop("data_file"))
-    normalised = imagery.normalise_lines(imagery.with_channel_bounds(lines, channels).join(chosen, "product_id"))
+    listed = products if callable(products) else lambda: products
+    set_aside = {"uncatalogued": lambda batch: not_matching(batch, listed(), ["product_id"])}
 
     def store(batch: DataFrame) -> None:
-        archive.append_new(imagery.distinct_lines(batch), [*SCAN, "variable", "y_idx"])
+        _append_lines(batch, listed(), archive, channels)
 
-    return feed(archive, normalised, store, every)
+    return feed(archive, imagery.select_channels(lines, channels), store, every, set_aside=set_aside)
+
+
+def catch_up_lines(products: DataFrame, root: str, channels: Sequence[Channel] = CHANNELS) -> Archive:
+    """Store the lines that ``ingest_lines`` set aside and whose product is listed now. Run it while that is stopped."""
+    output = Output.at(products.sparkSession, root, NORMALISED)
+    if (waiting := output.reports.get("uncatalogued")) is not None:
+        _append_lines(waiting, products, output.archive, channels)
+    return output.archive
+
+
+def _append_lines(lines: DataFrame, products: DataFrame, archive: Archive, channels: Sequence[Channel]) -> None:
+    with scratch(archive.spark) as keep:
+        chosen = keep(matching(catalogue.choose_products(products).drop("data_file"), lines, ["product_id"]))
+        lines = look_up(imagery.with_channel_bounds(lines, channels), chosen, ["product_id"])
+        normalised = keep(imagery.normalise_lines(imagery.distinct_lines(lines)))
+        archive.append_new(normalised, [*SCAN, "variable", "y_idx"])
 
 
 def emit_scans(products: DataFrame, root: str, lateness: str = "6 hours", every: str | None = None) -> LiveTable:
@@ -76,13 +101,14 @@ def watch_quality(lines: DataFrame, root: str, every: str | None = None) -> Live
     """Keep the share of missing pixels per channel and hour, counting each line once however late it repeats."""
     spark = lines.sparkSession
 
-    def with_month(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month", times.month_of("hour_start"))
+    def summarise(counts: DataFrame) -> DataFrame:
+        return image_quality.hourly_quality(counts).withColumn("month", times.month_of("hour_start"))
 
     hours = Summary(
         facts=Archive(spark, storage.join(root, "_lines"), _LINE_COUNTS),
         table=Archive(spark, root, HOURLY_QUALITY),
         group=("variable", "hour_start"),
-        summarise=lambda counts: with_month(image_quality.hourly_quality(counts)),
+        summarise=summarise,
     )
-    return feed(hours.table, with_month(image_quality.line_counts(lines)), hours.add, every)
+    counts = image_quality.line_counts(lines).withColumn("day", F.col("hour_start").cast("date"))
+    return feed(hours.table, counts, hours.add, every)

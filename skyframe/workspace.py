@@ -12,7 +12,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +49,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _through_table(rows.sparkSession, rows, new_folder(rows.sparkSession, "table"))
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared one, which lasts only until the end of the block."""
+    return storage.HadoopPath(spark, shared_folder(spark)).temporary_child()
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Yield a ``materialize`` whose tables last only until the end of the block. It takes Parquet options."""
-    with storage.HadoopPath(spark, shared_folder(spark)).temporary_child() as folder:
+    with scratch_folder(spark) as folder:
         yield lambda rows, **options: _through_table(spark, rows, storage.join(folder, uuid.uuid4().hex), **options)
 
 

@@ -11,6 +11,7 @@ import pytest
 from skyframe.operators.relational import local_table
 from skyframe.queries.registry import all_queries
 from skyframe.session import build_session
+from skyframe.sources.archive import Archive
 from skyframe.sources.tables import SCHEMAS, Tables
 from tests import awkward_tables
 
@@ -21,6 +22,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
+        # The tests run many tiny queries, for which the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "Europe/Berlin",
@@ -30,16 +33,23 @@ def spark():
     return session
 
 
+def samples(scale: str) -> str:
+    """A folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """Sample tables with enough rows to judge estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -79,3 +89,17 @@ def result_of(request, spark):
 def table(spark):
     """Make a table from dicts, with the schema of an input table or one spelled out."""
     return lambda schema, *rows: local_table(spark, rows, SCHEMAS.get(schema, schema))
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan of the latest write to each archive, by the last part of its root."""
+    plans, stage = {}, Archive.stage
+
+    def explain_and_stage(archive, rows, *more):
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plans[Path(archive.root).name] = explain(rows._jdf.queryExecution(), "formatted")
+        return stage(archive, rows, *more)
+
+    monkeypatch.setattr(Archive, "stage", explain_and_stage)
+    return plans

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from skyframe import storage
 from skyframe.plans.compaction import compact
 from skyframe.sources.archive import Archive, Layout
 from skyframe.sources.reports import Reports
@@ -78,7 +79,7 @@ def test_upserts_keep_the_newest_version_and_can_be_replayed(archive, rows):
 
 
 def test_odd_partition_values_survive_and_replays_add_nothing(spark, tmp_path, rows):
-    odd = [(part, 1, 1) for part in (None, "007", "a/b=c", "50% + x", "*{?}")]
+    odd = [(part, 1, 1) for part in (None, "007", "a/b=c", "50% + x", "*{?}", "a,b")]
     archive = Archive(spark, tmp_path, LAYOUT)
     archive.append_new(rows(*odd), ["part", "key"])
     assert archive.append_new(rows(*odd), ["part", "key"]) == []
@@ -86,6 +87,30 @@ def test_odd_partition_values_survive_and_replays_add_nothing(spark, tmp_path, r
     assert_same_rows(archive.files().select("part"), [row[:1] for row in odd])
 
 
+def test_work_on_one_partition_lists_nothing_of_a_long_history(archive, rows, monkeypatch):
+    for number in range(2, 501):
+        for path in (f"part=b/write_id={number:08}-old/_", f"_commits/{number}/{number:08}-old.append.done"):
+            storage.write_bytes(storage.join(archive.root, path), b"")
+    matches, seen = storage.HadoopPath.matches, []
+
+    def recording(path):
+        seen.extend(found := matches(path))
+        return found
+
+    monkeypatch.setattr(storage.HadoopPath, "matches", recording)
+    (written,) = archive.append_new(rows(("a", 1, 9), ("a", 4, 9)), ["key"])
+    assert written.write_id.startswith("00000501-")
+    assert_same_rows(archive.within(part=["a"]).read(), [("a", 1, 1), ("a", 2, 1), ("a", 4, 9)])
+    assert len(seen) < 10 and not any("-old" in path or "part=b" in path for path in seen)
+
+
+def test_a_stream_quarantines_equal_rows_again_but_not_a_replay(spark, tmp_path, rows):
+    reports = Reports(spark, tmp_path)
+    for batch in (0, 1, 1, 2):
+        reports.quarantine_batch("set_aside", rows(("a", 1, 1)), batch)
+    assert reports["set_aside"].count() == 3
+
+
 def test_undeclared_columns_are_kept(archive, rows):
     archive.append(rows(("b", 4, 1)).withColumn("note", F.lit("kept")))
     assert_same_rows(archive.read(extra_columns=True).where("part = 'b'"), [("b", 3, 1, None), ("b", 4, 1, "kept")])

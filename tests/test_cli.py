@@ -26,6 +26,8 @@ def test_a_gfs_run_from_a_mirror_of_grib2_files(spark, tmp_path, second_copy, st
     mirror.mkdir(parents=True)
     grid, product = grib.regular_grid(1, 2, (50, 0), (50, 0.25)), grib.product(surface=(103, 0, 2))
     content = b"".join(grib.message(grid, product, grib.simple(values)) for values in ([1, 2], second_copy))
+    # A field that cannot be unpacked, damaged on purpose, on a level type that is not archived.
+    content += grib.message(grid, grib.product(surface=(10, 0, 0)), grib.floats([1, 2, 3]))
     for step in range(0, 84, 3):
         (mirror / f"gfs.0p25.2024030506.f{step:03}.grib2").write_bytes(content)
 
@@ -35,6 +37,13 @@ def test_a_gfs_run_from_a_mirror_of_grib2_files(spark, tmp_path, second_copy, st
     assert_same_rows(stored.groupBy("variable", "longitude", "value").count(), expected)
 
 
+def test_a_run_of_unreadable_files_fails(spark, tmp_path):
+    (tmp_path / "2024/20240305").mkdir(parents=True)
+    for step in range(0, 84, 3):
+        (tmp_path / f"2024/20240305/gfs.0p25.2024030506.f{step:03}.grib2").write_bytes(b"<html>made-up error page")
+    assert run(f"gfs --root {tmp_path}/runs --date 2024-03-05 --run 06 --base-url {tmp_path.as_uri()}") == 1
+
+
 def test_any_query_by_name(spark, sample_dir, tmp_path):
     assert run(f"query --name partition_calendar --tables {sample_dir} --root {tmp_path}/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() > 0

@@ -2,6 +2,7 @@
 
 import bz2
 import datetime as dt
+import io
 import urllib.error
 from pathlib import Path
 from types import SimpleNamespace
@@ -75,6 +76,35 @@ def test_only_failures_that_may_pass_are_retried(table, status, tries):
     assert (log.outcome, log.error) == ("failed", f"no content by try {tries}; last status {status}")
 
 
+def test_a_long_name_is_kept_or_reported(table, tmp_path):
+    names = "a" * 207 + ".nc", "b" * 300
+    wanted = table("url string, target string", *({"url": name, "target": name} for name in names))
+    tries = table("provider_files", *({"url": name, "attempt": 1, "status": 200, "content": b"x"} for name in names))
+    log = landing.fetch_files(wanted, RecordedTransport(tries), tmp_path, name="target").select("outcome", "error")
+    assert_same_rows(log, [("fetched", None), ("failed", "the store refuses a name this long")])
+    assert landed(tmp_path) == {names[0]: b"x"}
+
+
+def test_downloads_are_streamed_retried_when_cut_and_expanded_by_all_tasks(table, tmp_path):
+    class Response(io.BytesIO):
+        status = 200
+
+        def read(self, size: int) -> bytes:
+            return super().read(min(size, 10))
+
+    def serve(url: str, timeout: float) -> Response:
+        response = Response(b"junk" if "junk" in url else bz2.compress(bytes(9 << 20)) * 2)
+        response.length = 5 if "cut" in url else 0
+        return response
+
+    wanted = table("url string", *({"url": f"https://made.up/{name}.bz2"} for name in ("good", "cut", "junk")))
+    log = landing.fetch_files(wanted, HttpTransport(1, backoff_seconds=0, open_url=serve), tmp_path, expand=True)
+    log = log.select("n_bytes", "error", F.spark_partition_id().alias("task")).collect()
+    errors = "no content by try 5; last status 200", "not a bzip2 stream"
+    assert {row[:2] for row in log} == {(18 << 20, None), *((None, error) for error in errors)}
+    assert len({row.task for row in log}) > 1
+
+
 def test_no_more_tasks_fetch_than_the_provider_allows(spark, table):
     wanted = spark.range(200).select(F.col("id").cast("string").alias("url"))
     log = landing.fetch_files(wanted, RecordedTransport(table("provider_files"), concurrency=2))

@@ -6,13 +6,13 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
-import pytest
 import zstandard
 
 from skyframe.operators import cubes
-from skyframe.plans import exports, run_archives, scan_archives
+from skyframe.plans import exports, image_stores, run_archives, scan_archives
 from skyframe.presets import CHANNELS
 from skyframe.queries.partitions.exports import array_store_export, run_store_export
+from skyframe.sources import zarr_stores
 from tests import brute_force
 from tests.support import at, read_rows, shared_rows
 
@@ -33,7 +33,8 @@ def open_store(store: Path) -> dict[str, np.ndarray]:
             place = tuple(
                 slice(int(n) * size, (int(n) + 1) * size) for n, size in zip(file.name.split("."), chunks, strict=True)
             )
-            padded[place] = np.frombuffer(zstandard.decompress(file.read_bytes()), dtype).reshape(chunks)
+            if all(part.start < length for part, length in zip(place, shape)):
+                padded[place] = np.frombuffer(zstandard.decompress(file.read_bytes()), dtype).reshape(chunks)
         arrays[name] = padded[tuple(map(slice, shape))]
     return arrays
 
@@ -42,6 +43,10 @@ def open_stores(root: Path) -> dict[str, dict[str, np.ndarray]]:
     return {str(store.relative_to(root)): open_store(store) for store in root.glob("*/*.zarr")}
 
 
+def dims_of(store: Path, array: str) -> list[str]:
+    return json.loads((store / array / ".zattrs").read_text())["_ARRAY_DIMENSIONS"]
+
+
 def index_of(axis: np.ndarray, value) -> int:
     return list(axis).index(value)
 
@@ -50,7 +55,7 @@ def test_image_stores(spark, awkward, tmp_path):
     inputs = awkward["sat_products"], awkward["sat_lines"]
     lines = scan_archives.build_scan_archive(*inputs, tmp_path / "in", channel_group=None).archive.read()
     attributes = scan_archives.scan_attributes(spark, tmp_path / "in").read()
-    written = exports.export_images(lines, attributes, CHANNELS, tmp_path / "out", chunk_lines=64).collect()
+    written = image_stores.export_images(lines, attributes, CHANNELS, tmp_path / "out", chunk_lines=64).collect()
     stores = open_stores(tmp_path / "out")
     assert sum(row.n_bytes for row in written) == sum(
         file.stat().st_size for file in (tmp_path / "out").glob("*/*/*/[0-9]*")
@@ -72,8 +77,37 @@ def test_image_stores(spark, awkward, tmp_path):
         end_time = json.loads((tmp_path / "out" / name / ".zattrs").read_text())["end_time"]
         assert np.datetime64(end_time) == store["time"].view("datetime64[ns]")[-1]
 
-    with pytest.raises(ValueError, match="exists"):
-        exports.export_images(lines, attributes, CHANNELS, tmp_path / "out")
+    assert image_stores.export_images(lines, attributes, CHANNELS, tmp_path / "out").isEmpty()
+
+
+def test_late_and_larger_scans_are_appended_after_a_stop(table, tmp_path, monkeypatch):
+    shared = {"collection_id": 1, "channel_group": "hrv", "partition_month": at("2024-03-01").date(), "variable": "HRV"}
+    shared |= {"satellite": "iodc", "x_first": 0, "x_step": -1}
+    store = tmp_path / "1/2024-03_hrv_iodc.zarr"
+
+    def export(*scans: tuple[int, int, int]) -> None:
+        rows = (
+            {"product_id": day, "scan_time": at(f"2024-03-0{day}"), "y_idx": y, "y": day, "pixels": [day] * width}
+            for day, y, width in scans
+        )
+        lines = table(scan_archives.NORMALISED.schema, *(row | shared for row in rows))
+        image_stores.export_images(lines, table(scan_archives.ATTRIBUTES.schema), CHANNELS, tmp_path)
+
+    export((5, 0, 2))
+    written = (store / "data/0.0.0.0").stat().st_mtime_ns
+    with monkeypatch.context() as patched:
+        # As if the job stopped before it wrote any metadata.
+        write = zarr_stores._write
+        patched.setattr(zarr_stores, "_write", lambda arrays, stores, *rest: write(arrays, stores.limit(0), *rest))
+        export((9, 0, 300))
+    assert open_store(store)["data"].shape == (1, 1, 2, 1)
+
+    export((5, 0, 7), (3, 200, 130))
+    arrays = open_store(store)
+    assert arrays["data"].shape == (2, 201, 130, 1) and list(arrays["product_id"]) == [5, 3]
+    assert np.nansum(arrays["data"], axis=(1, 2, 3), dtype=float).tolist() == [2 * 5, 130 * 3]
+    assert arrays["y_geostationary"][[0, 200]].tolist() == [5, 3] and arrays["x_geostationary"][129] == -129
+    assert (store / "data/0.0.0.0").stat().st_mtime_ns == written
 
 
 def test_forecast_stores(awkward, tmp_path):
@@ -83,20 +117,20 @@ def test_forecast_stores(awkward, tmp_path):
     stores = open_stores(tmp_path / "out")
     latitudes = {cell["cell_id"]: cell["latitude"] for cell in read_rows(awkward.folder, "grid_cells")}
     for point in cubes.merge_copies(cubes.latest_deliveries(awkward["nwp_fields"])).collect():
-        store = stores[f"{point.model}/{point.init_time:%Y%m%d%H%M}.zarr"]
-        axes = {
-            "member": point.member,
-            "step": point.step_hours,
-            point.level_type: point.level,
-            "cell_id": point.cell_id,
-        }
-        place = tuple(index_of(store[axis], value) for axis, value in axes.items())
-        array = store[f"{point.variable}_{point.level_type}_{point.step_type}"]
+        name = f"{point.model}/{point.init_time:%Y%m%d%H%M}.zarr"
+        store, in_full = stores[name], f"{point.variable}_{point.level_type}_{point.step_type}"
+        variable = in_full if in_full in store else point.variable
+        dims, array = dims_of(tmp_path / "out" / name, variable), store[variable]
+        assert ("init_time" in dims, "member" in dims) == (point.model == "gfs", point.model == "ens")
+        assert point.level_type not in dims or point.level_type == "isobaricInhPa" or len(store[point.level_type]) > 1
+        axes = {"member": point.member, "step": point.step_hours, point.level_type: point.level}
+        place = tuple(index_of(store[dim], axes[dim]) if dim in axes else 0 for dim in dims[:-1])
+        place += (index_of(store["cell_id"], point.cell_id),)
         np.testing.assert_equal(array[place] + 0.0, math.nan if point.value is None else point.value + 0.0)
         np.testing.assert_equal(store["latitude"][place[-1]], latitudes.get(point.cell_id, math.nan))
         assert store["init_time"].view("datetime64[ns]") == np.datetime64(point.init_time)
         array[place] = np.nan
-    assert all(np.isnan(array).all() for store in stores.values() for array in store.values() if array.ndim == 4)
+    assert all(np.isnan(array).all() for store in stores.values() for array in store.values() if array.ndim > 1)
 
 
 def test_run_stores_on_regular_and_unstructured_grids(table, tmp_path):
@@ -109,20 +143,26 @@ def test_run_stores_on_regular_and_unstructured_grids(table, tmp_path):
         {**regular, "step_hours": 3, "values": [1, 2, None, 4]},
         {**regular, "step_hours": 3, "first_cell": 4, "values": [5, 6]},
         {**regular, "step_hours": 9, "request_id": 1, "values": [0] * 6},
+        {**regular, "step_hours": 3, "request_id": 1, "values": [0] * 6},
+        {**regular, "step_hours": 3, "variable": "u", "lats": [60.0], "lons": [8.0, 9.0], "values": [1, 2]},
         {**on_level, "step_hours": 0, "level": 850, "values": [7] * 6},
         {**on_level, "step_hours": 3, "level": 500, "values": [8] * 6},
         {**run, "job": "icon_global", "variable": "z0", "step_hours": 1, "values": [1, 2, 3]},
         {**coordinates, "variable": "clat", "lats": [10.1, 20.2]},
         {**coordinates, "variable": "clon", "lons": [30.3, 40.4]},
     )
-    exports.export_runs(blocks, tmp_path / "out")
-    stores = open_stores(tmp_path / "out")
-    europe, world = stores["icon_eu/202403050600.zarr"], stores["icon_global/202403050600.zarr"]
-    np.testing.assert_equal(europe["t_surface"][:, 0], [np.full((2, 3), np.nan), [[1, 2, np.nan], [4, 5, 6]]])
-    np.testing.assert_equal(europe["t_isobaricInhPa"][:, :, 1, 2], [[np.nan, 7], [8, np.nan]])
-    axes = [list(europe[name]) for name in ("step", "isobaricInhPa", "latitude", "longitude")]
-    assert axes == [[0, 3], [500, 850], [50, 51], [1, 2, 3]]
-    np.testing.assert_equal(world["z0"], [[[1, 2, 3]]])
+    log = exports.publish_runs(blocks, tmp_path / "public", tmp_path / "failed")
+    assert [row.outcome for row in log.collect()] == ["published"] * 2
+    paths = [tmp_path / f"public/{job}/data/2024/3/5/20240305_06.zarr" for job in ("icon_eu", "icon_global")]
+    europe, world = map(open_store, paths)
+    assert dims_of(paths[0], "t_surface") == ["step", "latitude", "longitude"]
+    assert dims_of(paths[0], "t") == ["step", "isobaricInhPa", "latitude", "longitude"]
+    assert dims_of(paths[0], "u_grid2") == ["step", "latitude_grid2", "longitude_grid2"]
+    np.testing.assert_equal(europe["t_surface"].reshape(3, 6), [[np.nan] * 6, [1, 2, np.nan, 4, 5, 6], [0] * 6])
+    np.testing.assert_equal(europe["t"][:2, :, 1, 2], [[np.nan, 7], [8, np.nan]])
+    axes = [list(europe[name]) for name in ("step", "isobaricInhPa", "latitude", "longitude", "longitude_grid2")]
+    assert axes == [[0, 3, 9], [500, 850], [50, 51], [1, 2, 3], [8, 9]]
+    np.testing.assert_equal(world["z0"], [[1, 2, 3]])
     np.testing.assert_equal([world["latitude"], world["longitude"]], [[10.1, 20.2, np.nan], [30.3, 40.4, np.nan]])
 
 
@@ -134,14 +174,16 @@ def test_all_archived_pixels_are_exported(spark, sample_dir):
     assert len({row.store for row in written if row.cube == "forecast"}) == len(runs)
 
 
-def test_all_values_of_each_runs_newest_request_are_exported(spark, awkward_dir):
-    archives = brute_force.icon_europe_run_archive, brute_force.icon_global_run_archive, brute_force.gfs_run_archive
-    n_values = Counter(row[0] for archive in archives for row in archive(awkward_dir))
-    requests = sorted(read_rows(awkward_dir, "build_requests"), key=lambda request: request["request_id"])
-    expected = {
-        f"{request['job']}/{request['start_at']:%Y%m%d%H%M}.zarr": n_values[request["request_id"]]
-        for request in requests
-        if request["request_id"] in n_values
-    }
+def test_every_field_of_any_request_is_exported(spark, awkward_dir):
+    archives = {brute_force.icon_europe_run_archive: 4, brute_force.icon_global_run_archive: 4}
+    archives[brute_force.gfs_run_archive] = 5
+    n_values = Counter(tuple(row[:width]) for archive, width in archives.items() for row in archive(awkward_dir))
+    requests = {request["request_id"]: request for request in read_rows(awkward_dir, "build_requests")}
+    newest, expected = {}, Counter()
+    for (request_id, *field), count in sorted(n_values.items()):
+        request = requests[request_id]
+        newest[f"{request['job']}/{request['start_at']:%Y%m%d%H%M}.zarr", *field] = count
+    for (store, *_), count in newest.items():
+        expected[store] += count
     exported = run_store_export(spark, awkward_dir).where("size(dims) > 1").groupBy("store").sum("n_values")
     assert dict(exported.collect()) == expected

@@ -85,6 +85,37 @@ def test_a_gfs_run_with_conflicting_values_is_reported_and_not_stored(spark, pro
     assert output.reports["written"].first().path.endswith("request_id=2024030500")
 
 
+@pytest.mark.parametrize(
+    ("job", "build", "read"),
+    [
+        ("gfs", run_archives.build_gfs_archives, run_archives.read_gfs_runs),
+        ("icon_eu", run_archives.build_icon_archives, run_archives.read_icon_runs),
+    ],
+)
+def test_similar_urls_stay_apart_and_an_error_page_is_fetched_again(table, provider, tmp_path, job, build, read):
+    shared = {"job": job, "start_at": at("2024-03-05"), "folder": "", "steps": [0], "variables": ["t"]}
+    mirrors = enumerate(["https://made.up/a", "https://made.up/a/", "https://made.up/b"])
+    requests = table("build_requests", *({"request_id": n, "base_url": url, **shared} for n, url in mirrors))
+    url = dict(manifests.run_files(requests).where("url RLIKE '[f_]000'").select("request_id", "url").collect())
+    build(requests, provider({url[0]: grid_file(1), url[1]: grid_file(2), url[2]: b"<html>"}), tmp_path)
+    output = build(requests, provider({url[0]: grid_file(9), url[2]: grid_file(3)}), tmp_path)
+    assert_same_rows(read(output.archive).select("request_id", "value"), [(0, 1.0), (1, 2.0), (2, 3.0)])
+
+
+def test_a_line_must_be_exactly_one_object(table):
+    # All endings but the first two damage the line on purpose.
+    endings = ["", " \r", "} junk", ',"x":2', "]} junk", ',{"values":[2]}', ',{"name":"0"}]}', " {}", ","]
+    rows = ({"ending": ending, "content": f'{{"values":[1]}}{ending}'.encode()} for ending in endings)
+    decoded = grid_files.decode_json_lines(table("ending string, content binary", *rows))
+    assert_same_rows(decoded.where("error IS NULL").select("ending", "values"), [("", [1.0]), (" \r", [1.0])])
+
+
+def test_any_number_of_deliveries_is_written_at_once(table, tmp_path):
+    rows = ({"model": "m", "init_time": at("2024-03-05"), "delivery": number} for number in range(1500))
+    archive = forecast_archives.write_deliveries(table("nwp_fields", *rows), tmp_path)
+    assert_same_rows(archive.read().select("delivery"), [(1499,)])
+
+
 def test_a_folder_is_ingested_with_the_callers_decoder(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
@@ -156,3 +187,7 @@ def test_a_failed_copy_is_set_aside_unseen_and_published_later(spark, table, tmp
 
     assert_same_rows(publish(), [("good", "unchanged", 0), ("unlucky", "published", 1)])
     assert len(data_files(public / "unlucky/data/2024/3/5/20240305_06")) == 2
+
+    # On an object store a folder is in this state until its last file has moved.
+    storage.copy_file(str(second_file), f"{public}/half/copied/part.parquet")
+    assert publishing.read_published(spark, str(public), "cell_id bigint").count() == 3

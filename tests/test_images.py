@@ -68,9 +68,10 @@ def test_any_calculation_sees_the_whole_image(image):
     result = bands.apply_to_images(
         lines.union(lines), lambda pixels: (np.nanmedian(pixels), pixels[1, 0]), ["median", "absent"]
     )
-    assert_same_rows(result, [(1, "A", 3, 3, 2.0, None)])
-    with pytest.raises(Exception, match="above the limit"):
-        bands.apply_to_images(lines, lambda pixels: [0], ["zero"], max_pixels=8).collect()
+    assert_same_rows(result, [(1, "A", 3, 3, 2.0, None, None)])
+    smaller = lines.where("y_idx = 0").withColumn("variable", F.lit("B"))
+    result = bands.apply_to_images(lines.union(smaller), lambda pixels: [0], ["zero"], max_pixels=8)
+    assert_same_rows(result, [(1, "A", 3, 3, None, "more than 8 pixels"), (1, "B", 1, 3, 0.0, None)])
 
 
 @pytest.mark.parametrize(("n_missing", "fails"), [(5, False), (6, True)])

@@ -50,6 +50,19 @@ def test_the_monthly_job_builds_only_the_chosen_absent_months(readings, systems,
     assert data_files(tmp_path) == everything
 
 
+def test_the_open_month_waits_and_a_rerun_skips_what_it_has_seen(readings, systems, tmp_path, write_plans):
+    rows = readings((1, "2024-01-09 00:00:00", 1.0), (1, "2024-02-09 00:00:00", 2.0))
+    output = meter_archives.build_monthly_archive(rows, systems, tmp_path / "months", as_of=at("2024-03-01 11:00"))
+    assert_same_rows(output.archive.partitions(), [(30, JANUARY)])
+    meter_archives.build_monthly_archive(rows, systems, tmp_path / "months", as_of=at("2024-03-01 12:00"))
+    assert output.archive.read().count() == 2
+
+    rows.write.parquet(f"{tmp_path}/in")
+    meter_archives.build_monthly_archive(rows.sparkSession.read.parquet(f"{tmp_path}/in"), systems, tmp_path / "months")
+    assert "LessThan(date,2024-01-02)),GreaterThanOrEqual(date,2024-03-01)" in write_plans["months"]
+    assert "GreaterThanOrEqual(received_at,2024-03-01" in write_plans["bad_dates"]
+
+
 def test_years_take_months_with_different_columns_and_are_replaced_whole(spark, readings, tmp_path):
     months, years = tmp_path / "months", tmp_path / "years"
     meter_archives.write_months(

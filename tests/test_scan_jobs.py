@@ -3,12 +3,16 @@
 import datetime as dt
 import json
 import math
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from skyframe.operators import imagery, projections
 from skyframe.plans import scan_archives
 from skyframe.queries import statements
 from skyframe.queries.satellite import archives, products
+from skyframe.sources.tables import Tables
 from tests.support import assert_same_rows, data_files, rows_of, run_sql, shared_rows
 
 COLUMNS = ["collection_id", "scan_time", "variable", "y_idx", "product_id", "pixels", "partition_month"]
@@ -41,6 +45,47 @@ def test_a_stopped_archive_resumes_without_doubled_or_half_written_scans(spark,
     assert data_files(tmp_path) == stored
 
 
+def test_pixels_are_shuffled_once_and_a_resumed_job_opens_no_stored_line(awkward, tmp_path, write_plans):
+    inputs = awkward["sat_products"], awkward["sat_lines"], tmp_path / "lines"
+    archive = scan_archives.build_scan_archive(*inputs, collections=[1]).archive
+    assert len(re.findall(r"\) Exchange\nInput .*\bpixels#", write_plans["lines"])) == 1
+    for path in (path for folder in archive.folders() for path in data_files(folder.path)):
+        # Corrupted on purpose for the test.
+        path.write_bytes(b"not Parquet")
+    first = archive.folders()
+    scan_archives.build_scan_archive(*inputs)
+    assert archive.within(collection_id=[1]).folders() == first != archive.folders()
+
+
+def test_cropped_scans_hold_the_rectangle_over_the_area(spark, data_dir):
+    expected = """-- uses: located_pixels, normalised_lines
+        WITH positions AS (
+            SELECT *, longitude BETWEEN -16 AND 10 AND latitude BETWEEN 45 AND 62 AS inside
+            FROM located_pixels JOIN sat_channels USING (variable) WHERE channel_group = 'nonhrv'
+            QUALIFY row_number() OVER (PARTITION BY product_id, y_idx, x_idx ORDER BY ordinal, variable) = 1
+        ), kept AS (
+            SELECT product_id, channel_group, y_idx, x_idx, x, y FROM positions WINDOW scan AS (PARTITION BY product_id)
+            QUALIFY y_idx BETWEEN min(y_idx) FILTER (inside) OVER scan AND max(y_idx) FILTER (inside) OVER scan
+                AND x_idx BETWEEN min(x_idx) FILTER (inside) OVER scan AND max(x_idx) FILTER (inside) OVER scan)
+        SELECT c.collection_id, c.scan_time, variable, y_idx, x_idx, product_id, pixels[x_idx + 1] AS value,
+               x AS x_geostationary, kept.y AS y_geostationary, c.partition_month
+        FROM kept JOIN chosen_products c USING (product_id) JOIN sat_channels USING (channel_group)
+        LEFT JOIN normalised_lines USING (product_id, variable, y_idx)"""
+    cube = archives.sat_area_archive(spark, data_dir)
+    assert_same_rows(cube.drop("x_osgb", "y_osgb"), run_sql(statements.complete(expected), data_dir))
+
+    places = imagery.with_product(cube, Tables(spark, data_dir)["sat_products"], "sub_lon").selectExpr(
+        "sub_lon", "x_geostationary AS x", "y_geostationary AS y", "array(x_osgb, y_osgb) AS stored"
+    )
+    again = projections.with_national_grid(projections.with_lonlat(places.distinct()))
+    assert {row.stored == [row.x_osgb, row.y_osgb] for row in again.collect()} == {True}
+
+
+def test_an_unknown_area_is_refused(awkward, tmp_path):
+    with pytest.raises(ValueError, match="unknown area"):
+        scan_archives.build_scan_archive(awkward["sat_products"], awkward["sat_lines"], tmp_path, area="Mars")
+
+
 def test_compaction_keeps_the_rows_in_no_more_files(spark, data_dir):
     report = archives.archive_compact(spark, data_dir).toArrow()
     expected = """-- uses: products, image_lines

@@ -8,7 +8,7 @@ from skyframe.sources.archive import Archive
 from skyframe.sources.tables import Tables
 from skyframe.streaming import downloads, meters, scans
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, run_sql, shared_rows, write_rows
+from tests.support import assert_same_rows, data_files, read_rows, run_sql, shared_rows, write_rows
 
 
 @pytest.fixture
@@ -64,6 +64,25 @@ def test_live_lines(run_in_parts, awkward):
     assert_equals_statement(stored, "stream_scan_ingest", awkward.folder)
 
 
+def test_lines_that_precede_their_product_are_stored_later(awkward, tmp_path):
+    listed = awkward["sat_products"]
+    scans.ingest_lines(awkward.stream("sat_lines"), lambda: listed.where("collection_id > 1"), tmp_path).finished()
+    assert_equals_statement(scans.catch_up_lines(listed, tmp_path).read(), "stream_scan_ingest", awkward.folder)
+
+
+def test_a_late_reading_rereads_only_its_own_day(spark, tmp_path):
+    def land(batch: int, *days: int):
+        rows = [{"ss_id": batch, "period_mins": 30, "date": f"2024-03-0{n} 00:00:00", "energy_wh": 1} for n in days]
+        write_rows(tmp_path / "pv_readings.parquet" / f"{batch}.parquet", "pv_readings", rows)
+        return meters.total_slots(Tables(spark, str(tmp_path)).stream("pv_readings"), tmp_path / "live").finished()
+
+    land(1, 1, 2, 3)
+    # Corrupted on purpose: the day between the late reading and the new one must not be opened.
+    (between,) = data_files(tmp_path / "live/_readings/day=2024-03-02")
+    between.write_bytes(b"not Parquet")
+    assert_same_rows(land(2, 1, 4).selectExpr("day(slot_start)", "n_systems"), [(1, 2), (2, 1), (3, 1), (4, 1)])
+
+
 @pytest.mark.parametrize("by_day", [False, True])
 def test_live_meter_archive(run_in_parts, awkward, by_day):
     def start(replies, root):

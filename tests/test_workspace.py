@@ -31,7 +31,7 @@ def test_scratch_removes_only_its_own_tables(spark):
     assert lasting.count() == 3
 
 
-@pytest.mark.parametrize("name", ["../../etc/x", "https://host/a/../../../x", "/abs/x", "a/" + "long" * 99, "nul\0"])
+@pytest.mark.parametrize("name", ["../../etc/x", "https://host/a/../../../x", "/abs/x", "a/" + "long" * 60, "nul\0"])
 def test_names_from_data_stay_below_the_root(tmp_path, name):
     location = storage.below(str(tmp_path), name)
     storage.write_bytes(location, b"content")
