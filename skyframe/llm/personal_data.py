@@ -99,10 +99,11 @@ def _attach_spans(
 
 def _spread_trust(graph: DataFrame, trusted: DataFrame, min_confidence: float, min_support: int) -> DataFrame:
     """One pass from instances to patterns and back. One imagined stranger per pattern keeps scores below 1."""
+    score = F.round(F.sum("confidence") / (F.count("*") + 1), 9)
     patterns = (
         look_up(graph, trusted, ["value"], "left")
         .groupBy("pattern")
-        .agg(F.round(F.sum("confidence") / (F.count("*") + 1), 9).alias("score"), F.count("confidence").alias("support"))
+        .agg(score.alias("score"), F.count("confidence").alias("support"))
         .where((F.col("score") >= min_confidence) & (F.col("support") >= min_support))
     )
     any_is_right = F.round(1 - F.exp(F.sum(F.log1p(-F.col("score")))), 9)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,3 +121,8 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = tables.read(spark, data_dir, "documents")
     graded = toxicity.grade(documents, toxicity.fit(documents, tables.read(spark, data_dir, "labels")))
     return graded.select("doc_id", "toxic", "grade", "expected_severity", "toxic_probability")
+
+
+def statement(query: Callable) -> str:
+    """The DuckDB SQL that states a query's result, for those that have a ``.sql`` file of their name."""
+    return resources.files(__package__).joinpath(f"{query.__name__}.sql").read_text()

@@ -56,8 +56,8 @@ def judge(pages: DataFrame, rules: Mapping[str, str], order: int = 4, block_from
     address = F.concat("host", "path")
 
     with scratch(pages.sparkSession) as keep:
-        addresses = keep(pages.select(address.alias("address"), blocked.alias("blocked")).where("address != ''").distinct())
-        scores = materialize(_scores(addresses, order, keep))
+        addresses = pages.select(address.alias("address"), blocked.alias("blocked")).where("address != ''")
+        scores = materialize(_scores(keep(addresses.distinct()), order, keep))
     scores = scores.select("id", "log_ratio", _calibrated(scores).alias("block_probability"))
     scored = attach(pages, scores, id=F.xxhash64(address))
     blocks = F.coalesce(blocked, F.col("block_probability") >= block_from)
@@ -128,7 +128,7 @@ def _log_ratios(counts: DataFrame, order: int) -> DataFrame:
 
 
 def _calibrated(scores: DataFrame) -> Column:
-    """The chance of being blocked given ``log_ratio``, if each verdict's held-back scores are normal with one spread."""
+    """The chance of being blocked given ``log_ratio``, taking both verdicts' scores as normal with one spread."""
     held_back = scores.where("held_back AND blocked IS NOT NULL").groupBy("blocked")
     moments = sorted(held_back.agg(F.count("*"), F.avg("trial_ratio"), F.var_pop("trial_ratio")).collect())
     if len(moments) < 2 or moments[1][2] <= moments[0][2]:

@@ -55,7 +55,7 @@ def test_pairs_of_classes_expand_to_all_links(documents, corpus):
     for row in by_id(members):
         ids.setdefault(row["class_id"], []).append(row["doc_id"])
     pairs = pairs.collect()
-    expanded = {(min(a, b), max(a, b)): p.similarity for p in pairs for a in ids[p.left] for b in ids[p.right] if a != b}
+    expanded = {tuple(sorted((a, b))): p.similarity for p in pairs for a in ids[p.left] for b in ids[p.right] if a != b}
     assert set(expanded) == links and len({frozenset(pair[:2]) for pair in pairs}) == len(pairs)
     for (a, b), similarity in expanded.items():
         left, right = shingles_of(texts[a]), shingles_of(texts[b])

@@ -39,7 +39,8 @@ def discovered(row):
 
 
 def test_seed_spans_match_the_plain_patterns(documents):
-    pieces = [*"a_.@-+ (),\n😀é1", "a@b.c", "255", "256", "007", "1.2.", "10.0.0.1", "4111 1111 1111 1111", "+44 20 7946"]
+    pieces = [*"a_.@-+ (),\n😀é1", "a@b.c", "255", "256", "007", "1.2.", "10.0.0.1"]
+    pieces += ["4111 1111 1111 1111", "+44 20 7946"]
     rng = random.Random(2)
     texts = ODD_TEXTS + ["a@b.c_d@e.f", "+4222222222222"]
     texts += ["".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(2000)]
