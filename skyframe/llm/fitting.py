@@ -16,19 +16,19 @@ _MOST_LABEL_VALUES = 100
 def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, per_label: int) -> DataFrame:
     """``text`` and ``label`` for at most ``per_label`` ids of each value of a label column, chosen by hash.
 
-    Null labels and ids are ignored, and of several labels for one id the highest counts. Only the chosen ids are
-    broadcast, so the documents are not shuffled.
+    ``weight`` is how many labelled ids each row stands for. Null labels and ids are ignored, and of several labels
+    for one id the highest counts. Only the chosen ids are broadcast, so the documents are not shuffled.
     """
     labels = labels.groupBy("doc_id").agg(F.max(F.col(column).cast("int")).alias("label")).dropna()
-    values = bounded_rows(labels.select("label").distinct(), _MOST_LABEL_VALUES, f"different values of {column}")
-    order = F.xxhash64("doc_id"), "doc_id"
-    chosen = [labels.where(F.col("label") == value).orderBy(*order).limit(per_label) for (value,) in values]
-    chosen = F.broadcast(union_all([labels.limit(0), *chosen]))
-    return documents.select("doc_id", "text").join(chosen, "doc_id").drop("doc_id")
+    chosen = [labels.limit(0).withColumn("weight", F.lit(1.0))]
+    for value, count in bounded_rows(labels.groupBy("label").count(), _MOST_LABEL_VALUES, f"values of {column}"):
+        ids = labels.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+        chosen.append(ids.withColumn("weight", F.lit(max(count / per_label, 1.0))))
+    return documents.select("doc_id", "text").join(F.broadcast(union_all(chosen)), "doc_id").drop("doc_id")
 
 
 def minimise(
-    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, floor: np.ndarray | float = -np.inf, steps: int = 150
+    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, floor: np.ndarray, steps: int = 150
 ) -> np.ndarray:
     """Descend by resilient propagation (Riedmiller and Braun, 1993), keeping every value at its ``floor`` or above.
 

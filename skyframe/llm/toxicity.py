@@ -8,6 +8,7 @@ an insult with harmless words does not hide it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,16 +72,17 @@ def fit(
             return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(1, int), np.zeros(0))
         terms = _telling_terms(examples, counts, n_terms)
         reduced = add_computed(examples, "known array<int>", lambda lists: _list_known(lists, terms), F.col("terms"))
-        reduced = reduced.select("label", "known").toArrow()
+        reduced = reduced.select("label", "weight", "known").toArrow()
 
     offsets, columns = arrays.from_lists(reduced["known"])
     rows, columns, grades = arrays.owners(offsets), columns.to_numpy(), reduced["label"].to_numpy()
-    model = _fit_grades(terms, rows, columns, grades)
+    fit_to = partial(_fit_grades, terms, rows, columns, reduced["weight"].to_numpy())
+    model = fit_to(grades)
     if len(counts) == 2 and flag_grades > 1:
         flagged = grades > grades.min()
         offences = np.bincount(rows, np.isin(terms, model.terms)[columns], len(grades))
         bounds = np.quantile(offences[flagged], np.arange(1, flag_grades) / flag_grades)
-        model = _fit_grades(terms, rows, columns, flagged * (1 + np.searchsorted(bounds, offences)))
+        model = fit_to(flagged * (1 + np.searchsorted(bounds, offences)))
     return model
 
 
@@ -143,15 +145,20 @@ def _telling_terms(examples: DataFrame, counts: dict[int, int], n_terms: int) ->
     return np.sort(best.toArrow()["term"].to_numpy())
 
 
-def _fit_grades(terms: np.ndarray, rows: np.ndarray, columns: np.ndarray, labels: np.ndarray) -> SeverityModel:
-    """Maximise the penalised likelihood. Thresholds are the first plus positive gaps, which keeps them in order."""
-    grades, ranks = np.unique(labels, return_inverse=True)
+def _fit_grades(
+    terms: np.ndarray, rows: np.ndarray, columns: np.ndarray, stands_for: np.ndarray, labels: np.ndarray
+) -> SeverityModel:
+    """Maximise the penalised likelihood. Thresholds are the first plus positive gaps, which keeps them in order.
+
+    Examples count by how many documents they stand for, which restores the grades' shares from before sampling.
+    """
+    (grades, ranks), importance = np.unique(labels, return_inverse=True), stands_for / stands_for.min()
 
     def gradient(values: np.ndarray) -> np.ndarray:
         weights, cuts = values[: len(terms)], np.r_[-np.inf, values[len(terms) :].cumsum(), np.inf]
         scores = np.bincount(rows, weights[columns], len(ranks))
-        too_high, too_low = sigmoid(scores - cuts[ranks + 1]), sigmoid(cuts[ranks] - scores)
-        narrowness = 1 / np.expm1(np.diff(cuts))[ranks]
+        too_high, too_low = importance * sigmoid(scores - cuts[ranks + 1]), importance * sigmoid(cuts[ranks] - scores)
+        narrowness = importance / np.expm1(np.diff(cuts))[ranks]
         by_cut = np.bincount(ranks, too_low + narrowness)[1:] - np.bincount(ranks, too_high + narrowness)[:-1]
         by_weight = np.bincount(columns, (too_high - too_low)[rows], len(terms)) + _SPARSITY + _SHRINKAGE * weights
         return np.append(by_weight, by_cut[::-1].cumsum()[::-1])
