@@ -9,7 +9,6 @@ import numpy as np
 from skyframe.llm.fitting import minimise, sigmoid
 
 _SHRINKAGE = 1.0
-_TRAINING_CHAIN = 32
 
 
 @dataclass(frozen=True)
@@ -36,12 +35,12 @@ class LineModel:
         return np.array(content, bool)
 
     @classmethod
-    def fit(cls, features: np.ndarray, content: np.ndarray, n_features: int) -> LineModel:
+    def fit(cls, features: np.ndarray, content: np.ndarray, n_features: int, chain_lines: int = 32) -> LineModel:
         """Maximise the penalised conditional likelihood of a stream of lines, each a row of feature numbers.
 
         The stream is cut into equal chains, so that forward-backward runs on all of them at once.
         """
-        length = max(1, min(_TRAINING_CHAIN, len(content)))
+        length = max(1, min(chain_lines, len(content)))
         chains = np.resize(np.arange(len(content)), (-(-len(content) // length), length)).T
         patterns, pattern = np.unique(features, axis=0, return_inverse=True)
         pattern, content = pattern.ravel()[chains], content[chains]

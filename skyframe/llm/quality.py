@@ -45,9 +45,9 @@ def fit(
     """Fit the line model to at most ``sample_per_label`` good and bad documents, and ``sample_lines`` of their lines.
 
     ``labels`` has ``doc_id`` and ``quality``, above 0 for a good document. Lines of good documents are content
-    unless they repeat an earlier line, and all lines of bad ones are boilerplate. The documents are strung together
-    in hash order, so that the model also sees content and boilerplate meet. Copies of a text count once. Without
-    any labelled line, the model calls every line content.
+    unless they repeat an earlier line. Lines of bad ones are boilerplate unless, each judged alone, they look like
+    those. The documents are strung together in hash order, so that the model also sees the two labels meet.
+    Copies of a text count once. Without any labelled line, the model calls every line content.
     """
     sample = labelled_sample(documents, labels, "quality", sample_per_label).withColumn("order", F.xxhash64("text"))
     added = "lines array<struct<features: array<tinyint>, duplicate: boolean>>"
@@ -55,7 +55,12 @@ def fit(
     lines = lines.distinct().orderBy("order", "label", "pos").limit(sample_lines)
     lines = lines.select("col.features", F.expr("label > 0 AND NOT col.duplicate").alias("content")).toArrow()
     features = arrays.from_lists(lines["features"])[1].to_numpy().reshape(-1, len(_BINS))
-    return LineModel.fit(features, lines["content"].to_numpy(), _FEATURE_OFFSETS[-1])
+    return _fit_lines(features, lines["content"].to_numpy())
+
+
+def _fit_lines(features: np.ndarray, surely_content: np.ndarray) -> LineModel:
+    alone = LineModel.fit(features, surely_content, _FEATURE_OFFSETS[-1], chain_lines=1)
+    return LineModel.fit(features, surely_content | (alone.weights[features].sum(axis=1) > 0), _FEATURE_OFFSETS[-1])
 
 
 def assess(documents: DataFrame, model: LineModel, min_content_share: float = 0.5) -> DataFrame:
