@@ -20,10 +20,7 @@ from pyspark.sql import functions as F
 
 from skyframe.llm import arrays
 from skyframe.llm.rows import add_computed, text
-from skyframe.llm.vocabulary import TokenizerFile, Vocabulary
-
-# Byte-level vocabularies spell these bytes as themselves, and the others in order as U+0100 onwards.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+from skyframe.llm.vocabulary import TokenizerFile, Vocabulary, spelled_bytes
 
 
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -53,19 +50,20 @@ def _encode(tokenizer: Broadcast, texts: pa.Array) -> dict:
     return {"token_ids": arrays.as_lists(offsets, ids), "n_tokens": np.diff(offsets)}
 
 
-def _encode_chunks(vocabulary: Vocabulary, chunks: list[str]) -> Iterator[bytes]:
-    def pieces(chunk: str) -> Iterator[str | int]:
+def _encode_chunks(vocabulary: Vocabulary, plain: list[str], others: list[str]) -> Iterator[bytes]:
+    def pieces(chunk: str) -> Iterator[bytes | int]:
         for place, part in enumerate(vocabulary.split_specials(chunk)):
-            yield from [vocabulary.special_ids[part]] if place % 2 else (w for w, _ in vocabulary.split_words(part))
+            yield from [vocabulary.special_ids[part]] if place % 2 else vocabulary.split_words(part)
 
-    split = [tuple(pieces(chunk)) for chunk in chunks]
+    words, split = vocabulary.plain_words(plain), [tuple(pieces(chunk)) for chunk in others]
     encodings = {number: array("i", [number]).tobytes() for number in vocabulary.special_ids.values()}
-    encodings.update(_walk(vocabulary, _trie(set().union(*split) - encodings.keys())))
-    return (b"".join([encodings[piece] for piece in chunk]) for chunk in split)
+    encodings.update(_walk(vocabulary, _trie(set(words).union(*split) - encodings.keys())))
+    yield from map(encodings.get, words)
+    yield from (b"".join(map(encodings.get, chunk)) for chunk in split)
 
 
-def _trie(words: Iterable[str]) -> dict:
-    """A path-compressed trie. A node maps a next symbol to ``(word, depth, child)``: the child spells ``word[:depth]``.
+def _trie(words: Iterable[bytes]) -> dict:
+    """A path-compressed trie. A node maps a next byte to ``(word, depth, child)``; the child is ``word[:depth]``.
 
     Shorter words are inserted first, so a node at which a word ends is always named by that word.
     """
@@ -84,33 +82,33 @@ def _trie(words: Iterable[str]) -> dict:
     return root
 
 
-def _walk(vocabulary: Vocabulary, root: dict) -> Iterator[tuple[str, bytes]]:
-    """Every word of a trie with its ids. ``last_tokens[n]`` is the state ``n`` symbols down the current path."""
-    last_tokens, pending = [""], [(0, edge) for edge in root.values()]
+def _walk(vocabulary: Vocabulary, root: dict) -> Iterator[tuple[bytes, bytes]]:
+    """Every word of a trie with its ids. ``last_tokens[n]`` is the state ``n`` bytes down the current path."""
+    extend, lengths = vocabulary.extend, vocabulary.lengths
+    last_tokens, pending = [-1], [(0, edge) for edge in root.values()]
     while pending:
         above, (word, depth, node) = pending.pop()
         del last_tokens[above + 1 :]
-        for end in range(above + 1, depth + 1 if node else depth):
-            last_tokens.append(vocabulary.last_token(word, end, last_tokens))
-        pending += [(depth, edge) for edge in node.values()]
+        for start in range(above, depth if node else depth - 1):
+            last_tokens.append(extend(last_tokens, start, word[start]))
+        if node:
+            pending += [(depth, edge) for edge in node.values()]
         if depth == len(word):
-            token = vocabulary.last_token(word, depth, last_tokens, vocabulary.word_end)
-            ids, rest = array("i", [vocabulary.ids[token]]), depth + len(vocabulary.word_end) - len(token)
-            while rest:
-                ids.append(vocabulary.ids[last_tokens[rest]])
-                rest -= len(last_tokens[rest])
+            token, ids = extend(last_tokens, depth - 1, word[-1] + vocabulary.word_end), array("i")
+            while depth:
+                ids.append(vocabulary.ids[token])
+                depth -= lengths[token]
+                token = last_tokens[depth]
             yield word, ids[::-1].tobytes()
 
 
 @lru_cache(1)
 def _spellings(vocabulary: Vocabulary) -> pa.Array:
     """The bytes that each id decodes to; null for an unused id, which the last one is."""
-    others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-    to_latin = {0x100 + place: value for place, value in enumerate(others)}
     spellings = [None] * (max(vocabulary.names) + 2)
     for number, name in vocabulary.names.items():
         as_bytes = vocabulary.decodes_bytes and name not in vocabulary.special_ids
-        spellings[number] = name.translate(to_latin).encode("latin-1") if as_bytes else name.encode()
+        spellings[number] = spelled_bytes(name) if as_bytes else name.encode()
     return pa.array(spellings, pa.binary())
 
 

@@ -11,6 +11,7 @@ import operator
 from array import array
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from skyframe.llm.vocabulary import WHITE_SPACE, TokenizerFile, Vocabulary
 from skyframe.llm.words import CHARACTER_START, flags, utf8
 
 # The words of the byte-level splitter that fall in two when their last letter is cut off.
-_LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
+_LONG_CONTRACTIONS = (b"'re", b"'ve", b"'ll")
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 512, keep_table: bool = False) -> DataFrame:
@@ -76,35 +77,51 @@ def _count(tokenizer: Broadcast, limit: int, texts: pa.Array) -> dict:
     }
 
 
-def _steps(vocabulary: Vocabulary, chunks: list[str]) -> Iterator[bytes]:
+def _steps(vocabulary: Vocabulary, plain: list[str], others: list[str]) -> Iterator[bytes]:
     """For each chunk, by how much every character changes the count."""
-
+    return chain(_steps_of_words(vocabulary, plain), _steps_of_any(vocabulary, others))
+
+
+def _steps_of_words(vocabulary: Vocabulary, words: list[str]) -> list[bytes]:
+    """Fill the tables of many short words side by side, a byte at a time. A dot holds each one's empty prefix."""
+    data = ".".join(["", *words, ""]).encode()
+    codes = np.frombuffer(data, np.uint8).astype(np.int64)
+    last_tokens, counts = np.full(len(codes), -1), np.zeros(len(codes), np.int32)
+    ends = np.flatnonzero(codes[:-1] == ord(".")) + 1
+    while len(ends):
+        tokens = codes[ends]
+        counts[ends] = counts[vocabulary.extend_all(last_tokens, ends - 1, tokens)] + 1
+        last_tokens[ends] = tokens
+        ends = ends[codes[ends + 1] != ord(".")] + 1
+    counts = counts[:-1][flags(data[1:], CHARACTER_START)]
+    steps, bounds = np.diff(counts)[counts[1:] > 0].tobytes(), (4 * arrays.offsets_of(list(map(len, words)))).tolist()
+    return [steps[start:end] for start, end in zip(bounds, bounds[1:])]
+
+
+def _steps_of_any(vocabulary: Vocabulary, chunks: list[str]) -> Iterator[bytes]:
     @cache
-    def word_counts(word: str) -> list[int]:
+    def word_counts(word: bytes) -> list[int]:
         """The count of every prefix of a word, by its length in bytes."""
-        last_tokens, counts = [""], [0]
-        for end in range(1, len(word) + 1):
-            last_tokens.append(vocabulary.last_token(word, end, last_tokens))
-            counts.append(counts[end - len(last_tokens[end])] + 1)
+        last_tokens, counts = [-1], [0]
+        for start, code in enumerate(word):
+            last_tokens.append(vocabulary.extend(last_tokens, start, code))
+            counts.append(counts[-vocabulary.lengths[last_tokens[-1]]] + 1)
         return counts
 
     def ordinary_counts(part: str, before: int) -> list[int]:
         """The count after every character, as if the text ended there and were split into words anew."""
-        counts, open_space = [], ""
-        for word, (start, end) in vocabulary.split_words(part):
-            own = word_counts(word)[1:]
-            if end - start < len(word):
-                starts_character = flags(part[start:end].encode()[1:] + b" ", CHARACTER_START).tolist()
-                own = [count for count, complete in zip(own, starts_character) if complete]
-            if open_space and part[start] in WHITE_SPACE:
+        counts, open_space = [], b""
+        for word in vocabulary.split_words(part):
+            characters = word.decode()
+            own = list(compress(word_counts(word)[1:], (word[1:] + b" ").translate(CHARACTER_START)))
+            if open_space and characters[0] in WHITE_SPACE:
                 # At the end of a text, a run of white space stays in one piece.
-                whole_run = open_space + word[: len(part[start].encode())]
-                own[0] = word_counts(whole_run)[-1] - word_counts(open_space)[-1]
+                own[0] = word_counts(open_space + characters[0].encode())[-1] - word_counts(open_space)[-1]
             elif word in _LONG_CONTRACTIONS:
                 own[1] = 2
             counts += [before + count for count in own]
             before += word_counts(word)[-1]
-            open_space = word if part[end - 1] in WHITE_SPACE else ""
+            open_space = word if characters[-1] in WHITE_SPACE else b""
         return counts
 
     for chunk in chunks:

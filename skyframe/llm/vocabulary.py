@@ -1,112 +1,148 @@
-"""A byte-level BPE vocabulary, and the rule that extends an encoding by one symbol.
+"""A byte-level BPE vocabulary, and the rule that extends an encoding by one byte.
 
-Dropping the last token of a BPE encoding leaves the encoding of the text before it. So the encodings of all
-prefixes of a word are known once the last token of each is. That token is the only one ending there which stays
-apart from the last token of what precedes it when the two are encoded together.
+Dropping the last token of a BPE encoding leaves the encoding of the text before it. So the encodings of all prefixes
+of a word are known once the last token of each is. To find it, the new byte grows leftwards. Its left neighbours over
+time were the right halves, from the smallest up, of the last token of what precedes it. It merges with the first of
+them whose own next merge would have come later, and then tries again from its new start.
 """
 
 from __future__ import annotations
 
 import functools
 import json
-import math
 import re
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from skyframe.llm.words import NON_SPACE, flags, slices, utf8
+from skyframe.llm.words import NON_SPACE, byte_class, flags, slices, utf8
 
-# Marks the last symbol of a word. Byte-level symbols are all printable, so it is none of them.
-WORD_END = "\0"
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
+# Byte-level vocabularies spell these bytes as themselves, and the others in order as U+0100 onwards.
+_PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_UNPRINTABLE_BYTES = dict(enumerate(sorted(set(range(256)) - _PRINTABLE_BYTES), 0x100))
 _WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in WHITE_SPACE if not space.isascii()]
+_PUNCTUATION = '.,;:!?")#*$%&'
+_LETTER, _CLOSING = byte_class(rb"[A-Za-z]"), byte_class(f"[{_PUNCTUATION}]".encode())
+# A chunk that is one short word of Latin, Greek or Cyrillic letters, which needs no splitting.
+_PLAIN = "^ ?[A-Za-zÀ-ÖØ-öø-įΑ-ΡΣ-ώА-я]{1,32}$"
 _CACHE_BYTES, _BYTES_PER_ENTRY = 96 << 20, 140
 
 
+def spelled_bytes(symbols: str) -> bytes:
+    """The bytes that a byte-level spelling stands for."""
+    return symbols.translate(_UNPRINTABLE_BYTES).encode("latin-1")
+
+
 class Vocabulary:
-    """The tokens and merges of a ``tokenizers`` JSON file.
+    """The tokens and merges of a ``tokenizers`` JSON file. Only its normaliser and word splitter run in that library.
 
-    Only the file's Unicode normaliser and word splitter are run by that library; merging is done here.
+    Tokens are numbered in the order in which they arise: the bytes, from 256 the bytes that end a word if the
+    vocabulary marks those, and from 512 the merges. ``ids`` and ``lengths`` give each one's id and size in bytes.
     """
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        _require_supported(settings)
         model = settings["model"]
         suffix = model.get("end_of_word_suffix")
-        self.word_end = WORD_END if suffix else ""
+        self.word_end = 256 if suffix else 0
         self.decodes_bytes = settings["decoder"] is not None
-        self.keeps_text = not (settings["normalizer"] or suffix) and settings["pre_tokenizer"]["type"] == "ByteLevel"
+        self._keeps_space = settings["pre_tokenizer"]["type"] == "ByteLevel"
+        self.keeps_text = self._keeps_space and not (settings["normalizer"] or suffix)
         self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.names = {number: name for name, number in (model["vocab"] | self.special_ids).items()}
 
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        rules = Tokenizer.from_str(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
-        self._normaliser, self._splitter = rules.normalizer, rules.pre_tokenizer
-
-        def spelling(name: str) -> str:
-            return name.removesuffix(suffix) + WORD_END if suffix and name.endswith(suffix) else name
-
-        numbers = {spelling(name): number for name, number in model["vocab"].items()}
-        # The id of every token that an encoding can hold, and the rank and halves of the merge that makes it.
-        self.ids = {token: number for token, number in numbers.items() if len(token.removesuffix(WORD_END)) == 1}
-        self._origins = dict.fromkeys(self.ids, (-1, "", ""))
-        for rank, merge in enumerate(model["merges"]):
-            left, right = map(spelling, merge.split(" ") if isinstance(merge, str) else merge)
-            if left in self.ids and right in self.ids and self._stay_apart(left, right):
-                self.ids[left + right], self._origins[left + right] = numbers[left + right], (rank, left, right)
-        self._longest = max(map(len, self.ids))
+        rules = _text_rules(settings)
+        self._normalise = rules.normalizer.normalize_str if rules.normalizer else str
+        self._splitter = rules.pre_tokenizer
+
+        symbols = {chr(value): value for value in _PRINTABLE_BYTES} | {chr(c): v for c, v in _UNPRINTABLE_BYTES.items()}
+        tokens = symbols | {symbol + suffix: 256 + value for symbol, value in symbols.items() if suffix}
+        self.lengths, self._right_halves = [1] * 512, [-1] * 512
+        self._merges: dict[int, dict[int, int]] = {}
+        for token, merge in enumerate(model["merges"], 512):
+            halves = merge.split(" ") if isinstance(merge, str) else merge
+            left, right = (tokens.get(half) for half in halves)
+            if None in (left, right) or tokens.setdefault("".join(halves), token) != token:
+                raise ValueError("every merge must make a new token from earlier ones")
+            self._merges.setdefault(right, {})[left] = token
+            self.lengths.append(self.lengths[left] + self.lengths[right])
+            self._right_halves.append(right)
+        self.ids = {token: model["vocab"][name] for name, token in tokens.items()}
 
     def split_specials(self, text: str) -> list[str]:
         """Ordinary text and special tokens in turn, beginning and ending with ordinary text."""
         return self._specials.split(text)
 
-    def split_words(self, text: str) -> list[tuple[str, tuple[int, int]]]:
-        """The words of ordinary text, spelled with a symbol per byte, and their bounds in the normalised text."""
-        return self._splitter.pre_tokenize_str(self._normaliser.normalize_str(text) if self._normaliser else text)
+    def split_words(self, text: str) -> list[bytes]:
+        """The normalised words of ordinary text."""
+        return [spelled_bytes(word) for word, _ in self._splitter.pre_tokenize_str(self._normalise(text))]
+
+    def plain_words(self, chunks: list[str]) -> list[bytes]:
+        """``split_words`` for many chunks that are one word each."""
+        joined = self._normalise(".".join(chunks)).encode()
+        return (joined if self._keeps_space else joined.replace(b" ", b"")).split(b".")[: len(chunks)]
+
+    def extend(self, last_tokens: Sequence[int], start: int, token: int) -> int:
+        """The last token after a one-byte ``token`` follows ``start`` bytes, given the last token of each prefix."""
+        while start and (partners := self._merges.get(token)):
+            left, deadline, merged = last_tokens[start], len(self.lengths), -1
+            while left >= 0:
+                if partners.get(left, deadline) < deadline:
+                    merged = partners[left]
+                left, deadline = self._right_halves[left], left
+            if merged < 0:
+                break
+            start, token = start + self.lengths[token] - self.lengths[merged], merged
+        return token
+
+    def extend_all(self, last_tokens: np.ndarray, starts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """``extend`` for many words at once, in place; returns the new starts. -1 marks a word's empty prefix."""
+        pairs, merged_by_pair, lengths, right_halves = self._arrays
+        starts, growing = starts.copy(), np.arange(len(starts))
+        while len(growing):
+            merged, open_rows = np.full(len(growing), -1), np.arange(len(growing))
+            left, right, deadline = last_tokens[starts[growing]], tokens[growing], np.full(len(growing), len(lengths))
+            while len(alive := np.flatnonzero(left >= 0)):
+                open_rows, left, right, deadline = open_rows[alive], left[alive], right[alive], deadline[alive]
+                found = merged_by_pair[pairs.get_indexer(right * len(lengths) + left)]
+                merged[open_rows[found < deadline]] = found[found < deadline]
+                left, deadline = right_halves[left], left
+            growing, merged = growing[merged >= 0], merged[merged >= 0]
+            starts[growing] += lengths[tokens[growing]] - lengths[merged]
+            tokens[growing] = merged
+        return starts
 
-    def last_token(self, word: str, end: int, last_tokens: Sequence[str], mark: str = "") -> str:
-        """The last token of ``word[:end] + mark``, given that of each shorter prefix by its length."""
-        for start in range(max(end - self._longest, 0), end):
-            token = word[start:end] + mark
-            if token in self.ids and (start == 0 or self._stay_apart(last_tokens[start], token)):
-                return token
-        raise ValueError(f"the vocabulary has no token for the symbol {word[end - 1]!r}")
+    @functools.cached_property
+    def _arrays(self) -> tuple[pd.Index, np.ndarray, np.ndarray, np.ndarray]:
+        size = len(self.lengths)
+        merged = {right * size + left: token for right, lefts in self._merges.items() for left, token in lefts.items()}
+        return pd.Index(list(merged)), np.array([*merged.values(), size]), *np.array([self.lengths, self._right_halves])
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether two tokens are the encoding of their joined text.
 
-        Their merges are undone from the latest to the earliest. They stay apart unless, at some stage, the two
-        parts at the seam have a merge that would have been applied before the one just undone.
-        """
-        origins, deadline = self._origins, math.inf
-        while True:
-            across = origins.get(left + right)
-            if across and across[0] < deadline and across[1] == left:
-                return False
-            (left_rank, _, left_tail), (right_rank, right_head, _) = origins[left], origins[right]
-            if left_rank > right_rank:
-                left, deadline = left_tail, left_rank
-            elif right_rank >= 0:
-                # Among merges of equal rank the leftmost goes first, which here is the one at the seam.
-                right, deadline = right_head, right_rank + 1
-            else:
-                return True
+def _text_rules(settings: dict) -> Tokenizer:
+    return Tokenizer.from_str(json.dumps(settings | {"model": settings["model"] | {"vocab": {}, "merges": []}}))
 
 
 def _require_supported(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {"type": None}
     steps = splitter.get("pretokenizers", [splitter])
     odd_matching = ("single_word", "lstrip", "rstrip", "normalized")
+
+    def words_of(text: str) -> list[str]:
+        return [word for word, _ in _text_rules(settings).pre_tokenizer.pre_tokenize_str(text)]
+
     if (
         model["type"] != "BPE"
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
@@ -115,7 +151,8 @@ def _require_supported(settings: dict) -> None:
         or (len(steps) == 1 and not splitter.get("use_regex", True))
         or (settings["decoder"] or steps[-1])["type"] != "ByteLevel"
         or any(token[option] for token in settings["added_tokens"] for option in odd_matching)
-        or any(set(token["content"]) & set(WHITE_SPACE) for token in settings["added_tokens"])
+        or any(set(token["content"]) & set(WHITE_SPACE + _PUNCTUATION) for token in settings["added_tokens"])
+        or (len(steps) > 1 and words_of("ab.\n c") != ["ab", ".", "c"])
     ):
         raise ValueError("only plain byte-level BPE tokenizers that split text into words are supported")
 
@@ -123,7 +160,7 @@ def _require_supported(settings: dict) -> None:
 class TokenizerFile:
     """A tokenizer's definition, to be broadcast. Each worker builds its own tables and memory of recent chunks.
 
-    A chunk is a run of white space with the other characters that follow it. No word spans two chunks.
+    Texts are cut into chunks at places that no word spans, wherever the text may end. Most chunks are one word.
     """
 
     def __init__(self, path: str):
@@ -137,11 +174,12 @@ class TokenizerFile:
         return Vocabulary(self._definition)
 
     def map_chunks(
-        self, texts: pa.Array, work: Callable[[Vocabulary, list[str]], Iterable[bytes]]
+        self, texts: pa.Array, work: Callable[[Vocabulary, list[str], list[str]], Iterable[bytes]]
     ) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the 32-bit numbers that ``work`` gives for its chunks, as offsets and values.
 
-        ``work`` is asked only about distinct chunks that this worker does not remember.
+        ``work`` is asked only about distinct chunks that this worker does not remember. It gets those that are one
+        plain word and the others as two lists, and answers in that order.
         """
         data, text_offsets = utf8(texts)
         bounds = _chunk_bounds(data, text_offsets)
@@ -149,20 +187,24 @@ class TokenizerFile:
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        results = list(map(self._known.get, distinct))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, work(self.vocabulary, distinct[missing].tolist())):
-            results[place] = self._known[distinct[place]] = result
-            self._known_bytes += _BYTES_PER_ENTRY + len(distinct[place]) + len(result)
+        results = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        missing = np.flatnonzero(np.equal(results, None))
+        is_plain = pc.match_substring_regex(chunks.dictionary.take(missing), _PLAIN).to_numpy(zero_copy_only=False)
+        plain, others = distinct[missing[is_plain]].tolist(), distinct[missing[~is_plain]].tolist()
+        answers = np.fromiter(work(self.vocabulary, plain, others), object, len(missing))
+        results[np.append(missing[is_plain], missing[~is_plain])] = answers
+        self._known.update(zip(plain + others, answers))
+        self._known_bytes += _BYTES_PER_ENTRY * len(answers) + sum(map(len, [*plain, *others, *answers]))
         values, offsets = utf8(pa.array(results, pa.large_binary()).take(chunks.indices))
         return offsets[np.searchsorted(bounds, text_offsets)] // 4, np.frombuffer(values, np.int32)
 
 
 def _chunk_bounds(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
-    """Where texts begin and end, and where ASCII white space follows a character that is no white space."""
-    solid, codes = flags(data, NON_SPACE), np.frombuffer(data, np.uint8)
-    cuts = np.flatnonzero(solid[:-1] > solid[1:]) + 1
-    after_wide_space = np.isin(codes[cuts - 2].astype(np.uint16) << 8 | codes[cuts - 1], _WIDE_SPACE_ENDINGS)
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[cuts[~after_wide_space]] = is_bound[text_offsets] = True
+    """Text ends, starts of runs of white space, ends of lone line breaks, and seams of a letter and punctuation."""
+    solid, codes, letters = flags(data, NON_SPACE), np.frombuffer(data, np.uint8), flags(data + b" ", _LETTER)
+    spaces = np.flatnonzero(solid[:-1] > solid[1:]) + 1
+    spaces = spaces[~np.isin(codes[spaces - 2].astype(np.uint16) << 8 | codes[spaces - 1], _WIDE_SPACE_ENDINGS)]
+    is_bound = np.append(False, letters[:-1] & flags(data + b" ", _CLOSING)[1:])
+    is_bound[spaces] = is_bound[text_offsets] = True
+    is_bound[spaces[(codes[spaces] == ord("\n")) & letters[spaces + 1]] + 1] = True
     return np.flatnonzero(is_bound)

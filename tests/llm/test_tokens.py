@@ -1,5 +1,7 @@
 """Token counts and BPE encoding against the tokenizers library."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -71,15 +73,9 @@ def test_decoding_skips_unknown_ids_and_replaces_half_characters(table):
     assert [row["decoded"] for row in by_id(bpe.decode(rows, tokenizer_path(BYTES)))] == ["", "a", "\ufffd"]
 
 
-def test_a_shared_prefix_is_encoded_once(monkeypatch):
-    vocabulary, asked = TokenizerFile(tokenizer_path(BYTES)).vocabulary, []
-    last_token = vocabulary.last_token
-
-    def recording(word, end, *rest):
-        asked.append(word[:end])
-        return last_token(word, end, *rest)
-
-    monkeypatch.setattr(vocabulary, "last_token", recording)
-    words = ["international", "internet", "interval"]
+def test_a_shared_prefix_is_encoded_once():
+    vocabulary = TokenizerFile(tokenizer_path(BYTES)).vocabulary
+    vocabulary.extend = Mock(wraps=vocabulary.extend)
+    words = [b"international", b"internet", b"interval"]
     assert sorted(dict(bpe._walk(vocabulary, bpe._trie(words)))) == words
-    assert sorted(asked) == sorted({word[: end + 1] for word in words for end in range(len(word))})
+    assert vocabulary.extend.call_count == len({word[: end + 1] for word in words for end in range(len(word))})
