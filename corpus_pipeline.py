@@ -48,8 +48,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids``, ``n_tokens`` and ``decoded``, the text that those ids stand for."""
-    tokenizer = tables.tokenizer_path(TOKENIZER)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    return bpe.round_trip(docs, tables.tokenizer_path(TOKENIZER))
 
 
 STAGES = [

@@ -7,9 +7,11 @@ encoded once, and a word's tokens are read off by stepping back through the stat
 
 from __future__ import annotations
 
+import json
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from skyframe.llm import arrays
 from skyframe.llm.rows import add_computed, text
 from skyframe.llm.vocabulary import TokenizerFile, Vocabulary, spelled_bytes
+from skyframe.llm.words import slices
 
 
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -41,8 +44,28 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     a decoder gives its tokens' names with spaces between them. Null and unknown ids are skipped, and a null list
     gives the empty text.
     """
-    tokenizer = encoded.sparkSession.sparkContext.broadcast(TokenizerFile(tokenizer_path))
-    return add_computed(encoded, "decoded string", partial(_decode, tokenizer), F.col("token_ids"))
+    decoder = encoded.sparkSession.sparkContext.broadcast(_Decoder(tokenizer_path))
+    return add_computed(encoded, "decoded string", lambda ids: {"decoded": decoder.value(ids)}, F.col("token_ids"))
+
+
+def round_trip(documents: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode`` in one step, which needs one Python worker per task instead of two.
+
+    With ``packed``, ``token_ids`` is binary: little-endian unsigned 32-bit integers, as training shards hold them.
+    """
+    share = documents.sparkSession.sparkContext.broadcast
+    tokenizer, decoder = share(TokenizerFile(tokenizer_path)), share(_Decoder(tokenizer_path))
+
+    def both(texts: pa.Array) -> dict:
+        made = _encode(tokenizer, texts)
+        made["decoded"] = decoder.value(made["token_ids"])
+        if packed:
+            offsets, ids = arrays.from_lists(made["token_ids"])
+            made["token_ids"] = slices(ids.to_numpy().astype("<u4"), 4 * offsets).view(pa.large_binary())
+        return made
+
+    added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint, decoded string"
+    return add_computed(documents, added, both, text())
 
 
 def _encode(tokenizer: Broadcast, texts: pa.Array) -> dict:
@@ -102,24 +125,25 @@ def _walk(vocabulary: Vocabulary, root: dict) -> Iterator[tuple[bytes, bytes]]:
             yield word, ids[::-1].tobytes()
 
 
-@lru_cache(1)
-def _spellings(vocabulary: Vocabulary) -> pa.Array:
-    """The bytes that each id decodes to; null for an unused id, which the last one is."""
-    spellings = [None] * (max(vocabulary.names) + 2)
-    for number, name in vocabulary.names.items():
-        as_bytes = vocabulary.decodes_bytes and name not in vocabulary.special_ids
-        spellings[number] = spelled_bytes(name) if as_bytes else name.encode()
-    return pa.array(spellings, pa.binary())
-
-
-def _decode(tokenizer: Broadcast, token_ids: pa.Array) -> dict:
-    vocabulary = tokenizer.value.vocabulary
-    spellings, (offsets, ids) = _spellings(vocabulary), arrays.from_lists(token_ids)
-    tokens = spellings.take(np.minimum(ids.fill_null(-1).to_numpy().astype(np.uint64), len(spellings) - 1))
-    if tokens.null_count:
-        known = tokens.is_valid().to_numpy(zero_copy_only=False)
-        offsets, tokens = arrays.offsets_of(arrays.row_sums(known, offsets)), tokens.drop_null()
-    if not vocabulary.decodes_bytes:
-        return {"decoded": pc.binary_join(arrays.as_lists(offsets, tokens), b" ")}
-    joined = pc.binary_join(arrays.as_lists(offsets, tokens), b"")
-    return {"decoded": [content.decode(errors="replace") for content in joined.to_pylist()]}
+class _Decoder:
+    """Turns lists of ids into texts. It holds the bytes of each id, and null for unused ids, which the last one is."""
+
+    def __init__(self, tokenizer_path: str):
+        settings = json.loads(Path(tokenizer_path).read_bytes())
+        self._bytewise = settings["decoder"] is not None
+        spell = spelled_bytes if self._bytewise else str.encode
+        spellings = {number: spell(name) for name, number in settings["model"]["vocab"].items()}
+        spellings |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
+
+    def __call__(self, token_ids: pa.Array) -> pa.Array:
+        offsets, ids = arrays.from_lists(token_ids)
+        unused = len(self._spellings) - 1
+        tokens = self._spellings.take(np.minimum(ids.fill_null(unused).to_numpy().astype(np.uint64), unused))
+        if tokens.null_count:
+            known = tokens.is_valid().to_numpy(zero_copy_only=False)
+            offsets, tokens = arrays.offsets_of(arrays.row_sums(known, offsets)), tokens.drop_null()
+        if not self._bytewise:
+            return pc.binary_join(arrays.as_lists(offsets, tokens), b" ")
+        joined = pc.binary_join(arrays.as_lists(offsets, tokens), b"")
+        return pa.array([content.decode(errors="replace") for content in joined.to_pylist()])

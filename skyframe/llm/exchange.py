@@ -21,7 +21,7 @@ from skyframe.workspace import materialize
 
 PARCELS = "bucket int, records binary"
 
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+_TEXT_BYTES_PER_BUCKET = 4 << 20
 _LEAST_BUCKETS = 64
 _SETTINGS = (
     # Free the shuffle files as soon as the result is safely stored.

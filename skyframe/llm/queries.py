@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Mapping
 from importlib import resources
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframe.llm import arrays, bpe, jaccard, licences, personal_data, quality, substrings, tables, toxicity, urls
+from skyframe.llm import bpe, jaccard, licences, personal_data, quality, substrings, tables, toxicity, urls
 from skyframe.llm.decontamination import find_leaks
-from skyframe.llm.rows import add_computed
 from skyframe.llm.token_counts import count_tokens
 
 URL_RULES = {
@@ -41,16 +38,9 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of its encoding and of that encoding's decoded text."""
     tokenizer = tables.tokenizer_path("word_bpe_49k.json", tokenizer_dir)
-    encoded = bpe.encode(tables.read(spark, data_dir, "documents"), tokenizer)
-    digested = add_computed(encoded, "ids_sha256 string", _digest_ids, F.col("token_ids"))
-    decoded = bpe.decode(digested, tokenizer)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
-
-
-def _digest_ids(token_ids: pa.Array) -> dict:
-    offsets, ids = arrays.from_lists(token_ids)
-    ids = ids.to_numpy().astype("<u4")
-    return {"ids_sha256": [hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])]}
+    encoded = bpe.round_trip(tables.read(spark, data_dir, "documents"), tokenizer, packed=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

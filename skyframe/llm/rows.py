@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from skyframe.llm.arrays import run_offsets
 from skyframe.workspace import materialize, ship_package
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

@@ -35,7 +35,7 @@ _PUNCTUATION = '.,;:!?")#*$%&'
 _LETTER, _CLOSING = byte_class(rb"[A-Za-z]"), byte_class(f"[{_PUNCTUATION}]".encode())
 # A chunk that is one short word of Latin, Greek or Cyrillic letters, which needs no splitting.
 _PLAIN = "^ ?[A-Za-zÀ-ÖØ-öø-įΑ-ΡΣ-ώА-я]{1,32}$"
-_CACHE_BYTES, _BYTES_PER_ENTRY = 96 << 20, 140
+_CACHE_BYTES, _BYTES_PER_ENTRY = 56 << 20, 140
 
 
 def spelled_bytes(symbols: str) -> bytes:
@@ -55,11 +55,9 @@ class Vocabulary:
         model = settings["model"]
         suffix = model.get("end_of_word_suffix")
         self.word_end = 256 if suffix else 0
-        self.decodes_bytes = settings["decoder"] is not None
         self._keeps_space = settings["pre_tokenizer"]["type"] == "ByteLevel"
         self.keeps_text = self._keeps_space and not (settings["normalizer"] or suffix)
         self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        self.names = {number: name for name, number in (model["vocab"] | self.special_ids).items()}
 
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
