@@ -77,7 +77,8 @@ def _attach_spans(
     documents: DataFrame, name: str, known: DataFrame | None, passes: int, min_confidence: float, min_support: int
 ) -> DataFrame:
     key = {"doc_id": F.col("doc_id"), "content": F.xxhash64("text")}
-    texts = documents.select("doc_id", "text").withColumns({**key, "text": text()}).where(F.col("text").rlike("[0-9@]"))
+    may_hold_any = text().rlike("[0-9@]").eqNullSafe(True)
+    texts = documents.where(may_hold_any).select("doc_id", "text").withColumns({**key, "text": text()})
     is_candidate = F.col("kind") == DISCOVERED
     with scratch(documents.sparkSession) as keep:
         mentions = texts.select(*key, F.inline(_mentions(F.col("text"))))
@@ -94,7 +95,9 @@ def _attach_spans(
         rank = F.array_position(F.lit(KINDS), F.col("kind")).alias("rank")
         ordered = F.sort_array(F.collect_set(F.struct("start", rank, "end", "kind")))
         found = materialize(found.groupBy(*key).agg(F.transform(ordered, lambda s: s.dropFields("rank")).alias(name)))
-    return attach(documents, found, **key)
+    # Texts that cannot hold a span go round the join, and so round its shuffle.
+    others = documents.where(~may_hold_any).withColumn(name, F.lit(None))
+    return attach(documents.where(may_hold_any), found, **key).union(others)
 
 
 def _spread_trust(graph: DataFrame, trusted: DataFrame, min_confidence: float, min_support: int) -> DataFrame:
