@@ -14,17 +14,19 @@ _MOST_LABEL_VALUES = 100
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, per_label: int) -> DataFrame:
-    """``text`` and ``label`` for at most ``per_label`` ids of each value of a label column, chosen by hash.
+    """At most ``per_label`` rows of ``text`` and ``label`` for each value of a label column, chosen by hash.
 
     ``weight`` is how many labelled ids each row stands for. Null labels and ids are ignored, and of several labels
-    for one id the highest counts. Only the chosen ids are broadcast, so the documents are not shuffled.
+    for one id the highest counts. An id gives one row however many documents share it: that of its greatest text.
+    The chosen ids are broadcast, so only their texts are shuffled.
     """
     labels = labels.groupBy("doc_id").agg(F.max(F.col(column).cast("int")).alias("label")).dropna()
     chosen = [labels.limit(0).withColumn("weight", F.lit(1.0))]
     for value, count in bounded_rows(labels.groupBy("label").count(), _MOST_LABEL_VALUES, f"values of {column}"):
         ids = labels.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
         chosen.append(ids.withColumn("weight", F.lit(max(count / per_label, 1.0))))
-    return documents.select("doc_id", "text").join(F.broadcast(union_all(chosen)), "doc_id").drop("doc_id")
+    sample = documents.select("doc_id", "text").join(F.broadcast(union_all(chosen)), "doc_id")
+    return sample.groupBy("doc_id", "label", "weight").agg(F.max("text").alias("text")).drop("doc_id")
 
 
 def minimise(
