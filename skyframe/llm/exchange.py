@@ -1,28 +1,37 @@
 """Shuffling a record for every word of a corpus at about ten bytes each.
 
-A Spark row per record would take twice the disk and many times the CPU. So the records, tuples of whole numbers,
-that one portion of text sends to one bucket travel together as a single row, a parcel. Spark shuffles and groups
-the parcels, and the number of buckets grows with the corpus so that a bucket stays the same size.
+A Spark row per record would take twice the disk and many times the CPU. So records, tuples of whole numbers, that
+go the same way travel together as a single row, a parcel, and Spark shuffles and sorts the parcels.
+
+The number of buckets grows with the corpus so that a bucket stays the same size. Parcels must not shrink with it, so
+a task collects records until it can fill them, and deals them into a bounded number of lanes. Where there are more
+buckets than lanes, the task that receives a lane splits it into its buckets by a local sort, not by another shuffle.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from skyframe.llm.arrays import mix, run_offsets
+from skyframe.llm.arrays import mix, offsets_of, run_offsets
 from skyframe.llm.rows import portions, prepare_workers
+from skyframe.llm.words import byte_slices, utf8
 from skyframe.session import overriding
 from skyframe.workspace import materialize
 
-PARCELS = "bucket int, records binary"
-
+# ``widths`` has a byte per column: the bytes that each of its numbers takes in ``records``.
+_PARCELS = "bucket int, widths bigint, records binary"
 _TEXT_BYTES_PER_BUCKET = 4 << 20
-_LEAST_BUCKETS = 64
+_LEAST_BUCKETS, _MOST_LANES = 64, 1 << 14
+_RECORDS_PER_PARCEL = 64
 _SETTINGS = (
     # Free the shuffle files as soon as the result is safely stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
@@ -32,67 +41,168 @@ _SETTINGS = (
 )
 
 
-def bucket_count(text_bytes: int) -> int:
-    """How many buckets the records of so much text need."""
-    return max(_LEAST_BUCKETS, text_bytes // _TEXT_BYTES_PER_BUCKET)
+class Mail(NamedTuple):
+    """Records to send, as up to six equally long ``columns``. Those with the same ``route`` meet in one bucket."""
 
+    route: np.ndarray
+    columns: Sequence[np.ndarray]
 
-def pack(route: np.ndarray, buckets: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Parcels that take records with equal ``route`` to the same bucket.
 
-    A parcel starts with the columns' widths in bytes. Then come all first bytes of a column, all second bytes and
-    so on, which leaves the shuffle's compression long runs of equal bytes.
-    """
-    bucket = (mix(route) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bucket, columns = bucket[order], [column[order].astype("<u8") for column in columns]
-    widths = bytes((int(column.max(initial=1)).bit_length() + 7) // 8 for column in columns)
-    planes = np.array([column.view(np.uint8)[k::8] for column, width in zip(columns, widths) for k in range(width)])
-    bounds = run_offsets(bucket)
-    parcels = [widths + planes[:, start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
-    return pa.record_batch({"bucket": bucket[bounds[:-1]].astype(np.int32), "records": pa.array(parcels, pa.binary())})
+# A bucket's records, a batch at a time. A batch is an array with a row per column.
+Bucket = Iterator[np.ndarray]
 
 
-def unpack(parcels: pa.RecordBatch, n_columns: int) -> np.ndarray:
-    """The records of some parcels, as an array with a row per column."""
-    contents = parcels["records"].to_pylist()
-    counts = [(len(content) - n_columns) // sum(content[:n_columns]) for content in contents]
-    records, start = np.zeros((n_columns, sum(counts), 8), np.uint8), 0
-    for content, count in zip(contents, counts):
-        planes = iter(np.frombuffer(content, np.uint8, offset=n_columns).reshape(-1, count))
-        for column, width in enumerate(content[:n_columns]):
-            for k in range(width):
-                records[column, start : start + count, k] = next(planes)
-        start += count
-    return records.view("<i8")[:, :, 0]
+@dataclass(frozen=True)
+class Routing:
+    """How many ``lanes`` the shuffle has, and how many buckets each holds."""
+
+    lanes: int
+    buckets_per_lane: int
+
+    @classmethod
+    def for_text(cls, n_bytes: int) -> Routing:
+        buckets = max(_LEAST_BUCKETS, n_bytes // _TEXT_BYTES_PER_BUCKET)
+        return cls(min(buckets, _MOST_LANES), -(-buckets // _MOST_LANES))
+
+    def to_lanes(self, mail: Iterable[Mail]) -> Iterator[pa.RecordBatch]:
+        """Parcels by lane. If a lane has several buckets, a last column tells those apart."""
+
+        def addressed(route: np.ndarray, columns: Sequence[np.ndarray]) -> Mail:
+            rest, lane = np.divmod(mix(route), np.uint64(self.lanes))
+            within = [rest % np.uint64(self.buckets_per_lane)] if self.buckets_per_lane > 1 else []
+            return Mail(lane, [*columns, *within])
+
+        return _fill(itertools.starmap(addressed, mail), self.lanes)
 
+    def to_buckets(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parcels by bucket, from parcels in order of their lanes."""
+        for lane, batches in _by_bucket(parcels):
+            mail = (Mail(records[-1], records[:-1]) for records in batches)
+            yield from _fill(mail, self.buckets_per_lane, first=lane * self.buckets_per_lane)
 
-def send(texts: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]) -> DataFrame:
-    """The parcels that ``work`` makes of each portion of a table with a ``text`` column."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in portions(batch["text"]):
-                yield from work(batch[portion])
+@dataclass(frozen=True)
+class Exchange:
+    """Records on their way to their buckets."""
 
-    prepare_workers(texts.sparkSession)
-    return texts.mapInArrow(run, PARCELS)
+    parcels: DataFrame
+    routing: Routing
 
+    @classmethod
+    def send(cls, texts: DataFrame, n_bytes: int, work: Callable[[pa.RecordBatch], Iterable[Mail]]) -> Exchange:
+        """What ``work`` makes of each portion of a table with ``n_bytes`` in its ``text`` column."""
+        routing = Routing.for_text(n_bytes)
 
-def receive(
-    parcels: DataFrame, n_columns: int, work: Callable[[Iterator[np.ndarray]], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """The rows that ``work`` makes of each bucket, whose records it gets a batch at a time."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (batch[portion] for batch in batches for portion in portions(batch["text"]))
+            yield from routing.to_lanes(mail for part in parts for mail in work(part))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(unpack(batch, n_columns) for batch in batches)
+        prepare_workers(texts.sparkSession)
+        return cls(texts.mapInArrow(run, _PARCELS), routing)
 
-    return parcels.groupBy("bucket").applyInArrow(run, schema)
+    def forward(self, work: Callable[[Bucket], Iterable[Mail]]) -> Exchange:
+        """Send on what ``work`` makes of each bucket."""
+        routing = self.routing
 
+        def run(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from routing.to_lanes(mail for _, batches in _by_bucket(parcels) for mail in work(batches))
 
-def finish(result: DataFrame) -> DataFrame:
+        return Exchange(self._delivered().mapInArrow(run, _PARCELS), routing)
+
+    def receive(self, work: Callable[[Bucket], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of each bucket."""
+
+        def run(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, batches in _by_bucket(parcels):
+                yield from work(batches)
+
+        return self._delivered().mapInArrow(run, schema)
+
+    def _delivered(self) -> DataFrame:
+        parcels = self.parcels.repartition("bucket").sortWithinPartitions("bucket")
+        if self.routing.buckets_per_lane == 1:
+            return parcels
+        return parcels.mapInArrow(self.routing.to_buckets, _PARCELS).sortWithinPartitions("bucket")
+
+
+def finish(result: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Store the result of some exchanges on shared storage, and release the disk that they took."""
     with ExitStack() as stack:
         for setting in _SETTINGS:
             stack.enter_context(overriding(result.sparkSession, setting, "true"))
-        return materialize(result)
+        return store(result)
+
+
+def gathered(batches: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
+    """Batches of columns, joined until they have ``size`` records. The last may have fewer, and none is empty."""
+    held, count = [], 0
+
+    def release() -> list[np.ndarray]:
+        columns = list(held[0]) if len(held) == 1 else [np.concatenate(parts) for parts in zip(*held)]
+        held.clear()
+        return columns
+
+    for batch in batches:
+        held.append(batch)
+        count += len(batch[0])
+        if count >= size:
+            yield release()
+            count = 0
+    if count:
+        yield release()
+
+
+def _fill(mail: Iterable[Mail], n_targets: int, first: int = 0) -> Iterator[pa.RecordBatch]:
+    """Parcels for mail whose routes count from 0 to below ``n_targets``, as buckets from ``first`` on."""
+    narrowed = ([*map(_narrow, (route, *columns))] for route, columns in mail)
+    for target, *columns in gathered(narrowed, n_targets * _RECORDS_PER_PARCEL):
+        yield _pack(target, columns, first)
+
+
+def _narrow(column: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest unsigned type that holds their bits."""
+    column = column.view(np.uint64) if column.dtype == np.int64 else column.astype(np.uint64, copy=False)
+    return column.astype(np.min_scalar_type(column.max(initial=0)), copy=False)
+
+
+def _pack(target: np.ndarray, columns: Sequence[np.ndarray], first: int) -> pa.RecordBatch:
+    """A parcel holds all first bytes of a column, then all second bytes and so on, which compresses well."""
+    order = np.argsort(target, kind="stable")
+    bounds, widths, planes = run_offsets(target[order]), [], []
+    for column in columns:
+        widths.append((int(column.max(initial=1)).bit_length() + 7) // 8)
+        octets = column[order].view(np.uint8)
+        planes += [byte_slices(octets[k :: column.itemsize].copy(), bounds) for k in range(widths[-1])]
+    return pa.record_batch(
+        {
+            "bucket": first + target[order[bounds[:-1]]].astype(np.int32),
+            "widths": np.full(len(bounds) - 1, int.from_bytes(bytes(widths), "little")),
+            "records": pc.binary_join_element_wise(*planes, pa.scalar(b"", pa.large_binary())).cast(pa.binary()),
+        }
+    )
+
+
+def _unpack(parcels: pa.RecordBatch) -> Bucket:
+    codes = parcels["widths"].to_numpy()
+    for code in np.unique(codes).tolist():
+        widths = code.to_bytes(8, "little").rstrip(b"\0")
+        (data, offsets), n_planes = utf8(parcels["records"].filter(codes == code)), sum(widths)
+        pieces = byte_slices(data, offsets_of(np.repeat(np.diff(offsets) // n_planes, n_planes)))
+        by_plane = pieces.take(np.arange(len(pieces)).reshape(-1, n_planes).T.ravel())
+        planes = iter(np.frombuffer(by_plane.buffers()[2], np.uint8, len(data)).reshape(n_planes, -1))
+        records = np.zeros((len(widths), len(data) // n_planes, 8), np.uint8)
+        for column, width in enumerate(widths):
+            for k in range(width):
+                records[column, :, k] = next(planes)
+        yield records.view("<i8")[:, :, 0]
+
+
+def _by_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Bucket]]:
+    """Each bucket's number and records, from parcels in order of their buckets."""
+    runs = (
+        batch[start:end]
+        for batch in parcels
+        for start, end in itertools.pairwise(run_offsets(batch["bucket"].to_numpy()).tolist())
+    )
+    for number, parts in itertools.groupby(runs, key=lambda run: run["bucket"][0].as_py()):
+        yield number, (records for part in parts for records in _unpack(part))

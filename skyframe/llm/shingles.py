@@ -21,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyframe.llm import arrays, exchange
+from skyframe.llm import arrays
+from skyframe.llm.exchange import Bucket, Exchange, Mail
 from skyframe.llm.rows import Keyed
 from skyframe.llm.words import SECOND_BASE, Words
 
@@ -30,10 +31,8 @@ _HOLDINGS = "key bigint, n_shingles bigint, tokens array<struct<n_documents: big
 
 def shared_tokens(keyed: Keyed, length: int) -> DataFrame:
     """Per ``key``, the size of its set, ``n_shingles``, and the ``tokens`` that others hold too, rarest first."""
-    buckets = exchange.bucket_count(keyed.n_bytes)
-    shingles = exchange.send(keyed.texts().drop("doc_id"), partial(_hash_shingles, length=length, buckets=buckets))
-    tokens = exchange.receive(shingles, 4, partial(_name_tokens, buckets=buckets), exchange.PARCELS)
-    gathered = exchange.receive(tokens, 4, _hand_to_members, _HOLDINGS).groupBy("key").agg(
+    shingles = Exchange.send(keyed.texts().drop("doc_id"), keyed.n_bytes, partial(_hash_shingles, length=length))
+    gathered = shingles.forward(_name_tokens).receive(_hand_to_members, _HOLDINGS).groupBy("key").agg(
         F.max("n_shingles").alias("n_shingles"), F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens")
     )
     # A row that is repeated in several portions receives its tokens from each.
@@ -41,7 +40,7 @@ def shared_tokens(keyed: Keyed, length: int) -> DataFrame:
     return gathered.withColumn("tokens", distinct)
 
 
-def _hash_shingles(batch: pa.RecordBatch, length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _hash_shingles(batch: pa.RecordBatch, length: int) -> Iterator[Mail]:
     keys, distinct_rows = np.unique(batch["key"].to_numpy(), return_index=True)
     words = Words(pc.ascii_lower(batch["text"].take(distinct_rows)))
     lengths = np.clip(words.counts, 1, length)
@@ -54,18 +53,18 @@ def _hash_shingles(batch: pa.RecordBatch, length: int, buckets: int) -> Iterator
     sizes, shared = np.bincount(owner[order], minlength=len(keys)), arrays.in_long_run(shingles[order])
     alone, order = np.sort(order[~shared]), order[shared]
     ones = np.ones(len(alone), np.uint8)
-    yield exchange.pack(routes[alone], buckets, [keys[owner[alone]], shingles[alone], ones, ones])
+    yield Mail(routes[alone], [keys[owner[alone]], shingles[alone], ones, ones])
 
     runs = arrays.run_offsets(shingles[order])
     holders, counts, firsts = _set_names(keys[owner[order]], runs), np.diff(runs), order[runs[:-1]]
     records = np.stack([holders, shingles[firsts], counts, np.ones_like(counts)])
     by_holder = np.argsort(holders)
-    yield exchange.pack(routes[firsts[by_holder]], buckets, records[:, by_holder])
+    yield Mail(routes[firsts[by_holder]], records[:, by_holder])
 
     examples = by_holder[arrays.run_starts(holders[by_holder])]
     members = np.append(np.arange(len(keys)), owner[order[arrays.ranges(runs[examples], counts[examples])]])
     holders = np.append(keys, np.repeat(holders[examples], counts[examples]))
-    yield exchange.pack(holders, buckets, [holders, keys[members], np.zeros_like(members), sizes[members]])
+    yield Mail(holders, [holders, keys[members], np.zeros_like(members), sizes[members]])
 
 
 def _set_names(members: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -73,7 +72,7 @@ def _set_names(members: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return arrays.row_sums(arrays.mix(members).view(np.int64), offsets)
 
 
-def _members_and_items(batches: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _members_and_items(batches: Bucket) -> tuple[np.ndarray, np.ndarray]:
     parts = [(batch.compress(batch[2] == 0, axis=1), batch.compress(batch[2] > 0, axis=1)) for batch in batches]
     return tuple(np.concatenate(side, axis=1) for side in zip(*parts))
 
@@ -85,7 +84,7 @@ def _add_weights(tokens: np.ndarray) -> np.ndarray:
     return np.vstack([tokens[:3, runs[:-1]], arrays.row_sums(tokens[3], runs)])
 
 
-def _name_tokens(batches: Iterator[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+def _name_tokens(batches: Bucket) -> Iterator[Mail]:
     """Rename every shingle after the set of its holders, and drop those of a single document."""
     members, items = _members_and_items(batches)
     order = arrays.sort_order(items[1], items[0])
@@ -94,10 +93,10 @@ def _name_tokens(batches: Iterator[np.ndarray], buckets: int) -> Iterator[pa.Rec
     runs = arrays.run_offsets(items[1])
     items[1:3] = np.repeat([_set_names(items[0], runs), arrays.row_sums(items[2], runs)], np.diff(runs), axis=1)
     for records in (members, _add_weights(items.compress(items[2] > 1, axis=1))):
-        yield exchange.pack(records[0], buckets, records)
+        yield Mail(records[0], records)
 
 
-def _hand_to_members(batches: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _hand_to_members(batches: Bucket) -> Iterator[pa.RecordBatch]:
     (holders, keys, _, sizes), items = _members_and_items(batches)
     items = _add_weights(items)
     first, end = (np.searchsorted(items[0], holders, side) for side in ("left", "right"))

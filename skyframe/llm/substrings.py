@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.llm import arrays, exchange
+from skyframe.llm.exchange import Bucket, Exchange, Mail
 from skyframe.llm.rows import Keyed, add_computed, text
 from skyframe.llm.words import SECOND_BASE, Words, slices
 
@@ -46,16 +47,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     if window < 1:
         raise ValueError("a window needs at least one word")
     keyed = Keyed.of(documents)
-    buckets = exchange.bucket_count(keyed.n_bytes)
-    windows = exchange.send(keyed.texts(), partial(_hash_windows, window=window, buckets=buckets))
-    repeats = exchange.receive(windows, 4, partial(_find_repeats, buckets=buckets), exchange.PARCELS)
-    intervals = exchange.receive(repeats, 2, partial(_merge, window=window), f"key bigint, removed {_INTERVALS}")
+    repeats = Exchange.send(keyed.texts(), keyed.n_bytes, partial(_hash_windows, window=window)).forward(_find_repeats)
+    intervals = repeats.receive(partial(_merge, window=window), f"key bigint, removed {_INTERVALS}")
     marked = keyed.attach(exchange.finish(intervals))
     marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(_INTERVALS)))
     return add_computed(marked, "n_words bigint, n_removed bigint, kept_text string", _cut, text(), F.col("removed"))
 
 
-def _hash_windows(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _hash_windows(batch: pa.RecordBatch, window: int) -> Iterator[Mail]:
     """A record ``(fingerprint, doc_id, tie, start)`` per window. ``doc_id ^ tie`` is the document's key."""
     words = Words(batch["text"])
     starts = words.window_starts(window)
@@ -66,7 +65,7 @@ def _hash_windows(batch: pa.RecordBatch, window: int, buckets: int) -> Iterator[
     repeated, route = _are_repeats(records), words.rabin_karp(starts, window, SECOND_BASE)
     records[0, repeated], route[repeated] = _SETTLED, records[1, repeated] ^ records[2, repeated]
     for chosen in (repeated, ~repeated):
-        yield exchange.pack(route[chosen], buckets, records.compress(chosen, axis=1))
+        yield Mail(route[chosen], records.compress(chosen, axis=1))
 
 
 def _are_repeats(records: np.ndarray) -> np.ndarray:
@@ -82,28 +81,18 @@ def _are_repeats(records: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _find_repeats(batches: Iterator[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+def _find_repeats(batches: Bucket) -> Iterator[Mail]:
     """A record ``(key, start)`` per repeat. Only the earliest windows so far are held, so hot ones stream through."""
-    held, unjudged = [], 0
-
-    def judge() -> pa.RecordBatch:
-        records = np.concatenate(held, axis=1)
-        held.clear()
+    earliest = np.zeros((4, 0), np.int64)
+    for records in exchange.gathered(batches, _RECORDS_AT_ONCE):
+        records = np.concatenate([earliest, records], axis=1)
         repeated = _are_repeats(records)
-        held.append(records.compress(~repeated, axis=1))
+        earliest = records.compress(~repeated, axis=1)
         _, doc_ids, ties, starts = records.compress(repeated, axis=1)
-        return exchange.pack(doc_ids ^ ties, buckets, [doc_ids ^ ties, starts])
-
-    for batch in batches:
-        if unjudged >= _RECORDS_AT_ONCE:
-            yield judge()
-            unjudged = 0
-        held.append(batch)
-        unjudged += batch.shape[1]
-    yield judge()
+        yield Mail(doc_ids ^ ties, [doc_ids ^ ties, starts])
 
 
-def _merge(batches: Iterator[np.ndarray], window: int) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Bucket, window: int) -> Iterator[pa.RecordBatch]:
     records = np.concatenate(list(batches), axis=1)
     keys, starts, ends = arrays.merged_windows(*records[:, np.lexsort(records[::-1])], window)
     offsets = arrays.run_offsets(keys)

@@ -12,7 +12,7 @@ import xxhash
 
 from skyframe.llm.arrays import mix, owners, ranges
 
-# Odd multipliers for two independent polynomial hashes modulo 2^64.
+# Odd multipliers for two independent polynomial hashes modulo 2^64. Each also seeds the hashes of its words.
 BASE, SECOND_BASE = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -46,6 +46,11 @@ def slices(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def byte_slices(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """``slices`` of any bytes."""
+    return slices(data, offsets).view(pa.large_binary())
+
+
 def places_in(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     """For every hash its place among the ``known`` ones, or -1."""
     return pc.index_in(hashes.view(np.int64), pa.array(known.view(np.int64))).fill_null(-1).to_numpy()
@@ -84,20 +89,33 @@ class Words:
 
     @functools.cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word. Words of up to 16 bytes are read as two numbers, all at once."""
-        lengths = self.ends - self.starts
-        hashes = mix(self.leading_bytes(8)) + lengths.view(np.uint64)
+        """A 64-bit hash of every word."""
+        return self._seeded_hashes(BASE)
+
+    def _seeded_hashes(self, seed: int) -> np.ndarray:
+        """Words of up to 16 bytes are read as two numbers, all at once.
+
+        Each is added again after it is scrambled, so no step can be run backwards to find a word for a given hash.
+        """
+        lengths, head = self.ends - self.starts, self.leading_bytes(8)
+        hashes = mix(head ^ np.uint64(seed)) + head + lengths.view(np.uint64)
         longer = np.flatnonzero(lengths > 8)
-        hashes[longer] ^= self._eight_bytes[self.starts[longer] + 8] & _LOW_BYTES[np.minimum(lengths[longer] - 8, 8)]
+        tail = self._eight_bytes[self.starts[longer] + 8] & _LOW_BYTES[np.minimum(lengths[longer] - 8, 8)]
+        hashes[longer] += mix(hashes[longer] ^ tail) + tail
         longest = longer[lengths[longer] > 16]
         bounds = zip(self.starts[longest].tolist(), self.ends[longest].tolist())
-        hashes[longest] = np.fromiter((xxhash.xxh3_64_intdigest(self.data[a:b]) for a, b in bounds), np.uint64)
+        hashes[longest] = np.fromiter((xxhash.xxh3_64_intdigest(self.data[a:b], seed) for a, b in bounds), np.uint64)
         return mix(hashes)
 
     @functools.cached_property
     def _eight_bytes(self) -> np.ndarray:
         return np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
 
+    def spellings(self) -> pa.LargeBinaryArray:
+        """The bytes of every word."""
+        edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data))
+        return byte_slices(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
+
     def leading_bytes(self, count: int) -> np.ndarray:
         """Up to ``count`` bytes, eight at most, from the start of every word, as one number."""
         return self._eight_bytes[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, count)]
@@ -108,8 +126,8 @@ class Words:
 
     def rabin_karp(self, starts: np.ndarray, lengths: np.ndarray | int, base: int = BASE) -> np.ndarray:
         """The polynomial hashes of runs of words. Each is a difference of prefix sums, whatever its length."""
-        count = len(self.hashes)
+        hashes, count = self.hashes if base == BASE else self._seeded_hashes(base), len(self.starts)
         prefix = np.zeros(count + 1, np.uint64)
-        np.cumsum(self.hashes * np.full(count, base, np.uint64).cumprod(), out=prefix[1:])
+        np.cumsum(hashes * np.full(count, base, np.uint64).cumprod(), out=prefix[1:])
         shift_back = np.full(count, pow(base, -1, 1 << 64), np.uint64).cumprod()
         return ((prefix[starts + lengths] - prefix[starts]) * shift_back[starts]).view(np.int64)

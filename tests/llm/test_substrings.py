@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from skyframe.llm import exchange, substrings
+from skyframe.llm import substrings
 from skyframe.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, words_of
 
@@ -55,5 +55,9 @@ def test_repeated_shared_and_null_ids(documents):
 def test_a_hot_window_streams_through_its_bucket(monkeypatch):
     monkeypatch.setattr(substrings, "_RECORDS_AT_ONCE", 1)
     batches = (np.array([[7], [doc_id], [0], [3]]) for doc_id in (5, 9, 2, 8))
-    parcels = list(substrings._find_repeats(batches, buckets=4))
-    assert [exchange.unpack(batch, 2)[0].tolist() for batch in parcels] == [[], [9], [5], [8]]
+    assert [mail.columns[0].tolist() for mail in substrings._find_repeats(batches)] == [[], [9], [5], [8]]
+
+
+def test_words_whose_halves_cancel_under_a_plain_xor_stay_apart(documents):
+    result = by_id(remove_repeated_passages(documents(["4wsjlbca997999zz " * 20, "dac8ctybwpppsoko " * 20])))
+    assert [row["n_removed"] for row in result] == [0, 0]
