@@ -69,11 +69,13 @@ def round_trip(documents: DataFrame, tokenizer_path: str, packed: bool = False)
 
 
 def _encode(tokenizer: Broadcast, texts: pa.Array) -> dict:
-    offsets, ids = tokenizer.value.map_chunks(texts, _encode_chunks)
+    offsets, ids = tokenizer.value.map_chunks(texts, encode_chunks)
     return {"token_ids": arrays.as_lists(offsets, ids), "n_tokens": np.diff(offsets)}
 
 
-def _encode_chunks(vocabulary: Vocabulary, plain: list[str], others: list[str]) -> Iterator[bytes]:
+def encode_chunks(vocabulary: Vocabulary, plain: list[str], others: list[str]) -> Iterator[bytes]:
+    """The packed ids of chunks that are one ``plain`` word each, and then of ``others``."""
+
     def pieces(chunk: str) -> Iterator[bytes | int]:
         for place, part in enumerate(vocabulary.split_specials(chunk)):
             yield from [vocabulary.special_ids[part]] if place % 2 else vocabulary.split_words(part)

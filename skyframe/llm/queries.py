@@ -8,8 +8,21 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframe.llm import bpe, jaccard, licences, personal_data, quality, substrings, tables, toxicity, urls
+from skyframe.llm import (
+    bpe,
+    collocations,
+    jaccard,
+    licences,
+    packing,
+    personal_data,
+    quality,
+    substrings,
+    tables,
+    toxicity,
+    urls,
+)
 from skyframe.llm.decontamination import find_leaks
+from skyframe.llm.filter_audit import FilterAudit, Repeats
 from skyframe.llm.token_counts import count_tokens
 
 URL_RULES = {
@@ -113,6 +126,43 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select("doc_id", "toxic", "grade", "expected_severity", "toxic_probability")
 
 
+def text_filters() -> dict[str, Column | Repeats]:
+    """Five common filters, by when a text fails: short, repetitive, shouting, holding markup, and an exact copy."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return {
+        "A": F.size(words) < 50,
+        "B": 100 * F.size(F.array_distinct(words)).cast("long") < 65 * F.size(words).cast("long"),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 5 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": Repeats(text),
+    }
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and step of every order of the ``text_filters``: what is kept, removed, caught twice and lost."""
+    audit = FilterAudit.of(tables.read(spark, data_dir, "documents"), text_filters(), "source")
+    labels = tables.read(spark, data_dir, "labels")
+    report = audit.report({"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")})
+    return report.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, window: int = 1024, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per piece of a document in the training sequences: where it is cut from and put, and a checksum of its ids."""
+    tokenizer = tables.tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
+    pieces = packing.to_pieces(packing.pack(tables.read(spark, data_dir, "documents"), tokenizer, window))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, min_count: int = 10, per_language: int = 2000) -> DataFrame:
+    """Each language's best collocations, with their count ``a`` and those of their weakest cut, ``l`` and ``r``."""
+    best = collocations.mine(tables.read(spark, data_dir, "documents"), min_count=min_count, per_language=per_language)
+    return best.selectExpr("lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n", "score")
+
+
 def statement(query: Callable) -> str:
     """The DuckDB SQL that states a query's result, for those that have a ``.sql`` file of their name."""
     return resources.files(__package__).joinpath(f"{query.__name__}.sql").read_text()

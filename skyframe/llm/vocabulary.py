@@ -122,6 +122,11 @@ class Vocabulary:
             tokens[growing] = merged
         return starts
 
+    @functools.cached_property
+    def id_table(self) -> np.ndarray:
+        """``ids`` as an array."""
+        return np.array([self.ids.get(token, -1) for token in range(len(self.lengths))], np.int32)
+
     @functools.cached_property
     def _arrays(self) -> tuple[pd.Index, np.ndarray, np.ndarray, np.ndarray]:
         size = len(self.lengths)

@@ -56,10 +56,13 @@ def test_null_and_repeated_rows_clashing_columns_and_an_empty_table(table, opera
     assert first == repeat and first.items() >= row.items()
 
 
-@pytest.mark.parametrize("query", [queries.substring_dedup, queries.jaccard_join])
+@pytest.mark.parametrize(
+    "query", [queries.substring_dedup, queries.jaccard_join, queries.filter_interactions, queries.phrase_collocations]
+)
 def test_query_equals_its_statement(spark, larger_sample_dir, query):
     with duckdb.connect() as database:
-        database.read_parquet(f"{larger_sample_dir}/documents.parquet").create_view("documents")
+        for name in ("documents", "labels"):
+            database.read_parquet(f"{larger_sample_dir}/{name}.parquet").create_view(name)
         expected = pa.table(database.sql(queries.statement(query)))
     assert_same_rows(query(spark, larger_sample_dir), expected)
 
