@@ -11,6 +11,7 @@ buckets than lanes, the task that receives a lane splits it into its buckets by
 from __future__ import annotations
 
 import itertools
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -133,30 +134,46 @@ def finish(result: DataFrame, store: Callable[[DataFrame], DataFrame] = material
         return store(result)
 
 
-def gathered(batches: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
-    """Batches of columns, joined until they have ``size`` records. The last may have fewer, and none is empty."""
+def gathered(batches: Bucket, size: int) -> Bucket:
+    """Batches joined until they have ``size`` records. The last may have fewer."""
     held, count = [], 0
-
-    def release() -> list[np.ndarray]:
-        columns = list(held[0]) if len(held) == 1 else [np.concatenate(parts) for parts in zip(*held)]
-        held.clear()
-        return columns
-
     for batch in batches:
         held.append(batch)
-        count += len(batch[0])
+        count += batch.shape[1]
         if count >= size:
-            yield release()
+            yield _joined(held)
             count = 0
-    if count:
-        yield release()
+    if held:
+        yield _joined(held)
+
+
+def _joined(batches: list[np.ndarray]) -> np.ndarray:
+    joined = np.concatenate(batches, axis=1)
+    batches.clear()
+    return joined
 
 
 def _fill(mail: Iterable[Mail], n_targets: int, first: int = 0) -> Iterator[pa.RecordBatch]:
-    """Parcels for mail whose routes count from 0 to below ``n_targets``, as buckets from ``first`` on."""
-    narrowed = ([*map(_narrow, (route, *columns))] for route, columns in mail)
-    for target, *columns in gathered(narrowed, n_targets * _RECORDS_PER_PARCEL):
-        yield _pack(target, columns, first)
+    """Parcels for mail whose routes count from 0 to below ``n_targets``, as buckets from ``first`` on.
+
+    Records wait apart by which of their columns take 64 bits, so that a few wide ones do not widen all.
+    """
+    waiting, counts = defaultdict(list), Counter()
+
+    def release(kind: tuple) -> pa.RecordBatch:
+        del counts[kind]
+        target, *columns = map(np.concatenate, zip(*waiting.pop(kind)))
+        return _pack(target, columns, first)
+
+    for route, columns in mail:
+        if len(route):
+            narrowed = [*map(_narrow, (route, *columns))]
+            kind = tuple(column.itemsize == 8 for column in narrowed)
+            waiting[kind].append(narrowed)
+            counts[kind] += len(route)
+            if counts[kind] >= n_targets * _RECORDS_PER_PARCEL:
+                yield release(kind)
+    yield from map(release, list(waiting))
 
 
 def _narrow(column: np.ndarray) -> np.ndarray:

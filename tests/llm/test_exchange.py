@@ -30,7 +30,7 @@ def test_every_record_arrives_once_and_equal_routes_meet(routing):
 
 @pytest.mark.parametrize("work", [lambda b: substrings._hash_windows(b, 20), lambda b: shingles._hash_shingles(b, 5)])
 def test_parcels_stay_full_however_large_the_corpus(work):
-    ids = np.arange(2100)
+    ids = np.arange(2400)
     texts = [" ".join(map(str, range(500 * number, 500 * number + 520))) for number in ids]
     batch = pa.record_batch({"key": ids, "doc_id": ids, "text": texts})
     mail = [made for start in range(0, len(ids), 300) for made in work(batch[start : start + 300])]
