@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from skyframe import storage
 from skyframe.functions import names, times
 from skyframe.operators import meter_requests, meters
-from skyframe.operators.relational import local_table, newest, not_matching, only, union_all
+from skyframe.operators.relational import local_table, newest, not_matching, only
 from skyframe.plans import Output
 from skyframe.plans.summaries import Summary
 from skyframe.presets import DEFAULT_OWNER, METER_MONTH_OFFSET_HOURS, SYSTEMS_ENDPOINT
 from skyframe.session import concurrently
 from skyframe.sources.archive import Archive, Folder, Layout
+from skyframe.sources.ledger import Ledger
 from skyframe.sources.meter_api import MeterTransport
 from skyframe.sources.reports import Reports
 from skyframe.sources.tables import SCHEMAS
@@ -60,9 +61,16 @@ def write_months(stamped: DataFrame, root: str) -> Output:
 
 
 def backfill_months(stamped: DataFrame, root: str) -> Output:
-    """``write_months`` for the months that are absent or unfinished. Stored ones are not touched."""
+    """``write_months`` for the months that are absent or unfinished. The scan skips stored ones, which stay as is."""
     output = Output.at(stamped.sparkSession, root, MONTHLY)
-    return _report_months(output, output.archive.add_absent(stamped))
+    return _report_months(output, output.archive.add_absent(_outside_stored_months(stamped, output.archive)))
+
+
+def _outside_stored_months(readings: DataFrame, archive: Archive) -> DataFrame:
+    stored = {folder.partition for folder in archive.folders() if all(folder.partition)}
+    # The first morning of the year 1 belongs to a month that Python's dates cannot hold.
+    months = ((int(period), dt.date.fromisoformat(day)) for period, day in stored if not day.startswith("0000"))
+    return meters.outside_months(readings, months)
 
 
 def build_monthly_archive(
@@ -82,9 +90,7 @@ def build_monthly_archive(
     output, periods = Output.at(readings.sparkSession, root, MONTHLY), None if periods is None else list(periods)
     archive = output.archive.within(period_mins=periods, partition_month=months)
     readings = only(readings, period_mins=periods)
-    stored = {folder.partition for folder in archive.folders() if all(folder.partition)}
-    unstored = meters.outside_months(readings, ((int(period), dt.date.fromisoformat(day)) for period, day in stored))
-    owned = meters.of_owner(unstored, systems, owner)
+    owned = meters.of_owner(_outside_stored_months(readings, archive), systems, owner)
     rows = meters.dated(owned) if months is None else meters.dated_in(owned, months)
     if as_of is not None:
         open_month = times.month_of(times.time_literal(as_of), METER_MONTH_OFFSET_HOURS)
@@ -98,17 +104,15 @@ def build_monthly_archive(
 
 
 def quarantine_bad_dates(readings: DataFrame, systems: DataFrame, owner: str, reports: Reports) -> None:
-    """Add the owner's readings with ``bad_dates`` to that quarantine, reading only what arrived since the last run.
+    """Add the owner's readings with ``bad_dates`` to that quarantine, checking only inputs that no run has seen.
 
-    The report ``dates_checked`` keeps, per period, the latest arrival that has been looked at.
+    The bad dates of all owners are kept aside, so a system that joins the owner later brings its own along.
     """
-    checked = reports.get("dates_checked")
-    if checked is not None:
-        for period, until in checked.dropna().selectExpr("period_mins", "string(received_at)").collect():
-            readings = readings.where(f"period_mins != {period} OR received_at >= TIMESTAMP_NTZ '{until}'")
-    reports.quarantine("bad_dates", meters.undated(meters.of_owner(readings, systems, owner)))
-    arrivals = union_all(rows.select("period_mins", "received_at") for rows in (readings, checked) if rows is not None)
-    reports.write("dates_checked", arrivals.groupBy("period_mins").agg(F.max("received_at").alias("received_at")))
+    spark, folder = reports.spark, storage.join(reports.root, "_date_check")
+    undated = Archive(spark, storage.join(folder, "undated"), Layout(readings.schema))
+    with Ledger(spark, storage.join(folder, "inputs")).unseen(readings) as unchecked:
+        undated.append_new(meters.undated(unchecked), readings.columns)
+    reports.quarantine("bad_dates", meters.of_owner(undated.read(), systems, owner))
 
 
 def build_yearly_archive(

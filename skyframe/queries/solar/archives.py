@@ -29,6 +29,15 @@ def pv_monthly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return meter_archives.build_monthly_archive(tables["pv_readings"], tables["pv_systems"], root).archive.read()
 
 
+def pv_bad_dates(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """The owner's quarantined readings, after archiving those received since ``cutoff`` and then the older ones."""
+    tables, root = Tables(spark, data_dir), new_folder(spark, "meter-months")
+    recent = F.col("received_at") >= time_literal(cutoff)
+    for part in (recent, ~recent):
+        output = meter_archives.build_monthly_archive(tables["pv_readings"].where(part), tables["pv_systems"], root)
+    return output.reports["bad_dates"]
+
+
 def pv_yearly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """That owner's monthly archives combined into one per year and period."""
     tables = Tables(spark, data_dir)

@@ -60,7 +60,17 @@ def test_the_open_month_waits_and_a_rerun_skips_what_it_has_seen(readings, syste
     rows.write.parquet(f"{tmp_path}/in")
     meter_archives.build_monthly_archive(rows.sparkSession.read.parquet(f"{tmp_path}/in"), systems, tmp_path / "months")
     assert "LessThan(date,2024-01-02)),GreaterThanOrEqual(date,2024-03-01)" in write_plans["months"]
-    assert "GreaterThanOrEqual(received_at,2024-03-01" in write_plans["bad_dates"]
+    meter_archives.build_monthly_archive(rows.sparkSession.read.parquet(f"{tmp_path}/in"), systems, tmp_path / "months")
+    assert f"{tmp_path}/in" not in write_plans["undated"] + write_plans["bad_dates"]
+
+
+def test_a_backfill_skips_the_stored_months_in_the_scan(spark, readings, tmp_path, write_plans):
+    days = "2024-01-01 11:59:59", "2024-01-01 12:00:00", "2024-01-09 00:00:00", "2024-02-01T11:00:00", "2024-02-01 12:00:00"
+    readings(*((1, day, 2.0) for day in days)).write.parquet(f"{tmp_path}/in")
+    meter_archives.backfill_months(meters.dated(readings((1, "2024-01-20 00:00:00", 1.0))), tmp_path / "months")
+    output = meter_archives.backfill_months(meters.dated(spark.read.parquet(f"{tmp_path}/in")), tmp_path / "months")
+    assert "LessThan(date,2024-01-02)),GreaterThanOrEqual(date,2024-02-01)" in write_plans["months"]
+    assert_same_rows(output.archive.read().select("date"), [(days[0],), ("2024-01-20 00:00:00",), (days[-1],)])
 
 
 def test_years_take_months_with_different_columns_and_are_replaced_whole(spark, readings, tmp_path):
