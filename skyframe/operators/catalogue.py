@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from skyframe import presets
 from skyframe.functions import times
 from skyframe.functions.numbers import floor_div, span
-from skyframe.operators.relational import count_before, expand_range, find_gaps, matching, never_broadcast, not_matching
+from skyframe.operators.relational import (
+    count_before,
+    expand_range,
+    find_gaps,
+    look_up_few,
+    matching,
+    never_broadcast,
+    not_matching,
+)
 
 SCAN = ("collection_id", "scan_time")
 
@@ -40,6 +48,20 @@ def choose_products(products: DataFrame) -> DataFrame:
     return first_of_each_scan(with_data_file(products).where("accepted"), "satellite", "data_file")
 
 
+def entries_for(products: DataFrame, rows: DataFrame) -> DataFrame:
+    """The catalogue's entries for the ``product_id`` of some stored rows. The catalogue is filtered, not shuffled."""
+    return look_up_few(products, rows.select("product_id").distinct(), ["product_id"], "left_semi")
+
+
+def of_scans(products: DataFrame, scans: DataFrame) -> DataFrame:
+    """``entries_for`` all products of some stored scans, reissues included. Other times are skipped in the scan."""
+    margin = times.SCAN_GRID_MINUTES * times.MINUTE
+    bounds = times.add_micros(F.min("scan_time"), -margin), times.add_micros(F.max("scan_time"), margin)
+    first, last = (F.lit(text).cast("timestamp_ntz") for text in scans.agg(*(b.cast("string") for b in bounds)).first())
+    nearby = with_scan_time(products.where(F.col("sensing_end").between(first, last)))
+    return look_up_few(nearby, scans.select(*SCAN), SCAN, "left_semi")
+
+
 def new_scans(products: DataFrame, held: DataFrame) -> DataFrame:
     """The scans to download, given the ``product_id`` of those held. Holding any reissue is enough."""
     held_scans = with_scan_time(matching(products, held, ["product_id"]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -17,6 +18,8 @@ from skyframe.session import parallelism
 from skyframe.workspace import materialize, ship_package
 
 _RANGE_BLOCK = 4096
+_BROADCAST_BYTES = 64 << 20
+_REMEMBERED_KEYS = 200_000
 
 
 def local_table(spark: SparkSession, rows: Iterable[dict], schema: StructType | str) -> DataFrame:
@@ -57,6 +60,48 @@ def look_up(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "
     return rows.join(others.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def look_up_few(
+    rows: DataFrame,
+    others: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    before_join: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """``look_up`` for heavy rows in a stored table that is mostly small, so that the rows need no shuffle.
+
+    That table, of plain values and arrays of numbers, is measured first. Up to 64 MB it is broadcast, and beyond that
+    both sides are shuffled. If only matches stay, the range of its first key column also prunes the scan of ``rows``.
+    ``before_join`` may thin out the rows that are left.
+    """
+    contents = [F.octet_length(name) for name, kind in others.dtypes if kind in ("string", "binary")]
+    contents += [8 * F.array_size(name) for name, kind in others.dtypes if kind.startswith("array")]
+    width = sum((F.coalesce(size, F.lit(0)) for size in contents), F.lit(8 * (len(others.columns) + len(key) + 2)))
+    # As text, times come back unchanged whatever the time zone of this machine.
+    n_bytes, *bounds = others.agg(F.sum(width), F.min(key[0]).cast("string"), F.max(key[0]).cast("string")).first()
+    if how in ("inner", "left_semi"):
+        low, high = (F.lit(bound).cast(others.schema[key[0]].dataType) for bound in bounds)
+        rows = rows.where(F.col(key[0]).between(low, high) | F.isnull(key[0]))
+    rows = before_join(rows) if before_join else rows
+    return look_up(rows, F.broadcast(others) if (n_bytes or 0) <= _BROADCAST_BYTES else others, key, how)
+
+
+def first_in_task(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key their task has met lately, so that a shuffle need not carry many copies to one place.
+
+    Some copies may stay. Only the keys travel to Python, where a bounded number of them is remembered.
+    """
+
+    def are_new(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        first_rows, numbers = {}, itertools.count()
+        for keys in batches:
+            if len(first_rows) > _REMEMBERED_KEYS:
+                first_rows.clear()
+            numbered = zip(zip(*(field.to_pylist() for field in keys.flatten())), numbers)
+            yield pa.array([first_rows.setdefault(value, number) == number for value, number in numbered], pa.bool_())
+
+    return rows.where(F.arrow_udf(are_new, "boolean").asNondeterministic()(F.struct(*key)))
+
+
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, null matching null."""
     return look_up(rows, others.select(*key).distinct(), key, "left_semi")

@@ -15,7 +15,7 @@ from skyframe.functions.numbers import floor_div
 from skyframe.operators import attributes, catalogue, geolocation, image_quality, imagery, scan_grids
 from skyframe.operators.bands import BAND_LINES
 from skyframe.operators.catalogue import SCAN
-from skyframe.operators.relational import look_up, matching, not_matching, only, union_all
+from skyframe.operators.relational import first_in_task, look_up, look_up_few, matching, not_matching, only, union_all
 from skyframe.plans import Output
 from skyframe.plans.scan_index import ScanIndex
 from skyframe.presets import CHANNELS, SCAN_FETCH_ATTEMPTS, Box, Channel
@@ -56,8 +56,8 @@ COORDINATES = Layout(
     f"grid_row bigint, places {scan_grids.PLACES}, units string, partition_month date", ("partition_month",)
 )
 
-# Takes files with a product_id and a location, and the wanted variables. Gives lines, and an error for each bad file.
-ScanDecoder = Callable[[DataFrame, Sequence[str]], DataFrame]
+# Takes files by product_id, and the wanted variables or None for all. Gives lines, and an error for each bad file.
+ScanDecoder = Callable[[DataFrame, Sequence[str] | None], DataFrame]
 
 
 def scan_coordinates(spark: SparkSession, root: str) -> Archive:
@@ -107,7 +107,7 @@ def build_scan_archive(
             "rejected": catalogue.with_data_file(products).where("NOT accepted"),
             "no_data": not_matching(plan.where("channel_group IS NULL"), stored, SCAN),
         }
-        lines = look_up(lines, new, scan_grids.GRID)
+        lines = _of_new_scans(lines, new, scan_grids.GRID)
         if box or grid_coordinates:
             rows = keep(scan_grids.grid_rows(imagery.with_product(lines, products, "sub_lon"), wanted))
             rows = keep(scan_grids.covering(rows, box)) if box else rows.where("last_column >= 0")
@@ -121,7 +121,7 @@ def build_scan_archive(
             spark,
             lambda: archive.stage(imagery.normalise_lines(_distinct_in_order(lines, archive.layout)), write_id),
             lambda: ScanIndex(archive).add(new, write_id),
-            lambda: _store_attributes(products, new, scan_attributes(spark, root)),
+            lambda: store_attributes(products, new, scan_attributes(spark, root)),
             lambda: output.reports.write("left_out", _with_reasons(left_out)),
         )
     # The lines are committed last, so that every stored scan has all that goes with it wherever the job stops.
@@ -131,10 +131,18 @@ def build_scan_archive(
     return output
 
 
+def _of_new_scans(lines: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The lines of the scans in a stored plan, with the plan's columns, and no shuffle while the plan is small.
+
+    Each task first drops its own copies, so no later one is swamped even if one line is a third of the input.
+    """
+    return look_up_few(lines, new, key, before_join=lambda rows: first_in_task(rows, imagery.LINE))
+
+
 def _distinct_in_order(lines: DataFrame, layout: Layout) -> DataFrame:
     """Each line once, ready to be staged, for the price of one shuffle.
 
-    A task gets whole bands of an hour's scans, about 250 MB each at full size, so copies meet there.
+    A task gets whole bands of an hour's scans, about 250 MB each at full size, so the copies that are left meet there.
     """
     bands = {"_hour": times.hour_of("scan_time"), "_band": floor_div("y_idx", BAND_LINES)}
     dealt = lines.withColumns(bands).repartition(*layout.partition_by, *bands)
@@ -146,7 +154,8 @@ def _with_reasons(groups: dict[str, DataFrame]) -> DataFrame:
     return union_all(labelled).distinct()
 
 
-def _store_attributes(products: DataFrame, new: DataFrame, store: Archive) -> None:
+def store_attributes(products: DataFrame, new: DataFrame, store: Archive) -> None:
+    """Add the attributes that ``store`` lacks of each ``product_id`` in ``new``, under its ``partition_month`` there."""
     wanted = new.select("product_id", "partition_month").distinct()
     store = store.around(wanted)
     lacking = not_matching(wanted, store.read(), ["product_id"])
@@ -230,9 +239,12 @@ def append_scans(products: DataFrame, lines: DataFrame, root: str, batch_no: int
     touched, write_id = archive.around(catalogue.with_scan_time(products)), archive.new_write_id()
     with scratch(archive.spark) as keep:
         new = keep(not_matching(offered, ScanIndex(touched).stored(), SCAN)).withColumn("batch_no", F.lit(batch_no))
-        ScanIndex(touched).add(new, write_id)
-        new_lines = _distinct_in_order(look_up(lines, new, ["product_id"]), APPENDED)
-        touched.commit(touched.stage(new_lines, write_id), "append")
+        if not new.isEmpty():
+            new_lines = _distinct_in_order(_of_new_scans(lines, new, ["product_id"]), APPENDED)
+            staged, _ = concurrently(
+                archive.spark, lambda: touched.stage(new_lines, write_id), lambda: ScanIndex(touched).add(new, write_id)
+            )
+            touched.commit(staged, "append")
     return archive
 
 

@@ -11,7 +11,7 @@ from skyframe import storage
 from skyframe.functions import times
 from skyframe.operators import catalogue, image_quality, imagery
 from skyframe.operators.catalogue import SCAN
-from skyframe.operators.relational import look_up, matching, not_matching
+from skyframe.operators.relational import look_up_few, not_matching
 from skyframe.plans import Output
 from skyframe.plans.scan_archives import NORMALISED
 from skyframe.plans.summaries import Summary
@@ -45,16 +45,20 @@ def ingest_lines(
 ) -> LiveTable:
     """Normalise the lines of each scan's chosen product as they land, and append those not stored yet.
 
-    Give ``products`` as a function to have the catalogue read anew for every batch. Lines that arrive before
+    A batch chooses only among the products of the scans that it touches, so its cost does not grow with the
+    catalogue. Give ``products`` as a function to have that read anew for every batch. Lines that arrive before
     their product is listed are quarantined as ``uncatalogued``, from where ``catch_up_lines`` stores them.
     """
     archive = Archive(lines.sparkSession, root, NORMALISED)
     listed = products if callable(products) else lambda: products
-    set_aside = {"uncatalogued": lambda batch: not_matching(batch, listed(), ["product_id"])}
+
+    def uncatalogued(batch: DataFrame) -> DataFrame:
+        return not_matching(batch, catalogue.entries_for(listed(), batch), ["product_id"])
 
     def store(batch: DataFrame) -> None:
         _append_lines(batch, listed(), archive, channels)
 
+    set_aside = {"uncatalogued": uncatalogued}
     return feed(archive, imagery.select_channels(lines, channels), store, every, set_aside=set_aside)
 
 
@@ -68,8 +72,9 @@ def catch_up_lines(products: DataFrame, root: str, channels: Sequence[Channel] =
 
 def _append_lines(lines: DataFrame, products: DataFrame, archive: Archive, channels: Sequence[Channel]) -> None:
     with scratch(archive.spark) as keep:
-        chosen = keep(matching(catalogue.choose_products(products).drop("data_file"), lines, ["product_id"]))
-        lines = look_up(imagery.with_channel_bounds(lines, channels), chosen, ["product_id"])
+        touched = keep(catalogue.with_scan_time(catalogue.entries_for(products, lines)).select(*SCAN).distinct())
+        chosen = keep(catalogue.choose_products(catalogue.of_scans(products, touched)).drop("data_file"))
+        lines = look_up_few(imagery.with_channel_bounds(lines, channels), chosen, ["product_id"])
         normalised = keep(imagery.normalise_lines(imagery.distinct_lines(lines)))
         archive.append_new(normalised, [*SCAN, "variable", "y_idx"])
 

@@ -8,11 +8,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from skyframe.operators import imagery, projections
+from skyframe.operators import imagery, projections, relational
 from skyframe.plans import scan_archives
 from skyframe.queries import statements
 from skyframe.queries.satellite import archives, products
+from skyframe.session import overriding
 from skyframe.sources.tables import Tables
+from tests.shuffles import shuffle_reads
 from tests.support import assert_same_rows, data_files, rows_of, run_sql, shared_rows
 
 COLUMNS = ["collection_id", "scan_time", "variable", "y_idx", "product_id", "pixels", "partition_month"]
@@ -57,6 +59,33 @@ def test_pixels_are_shuffled_once_and_a_resumed_job_opens_no_stored_line(awkward
     assert archive.within(collection_id=[1]).folders() == first != archive.folders()
 
 
+@pytest.mark.parametrize("plan_is_broadcast", [True, False])
+@pytest.mark.parametrize("job", ["monthly", "append"])
+def test_no_task_reads_the_third_of_the_lines_that_are_copies_of_one(
+    spark, table, tmp_path, monkeypatch, job, plan_is_broadcast
+):
+    shared = {"collection_id": 1, "satellite": "iodc", "entries": ["a.nat"], "sensing_start": dt.datetime(2024, 3, 1)}
+    scans = ({"product_id": n, "sensing_end": dt.datetime(2024, 3, 1 + n), **shared} for n in range(30))
+    spark.range(0, 9000, 1, 6).selectExpr("if(id % 3 = 0, 1, id) AS n").selectExpr(
+        *("n DIV 300 AS product_id", "'VIS006' AS variable", "int(n % 300) AS y_idx", "array(float(n)) AS pixels"),
+        *("0D AS y", "0D AS x_first", "-1D AS x_step", "CAST(NULL AS timestamp_ntz) AS acq_time"),
+    ).write.parquet(f"{tmp_path}/lines")
+    inputs = table("sat_products", *scans), spark.read.parquet(f"{tmp_path}/lines"), tmp_path / "root"
+    if not plan_is_broadcast:
+        monkeypatch.setattr(relational, "_BROADCAST_BYTES", 0)
+    with (
+        overriding(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        overriding(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        overriding(spark, "spark.sql.shuffle.partitions", "16"),
+        shuffle_reads(spark, tmp_path / "log") as reads,
+    ):
+        monthly = job == "monthly"
+        archive = scan_archives.build_scan_archive(*inputs).archive if monthly else scan_archives.append_scans(*inputs, 1)
+    assert archive.read().count() == imagery.distinct_lines(archive.read()).count() == 6000
+    assert max(read.n_rows for read in reads) < 1500
+    assert sum(read.n_rows for read in reads) < (7000 if plan_is_broadcast else 13_000)
+
+
 def test_cropped_scans_hold_the_rectangle_over_the_area(spark, data_dir):
     expected = """-- uses: located_pixels, normalised_lines
         WITH positions AS (

@@ -4,10 +4,12 @@ import pytest
 
 from skyframe.queries import statements
 from skyframe.queries.satellite import products
+from skyframe.session import overriding
 from skyframe.sources.archive import Archive
 from skyframe.sources.tables import Tables
 from skyframe.streaming import downloads, meters, scans
 from tests import brute_force
+from tests.shuffles import shuffle_reads
 from tests.support import assert_same_rows, data_files, read_rows, run_sql, shared_rows, write_rows
 
 
@@ -70,6 +72,27 @@ def test_lines_that_precede_their_product_are_stored_later(awkward, tmp_path):
     assert_equals_statement(scans.catch_up_lines(listed, tmp_path).read(), "stream_scan_ingest", awkward.folder)
 
 
+def test_a_batch_shuffles_no_more_for_a_larger_catalogue(spark, tmp_path):
+    # Products 10 and 11 are one scan, of which the first is chosen. Product -1 is not listed.
+    line = {"variable": "HRV", "y_idx": 0, "y": 0.0, "x_first": 0.0, "x_step": -1.0, "pixels": [1.0]}
+    write_rows(tmp_path / "sat_lines.parquet", "sat_lines", [{**line, "product_id": n} for n in (-1, 11, 20, 10**9)])
+    shuffled = []
+    for size in (100, 50_000):
+        spark.range(0, size, 1, 1).selectExpr(
+            *("id AS product_id", "id DIV 2 AS collection_id", "'iodc' AS satellite", "array('a.nat') AS entries"),
+            *(f"TIMESTAMP_NTZ '2024-03-05 06:00:00' AS sensing_{bound}" for bound in ("start", "end")),
+        ).write.parquet(f"{tmp_path}/products-{size}")
+        inputs = Tables(spark, str(tmp_path)).stream("sat_lines"), spark.read.parquet(f"{tmp_path}/products-{size}")
+        with (
+            overriding(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+            shuffle_reads(spark, tmp_path / f"log-{size}") as reads,
+        ):
+            stored = scans.ingest_lines(*inputs, tmp_path / f"live-{size}").finished()
+        assert_same_rows(stored.select("product_id"), [(20,)])
+        shuffled.append(sum(read.n_rows for read in reads))
+    assert shuffled[0] == shuffled[1] < 200
+
+
 def test_a_late_reading_rereads_only_its_own_day(spark, tmp_path):
     def land(batch: int, *days: int):
         rows = [{"ss_id": batch, "period_mins": 30, "date": f"2024-03-0{n} 00:00:00", "energy_wh": 1} for n in days]
