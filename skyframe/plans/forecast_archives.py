@@ -113,8 +113,14 @@ def write_runs(fields: DataFrame, root: str) -> Archive:
 
 
 def write_deliveries(fields: DataFrame, root: str) -> Archive:
-    """``write_runs`` for any number of deliveries. Only each run's last is written, as it replaces the others."""
-    return write_runs(cubes.latest_deliveries(fields), root)
+    """``write_runs`` for each of any number of deliveries, in ascending order, with one pass over the fields.
+
+    Each delivery replaces the runs that it has rows for and leaves the others' files alone. One that is older than
+    what a run holds changes nothing, and ``Archive.as_of`` reads the store as any delivery left it.
+    """
+    archive = Archive(fields.sparkSession, root, RUNS)
+    archive.replace_in_order(fields, "delivery")
+    return archive
 
 
 def publish_runs(archive: Archive, root: str, **options) -> DataFrame:

@@ -15,18 +15,19 @@ from __future__ import annotations
 import bisect
 import copy
 import itertools
+import math
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyframe import storage
-from skyframe.operators.relational import local_table, newest, not_matching
+from skyframe.operators.relational import local_table, look_up, newest, not_matching
 from skyframe.session import overriding, parallelism, writing_many_files
 
 _WRITE = "write_id"
@@ -73,6 +74,7 @@ class Archive:
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema) if isinstance(layout.schema, str) else layout.schema
         self._scope = [("*",) * len(layout.partition_by)]
+        self._last_visible = math.inf
 
     # ---- Views, which see and write only some partitions ----
 
@@ -91,6 +93,12 @@ class Archive:
         values = rows.select(*(F.col(name).cast("string") for name in self.layout.partition_by))
         return self._view(tuple(map(_glob_for, row)) for row in values.distinct().collect())
 
+    def as_of(self, commit_no: int) -> Archive:
+        """A view, for reading, of what was stored just after a commit. Commits are numbered from 1."""
+        view = self._view(self._scope)
+        view._last_visible = commit_no
+        return view
+
     def _view(self, scope: Iterable[tuple[str, ...]]) -> Archive:
         view = copy.copy(self)
         view._scope = list(scope)
@@ -100,17 +108,20 @@ class Archive:
 
     def folders(self) -> list[Folder]:
         """The folders that count: per partition, those committed since it was last replaced."""
-        listed = self._list()
-        markers = self._markers({_number(folder.write_id) for folder in listed})
-        commits = {write_id: mode for write_id, mode, _ in markers}
         live: dict[tuple, list[Folder]] = {}
-        for folder in listed:
-            if commits.get(folder.write_id) == "replace":
-                live[folder.partition] = [folder]
-            elif folder.write_id in commits:
-                live.setdefault(folder.partition, []).append(folder)
+        for folder, mode, _ in self._committed():
+            if mode == "replace":
+                live[folder.partition] = []
+            live.setdefault(folder.partition, []).append(folder)
         return [folder for folders in live.values() for folder in folders]
 
+    def _committed(self) -> list[tuple[Folder, str, str]]:
+        """Every folder that was ever committed, oldest first, with its commit's mode and label."""
+        listed = [folder for folder in self._list() if _number(folder.write_id) <= self._last_visible]
+        markers = self._markers({_number(folder.write_id) for folder in listed})
+        commits = {write_id: (mode, label) for write_id, mode, label in markers}
+        return [(folder, *commits[folder.write_id]) for folder in listed if folder.write_id in commits]
+
     def unused_folders(self) -> list[Folder]:
         """The folders of replaced and unfinished writes."""
         live = set(self.folders())
@@ -118,9 +129,12 @@ class Archive:
 
     def partitions(self, folders: Sequence[Folder] | None = None) -> DataFrame:
         """The partitions that are stored, found without opening a file."""
-        names = self.layout.partition_by
         values = {folder.partition for folder in (self.folders() if folders is None else folders)}
-        rows = (dict(zip(names, partition)) for partition in values)
+        return self._typed(self.layout.partition_by, values)
+
+    def _typed(self, names: Sequence[str], values: Iterable[tuple]) -> DataFrame:
+        """A table of some of the archive's columns, from their values as text."""
+        rows = (dict(zip(names, row)) for row in values)
         texts = local_table(self.spark, rows, ", ".join(f"{name} string" for name in names))
         return texts.select(*(F.col(name).cast(self.schema[name].dataType) for name in names))
 
@@ -165,6 +179,14 @@ class Archive:
         located = {"file": F.col("_metadata.file_path"), "file_bytes": F.col("_metadata.file_size")}
         return self.read(folders, extra_columns).withColumns(located)
 
+    def read_history(self) -> DataFrame:
+        """All rows ever committed, with their ``commit_no`` and whether they are still ``current``."""
+        live = self.folders()
+        replaced = sorted({folder for folder, *_ in self._committed()} - set(live), key=lambda folder: folder.path)
+        number = F.regexp_extract("file", rf"/{_WRITE}=(\d+)-[^/]*/[^/]*$", 1).try_cast("bigint").alias("commit_no")
+        now, before = (self.read_with_files(folders).select(*self.schema.names, number) for folders in (live, replaced))
+        return now.withColumn("current", F.lit(True)).union(before.withColumn("current", F.lit(False)))
+
     def files(self, folders: Sequence[Folder] | None = None) -> DataFrame:
         """A row per data file, with its partition, ``file`` and ``file_bytes``. None is opened."""
         folders = self.folders() if folders is None else folders
@@ -196,6 +218,33 @@ class Archive:
         """Replace, whole, each partition that ``rows`` fall in, and leave the others alone."""
         return self.commit(self.stage(self.arrange(rows)), "replace")
 
+    def replace_in_order(self, rows: DataFrame, version: str) -> list[Folder]:
+        """``replace`` with the rows of each ``version``, a whole number, from the lowest up; null comes first.
+
+        One pass stages all versions, and each then gets a commit of its own. A partition is never set back: versions
+        below the one that it holds are skipped, so a job that stopped between two commits can be run again.
+        """
+        names, touched = self.layout.partition_by, self.around(rows)
+        if held := {folder.partition: label for folder, mode, label in touched._committed() if mode == "replace"}:
+            numbered = ((*partition, label) for partition, label in held.items() if label.lstrip("-").isdigit())
+            floors = self._typed([*names, version], numbered).withColumnRenamed(version, "_held")
+            newer = F.isnull("_held") | (F.col(version) >= F.col("_held"))
+            rows = look_up(rows, floors, names, "left").where(newer).drop("_held")
+
+        versions = [value for (value,) in rows.select(version).distinct().collect()]
+        versions.sort(key=lambda value: -math.inf if value is None else value)
+        first, suffix = self.new_write_id().split("-")
+        writes = {f"{number:08d}-{suffix}": value for number, value in enumerate(versions, int(first))}
+        ids = ({_WRITE: write_id, version: value} for write_id, value in writes.items())
+        rows = look_up(rows, local_table(self.spark, ids, f"{_WRITE} string, {version} bigint"), [version])
+        by_write = Archive(self.spark, self.root, replace(self.layout, partition_by=(*names, _WRITE)))
+        self._write_partitions(by_write._sorted(by_write.arrange(rows)))
+
+        staged = touched._list(f"*-{suffix}")
+        for write_id, folders in itertools.groupby(staged, key=lambda folder: folder.write_id):
+            self.commit(list(folders), "replace", str(writes[write_id]))
+        return staged
+
     def append(self, rows: DataFrame) -> list[Folder]:
         """Add rows without touching any stored file."""
         return self.commit(self.around(rows).stage(self.arrange(rows)), "append")
@@ -244,24 +293,25 @@ class Archive:
 
     def stage(self, rows: DataFrame, write_id: str | None = None) -> list[Folder]:
         """Write rows, with all their columns, as they are distributed. Nobody sees them before ``commit``."""
-        write_id = write_id or self.new_write_id()
-        partition_by = self.layout.partition_by
-        order = [*partition_by, *self.layout.sort_by]
-        rows = rows.sortWithinPartitions(*order) if order else rows
-        options = {
-            "compression": "zstd",
-            "parquet.compression.codec.zstd.level": self.layout.zstd_level,
-            **storage.NO_SUCCESS_FILE,
-            **self.layout.parquet_options,
-        }
-        if not partition_by:
-            rows.write.options(**options).parquet(storage.join(self.root, f"{_WRITE}={write_id}"))
-            return self._list(write_id)
-        with writing_many_files(self.spark):
-            writer = rows.withColumn(_WRITE, F.lit(write_id)).write.options(**options)
-            writer.mode("append").partitionBy(*partition_by, _WRITE).parquet(self.root)
+        write_id, rows = write_id or self.new_write_id(), self._sorted(rows)
+        if self.layout.partition_by:
+            self._write_partitions(rows.withColumn(_WRITE, F.lit(write_id)))
+        else:
+            self._writer(rows).parquet(storage.join(self.root, f"{_WRITE}={write_id}"))
         return self._list(write_id)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        order = [*self.layout.partition_by, *self.layout.sort_by]
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        options = {"compression": "zstd", "parquet.compression.codec.zstd.level": self.layout.zstd_level}
+        return rows.write.options(**options | storage.NO_SUCCESS_FILE | dict(self.layout.parquet_options))
+
+    def _write_partitions(self, rows: DataFrame) -> None:
+        with writing_many_files(self.spark):
+            self._writer(rows).mode("append").partitionBy(*self.layout.partition_by, _WRITE).parquet(self.root)
+
     def commit(self, staged: list[Folder], mode: str, label: str = "done") -> list[Folder]:
         """Make one staged write count, to ``replace`` its partitions or ``append`` to them."""
         if staged:
