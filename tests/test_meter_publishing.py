@@ -1,12 +1,17 @@
 """Meter archives under their public names, as a plain Parquet reader finds them."""
 
 import datetime as dt
+import itertools
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem
 
+from skyframe import storage
 from skyframe.operators import meters
 from skyframe.plans import meter_archives, meter_publishing
+from skyframe.sources import publishing
 from tests.support import assert_same_rows, at, data_files
 
 DECEMBER, JANUARY, FEBRUARY = (f"{m[:4]}/{m[4:]}/{m}_30min.parquet" for m in ("202312", "202401", "202402"))
@@ -58,3 +63,30 @@ def test_a_backfill_builds_the_due_and_absent_months_only(table, readings, tmp_p
     assert outcomes(readings(*dates * 2), "2024-03-02") == ["empty", "kept", "built"]
     assert data_files(tmp_path / DECEMBER) == december and not (tmp_path / FEBRUARY).exists()
     assert pq.read_table(tmp_path / JANUARY).num_rows == 2
+
+
+@pytest.mark.parametrize(("has_folders", "failing_move"), [(True, 0), (True, 1), *((False, n) for n in range(6))])
+def test_the_old_folder_comes_back_whichever_move_fails(tmp_path, monkeypatch, has_folders, failing_move):
+    local, moves = LocalFileSystem(), itertools.count()
+
+    def move(source: str, target: str) -> None:
+        if next(moves) == failing_move:
+            raise OSError("the store is down")
+        local.move(source, target)
+
+    def held(folder: str) -> dict[str, str]:
+        return {file.name: file.read_text() for file in (tmp_path / folder).iterdir()}
+
+    kind = "local" if has_folders else "s3"
+    store = SimpleNamespace(type_name=kind, move=move, create_dir=local.create_dir, get_file_info=local.get_file_info)
+    monkeypatch.setattr(storage, "resolve", lambda location: (store, str(location)))
+    for folder in ("public", "hidden"):
+        (tmp_path / folder).mkdir()
+        for name in (f"{folder}-1", f"{folder}-2", publishing.MARKER):
+            (tmp_path / folder / name).write_text(folder)
+    old, new = held("public"), held("hidden")
+    with pytest.raises(OSError, match="the store is down"):
+        publishing._reveal(tmp_path / "hidden", tmp_path / "public", tmp_path / "earlier")
+    assert (held("public"), held("hidden")) == (old, new)
+    publishing._reveal(tmp_path / "hidden", tmp_path / "public", tmp_path / "earlier")
+    assert held("public") == new
