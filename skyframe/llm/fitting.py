@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyframe.operators.relational import bounded_rows, union_all
+from skyframe.operators.relational import look_up_few
+from skyframe.session import overriding
+from skyframe.workspace import materialize
 
-_MOST_LABEL_VALUES = 100
+_JUDGED_STEPS = 10
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, per_label: int) -> DataFrame:
@@ -18,33 +21,39 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, per_la
 
     ``weight`` is how many labelled ids each row stands for. Null labels and ids are ignored, and of several labels
     for one id the highest counts. An id gives one row however many documents share it: that of its greatest text.
-    The chosen ids are broadcast, so only their texts are shuffled.
+    The chosen ids are broadcast while they are few, so only their texts are shuffled.
     """
     labels = labels.groupBy("doc_id").agg(F.max(F.col(column).cast("int")).alias("label")).dropna()
-    chosen = [labels.limit(0).withColumn("weight", F.lit(1.0))]
-    for value, count in bounded_rows(labels.groupBy("label").count(), _MOST_LABEL_VALUES, f"values of {column}"):
-        ids = labels.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-        chosen.append(ids.withColumn("weight", F.lit(max(count / per_label, 1.0))))
-    sample = documents.select("doc_id", "text").join(F.broadcast(union_all(chosen)), "doc_id")
+    weights = labels.groupBy("label").agg(F.greatest(F.count("*") / per_label, F.lit(1.0)).alias("weight"))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    # Below this threshold Spark also cuts the ranking within each task, ahead of the shuffle.
+    with overriding(labels.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", str(per_label)):
+        chosen = materialize(labels.withColumn("turn", turn).where(F.col("turn") <= per_label).join(weights, "label"))
+    sample = look_up_few(documents.select("doc_id", "text"), chosen, ["doc_id"])
     return sample.groupBy("doc_id", "label", "weight").agg(F.max("text").alias("text")).drop("doc_id")
 
 
 def minimise(
-    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, floor: np.ndarray, steps: int = 150
+    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, floor: np.ndarray, tolerance: float = 0.01
 ) -> np.ndarray:
     """Descend by resilient propagation (Riedmiller and Braun, 1993), keeping every value at its ``floor`` or above.
 
     Each value has a stride of its own, which grows while its slope keeps its sign and shrinks when that turns. So
-    rare and frequent features need no common learning rate.
+    rare and frequent features need no common learning rate. The descent ends once its last steps, judged by their
+    slopes, have together gained less than ``tolerance``.
     """
     values, strides, before = start.astype(float), np.full(len(start), 0.05), np.zeros(len(start))
-    for _ in range(steps):
-        direction = -np.sign(gradient(values).round(9))
+    gains = deque([np.inf], maxlen=_JUDGED_STEPS)
+    while sum(gains) >= tolerance:
+        slopes = gradient(values).round(9)
+        direction = -np.sign(slopes)
         direction[(values <= floor) & (direction < 0)] = 0
         agreement = direction * before
         strides = np.minimum(strides * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
         before = np.where(agreement < 0, 0, direction)
-        values = np.maximum(values + before * strides, floor)
+        moved = np.maximum(values + before * strides, floor)
+        gains.append(slopes @ (values - moved))
+        values = moved
     return values
 
 

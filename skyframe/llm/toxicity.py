@@ -7,12 +7,12 @@ an insult with harmless words does not hide it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.llm import arrays
@@ -24,22 +24,30 @@ from skyframe.workspace import scratch
 _STEM_BYTES = 4
 _SPARSITY, _SHRINKAGE = 0.5, 0.01
 _LEAST_THRESHOLD_GAP = 0.01
+# A term joins the fit if raising its weight from 0 has this slope or more. At least so many join at a time.
+_LEAST_SLOPE, _TERMS_AT_ONCE = 0.05, 300
+_FOLDS, _CUTOFFS = 4, np.geomspace(0.5, 0.01, 60)
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Hashed ``terms`` with their ``weights``, ascending ``grades``, and the ``thresholds`` between those."""
+    """Hashed ``terms`` with their ``weights``, ascending ``grades``, and the ``thresholds`` between those.
+
+    A text is toxic if its chance of not being clean exceeds ``cutoff``.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
+    cutoff: float = 0.5
 
     def predict(self, texts: pa.Array) -> dict:
         """The columns that ``grade`` adds."""
         rows, terms = _known_terms(*_terms(texts), self.terms)
         above = sigmoid(np.bincount(rows, self.weights[terms], len(texts))[:, None] - self.thresholds)
-        median = (above > 0.5).sum(axis=1) * (np.bincount(rows, minlength=len(texts)) > 0)
+        median = np.maximum((above > 0.5).sum(axis=1), (above[:, :1] > self.cutoff).sum(axis=1))
+        median *= np.bincount(rows, minlength=len(texts)) > 0
         return {
             "expected_severity": self.grades[0] + above @ np.diff(self.grades).astype(float),
             "toxic_probability": above[:, :1].sum(axis=1),
@@ -53,16 +61,19 @@ def fit(
     labels: DataFrame,
     column: str = "toxic",
     sample_per_grade: int = 10_000,
-    n_terms: int = 2_000,
     flag_grades: int = 2,
+    max_false_alarms: float = 0.015,
 ) -> SeverityModel:
-    """Fit to at most ``sample_per_grade`` labelled documents per grade, on the ``n_terms`` most telling terms.
+    """Fit to at most ``sample_per_grade`` labelled documents per grade, on all their terms.
 
     ``labels`` has ``doc_id`` and whole-number grades in ``column``, the lowest meaning clean. If they are mere flags,
     a first fit finds the offending terms, and the flagged texts are then ranked by how many of those they hold and
     split into ``flag_grades`` grades. Pass 1 to keep the flags as they are.
 
-    Copies of a text count once. Without examples of two grades, the model calls every text clean.
+    The cutoff is chosen on examples that trial fits have not seen. It makes the shares of missed toxic and of
+    flagged clean texts least in sum, keeping the latter within ``max_false_alarms`` if an even chance does.
+
+    Copies of a text count once. Without examples of two grades, as with an empty table, every text is clean.
     """
     sample = labelled_sample(documents, labels, column, sample_per_grade)
     with scratch(documents.sparkSession) as keep:
@@ -70,28 +81,40 @@ def fit(
         counts = dict(examples.groupBy("label").count().collect())
         if len(counts) < 2:
             return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(1, int), np.zeros(0))
-        terms = _telling_terms(examples, counts, n_terms)
+        # Weights are never negative, so a term that only clean texts hold cannot get one.
+        offending = examples.where(F.col("label") > min(counts)).select(F.explode("terms").alias("term")).distinct()
+        terms = np.sort(offending.toArrow()["term"].to_numpy())
         reduced = add_computed(examples, "known array<int>", lambda lists: _list_known(lists, terms), F.col("terms"))
-        reduced = reduced.select("label", "weight", "known").toArrow()
+        fold = F.pmod(F.xxhash64("terms"), F.lit(_FOLDS)).alias("fold")
+        reduced = reduced.select("label", "weight", "known", fold).toArrow()
 
     offsets, columns = arrays.from_lists(reduced["known"])
-    rows, columns, grades = arrays.owners(offsets), columns.to_numpy(), reduced["label"].to_numpy()
-    fit_to = partial(_fit_grades, terms, rows, columns, reduced["weight"].to_numpy())
-    model = fit_to(grades)
+    sample, grades = _Sample(terms, offsets, columns.to_numpy()), reduced["label"].to_numpy()
+    # Examples count by how many documents they stand for, which restores the grades' shares from before sampling.
+    importance, folds = reduced["weight"].to_numpy() / pc.min(reduced["weight"]).as_py(), reduced["fold"].to_numpy()
+    flagged = grades > grades.min()
     if len(counts) == 2 and flag_grades > 1:
-        flagged = grades > grades.min()
-        offences = np.bincount(rows, np.isin(terms, model.terms)[columns], len(grades))
+        offences = sample.scores(sample.fit(grades, importance)[0] > 0)
         bounds = np.quantile(offences[flagged], np.arange(1, flag_grades) / flag_grades)
-        model = fit_to(flagged * (1 + np.searchsorted(bounds, offences)))
-    return model
+        grades = flagged * (1 + np.searchsorted(bounds, offences))
+
+    unseen = np.zeros(len(grades))
+    for held_out in (folds == number for number in range(_FOLDS)):
+        weights, thresholds = sample.fit(grades, importance * ~held_out)
+        unseen[held_out] = sigmoid(sample.scores(weights) - thresholds[0])[held_out]
+    caught, alarms = (np.average(unseen[own, None] > _CUTOFFS, 0, importance[own]) for own in (flagged, ~flagged))
+    cutoff = float(_CUTOFFS[np.where(alarms <= max_false_alarms, caught - alarms, -1).argmax()])
+
+    weights, thresholds = sample.fit(grades, importance)
+    return SeverityModel(terms[weights > 0], weights[weights > 0], np.unique(grades), thresholds, cutoff)
 
 
 def grade(documents: DataFrame, model: SeverityModel) -> DataFrame:
-    """Add ``expected_severity``, ``toxic_probability``, the median ``grade``, and ``toxic`` if that is not clean.
+    """Add ``expected_severity``, ``toxic_probability``, whether that makes a text ``toxic``, and its ``grade``.
 
-    A text without any offending term, such as a null or empty one, is clean. Long texts are read whole, and an even
-    chance gives the lower grade. Each row is judged alone, so ids may be null or repeat, and an empty table gives
-    no rows.
+    The grade is the median, but never the lowest for a toxic text. A text without any offending term, such as a null
+    or empty one, is clean. Long texts are read whole, and an even chance gives the lower grade. Each row is judged
+    alone, so ids may be null or repeat, and an empty table gives no rows.
     """
     added = "expected_severity double, toxic_probability double, grade int, toxic boolean"
     return add_computed(documents, added, model.predict, text())
@@ -131,39 +154,62 @@ def _list_known(lists: pa.Array, known: np.ndarray) -> dict:
     return {"known": arrays.as_lists(np.searchsorted(rows, np.arange(len(offsets))), places.astype(np.int32))}
 
 
-def _telling_terms(examples: DataFrame, counts: dict[int, int], n_terms: int) -> np.ndarray:
-    """The terms whose presence correlates most with lying above any one of the thresholds."""
-    total, n = sum(counts.values()), F.count("*")
-
-    def correlation(grade: int) -> Column:
-        share = sum(count for label, count in counts.items() if label > grade) / total
-        return (F.count_if(F.col("label") > grade) - n * share) / F.sqrt(n * (total + 1 - n) * share * (1 - share))
+def _slopes(scores: np.ndarray, gaps: np.ndarray, ranks: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The slopes of the negative log-likelihood by each example's score, and by the ``gaps``.
 
-    strength = F.greatest(F.lit(0.0), *map(correlation, sorted(counts)[:-1])).alias("strength")
-    per_term = examples.select("label", F.explode("terms").alias("term")).groupBy("term").agg(n.alias("n"), strength)
-    best = per_term.where("n > 1 AND strength > 0").orderBy(F.desc("strength"), "term").limit(n_terms)
-    return np.sort(best.toArrow()["term"].to_numpy())
+    Those are the first threshold and then the positive steps to the others, which keeps them in order.
+    """
+    cuts = np.r_[-np.inf, gaps.cumsum(), np.inf]
+    too_high, too_low = importance * sigmoid(scores - cuts[ranks + 1]), importance * sigmoid(cuts[ranks] - scores)
+    narrowness = importance / np.expm1(np.diff(cuts))[ranks]
+    by_cut = np.bincount(ranks, too_low + narrowness)[1:] - np.bincount(ranks, too_high + narrowness)[:-1]
+    return too_high - too_low, by_cut[::-1].cumsum()[::-1]
 
 
-def _fit_grades(
-    terms: np.ndarray, rows: np.ndarray, columns: np.ndarray, stands_for: np.ndarray, labels: np.ndarray
-) -> SeverityModel:
-    """Maximise the penalised likelihood. Thresholds are the first plus positive gaps, which keeps them in order.
+@dataclass(frozen=True)
+class _Sample:
+    """The examples, each as the ``columns`` at its ``offsets``: places among the ``terms``."""
 
-    Examples count by how many documents they stand for, which restores the grades' shares from before sampling.
-    """
-    (grades, ranks), importance = np.unique(labels, return_inverse=True), stands_for / stands_for.min()
-
-    def gradient(values: np.ndarray) -> np.ndarray:
-        weights, cuts = values[: len(terms)], np.r_[-np.inf, values[len(terms) :].cumsum(), np.inf]
-        scores = np.bincount(rows, weights[columns], len(ranks))
-        too_high, too_low = importance * sigmoid(scores - cuts[ranks + 1]), importance * sigmoid(cuts[ranks] - scores)
-        narrowness = importance / np.expm1(np.diff(cuts))[ranks]
-        by_cut = np.bincount(ranks, too_low + narrowness)[1:] - np.bincount(ranks, too_high + narrowness)[:-1]
-        by_weight = np.bincount(columns, (too_high - too_low)[rows], len(terms)) + _SPARSITY + _SHRINKAGE * weights
-        return np.append(by_weight, by_cut[::-1].cumsum()[::-1])
-
-    floor = np.r_[np.zeros(len(terms)), -np.inf, np.full(len(grades) - 2, _LEAST_THRESHOLD_GAP)]
-    start = np.r_[np.zeros(len(terms)), np.ones(len(grades) - 1)]
-    weights, gaps = np.split(minimise(gradient, start, floor, steps=400), [len(terms)])
-    return SeverityModel(terms[weights > 0], weights[weights > 0], grades, gaps.cumsum())
+    terms: np.ndarray
+    offsets: np.ndarray
+    columns: np.ndarray
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        rows, columns = self._entries(weights > 0)
+        return np.bincount(rows, weights[columns], len(self.offsets) - 1)
+
+    def fit(self, labels: np.ndarray, importance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of all terms, and the thresholds, that maximise the penalised likelihood.
+
+        Most weights stay 0. So only a working set is fitted, which grows until no other term would gain from one.
+        """
+        ranks, n_holders = np.unique(labels, return_inverse=True)[1], np.bincount(self.columns)
+        weights, gaps, working = np.zeros(len(self.terms)), np.ones(ranks.max()), np.zeros(len(self.terms), bool)
+        while True:
+            weights[working], gaps = self._fit_some(working, weights[working], gaps, ranks, importance)
+            by_score, _ = _slopes(self.scores(weights), gaps, ranks, importance)
+            gains = -np.bincount(self.columns, by_score.repeat(np.diff(self.offsets)), len(weights)) - _SPARSITY
+            wanted = np.flatnonzero((gains >= _LEAST_SLOPE) & ~working)
+            if not len(wanted):
+                return weights, gaps.cumsum()
+            best_first = wanted[np.argsort(-gains[wanted].round(6) / np.sqrt(n_holders[wanted]), kind="stable")]
+            working[best_first[: max(_TERMS_AT_ONCE, working.sum())]] = True
+
+    def _fit_some(
+        self, chosen: np.ndarray, weights: np.ndarray, gaps: np.ndarray, ranks: np.ndarray, importance: np.ndarray
+    ) -> list[np.ndarray]:
+        rows, columns = self._entries(chosen)
+        columns, count = (chosen.cumsum() - 1)[columns], len(weights)
+
+        def gradient(values: np.ndarray) -> np.ndarray:
+            scores = np.bincount(rows, values[columns], len(ranks))
+            by_score, by_gap = _slopes(scores, values[count:], ranks, importance)
+            return np.r_[np.bincount(columns, by_score[rows], count) + _SPARSITY + _SHRINKAGE * values[:count], by_gap]
+
+        floor = np.r_[np.zeros(count), -np.inf, np.full(len(gaps) - 1, _LEAST_THRESHOLD_GAP)]
+        return np.split(minimise(gradient, np.append(weights, gaps), floor), [count])
+
+    def _entries(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The example and the column of every occurrence of some terms."""
+        places = np.flatnonzero(chosen[self.columns])
+        return np.searchsorted(self.offsets, places, "right") - 1, self.columns[places]

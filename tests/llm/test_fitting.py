@@ -1,6 +1,9 @@
-"""The sample of labelled documents stays within its bound."""
+"""The sample of labelled documents stays within its bound, and fits run until they converge."""
 
-from skyframe.llm.fitting import labelled_sample
+import numpy as np
+import pytest
+
+from skyframe.llm.fitting import labelled_sample, minimise
 
 
 def test_an_id_that_many_documents_share_gives_one_row(documents, table):
@@ -14,3 +17,13 @@ def test_weights_restore_the_number_of_labelled_ids(documents, table):
     labels = table("doc_id bigint, toxic int", *({"doc_id": i, "toxic": int(i < 4)} for i in range(54)))
     sample = labelled_sample(documents(map(str, range(54))), labels, "toxic", per_label=10)
     assert sorted(map(tuple, sample.groupBy("label", "weight").count().collect())) == [(0, 5.0, 10), (1, 1.0, 4)]
+
+
+def test_any_number_of_label_values_is_sampled(documents, table):
+    labels = table("doc_id bigint, toxic int", *({"doc_id": i, "toxic": i % 150} for i in range(300)))
+    assert labelled_sample(documents(map(str, range(300))), labels, "toxic", per_label=1).count() == 150
+
+
+def test_the_descent_takes_as_many_steps_as_the_minimum_needs():
+    found = minimise(lambda values: values - [2000, -3, 0.5], np.zeros(3), np.array([-np.inf, -1, 0]), tolerance=1e-6)
+    assert found == pytest.approx([2000, -1, 0.5], abs=0.02)

@@ -61,3 +61,13 @@ def test_held_out_documents_and_a_menu_within_prose(spark, larger_sample_dir, do
     body = [prose(seed, 60).capitalize() + "." for seed in (3, 4, 5)]
     (page,) = by_id(quality.assess(documents(["\n".join([*menu, "", *body])]), model))
     assert page["boilerplate_lines"] == [0, 1] and page["kept"]
+
+
+def test_equally_good_labellings_are_content():
+    model, lines = crf.LineModel(np.array([0.0, -2.0, 5.0]), switch_cost=1.0), np.array([[0], [2], [1], [2]])
+    assert model.decode(lines, np.array([0, 1, 4])).all()
+
+
+def test_a_fit_to_no_documents_calls_every_line_content(documents, table):
+    model = quality.fit(documents([]), table("doc_id bigint, quality int", {"doc_id": 1, "quality": 0}))
+    assert quality.assess(documents([prose(1, 30)]), model).first().content_share == 1
