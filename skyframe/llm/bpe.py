@@ -42,7 +42,8 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     A tokenizer with a byte-level decoder gives back the bytes, with U+FFFD for any that are not UTF-8. One without
     a decoder gives its tokens' names with spaces between them. Null and unknown ids are skipped, and a null list
-    gives the empty text.
+    gives the empty text. Long lists are decoded whole. Each row is decoded alone, so rows may repeat, and an empty
+    table gives no rows.
     """
     decoder = encoded.sparkSession.sparkContext.broadcast(_Decoder(tokenizer_path))
     return add_computed(encoded, "decoded string", lambda ids: {"decoded": decoder.value(ids)}, F.col("token_ids"))

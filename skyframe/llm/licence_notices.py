@@ -30,6 +30,7 @@ _TITLES = {
     "epl": ("Eclipse Public License", "EPL"),
     "bsd": ("BSD License", "BSD"),
     "isc": ("ISC License", "ISC"),
+    "artistic": ("Artistic License", "Artistic"),
 }
 
 # The Creative Commons licences by their codes.
@@ -42,7 +43,7 @@ _COMMONS = {
     "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
 }
 
-# The opening sentences of the licences' own texts or recommended file headers.
+# Telling sentences of the licences' own texts or recommended file headers.
 _HEADERS = [
     Notice(
         "mit",
@@ -79,6 +80,17 @@ _HEADERS = [
         ("unencumbered software", "public domain"),
     ),
     Notice("cc0", "CC0 1.0 Universal Public Domain Dedication", ("cc0",)),
+    Notice("cc0", "Creative Commons Legal Code CC0 1.0 Universal", ("cc0",)),
+    Notice(
+        "cc0",
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders",
+        ("affirmer hereby",),
+    ),
+    Notice(
+        "artistic",
+        "the Copyright Holder maintains some semblance of artistic control over the development of the package",
+        ("artistic control",),
+    ),
     Notice("all-rights-reserved", "All rights reserved.", ("all rights reserved",)),
 ]
 
