@@ -9,12 +9,14 @@ filter and ends with no tokens, long texts are read whole, ids may be null, and
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm import bpe, decontamination, jaccard, personal_data, tables, toxicity
 from skyframe.llm.rows import unused_name
-from skyframe.workspace import materialize
+from skyframe.workspace import materialize, scratch
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -47,7 +49,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids``, ``n_tokens`` and ``decoded``, the text that those ids stand for."""
+    """Add each document's ``token_ids``, ``n_tokens`` and ``decoded``, the text that those ids stand for.
+
+    Columns of ``docs`` that have one of these three names are replaced.
+    """
     return bpe.round_trip(docs, tables.tokenizer_path(TOKENIZER))
 
 
@@ -61,8 +66,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    docs = tables.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``. A stage's table is removed once the next one is written."""
+    docs, (*filters, (_, last)) = tables.read(spark, sf_dir, "documents"), STAGES
+    with ExitStack() as held:
+        for _, stage in filters:
+            with held.pop_all():
+                docs = held.enter_context(scratch(spark))(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
