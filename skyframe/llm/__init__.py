@@ -1,5 +1,5 @@
 """Spark jobs that turn a raw text corpus into training data for language models.
 
-Operators take a table with ``doc_id`` (a whole number) and ``text``, and return its rows with columns added. An
+Operators take a table with ``doc_id`` (a whole number) and ``text``, and most return its rows with columns added. An
 added column replaces one of the same name; all others pass through. Nothing else in the library imports this package.
 """

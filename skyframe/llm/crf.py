@@ -9,6 +9,7 @@ import numpy as np
 from skyframe.llm.fitting import minimise, sigmoid
 
 _SHRINKAGE = 1.0
+_TOLERANCE_PER_LINE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ class LineModel:
             by_weight = np.bincount(patterns.ravel(), np.repeat(errors, patterns.shape[1]), n_features)
             return np.append(by_weight, (content[1:] != content[:-1]).sum() - switches.sum()) + _SHRINKAGE * values
 
-        values = minimise(gradient, np.zeros(n_features + 1), np.append(np.full(n_features, -np.inf), 0))
+        floor = np.append(np.full(n_features, -np.inf), 0)
+        values = minimise(gradient, np.zeros(n_features + 1), floor, _TOLERANCE_PER_LINE * (content.size + 1))
         return cls(values[:-1], float(values[-1]))
 
 

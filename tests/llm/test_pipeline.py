@@ -1,5 +1,8 @@
 """Every stage's decision takes effect. The insult, the address and the benchmark item are made up."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -43,3 +46,22 @@ def test_every_stage_takes_an_empty_table(spark, folder):
     empty = tables.read(spark, folder, "documents").limit(0)
     runs = (lambda stage=stage: stage(spark, empty, folder).count() for _, stage in corpus_pipeline.STAGES)
     assert concurrently(spark, *runs) == [0] * 5
+
+
+def test_the_last_stage_replaces_columns_of_its_own_names(spark, folder):
+    docs = tables.read(spark, folder, "documents").where("doc_id = 1")
+    (row,) = corpus_pipeline.encode(spark, docs.selectExpr("*", "'mine' AS n_tokens", "0 AS decoded"), folder).collect()
+    assert row.n_tokens == len(row.token_ids) and isinstance(row.decoded, str)
+
+
+def test_no_more_than_two_stages_are_stored_at_a_time(spark, folder, monkeypatch):
+    files = []
+
+    def stage(spark, docs, sf_dir):
+        assert not any(file.exists() for file in files[1:])
+        files.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("same", stage)] * 5)
+    assert corpus_pipeline.run(spark, folder).count() == tables.read(spark, folder, "documents").count()
+    assert [file.exists() for file in files] == [True] + [False] * 4

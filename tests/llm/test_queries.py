@@ -85,3 +85,27 @@ def test_span_digests(spark, sample_dir):
         seeds = ["{kind}:{start}:{end}".format(**span) for span in seed_spans(texts[row["doc_id"]])]
         assert row["base_sha256"] == sha256(",".join(seeds).encode()) and set(seeds) <= set(row["spans"].split(","))
         assert row["n_email"] + row["n_ip"] + row["n_card"] + row["n_phone"] == len(seeds)
+
+
+def test_token_counts_of_the_report(spark, sample_dir):
+    library, expected = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")), []
+    for row in read_rows(sample_dir, "documents"):
+        n_tokens = len(library.encode(row["text"], add_special_tokens=False).ids)
+        expected.append((row["doc_id"], len(row["text"].encode()), n_tokens, n_tokens > 512))
+    assert_same_rows(queries.token_counts(spark, sample_dir).drop("fitting_chars"), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "source", "holds"),
+    [
+        (queries.url_verdicts, "pages", lambda row: row.verdict == queries.URL_RULES.get(row.rule, row.verdict)),
+        (queries.quality_rules, "documents", lambda row: not (row.kept and row.base_failed)),
+        (queries.benchmark_leaks, "documents", lambda row: row.contaminated == (row.similarity >= 0.75)),
+        (queries.toxicity_grades, "documents", lambda row: row.toxic == (row.grade > 0)),
+    ],
+)
+def test_reports_have_a_consistent_row_for_each_input_row(spark, sample_dir, query, source, holds):
+    report = query(spark, sample_dir)
+    rows = report.collect()
+    assert sorted(row[0] for row in rows) == sorted(row[report.columns[0]] for row in read_rows(sample_dir, source))
+    assert all(map(holds, rows))
