@@ -67,11 +67,11 @@ def look_up_few(
     how: str = "inner",
     before_join: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """``look_up`` for heavy rows in a stored table that is mostly small, so that the rows need no shuffle.
+    """``look_up`` for heavy rows in a table that is mostly small, so that the rows need no shuffle.
 
-    That table, of plain values and arrays of numbers, is measured first. Up to 64 MB it is broadcast, and beyond that
-    both sides are shuffled. If only matches stay, the range of its first key column also prunes the scan of ``rows``.
-    ``before_join`` may thin out the rows that are left.
+    That table, of plain values and arrays of numbers, is measured first and so computed twice. Up to 64 MB it is
+    broadcast, and beyond that both sides are shuffled. If only matches stay, the range of its first key column also
+    prunes the scan of ``rows``. ``before_join`` may thin out the rows that are left.
     """
     contents = [F.octet_length(name) for name, kind in others.dtypes if kind in ("string", "binary")]
     contents += [8 * F.array_size(name) for name, kind in others.dtypes if kind.startswith("array")]

@@ -56,9 +56,8 @@ def decode_grib2(files: DataFrame, wanted: Column | None = None) -> DataFrame:
 
 
 def _split_file(file: dict) -> list[dict]:
-    content = content_of(file) or b""
     try:
-        fields = [{"message_no": number, **field} for number, field in enumerate(_fields(content), 1)]
+        fields = [{"message_no": number, **field} for number, field in enumerate(_fields(content_of(file)), 1)]
     except ValueError as error:
         return [{"_error": str(error)}]
     return fields or [{"_error": "no messages"}]

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import bz2
 import hashlib
+import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyframe import storage
-from skyframe.operators.relational import map_batches, not_matching, spread
+from skyframe.operators.relational import look_up_few, map_batches, not_matching, spread
 from skyframe.presets import FETCH_ATTEMPTS
 from skyframe.session import parallelism
 from skyframe.sources.transports import BrokenTransfer, Transport
@@ -23,10 +25,14 @@ _FLUSH_BYTES = 32 << 20
 _RESULT = "outcome string, attempt int, n_bytes bigint, location string, error string"
 
 
+class StorageFailure(RuntimeError):
+    """A file could not be read from the store, which says nothing about its content."""
+
+
 def per_file(files: DataFrame, keep: Sequence[str], added: str, work: Callable[[dict], Iterable[dict]]) -> DataFrame:
     """Run ``work`` on each row; it yields rows of the ``added`` columns, null where it leaves one out.
 
-    Results are handed to Spark every few megabytes, so a task holds little more than one file.
+    Results are handed to Spark every few megabytes, so a task need never hold all of one file.
     """
     names = StructType.fromDDL(added).names
 
@@ -72,11 +78,6 @@ def expand_pieces(pieces: Iterable[bytes]) -> Iterator[bytes]:
         raise ValueError("bzip2 stream is cut short" if stream else "no content")
 
 
-def expand_bz2(content: bytes | None) -> bytes:
-    """``expand_pieces`` for content in one piece."""
-    return b"".join(expand_pieces([content]))
-
-
 def _store(location: str | None, pieces: Iterable[bytes]) -> int:
     """Write pieces, if there is a location, and count them. A refused name is this file's fault alone."""
     try:
@@ -96,6 +97,7 @@ def fetch_files(
     expand: bool = False,
     attempts: int = FETCH_ATTEMPTS,
     again: DataFrame | None = None,
+    new_root: str | None = None,
 ) -> DataFrame:
     """Fetch each distinct file once, and return a log of ``outcome``, ``attempt``, ``n_bytes`` and ``error``.
 
@@ -103,12 +105,14 @@ def fetch_files(
     its column ``name``, or else a place of its ``url`` alone. Files that are already there are ``skipped``, unless
     their URL is in ``again`` and the provider still has it. Without a root nothing is kept. With ``expand``,
     ``.bz2`` files are stored expanded, and one that does not expand has ``failed``. A provider's failure or a
-    refused name is a row of the log, while a failure of our own storage raises. The log is lazy: write it once.
+    refused name is a row of the log, while a failure of our own storage raises. With a ``new_root``, the files that
+    have to be fetched go there and ``root`` is only read. The log is lazy: write it once.
     """
     spark, get = wanted.sparkSession, transport.get
     key = ["url", name] if name else ["url"]
     folder = storage.HadoopPath(spark, root) if root else None
     root = folder.qualified() if folder else None
+    target = storage.HadoopPath(spark, new_root).qualified() if new_root else root
     # A provider that allows few requests keeps few tasks busy, so the whole cluster expands its files afterwards.
     expand_later = bool(expand and root and transport.concurrency)
     fetches_again = bool(root) and again is not None
@@ -116,14 +120,14 @@ def fetch_files(
     def expands(file: dict) -> bool:
         return expand and file["url"].endswith(".bz2")
 
-    def location_of(file: dict) -> str | None:
-        if not (root and name):
-            return root and storage.for_url(root, file["url"])
-        return storage.below(root, file[name].removesuffix(".bz2") if expands(file) else file[name])
+    def location_of(file: dict, base: str | None = target) -> str | None:
+        if not (base and name):
+            return base and storage.for_url(base, file["url"])
+        return storage.below(base, file[name].removesuffix(".bz2") if expands(file) else file[name])
 
     def look(file: dict) -> list[dict]:
-        size = storage.file_size(location_of(file))
-        return [] if size is None else [{"outcome": "skipped", "n_bytes": size, "location": location_of(file)}]
+        size = storage.file_size(location := location_of(file, root))
+        return [] if size is None else [{"outcome": "skipped", "n_bytes": size, "location": location}]
 
     def download(file: dict) -> dict:
         location = f"{location_of(file)}.bz2" if expands(file) and expand_later else location_of(file)
@@ -169,56 +173,87 @@ def fetch_files(
     return fetch_all(files.join(landed, key, "left_anti")).unionByName(landed)
 
 
-def content_of(file: dict) -> bytes | None:
-    """In a task, the bytes of a row that has either the ``content`` itself or its ``location``."""
-    return file["content"] if "content" in file else storage.read_bytes(file["location"])
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``location`` of the matching files anywhere below a folder, dealt to tasks by size. None is opened."""
+    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(str(folder))
+    return files.select(F.col("path").alias("location"))
 
 
-def described_by(files: DataFrame) -> list[str]:
-    """The columns of such a table other than those two."""
-    return [name for name in files.columns if name not in ("content", "location")]
+def served(tries: DataFrame, key: str, pick: Callable[[str], Column]) -> DataFrame:
+    """Per ``key``, the ``content`` of the successful try whose ``attempt`` an aggregate such as ``min`` picks.
 
+    The choice is made on the numbers of the tries alone, so that contents stay in the tasks that read them.
+    """
+    good = tries.where("status = 200 AND content IS NOT NULL")
+    choices = good.groupBy(key).agg(pick("attempt").alias("chosen"), F.count("*").alias("n")).where("n > 1")
+    good = look_up_few(good, materialize(choices.drop("n")), [key], "left")
+    return good.where("chosen IS NULL OR attempt = chosen").select(key, "content")
+
+
+def pieces_of(file: dict) -> Iterator[bytes]:
+    """In a task, the bytes of a row that has either the ``content`` itself or its ``location``, a few MB at a time.
+
+    They are expanded on the way if the row says that they are ``compressed``.
+    """
+    pieces = iter([file["content"] or b""]) if "content" in file else storage.read_pieces(file["location"])
+    return expand_pieces(pieces) if file.get("compressed") else pieces
 
-def with_content(files: DataFrame) -> DataFrame:
-    """Such a table with ``content``. Only the files that it names are opened, and nothing is listed."""
-    if "content" in files.columns:
-        return files
-    return per_file(files, described_by(files), "content binary", lambda file: [{"content": content_of(file)}])
 
+def content_of(file: dict) -> bytes:
+    """All ``pieces_of`` a file at once."""
+    return b"".join(pieces_of(file))
 
-def expand_files(files: DataFrame, compressed: Column) -> DataFrame:
-    """Expand the ``content`` of the ``compressed`` rows. A corrupt one gets null and an ``error``."""
 
-    def expand(file: dict):
+def open_file(file: dict) -> BinaryIO:
+    """The ``pieces_of`` a file as an object to read from front to back."""
+    return io.BufferedReader(_PieceReader(pieces_of(file)))
+
+
+class _PieceReader(io.RawIOBase):
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
         try:
-            yield {"content": expand_bz2(file["content"]) if file["_compressed"] else file["content"]}
-        except ValueError as error:
-            yield {"error": str(error)}
+            self._rest = self._rest or memoryview(next(self._pieces, b""))
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+        size = min(len(buffer), len(self._rest))
+        buffer[:size], self._rest = self._rest[:size], self._rest[size:]
+        return size
 
-    keep = [name for name in files.columns if name != "content"]
-    return per_file(files.withColumn("_compressed", compressed), keep, "content binary, error string", expand)
+
+def described_by(files: DataFrame) -> list[str]:
+    """The columns of a table of files other than those that ``pieces_of`` reads."""
+    return [name for name in files.columns if name not in ("content", "location", "compressed")]
 
 
 def extract_files(files: DataFrame, root: str, name: Column) -> DataFrame:
-    """Store each row's expanded ``content`` at its ``name`` below ``root``; a corrupt one stores nothing.
+    """Expand each row's ``content``, or the file at its ``location``, to its ``name`` below ``root``.
 
-    The log has ``ok``, ``n_bytes``, ``sha256``, ``location`` and ``error``. It is lazy: write it once.
+    The bytes are streamed and digested piece by piece, and a corrupt file stores nothing. The log has ``ok``,
+    ``n_bytes``, ``sha256``, ``location`` and ``error``. It is lazy: write it once.
     """
     root = storage.HadoopPath(files.sparkSession, root).qualified()
 
-    def extract(file: dict):
-        location = storage.below(root, file["_name"])
+    def extract(file: dict) -> list[dict]:
+        location, digest = storage.below(root, file["_name"]), hashlib.sha256()
+
+        def digested(piece: bytes) -> bytes:
+            digest.update(piece)
+            return piece
+
         try:
-            content = expand_bz2(file["content"])
-            _store(location, [content])
+            n_bytes = _store(location, map(digested, pieces_of(file | {"compressed": True})))
         except ValueError as error:
-            yield {"ok": False, "error": str(error)}
-            return
-        yield {"ok": True, "n_bytes": len(content), "sha256": hashlib.sha256(content).hexdigest(), "location": location}
+            return [{"ok": False, "error": str(error)}]
+        return [{"ok": True, "n_bytes": n_bytes, "sha256": digest.hexdigest(), "location": location}]
 
-    keep = [column for column in files.columns if column != "content"]
     added = "ok boolean, n_bytes bigint, sha256 string, location string, error string"
-    return per_file(files.withColumn("_name", name), keep, added, extract)
+    return per_file(files.withColumn("_name", name), described_by(files), added, extract)
 
 
 def bad_files(log: DataFrame, decoded: DataFrame, *keep: str) -> DataFrame:
@@ -227,7 +262,8 @@ def bad_files(log: DataFrame, decoded: DataFrame, *keep: str) -> DataFrame:
     def with_error(rows: DataFrame, problem: str) -> DataFrame:
         return rows.where("error IS NOT NULL").select(*keep, "url", F.lit(problem).alias("problem"), "error")
 
-    return with_error(log, "absent").unionByName(with_error(decoded, "unreadable"))
+    faults = decoded.where("error IS NOT NULL").groupBy(*keep, "url").agg(F.min("error").alias("error"))
+    return with_error(log, "absent").unionByName(with_error(faults, "unreadable"))
 
 
 def unreadable(report: DataFrame | None) -> DataFrame | None:

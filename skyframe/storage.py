@@ -138,7 +138,7 @@ def read_bytes(location: str, offset: int = 0, length: int | None = None) -> byt
 
 
 @contextmanager
-def _appearing_whole(location: str) -> Iterator[pa.NativeFile]:
+def appearing_whole(location: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename at the end, so that nobody sees half a file."""
     filesystem, path = resolve(location)
     folder = posixpath.dirname(path)
@@ -156,7 +156,7 @@ def _appearing_whole(location: str) -> Iterator[pa.NativeFile]:
 
 def write_bytes(location: str, content: bytes) -> None:
     """Write a file that appears whole or not at all. A repeated task may safely write it again."""
-    with _appearing_whole(location) as file:
+    with appearing_whole(location) as file:
         file.write(content)
 
 
@@ -170,7 +170,7 @@ def read_pieces(location: str) -> Iterator[bytes]:
 
 def write_pieces(location: str, pieces: Iterable[bytes]) -> int:
     """``write_bytes`` for content that arrives in pieces; returns its length."""
-    with _appearing_whole(location) as file:
+    with appearing_whole(location) as file:
         return sum(map(file.write, pieces))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from skyframe import storage
 from skyframe.functions import times
 from skyframe.operators import meter_requests, meters
-from skyframe.operators.relational import spread
 from skyframe.plans.meter_archives import by_period_and_month
 from skyframe.plans.summaries import Summary
 from skyframe.presets import DEFAULT_OWNER
@@ -48,7 +47,7 @@ def archive_replies(
     archive = Archive(replies.sparkSession, root, LIVE_READINGS_BY_DAY if by_day else LIVE_READINGS)
 
     def store(batch: DataFrame) -> None:
-        records = meter_requests.reading_records(spread(batch))
+        records = meter_requests.reading_records(batch)
         owned = meters.dated(meters.of_owner(records, systems.dropna(subset=["ss_id"]), owner))
         with scratch(archive.spark) as keep:
             owned = keep(owned.withColumn("day", F.col("datetime_gmt").cast("date")).select(archive.schema.names))
