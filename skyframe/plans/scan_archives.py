@@ -155,7 +155,7 @@ def _with_reasons(groups: dict[str, DataFrame]) -> DataFrame:
 
 
 def store_attributes(products: DataFrame, new: DataFrame, store: Archive) -> None:
-    """Add the attributes that ``store`` lacks of each ``product_id`` in ``new``, under its ``partition_month`` there."""
+    """Add the attributes that ``store`` lacks of each ``product_id`` in ``new``, under its ``partition_month``."""
     wanted = new.select("product_id", "partition_month").distinct()
     store = store.around(wanted)
     lacking = not_matching(wanted, store.read(), ["product_id"])

@@ -10,18 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.functions import times
-from skyframe.operators import catalogue, imagery
+from skyframe.operators import imagery
 from skyframe.operators.catalogue import SCAN
-from skyframe.operators.relational import look_up
-from skyframe.plans import compaction, image_stores, scan_archives
+from skyframe.plans import compaction, image_stores, scan_archives, scan_ingest
 from skyframe.presets import QUALITY_REGION, Box
 from skyframe.sources import packed_scans
 from skyframe.sources.archive import Archive
-from skyframe.sources.reports import Reports
 from skyframe.sources.tables import Tables
 from skyframe.sources.transports import RecordedTransport
 from skyframe.streaming import scans as scan_streams
-from skyframe.workspace import materialize, new_folder
+from skyframe.workspace import new_folder
 
 
 def sat_monthly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +68,12 @@ def native_scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def native_scan_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scan file as last served: calibrated lines with their coordinates, attributes and catalogued scan."""
+    """Every scan file as first served: calibrated lines with their coordinates, their header and their collection."""
     tables = Tables(spark, data_dir)
-    served = tables["scan_files"].where("status = 200 AND content IS NOT NULL").groupBy("product_id")
-    lines = materialize(packed_scans.decode(served.agg(F.max_by("content", "attempt").alias("content"))))
-    bad_files = lines.where("error IS NOT NULL").select("product_id", "error")
-    Reports(spark, new_folder(spark, "scan-files")).write("bad_files", bad_files)
-    scans = catalogue.with_scan_time(tables["sat_products"]).select("product_id", *SCAN).distinct()
-    return look_up(lines.where("error IS NULL").drop("error", "acq_time"), scans, ["product_id"], "left")
+    files, root = scan_ingest.first_served(tables["scan_files"]), new_folder(spark, "scan-files")
+    lines = scan_ingest.ingest_scans(files, tables["sat_products"], root).archive.read()
+    header = "platform_name", "sensing_start", "sensing_end", "sub_lon"
+    return lines.select(*imagery.LINE, *SCAN, *header, "y", "x_first", "x_step", "pixels")
 
 
 def scan_store_append(spark: SparkSession, data_dir: str, prompt_minutes: int = 5) -> DataFrame:

@@ -214,9 +214,9 @@ def read_lines(headers: DataFrame, variables: Sequence[str] = FILE_CHANNELS, blo
     )
 
 
-def decode(files: DataFrame, variables: Sequence[str] = FILE_CHANNELS) -> DataFrame:
+def decode(files: DataFrame, variables: Sequence[str] | None = None) -> DataFrame:
     """``read_lines`` of each ``product_id`` and ``location``. Every bad file has a row with an ``error``."""
-    headers = read_headers(files)
+    headers, variables = read_headers(files), FILE_CHANNELS if variables is None else variables
     return union_all([read_lines(headers, variables), headers.where("error IS NOT NULL").select("product_id", "error")])
 
 

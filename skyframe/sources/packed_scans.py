@@ -34,9 +34,9 @@ _UNPACKED = f"""
 def decode(files: DataFrame, variables: Sequence[str] | None = None) -> DataFrame:
     """The calibrated lines of files given by ``content`` or ``location``, of some variables or all.
 
-    Lines have the files' other columns, those of ``sat_lines``, and the header's ``platform_name``, ``sub_lon``,
-    ``sensing_start`` and ``sensing_end``. A line sent twice counts as last sent, and pixels with count 0 or of bad
-    quality are null. A bad file gives one row, with an ``error``.
+    Lines have the files' other columns, those of ``sat_lines``, their channel's ``slope`` and ``offset``, and the
+    header's ``platform_name``, ``sub_lon``, ``sensing_start`` and ``sensing_end``. A line sent twice counts as last
+    sent, and pixels with count 0 or of bad quality are null. A bad file gives one row, with an ``error``.
     """
 
     def unpack(file: dict) -> list[dict]:
@@ -46,14 +46,15 @@ def decode(files: DataFrame, variables: Sequence[str] | None = None) -> DataFram
             return [{"error": str(error)}]
         return [line for line in lines.values() if variables is None or line["variable"] in variables]
 
-    keep = described_by(files)
+    # Names are dealt over the cluster, while contents stay in the tasks that read them.
+    keep, files = described_by(files), files if "content" in files.columns else spread(files)
     calibrated = F.transform("counts", lambda count: F.when(count > 0, F.col("offset") + F.col("slope") * count))
-    return per_file(spread(files), keep, _UNPACKED, unpack).select(
+    return per_file(files, keep, _UNPACKED, unpack).select(
         *keep,
         *("variable", "y_idx", F.expr("y_first + y_idx * y_step AS y"), "x_first", "x_step"),
         F.lit(None).cast("timestamp_ntz").alias("acq_time"),
         calibrated.cast("array<float>").alias("pixels"),
-        *("platform_name", "sub_lon"),
+        *("slope", "offset", "platform_name", "sub_lon"),
         *(times.from_micros(bound).alias(f"sensing_{bound}") for bound in ("start", "end")),
         "error",
     )

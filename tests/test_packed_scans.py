@@ -3,9 +3,12 @@
 import io
 import struct
 import zlib
+from fractions import Fraction
 
 import numpy as np
 
+from skyframe import storage
+from skyframe.plans import scan_archives, scan_ingest
 from skyframe.queries.satellite import archives
 from skyframe.sources import packed_scans
 from tests.support import assert_same_rows, at, read_rows, shared_rows
@@ -37,7 +40,8 @@ def served(data_dir: str) -> list[dict]:
 
 
 def test_ingested_lines_equal_the_files(spark, sample_dir):
-    files = {row["product_id"]: row["content"] for row in served(sample_dir)}
+    files = {row["product_id"]: row["content"] for row in reversed(served(sample_dir)) if row["attempt"] <= 6}
+    collections = {row["product_id"]: row["collection_id"] for row in read_rows(sample_dir, "sat_products")}
     expected = [(i, *key, *line) for i, content in files.items() for key, line in plain_lines(content).items()]
     lines = archives.native_scan_ingest(spark, sample_dir).toArrow()
     assert expected
@@ -46,6 +50,43 @@ def test_ingested_lines_equal_the_files(spark, sample_dir):
         platform, _, end, sub_lon = struct.unpack(">16sqqd", files[line["product_id"]][8:48])
         assert (line["platform_name"], line["sub_lon"]) == (platform.decode().rstrip(), sub_lon)
         assert np.datetime64(line["sensing_end"]) == np.datetime64(end, "us")
+        assert np.datetime64(line["scan_time"]) == np.datetime64(round(Fraction(end, 300_000_000)) * 300, "s")
+        assert line["collection_id"] == collections.get(line["product_id"])
+
+
+def two_channels(end_micros: int = 0) -> bytes:
+    """A scan file made up for the test, with one pixel of count 1023 in each of two channels."""
+    body = struct.pack(">8s16sqqdHI", b"GEOSCAN1", b"A".ljust(16), 0, end_micros, 9.5, 2, 2)
+    body += b"".join(struct.pack(">8s6d", name.ljust(8), 2, 1, 5, 3, 0, -3) for name in (b"HRV", b"VIS006"))
+    body += b"".join(struct.pack(">BBHH", channel, 0, 0, 1) + bytes([0xFF, 0xC0]) for channel in (0, 1))
+    return body + struct.pack(">I", zlib.crc32(body))
+
+
+def test_the_first_content_counts_and_bad_files_stop_no_others(spark, table, tmp_path):
+    good, page = two_channels(450_000_000), b"<html>made-up error page"
+    answers = [(1, 1, 503, good), (1, 2, 200, good), (1, 3, 200, page), (2, 1, 200, page), (2, 2, 200, good)]
+    answers += [(3, 1, 200, None), (3, 7, 200, good), (4, 6, 200, good)]
+    tries = table("scan_files", *(dict(zip(("product_id", "attempt", "status", "content"), row)) for row in answers))
+    listed = {"product_id": 1, "collection_id": 7, "sensing_end": at("2024-03-05"), "attrs": {"platform_name": "B"}}
+    products = table("sat_products", listed, listed)
+    for _ in range(2):
+        output = scan_ingest.ingest_scans(scan_ingest.first_served(tries), products, tmp_path)
+    lines = output.archive.read().select("product_id", "collection_id", "scan_time", "slope", "pixels")
+    assert_same_rows(lines, [(*ids, at("1970-01-01 00:10"), 2.0, [2047.0]) for ids in [(1, 7), (4, None)] * 2])
+    assert_same_rows(output.reports["bad_files"].drop("error"), [(2, "undecodable"), (3, "no_content")])
+    attributes = scan_archives.scan_attributes(spark, tmp_path).read().where("attr_key = 'platform_name'")
+    assert_same_rows(attributes.select("product_id", "attr_value"), [(1, "B")])
+
+
+def test_a_folder_is_loaded_one_channel_group_at_a_time(table, tmp_path):
+    for name in ("listed.nat", "unlisted.nat", "other.txt"):
+        storage.write_bytes(f"{tmp_path}/files/{name}", two_channels())
+    products = table("sat_products", {"product_id": 1, "collection_id": 7, "entries": ["listed.nat"]})
+    files, expected = scan_ingest.files_in(tmp_path / "files", products), []
+    for group, variable in {"hrv": "HRV", "nonhrv": "VIS006"}.items():
+        archive = scan_ingest.ingest_scans(files, products, tmp_path / "root", channel_group=group).archive
+        expected += [(7, variable), (None, variable)]
+        assert_same_rows(archive.read().select("collection_id", "variable"), expected)
 
 
 def test_only_scans_without_lines_are_fetched(spark, sample_dir):
