@@ -11,8 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyframe import presets
-from skyframe.functions.times import as_utc
+from skyframe.functions.times import as_utc, time_literal
 from skyframe.operators import imagery
+from skyframe.operators.regridding import RegularGrid
+from skyframe.operators.relational import only
 from skyframe.plans import (
     downloads,
     exports,
@@ -20,15 +22,18 @@ from skyframe.plans import (
     image_stores,
     meter_archives,
     meter_publishing,
+    regridded_runs,
     run_archives,
+    run_stores,
     scan_archives,
+    scan_ingest,
 )
 from skyframe.queries.registry import all_queries
 from skyframe.session import build_session
 from skyframe.sources import landing, native_scans, packed_scans
 from skyframe.sources.archive import Archive
 from skyframe.sources.grib2 import decode_grib2
-from skyframe.sources.grid_files import decode_json_lines
+from skyframe.sources.grid_files import decode_json_lines, read_folder
 from skyframe.sources.meter_api import MeterApi
 from skyframe.sources.reports import Reports
 from skyframe.sources.tables import Tables
@@ -51,6 +56,16 @@ def _now() -> dt.datetime:
     return as_utc(dt.datetime.now(dt.timezone.utc))
 
 
+def _chunks(text: str) -> presets.RunChunks:
+    limits = (limit.split("=") for limit in text.split(","))
+    return presets.RunChunks(**{axis: None if most == "all" else int(most) for axis, most in limits})
+
+
+def _grid(text: str) -> RegularGrid:
+    latitude, longitude, step, n_latitudes, n_longitudes = text.split(",")
+    return RegularGrid(float(latitude), float(longitude), float(step), int(n_latitudes), int(n_longitudes))
+
+
 _OPTIONS = {
     "--tables": {"required": True, "help": "folder of input tables"},
     "--root": {"required": True, "help": "where to write, on any store that Spark can reach"},
@@ -77,7 +92,15 @@ _OPTIONS = {
     "--base-url": {"help": "where to fetch from, such as a mirror"},
     "--concurrency": {"type": int, "default": HttpTransport.concurrency, "help": "most requests at once"},
     "--format": {"choices": list(_DECODERS), "default": "grib2", "help": "of the provider's grid files"},
-    "--publish-to": {"help": "root of the shared store"},
+    "--publish-to": {"help": "root of the area's shared store"},
+    "--remove-landed": {"action": "store_true", "help": "remove the files that this call lands once they are stored"},
+    "--chunks": {"type": _chunks, "default": presets.RunChunks(), "metavar": "AXIS=N,...", "help": "of ICON stores"},
+    "--grid": {"type": _grid, "default": RegularGrid(), "help": "LAT,LON,STEP,ROWS,COLUMNS; default the world"},
+    "--max-km": {"type": float, "default": presets.REGRID_MAX_KM, "help": "how far a grid point's cell may be"},
+    "--sites": {"required": True, "help": "Parquet table of site_id, latitude and longitude"},
+    "--folder": {"required": True, "help": "where the files are"},
+    "--on-error": {"choices": ["skip", "fail"], "default": "skip", "help": "what a bad file does"},
+    "--only-group": {"choices": ["nonhrv", "hrv"], "help": "default all channels"},
     "--name": {"required": True, "help": "as listed in the README"},
 }
 
@@ -145,6 +168,14 @@ def scans(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(reports, reports["bad_files"])
 
 
+def scans_ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Decode a folder of scan files into calibrated lines."""
+    products, decoder = Tables(spark, args.tables)["sat_products"], _SCAN_DECODERS[args.scan_format]
+    files = scan_ingest.files_in(args.folder, products)
+    reports = scan_ingest.ingest_scans(files, products, args.root, decoder, args.only_group).reports
+    return _show(reports, reports["bad_files"])
+
+
 def scans_validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Report the missing pixels of stored satellite months."""
     scan_archives.validate_scan_archive(spark, args.source, collections=args.collection, months=args.month).show()
@@ -161,16 +192,24 @@ def scans_export(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def icon(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Download, combine and publish a day's ICON runs, each as a Zarr store."""
+    """Download, combine and publish a day's ICON runs, each as a zipped Zarr cube."""
     requests = run_archives.icon_requests(spark, args.area, args.date, args.run, args.base_url or presets.ICON_URL)
     transport, decoder = HttpTransport(args.concurrency), _DECODERS[args.format]
-    settings = args.root, args.publish_to, decoder
-    reports = run_archives.build_icon_archives(requests, transport, *settings, publish_cubes=True).reports
+    settings = args.root, args.publish_to, decoder, not args.remove_landed
+    reports = run_archives.build_icon_archives(requests, transport, *settings, folder=None, chunks=args.chunks).reports
     unpublished = [reports["published"].where("outcome = 'failed'")] if args.publish_to else []
     unstored = reports["runs"].where("status NOT IN ('stored', 'not_yet_available')")
     return _show(reports, unstored, landing.unreadable(reports["bad_files"]), *unpublished)
 
 
+def icon_regrid(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Move a day's stored global ICON runs onto a regular grid."""
+    starts = [time_literal(dt.datetime.combine(args.date, dt.time(hour))) for hour in args.run]
+    blocks = only(Archive(spark, args.source, run_archives.ICON_RUNS).read(), init_time=starts)
+    reports = regridded_runs.regrid_runs(blocks, args.root, args.grid, args.max_km).reports
+    return _show(reports, reports["runs"].where("n_points = 0")) or int(reports["runs"].isEmpty())
+
+
 def gfs(spark: SparkSession, args: argparse.Namespace) -> int:
     """Download and combine a day's GFS runs."""
     requests = run_archives.gfs_requests(spark, args.date, args.run, args.base_url or presets.GFS_URL)
@@ -181,7 +220,28 @@ def gfs(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def runs_export(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export stored ICON or GFS runs as Zarr stores."""
-    exports.export_runs(Archive(spark, args.source, _RUN_LAYOUTS[args.model]).read(), args.root).show(truncate=60)
+    blocks = Archive(spark, args.source, _RUN_LAYOUTS[args.model]).read()
+    exports.export_runs(blocks, args.root, chunks=args.chunks).show(truncate=60)
+    return 0
+
+
+def site_series(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Read the forecasts at some sites out of all run stores below --source, and store them as Parquet."""
+    series = run_stores.site_series(run_stores.list_stores(spark, args.source), spark.read.parquet(args.sites))
+    series.write.parquet(args.root)
+    return 0
+
+
+def grids_ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Decode a folder of grid files, message by message."""
+    files = read_folder(spark, args.folder)
+    reports = run_archives.ingest_grids(files, args.root, _DECODERS[args.format], args.on_error).reports
+    return _show(reports, reports["skipped"])
+
+
+def forecast_runs(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Archive decoded forecasts by run, each delivery replacing the earlier ones."""
+    forecast_archives.write_deliveries(Tables(spark, args.tables)["nwp_fields"], args.root).summary().show(truncate=60)
     return 0
 
 
@@ -229,11 +289,16 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int], str] = {
     meter_fetch: "--root --start --end --owner --period --base-url --concurrency",
     scans: """--tables --root --channel-group --collection --month --validate --crop --grid-coordinates
         --base-url --concurrency --scan-format""",
+    scans_ingest: "--tables --folder --root --scan-format --only-group",
     scans_validate: "--source --collection --month",
     scans_export: "--source --root --collection --month",
-    icon: "--root --area --date --run --publish-to --base-url --concurrency --format",
+    icon: "--root --area --date --run --publish-to --chunks --remove-landed --base-url --concurrency --format",
+    icon_regrid: "--source --root --date --run --grid --max-km",
     gfs: "--root --date --run --base-url --concurrency --format",
-    runs_export: "--source --root --model",
+    runs_export: "--source --root --model --chunks",
+    site_series: "--source --sites --root",
+    grids_ingest: "--folder --root --format --on-error",
+    forecast_runs: "--tables --root",
     forecast_months: "--tables --root --dataset --month",
     ensemble_months: "--tables --root --dataset --month",
     forecasts_export: "--tables --root",

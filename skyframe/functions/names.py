@@ -71,14 +71,25 @@ def meter_year_name(month: Column | str, period_mins: Column | str) -> Column:
     return F.format_string("%s_%dmin.parquet", format_day(month, "yyyy/yyyy"), period_mins)
 
 
+def dated_run_path(init_time: Column | str) -> Column:
+    """Where a model's public store keeps a run, such as ``data/2024/3/5/20240305_06``."""
+    return F.format_string("data/%s_%02d", format_day(init_time, "y/M/d/yyyyMMdd"), F.hour(init_time))
+
+
+def source_folder(job: Column | str, base_url: Column | str) -> Column:
+    """A folder for one model's runs from one provider, such as ``icon_eu-3f2a...``, shared with no other."""
+    return F.concat_ws("-", job, F.substring(F.sha2(base_url, 256), 1, 16))
+
+
 def published_run_name(model: Column | str, init_time: Column | str) -> Column:
     """The public name of a model run, such as ``gfs/data/2024/3/5/20240305_06``."""
-    return F.format_string("%s/data/%s_%02d", model, format_day(init_time, "y/M/d/yyyyMMdd"), F.hour(init_time))
+    return F.format_string("%s/%s", model, dated_run_path(init_time))
 
 
 def run_store_name(model: Column | str, init_time: Column | str) -> Column:
-    """The Zarr store of a model run, such as ``gfs/202403050600.zarr``."""
-    return F.format_string("%s/%s.zarr", model, format_digits(init_time, 12))
+    """The Zarr store of a model run, such as ``gfs/202403050600.zarr``. Seconds are named only if it has any."""
+    digits = F.regexp_replace(format_digits(init_time, 21), r"(?<=\A\d{12})00\z", "")
+    return F.format_string("%s/%s.zarr", model, digits)
 
 
 def image_store_name(satellite: Column | str, channel_group: Column | str, month: Column | str) -> Column:

@@ -84,6 +84,23 @@ GFS_URL = "https://data.rda.ucar.edu/ds084.1"
 GFS_STEPS = tuple(range(0, 82, 3))
 
 ICON_URL = "https://opendata.dwd.de/weather/nwp"
+# How far from a point of the regular world grid its nearest cell may be.
+REGRID_MAX_KM = 20.0
+
+
+@dataclass(frozen=True)
+class RunChunks:
+    """The most steps, rows, columns, unstructured cells and levels in a chunk of an ICON store; ``None`` is all."""
+
+    step: int | None = 37
+    latitude: int | None = 326
+    longitude: int | None = 350
+    values: int | None = 122_500
+    level: int | None = None
+
+    def __post_init__(self):
+        if any(limit is not None and limit < 1 for limit in vars(self).values()):
+            raise ValueError("a chunk needs at least one element along each axis")
 
 
 @dataclass(frozen=True)

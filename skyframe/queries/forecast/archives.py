@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.operators import cubes
-from skyframe.plans import forecast_archives, run_archives
+from skyframe.operators.regridding import RegularGrid
+from skyframe.operators.relational import union_all
+from skyframe.plans import forecast_archives, regridded_runs, run_archives, run_stores
+from skyframe.presets import ICON_MODELS, REGRID_MAX_KM
 from skyframe.sources import grid_files, publishing
 from skyframe.sources.tables import Tables
 from skyframe.sources.transports import RecordedTransport
-from skyframe.workspace import new_folder
+from skyframe.workspace import materialize, new_folder
 
 
 def _icon_runs(tables: Tables, job: str) -> DataFrame:
@@ -30,6 +33,30 @@ def icon_global_run_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _icon_runs(Tables(spark, data_dir), "icon_global")
 
 
+def icon_cube_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of all published ICON cubes, after a pass that makes only first tries and after one that makes all."""
+    tables, passes = Tables(spark, data_dir), []
+    tries, root, public = tables["provider_files"], new_folder(spark, "icon"), new_folder(spark, "published")
+    for pass_no, seen in enumerate([tries.where("attempt = 1"), tries], 1):
+        run_archives.build_icon_archives(tables.requests(*ICON_MODELS), RecordedTransport(seen), root, public)
+        fields = run_stores.read_fields(run_stores.list_stores(spark, public))
+        passes.append(materialize(fields.withColumn("pass_no", F.lit(pass_no))))
+    path = F.regexp_extract("path", "/(.*)", 1).alias("path")
+    field = "variable", "step_hours", F.col("level").cast("int")
+    return union_all(passes).select("pass_no", "job", "base_url", path, *field, "init_time", "field_values")
+
+
+def icon_global_regrid(
+    spark: SparkSession, data_dir: str, grid: RegularGrid = RegularGrid(), max_km: float = REGRID_MAX_KM
+) -> DataFrame:
+    """Each requested global ICON run on a regular grid, whose points take the values of their nearest cell."""
+    tables = Tables(spark, data_dir)
+    requests, transport = tables.requests("icon_global"), RecordedTransport(tables["provider_files"])
+    blocks = run_archives.build_icon_archives(requests, transport, new_folder(spark, "icon")).archive.read()
+    output = regridded_runs.regrid_runs(blocks, new_folder(spark, "regridded"), grid, max_km)
+    return regridded_runs.read_regridded(output.archive)
+
+
 def gfs_run_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cube per requested GFS run, merged from its 28 step files."""
     tables = Tables(spark, data_dir)
@@ -64,6 +91,13 @@ def run_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return cubes.summarise_runs(archive.read())
 
 
+def run_archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each run's archive has had: its commit, its rows and steps, and whether it is current."""
+    archive = forecast_archives.write_deliveries(Tables(spark, data_dir)["nwp_fields"], new_folder(spark, "runs"))
+    versions = archive.read_history().groupBy(*cubes.RUN, "delivery", "commit_no", "current")
+    return versions.agg(F.count("*").alias("n_rows"), F.count_distinct("step_hours").alias("n_steps"))
+
+
 def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's public name, and the rows, cells and bytes of its published copy."""
     archive = forecast_archives.write_runs(Tables(spark, data_dir)["nwp_fields"], new_folder(spark, "runs"))

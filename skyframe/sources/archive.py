@@ -94,7 +94,7 @@ class Archive:
         return self._view(tuple(map(_glob_for, row)) for row in values.distinct().collect())
 
     def as_of(self, commit_no: int) -> Archive:
-        """A view, for reading, of what was stored just after a commit. Commits are numbered from 1."""
+        """A view for reading what was stored just after a commit, from 1 on, while the replaced folders are kept."""
         view = self._view(self._scope)
         view._last_visible = commit_no
         return view
@@ -124,7 +124,7 @@ class Archive:
 
     def unused_folders(self) -> list[Folder]:
         """The folders of replaced and unfinished writes."""
-        live = set(self.folders())
+        live = set(self.as_of(self._last_number()).folders())
         return [folder for folder in self._list() if folder not in live]
 
     def partitions(self, folders: Sequence[Folder] | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from skyframe.operators.regridding import RegularGrid
 from tests.support import read_rows, shared_rows
 
 # ---- Meter replies ----
@@ -235,8 +236,8 @@ def grid_ingest(folder: str) -> list[tuple]:
     ]
 
 
-def _icon_runs(folder: str, job: str) -> list[tuple]:
-    served, wanted, rows = _served(folder, min, 5), shared_rows("icon_files", folder), []
+def icon_runs(folder: str, job: str, last_attempt: int = 5) -> list[tuple]:
+    served, wanted, rows = _served(folder, min, last_attempt), shared_rows("icon_files", folder), []
     for request_id, init_time in _run_times(folder, job).items():
         landed = [file for file in wanted if file["request_id"] == request_id and served[file["url"]][1] is not None]
         dropped = {file["variable"] for file in landed if not _messages(served[file["url"]][1])}
@@ -263,11 +264,47 @@ def _icon_runs(folder: str, job: str) -> list[tuple]:
 
 
 def icon_europe_run_archive(folder: str) -> list[tuple]:
-    return _icon_runs(folder, "icon_eu")
+    return icon_runs(folder, "icon_eu")
 
 
 def icon_global_run_archive(folder: str) -> list[tuple]:
-    return _icon_runs(folder, "icon_global")
+    return icon_runs(folder, "icon_global")
+
+
+def great_circle_km(*degrees) -> np.ndarray:
+    """The distances between places given as latitude, longitude, latitude and longitude."""
+    lat1, lon1, lat2, lon2 = map(np.radians, degrees)
+    haversine = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    return 2 * 6371 * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+
+
+def nearest_on_grid(places: dict[int, tuple], grid: RegularGrid, max_km: float) -> list[tuple]:
+    """Row, column and nearest cell of every grid point that has one in reach."""
+    cells, (lats, lons) = np.array(sorted(places)), np.array([places[cell] for cell in sorted(places)], float).T
+    columns, found = np.round(grid.first_longitude + grid.step * np.arange(grid.n_longitudes), 2), []
+    for row in range(grid.n_latitudes):
+        latitude = round(grid.first_latitude + grid.step * row, 2)
+        near = (np.abs(lats) <= 90) & np.isfinite(lons) & (np.abs(lats - latitude) * 100 <= max_km + 1)
+        if near.any():
+            distances = great_circle_km(latitude, columns[:, None], lats[near], lons[near])
+            least = distances.min(axis=1)
+            winners = cells[near][np.argmax(distances <= least[:, None] + 1e-6, axis=1)]
+            found += [(row, column, int(winners[column])) for column in np.flatnonzero(least <= max_km).tolist()]
+    return found
+
+
+def icon_global_regrid(folder: str) -> list[tuple]:
+    rows, places, points = icon_global_run_archive(folder), defaultdict(dict), defaultdict(list)
+    for request_id, *_, cell, _, latitude, longitude, _ in rows:
+        places[request_id][cell] = latitude, longitude
+    for request_id, cells in places.items():
+        for *point, cell in nearest_on_grid(cells, RegularGrid(), 20):
+            points[request_id, cell].append(point)
+    return [
+        (*field, row, column, time, round(-90 + 0.15 * row, 2), round(-180 + 0.15 * column, 2), cell, value)
+        for *field, cell, time, _, _, value in rows
+        for row, column in points[field[0], cell]
+    ]
 
 
 def gfs_run_archive(folder: str) -> list[tuple]:

@@ -3,10 +3,10 @@
 import pytest
 
 from skyframe.cli import main
-from skyframe.plans import meter_archives, run_archives
+from skyframe.plans import meter_archives, regridded_runs, run_archives
 from skyframe.sources.archive import Archive
 from tests import grib2_messages as grib
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, at, rows_of
 
 
 def run(command: str) -> int:
@@ -44,6 +44,26 @@ def test_a_run_of_unreadable_files_fails(spark, tmp_path):
     assert run(f"gfs --root {tmp_path}/runs --date 2024-03-05 --run 06 --base-url {tmp_path.as_uri()}") == 1
 
 
+def test_a_stored_global_run_is_regridded_exported_and_read_at_a_site(spark, table, tmp_path):
+    shared = {"job": "icon_global", "request_id": 1, "init_time": at("2024-03-05 06:00"), "level": 0, "first_cell": 0}
+    blocks = [
+        {"kind": "time-invariant", "variable": "clat", "lats": [50.0, 51.0]},
+        {"kind": "time-invariant", "variable": "clon", "lons": [1.0, 1.0]},
+        {"kind": "single-level", "variable": "t", "step_hours": 0, "values": [7.0, 8.0]},
+    ]
+    layout, source = run_archives.ICON_RUNS, f"--source {tmp_path}/runs"
+    Archive(spark, tmp_path / "runs", layout).replace(table(layout.schema, *(shared | block for block in blocks)))
+    regrid = f"icon-regrid {source} --root {tmp_path}/grid --date 2024-03-05 --grid 50,0,0.5,4,4 --max-km 5"
+    assert (run(f"{regrid} --run 12"), run(f"{regrid} --run 6")) == (1, 0)
+    points = regridded_runs.read_regridded(Archive(spark, tmp_path / "grid", regridded_runs.REGRIDDED))
+    assert_same_rows(points.select("lat_idx", "lon_idx", "value"), [(0, 2, 7.0), (2, 2, 8.0)])
+
+    spark.sql("SELECT 1 AS site_id, 52 AS latitude, 0 AS longitude").write.parquet(f"{tmp_path}/sites")
+    assert run(f"runs-export {source} --root {tmp_path}/stores --model icon --chunks values=1,step=all") == 0
+    assert run(f"site-series --source {tmp_path}/stores --sites {tmp_path}/sites --root {tmp_path}/series") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/series").select("site_id", "value"), [(1, 8.0)])
+
+
 def test_any_query_by_name(spark, sample_dir, tmp_path):
     assert run(f"query --name partition_calendar --tables {sample_dir} --root {tmp_path}/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() > 0

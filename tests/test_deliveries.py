@@ -1,6 +1,7 @@
 """Deliveries of forecast runs are staged together and then replace each other in order."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyframe.plans import forecast_archives
 from skyframe.sources.archive import Archive
@@ -65,7 +66,7 @@ def test_a_late_old_delivery_and_an_empty_one_change_nothing(deliver, tmp_path):
 
 def test_a_failed_write_raises_and_keeps_the_old_archive(deliver, tmp_path):
     archive = deliver(FIRST)
-    broken = archive.read().selectExpr("* EXCEPT (delivery, value)", "2 AS delivery", "float(raise_error('no')) AS value")
+    broken = archive.read().withColumns({"delivery": F.lit(2), "value": F.raise_error("on purpose").cast("float")})
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         forecast_archives.write_deliveries(broken, tmp_path)
     assert contents(archive) == FIRST

@@ -1,15 +1,18 @@
 """Exported Zarr stores, opened by the letter of the specification, hold exactly the cubes."""
 
+import hashlib
 import json
 import math
+import zipfile
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import zstandard
+from pyspark.sql import functions as F
 
 from skyframe.operators import cubes
-from skyframe.plans import exports, image_stores, run_archives, scan_archives
+from skyframe.plans import exports, image_stores, run_archives, run_cubes, scan_archives
 from skyframe.presets import CHANNELS
 from skyframe.queries.partitions.exports import array_store_export, run_store_export
 from skyframe.sources import zarr_stores
@@ -28,6 +31,9 @@ def open_store(store: Path) -> dict[str, np.ndarray]:
         )
         dims = metadata[f"{name}/.zattrs"]["_ARRAY_DIMENSIONS"]
         assert [lengths.setdefault(dim, length) for dim, length in zip(dims, shape, strict=True)] == shape
+        if not shape:
+            arrays[name] = np.frombuffer(zstandard.decompress((store / name / "0").read_bytes()), dtype).reshape(())
+            continue
         padded = np.full(np.add(shape, chunks), fill or 0, dtype)
         for file in (store / name).glob("[0-9]*"):
             place = tuple(
@@ -151,9 +157,11 @@ def test_run_stores_on_regular_and_unstructured_grids(table, tmp_path):
         {**coordinates, "variable": "clat", "lats": [10.1, 20.2]},
         {**coordinates, "variable": "clon", "lons": [30.3, 40.4]},
     )
-    log = exports.publish_runs(blocks, tmp_path / "public", tmp_path / "failed")
+    log = run_cubes.publish_cubes(blocks, tmp_path / "public", tmp_path / "failed", F.col("job"))
     assert [row.outcome for row in log.collect()] == ["published"] * 2
-    paths = [tmp_path / f"public/{job}/data/2024/3/5/20240305_06.zarr" for job in ("icon_eu", "icon_global")]
+    paths = [tmp_path / job for job in ("icon_eu", "icon_global")]
+    for path in paths:
+        zipfile.ZipFile(tmp_path / f"public/{path.name}/data/2024/3/5/20240305_06.zarr.zip").extractall(path)
     europe, world = map(open_store, paths)
     assert dims_of(paths[0], "t_surface") == ["step", "latitude", "longitude"]
     assert dims_of(paths[0], "t") == ["step", "isobaricInhPa", "latitude", "longitude"]
@@ -182,7 +190,8 @@ def test_every_field_of_any_request_is_exported(spark, awkward_dir):
     newest, expected = {}, Counter()
     for (request_id, *field), count in sorted(n_values.items()):
         request = requests[request_id]
-        newest[f"{request['job']}/{request['start_at']:%Y%m%d%H%M}.zarr", *field] = count
+        source = hashlib.sha256(request["base_url"].encode()).hexdigest()[:16]
+        newest[f"{request['job']}-{source}/{request['start_at']:%Y%m%d%H%M}.zarr", *field] = count
     for (store, *_), count in newest.items():
         expected[store] += count
     exported = run_store_export(spark, awkward_dir).where("size(dims) > 1").groupBy("store").sum("n_values")

@@ -8,10 +8,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skyframe import storage
 from skyframe.operators import manifests
-from skyframe.plans import forecast_archives, run_archives
+from skyframe.plans import forecast_archives, run_archives, run_stores
 from skyframe.queries.forecast import archives, fields
 from skyframe.sources import grid_files, publishing
 from skyframe.sources.transports import RecordedTransport
@@ -65,8 +66,27 @@ def test_icon_runs_are_reported_replaced_and_published(spark, table, provider, t
     output = run_archives.build_icon_archives(requests, provider({url[0, "a", 1]: grid_file(2.5)}), root, public)
     stored = run_archives.read_icon_runs(output.archive).select("variable", "step_hours", "latitude", "value")
     assert_same_rows(stored, [("a", 0, 1.5, 1.5), ("a", 1, 1.5, 2.5)])
-    published = publishing.read_published(spark, str(public), "variable string, step_hours int").where("variable = 'a'")
-    assert_same_rows(published, [("a", step, "icon_global/data/2024/3/5/20240305_00") for step in (0, 1)])
+    published = run_stores.read_fields(run_stores.list_stores(spark, public))
+    assert_same_rows(published.select("variable", "step_hours", "field_values"), [("a", 0, [1.5]), ("a", 1, [2.5])])
+    assert len(list(public.glob("icon_global-*/data/2024/3/5/20240305_00.zarr.zip"))) == 1
+
+
+def test_only_the_files_that_a_call_lands_itself_are_removed(table, provider, tmp_path):
+    shared = {"job": "icon_eu", "base_url": "https://made.up", "folder": "", "steps": [0, 1], "variables": ["a"]}
+    requests = table("build_requests", {"request_id": 1, "start_at": at("2024-03-05"), **shared})
+    url = dict(manifests.icon_manifest(requests).select("step_hours", "url").collect())
+    run_archives.build_icon_archives(requests, provider({url[0]: grid_file(1)}), tmp_path)
+    landed = set((tmp_path / "_landed").rglob("*"))
+    output = run_archives.build_icon_archives(requests, provider({url[1]: grid_file(2)}), tmp_path, keep_landed=False)
+    assert_same_rows(run_archives.read_icon_runs(output.archive).select("step_hours", "value"), [(0, 1.0), (1, 2.0)])
+    assert set((tmp_path / "_landed").rglob("*")) == landed
+
+
+def test_a_run_without_files_publishes_nothing(spark, provider, tmp_path):
+    requests = run_archives.icon_requests(spark, "eu", DAY, [6]).withColumn("steps", F.lit([0]))
+    reports = run_archives.build_icon_archives(requests, provider({}), tmp_path / "runs", tmp_path / "public").reports
+    assert reports["runs"].first().status == "not_yet_available"
+    assert reports["published"].isEmpty() and not (tmp_path / "public").exists()
 
 
 def test_a_gfs_run_with_conflicting_values_is_reported_and_not_stored(spark, provider, tmp_path):

@@ -43,7 +43,8 @@ def test_only_new_changed_and_partly_seen_files_are_offered(spark, land, tmp_pat
             return new.count()
 
     march = land("the first", MARCH)
-    assert [unseen(rows) for rows in (march.where("date > 'a'"), march.where("date < 'a'"), march, march)] == [1, 1, 2, 0]
+    halves = march.where("date > 'a'"), march.where("date < 'a'")
+    assert [unseen(rows) for rows in (*halves, march, march)] == [1, 1, 2, 0]
     both = land("the second", FEBRUARY)
     with pytest.raises(RuntimeError), Ledger(spark, tmp_path / "ledger").unseen(both):
         raise RuntimeError("stopped on purpose")

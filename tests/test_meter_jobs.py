@@ -65,7 +65,8 @@ def test_the_open_month_waits_and_a_rerun_skips_what_it_has_seen(readings, syste
 
 
 def test_a_backfill_skips_the_stored_months_in_the_scan(spark, readings, tmp_path, write_plans):
-    days = "2024-01-01 11:59:59", "2024-01-01 12:00:00", "2024-01-09 00:00:00", "2024-02-01T11:00:00", "2024-02-01 12:00:00"
+    days = "2024-01-01 11:59:59", "2024-01-01 12:00:00", "2024-01-09 00:00:00"
+    days += "2024-02-01T11:00:00", "2024-02-01 12:00:00"
     readings(*((1, day, 2.0) for day in days)).write.parquet(f"{tmp_path}/in")
     meter_archives.backfill_months(meters.dated(readings((1, "2024-01-20 00:00:00", 1.0))), tmp_path / "months")
     output = meter_archives.backfill_months(meters.dated(spark.read.parquet(f"{tmp_path}/in")), tmp_path / "months")

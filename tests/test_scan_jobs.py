@@ -79,8 +79,10 @@ def test_no_task_reads_the_third_of_the_lines_that_are_copies_of_one(
         overriding(spark, "spark.sql.shuffle.partitions", "16"),
         shuffle_reads(spark, tmp_path / "log") as reads,
     ):
-        monthly = job == "monthly"
-        archive = scan_archives.build_scan_archive(*inputs).archive if monthly else scan_archives.append_scans(*inputs, 1)
+        if job == "monthly":
+            archive = scan_archives.build_scan_archive(*inputs).archive
+        else:
+            archive = scan_archives.append_scans(*inputs, batch_no=1)
     assert archive.read().count() == imagery.distinct_lines(archive.read()).count() == 6000
     assert max(read.n_rows for read in reads) < 1500
     assert sum(read.n_rows for read in reads) < (7000 if plan_is_broadcast else 13_000)
