@@ -106,9 +106,10 @@ class Keyed:
         )
         totals = F.sum("n_bytes").alias("n_bytes"), F.bool_or("repeats").alias("repeats")
         summary = materialize(per_id.groupBy(F.when(F.col("shared"), F.col("id")).alias("id")).agg(*totals))
-        n_bytes, ids_repeat = summary.agg(*totals).first()
+        n_bytes, ids_repeat, n_shared = summary.agg(*totals, F.count("id")).first()
         key = unused_name()
-        marked = attach(documents, summary.where("id IS NOT NULL").select("id", F.lit(True).alias(key)), id=doc_id)
+        shared = summary.where("id IS NOT NULL").select("id", F.lit(True).alias(key))
+        marked = attach(documents, shared, id=doc_id) if n_shared else documents.withColumn(key, F.lit(False))
         value = F.when(F.col(key) | doc_id.isNull(), F.xxhash64(doc_id, "text")).otherwise(doc_id)
         return cls(marked.withColumn(key, value), key, n_bytes or 0, bool(ids_repeat))
 

@@ -23,6 +23,7 @@ from skyframe.llm import arrays, exchange
 from skyframe.llm.exchange import Bucket, Exchange, Mail
 from skyframe.llm.rows import Keyed, add_computed, text
 from skyframe.llm.words import SECOND_BASE, Words, slices
+from skyframe.operators.relational import never_broadcast
 
 _INTERVALS = "array<struct<start: bigint, end: bigint>>"
 _LAST_ID = np.iinfo(np.int64).max
@@ -49,7 +50,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     keyed = Keyed.of(documents)
     repeats = Exchange.send(keyed.texts(), keyed.n_bytes, partial(_hash_windows, window=window)).forward(_find_repeats)
     intervals = repeats.receive(partial(_merge, window=window), f"key bigint, removed {_INTERVALS}")
-    marked = keyed.attach(exchange.finish(intervals))
+    # The intervals grow with the corpus, so they meet the texts in a shuffle at every size, once the others are freed.
+    marked = keyed.attach(never_broadcast(exchange.finish(intervals)))
     marked = marked.withColumn("removed", F.coalesce("removed", F.array().cast(_INTERVALS)))
     return add_computed(marked, "n_words bigint, n_removed bigint, kept_text string", _cut, text(), F.col("removed"))
 

@@ -1,11 +1,14 @@
 """Substring deduplication against a plain scan with a set of seen windows."""
 
 import random
+import re
 
 import numpy as np
+import pytest
 
 from skyframe.llm import substrings
 from skyframe.llm.substrings import remove_repeated_passages
+from skyframe.session import overriding
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, words_of
 
 
@@ -61,3 +64,11 @@ def test_a_hot_window_streams_through_its_bucket(monkeypatch):
 def test_words_whose_halves_cancel_under_a_plain_xor_stay_apart(documents):
     result = by_id(remove_repeated_passages(documents(["4wsjlbca997999zz " * 20, "dac8ctybwpppsoko " * 20])))
     assert [row["n_removed"] for row in result] == [0, 0]
+
+
+@pytest.mark.parametrize("threshold", ["-1", "1g"])
+def test_texts_are_shuffled_once_whatever_could_be_broadcast(spark, documents, capsys, threshold):
+    with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        remove_repeated_passages(documents([prose(1, 30)] * 2)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) == 1
