@@ -1,20 +1,26 @@
 """Finding and redacting personal data by bootstrapping, with built-in Spark functions only.
 
-Validated emails, IP addresses, card and phone numbers and assigned secrets are the seeds. Every other token with a
-digit is a candidate. Seeds and candidates are linked to their lexical patterns: the words before and after them, and
-their own prefix and length. On that graph, a pattern scores the mean confidence of its distinct instances, and an
-instance the chance that at least one of its trusted patterns is right. Each pass can so trust new patterns, which
+Validated emails, IP addresses, card and phone numbers and assigned secrets are the seeds. Every other token that is
+not a plain word is a candidate. Seeds and candidates are linked to their lexical patterns: the words before and after
+them, and their own prefix and length. On that graph, a pattern scores the mean confidence of all that it matches, and
+an instance the chance that at least one of its trusted patterns is right. Each pass can so trust new patterns, which
 find identifiers that no regular expression describes.
+
+Two rules protect ordinary text. Every place in the corpus where a pattern's context holds a plain word counts against
+it, so a common word never becomes a cue. And a candidate is marked only where its own context or shape is trusted.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.llm import spans
 from skyframe.llm.rows import attach, text, unused_name
-from skyframe.operators.relational import look_up, matching
+from skyframe.operators.relational import computed_once, local_table, look_up, look_up_few, matching, not_matching
 from skyframe.workspace import materialize, scratch
 
 # The patterns never backtrack into a run or start inside one. That changes no match, but spares long runs from
@@ -28,16 +34,24 @@ SEED_PATTERNS = {
 DISCOVERED = "identifier"
 KINDS = [*SEED_PATTERNS, DISCOVERED]
 
-_CANDIDATE = r"(?<![\w.+/@-])[A-Za-z_.+/@-]*+[0-9][\w.+/@-]*(?<=[A-Za-z0-9])"
-_SHORTEST_CANDIDATE = 6
+# A token is a plain word unless it has one of these characters.
+_UNUSUAL, _IN_TOKEN = "[0-9@_]", r"[\p{L}\w.+/@-]"
+_TOKEN = rf"(?<!{_IN_TOKEN}){_IN_TOKEN}+(?<=[\p{{L}}0-9])"
+_CANDIDATE = rf"(?<!{_IN_TOKEN})[\p{{L}}.+/-]*+{_UNUSUAL}{_IN_TOKEN}*(?<=[\p{{L}}0-9])"
+_SHORTEST_SECRET = 6
 _SECRET_CUE = r"""(?i)(password|passwd|secret|token|api[ _-]?key)["']? ?[=:] ?["']?\z"""
 _GAP = r"[^\p{L}\p{N}\n]{1,5}"
+# No context holds a digit, so this sets the patterns of a token's own shape apart.
+_SHAPE = "0"
+_SHARES = 32
+# So few contexts are first sought as plain strings, which spares most texts from being cut into words.
+_FEW_CONTEXTS = 100
 
 
 def find(
     documents: DataFrame,
     known: DataFrame | None = None,
-    passes: int = 3,
+    passes: int | None = None,
     min_confidence: float = 0.7,
     min_support: int = 3,
 ) -> DataFrame:
@@ -45,12 +59,12 @@ def find(
 
     Spans are ordered by start and then as in ``KINDS``; those of different seed kinds may overlap. An IP address
     has parts up to 255, a card 12 to 19 digits that pass the Luhn check, and a phone number 9 to 15 digits.
-    ``known`` may give more seed identifiers in a column ``value``. A pattern is trusted once it has ``min_support``
-    trusted instances and a score of ``min_confidence``. ``passes`` is how many steps from the seeds trust may
-    spread, which bounds how far its meaning can drift.
+    ``known`` may give more seeds in a column ``value``: single tokens, plain words too, which are marked wherever
+    they stand. A pattern is trusted once it has ``min_support`` trusted instances and a score of ``min_confidence``.
+    Trust spreads until it reaches nothing new, or for so many ``passes``.
 
-    Null and empty texts have no spans, and long ones are read whole. Repeated rows and values count once as
-    evidence and get the same spans. Ids may be null or repeat. An empty table gives no rows.
+    Null and empty texts have no spans, and long ones are read whole. Repeated rows get the same spans, and a repeated
+    value counts once in a pattern's favour. Ids may be null or repeat. An empty table gives no rows.
     """
     found = _attach_spans(documents, "spans", known, passes, min_confidence, min_support)
     return found.withColumn("spans", F.coalesce("spans", F.array()))
@@ -59,7 +73,7 @@ def find(
 def redact(
     documents: DataFrame,
     known: DataFrame | None = None,
-    passes: int = 3,
+    passes: int | None = None,
     min_confidence: float = 0.7,
     min_support: int = 3,
 ) -> DataFrame:
@@ -74,24 +88,23 @@ def redact(
 
 
 def _attach_spans(
-    documents: DataFrame, name: str, known: DataFrame | None, passes: int, min_confidence: float, min_support: int
+    documents: DataFrame, name: str, known: DataFrame | None, passes: int | None, min_confidence: float, support: int
 ) -> DataFrame:
     key = {"doc_id": F.col("doc_id"), "content": F.xxhash64("text")}
-    may_hold_any = text().rlike("[0-9@]").eqNullSafe(True)
+    may_hold_any = text().rlike(_UNUSUAL if known is None else "").eqNullSafe(True)
     texts = documents.where(may_hold_any).select("doc_id", "text").withColumns({**key, "text": text()})
-    is_candidate = F.col("kind") == DISCOVERED
+    is_secret = (F.length("value") >= _SHORTEST_SECRET) & F.col("before").rlike(_SECRET_CUE)
+    is_seed = (F.col("kind") != DISCOVERED) | is_secret
+    mentions = texts.select(*key, F.inline(_mentions(F.col("text"), _CANDIDATE if known is None else _TOKEN)))
     with scratch(documents.sparkSession) as keep:
-        mentions = texts.select(*key, F.inline(_mentions(F.col("text"))))
-        described = {"is_seed": ~is_candidate | F.col("before").rlike(_SECRET_CUE), "patterns": _patterns()}
-        mentions = keep(mentions.withColumns(described).drop("before", "after"))
-        graph = keep(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
-        seeds = mentions.where("is_seed").select("value")
-        seeds = seeds if known is None else seeds.union(known.select("value").dropna())
-        trusted = keep(seeds.distinct().withColumn("confidence", F.lit(1.0)))
-        for _ in range(passes):
-            trusted = keep(_spread_trust(graph, trusted, min_confidence, min_support))
-
-        found = mentions.where(~is_candidate).union(matching(mentions.where(is_candidate), trusted, ["value"]))
+        if known is not None:
+            listed = keep(known.select("value", F.lit(True).alias("listed")).distinct())
+            mentions, is_seed = look_up_few(mentions, listed, ["value"], "left"), is_seed | F.isnotnull("listed")
+        mentions = mentions.withColumns({"is_seed": is_seed, "patterns": _patterns()}).drop("before", "after")
+        mentions = keep(mentions.where(F.col("value").rlike(_UNUSUAL) | F.col("is_seed")))
+        graph = _Graph(mentions, documents.select("text"), keep, min_confidence, support)
+        cued = mentions.where("NOT is_seed").withColumn("pattern", F.explode("patterns"))
+        found = mentions.where("is_seed").union(matching(cued, graph.spread(passes), ["pattern"]).drop("pattern"))
         rank = F.array_position(F.lit(KINDS), F.col("kind")).alias("rank")
         ordered = F.sort_array(F.collect_set(F.struct("start", rank, "end", "kind")))
         found = materialize(found.groupBy(*key).agg(F.transform(ordered, lambda s: s.dropFields("rank")).alias(name)))
@@ -100,34 +113,74 @@ def _attach_spans(
     return attach(documents.where(may_hold_any), found, **key).union(others)
 
 
-def _spread_trust(graph: DataFrame, trusted: DataFrame, min_confidence: float, min_support: int) -> DataFrame:
-    """One pass from instances to patterns and back. One imagined stranger per pattern keeps scores below 1."""
-    score = F.round(F.sum("confidence") / (F.count("*") + 1), 9)
-    patterns = (
-        look_up(graph, trusted, ["value"], "left")
-        .groupBy("pattern")
-        .agg(score.alias("score"), F.count("confidence").alias("support"))
-        .where((F.col("score") >= min_confidence) & (F.col("support") >= min_support))
-    )
-    any_is_right = F.round(1 - F.exp(F.sum(F.log1p(-F.col("score")))), 9)
-    reached = look_up(graph, patterns, ["pattern"]).groupBy("value").agg(any_is_right.alias("confidence"))
-    return trusted.union(reached).groupBy("value").agg(F.max("confidence").alias("confidence"))
+class _Graph:
+    """The distinct instances and patterns of some mentions, and the corpus against which patterns are scored."""
+
+    def __init__(self, mentions: DataFrame, texts: DataFrame, keep: Callable, min_confidence: float, min_support: int):
+        self._texts, self._keep = texts, keep
+        self._is_trusted = (F.col("score") >= min_confidence) & (F.col("support") >= min_support)
+        self._edges = keep(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
+        self._seeds = mentions.where("is_seed").select("value", F.lit(1.0).alias("confidence")).distinct()
+        # Per pattern and share of the corpus that has been searched for it, the places where it holds a plain word.
+        self._searched = local_table(texts.sparkSession, [], "pattern string, share int, n_plain bigint")
+
+    def spread(self, passes: int | None) -> DataFrame:
+        """The trusted patterns, after passes from instances to patterns and back."""
+        trusted, patterns = self._keep(self._seeds), self._searched
+        for _ in itertools.islice(itertools.count(), passes):
+            patterns = self._trusted_patterns(trusted)
+            any_is_right = F.round(1 - F.exp(F.sum(F.log1p(-F.col("score")))), 9).alias("confidence")
+            reached = look_up(self._edges, patterns, ["pattern"]).groupBy("value").agg(any_is_right)
+            if patterns.isEmpty() or not_matching(reached, trusted, ["value"]).isEmpty():
+                break
+            trusted = self._keep(trusted.union(reached).groupBy("value").agg(F.max("confidence").alias("confidence")))
+        return patterns
+
+    def _trusted_patterns(self, trusted: DataFrame) -> DataFrame:
+        """Plain words only lower a score, so a pattern that a small share of the texts refutes is not sought on."""
+        evidence = F.sum("confidence").alias("total"), F.count("confidence").alias("support"), F.count("*").alias("n")
+        instances = look_up(self._edges, trusted, ["value"], "left").groupBy("pattern").agg(*evidence)
+        patterns, in_first_share = self._scored(instances), F.pmod(F.xxhash64("text"), F.lit(_SHARES)) == 0
+        for share, texts in enumerate(map(self._texts.where, (in_first_share, ~in_first_share))):
+            contexts = patterns.select("pattern").where(~F.col("pattern").startswith(_SHAPE))
+            new = not_matching(contexts, self._searched.where(F.col("share") == share), ["pattern"])
+            if examples := [row.pattern for row in new.limit(_FEW_CONTEXTS + 1).collect()]:
+                places = _plain_places(texts, new, examples if len(examples) <= _FEW_CONTEXTS else [""])
+                counted = places.union(new).groupBy("pattern").agg(F.lit(share), F.count("*") - 1)
+                self._searched = self._keep(self._searched.union(counted))
+                patterns = self._scored(patterns)
+        return patterns
+
+    def _scored(self, patterns: DataFrame) -> DataFrame:
+        """Those that are trusted by what is known so far. One imagined stranger each keeps scores below 1."""
+        plain = self._searched.groupBy("pattern").agg(F.sum("n_plain").alias("n_plain"))
+        score = F.expr("round(total / (n + coalesce(n_plain, 0) + 1), 9)")
+        scored = patterns.join(plain, "pattern", "left").withColumn("score", score)
+        return self._keep(scored.where(self._is_trusted).drop("n_plain"))
 
 
 def _patterns() -> Column:
-    """The lexical patterns of a mention, with ``*`` for the instance."""
-    before, after = F.lower("before"), F.lower("after")
-    parts = [
-        (F.regexp_extract(before, rf"\p{{L}}++{_GAP}\z", 0), "%s*"),
-        (F.regexp_extract(before, rf"(?:\p{{L}}++{_GAP}){{2}}\z", 0), "%s*"),
-        (F.regexp_extract(after, rf"^{_GAP}\p{{L}}+", 0), "*%s"),
-        (F.regexp_extract("value", r"^(?:[A-Za-z]{2,8}[_-]|[A-Z]{3})", 0), "%s* of %d"),
-    ]
-    spelled = [F.when(part != "", F.format_string(form, part, F.length("value"))) for part, form in parts]
-    return F.array_compact(F.array(*spelled))
-
-
-def _mentions(content: Column) -> Column:
+    """The lexical patterns of a mention. A context to its left ends in a gap, and one to its right begins with one."""
+    backwards = F.reverse(F.lower("before"))
+    before = (F.reverse(F.regexp_extract(backwards, rf"\A(?:{_GAP}\p{{L}}++){{{n}}}", 0)) for n in (1, 2))
+    after = F.regexp_extract(F.lower("after"), rf"\A{_GAP}\p{{L}}+", 0)
+    prefix = F.nullif(F.regexp_extract("value", r"^(?:[A-Za-z]{2,8}[_-]|[A-Z]{3})", 0), F.lit(""))
+    shape = F.concat(F.lit(_SHAPE), prefix, F.length("value").cast("string"))
+    return F.array_remove(F.array_compact(F.array(*before, after, shape)), "")
+
+
+def _plain_places(texts: DataFrame, contexts: DataFrame, needles: list[str]) -> DataFrame:
+    """A row per ``pattern`` of ``contexts`` and place where it holds a plain word, in the texts with any needle."""
+    lowered = computed_once(texts, lowered=F.lower(text()))
+    lowered = lowered.where(F.exists(F.lit(needles), lambda needle: F.col("lowered").contains(needle)))
+    plain = rf"\p{{L}}++(?![.+/-]?\p{{L}}*+{_UNUSUAL})"
+    before = (rf"(?=((?:\p{{L}}++{_GAP}){{{n}}}){plain})\p{{L}}++|\p{{L}}++" for n in (1, 2))
+    after = rf"(?<!{_IN_TOKEN})\p{{L}}++(?=({_GAP}\p{{L}}++))"
+    found = F.concat(*(F.regexp_extract_all("lowered", F.lit(form), 1) for form in (*before, after)))
+    return look_up_few(lowered.select(F.explode_outer(found).alias("pattern")), contexts, ["pattern"])
+
+
+def _mentions(content: Column, candidate: str) -> Column:
     """The valid matches of the seed patterns, and the candidates that overlap none of those, with their ``kind``."""
 
     def of_kind(kind: str, pattern: str) -> Column:
@@ -148,22 +201,20 @@ def _mentions(content: Column) -> Column:
 
         return F.filter(placed, stays)["it"]
 
-    found = [of_kind(kind, pattern) for kind, pattern in (SEED_PATTERNS | {DISCOVERED: _CANDIDATE}).items()]
+    found = [of_kind(kind, pattern) for kind, pattern in (SEED_PATTERNS | {DISCOVERED: candidate}).items()]
     return spans.let(F.sort_array(F.concat(*found)), without_overlaps)
 
 
 def _is_valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     match kind:
-        case "email":
-            return F.lit(True)
         case "ip":
             return value.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}")
         case "card":
             return F.length(digits).between(12, 19) & _passes_luhn(digits)
         case "phone":
             return F.length(digits).between(9, 15)
-    return F.length(value) >= _SHORTEST_CANDIDATE
+    return F.lit(True)
 
 
 def _passes_luhn(digits: Column) -> Column:

@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CONTEXT_CHARS = 48
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once. Inside a lambda, Spark would compute it again for every element."""
@@ -34,7 +32,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match nothing.
 
-    Each has ``start`` and ``end`` in code points, its ``value``, and some of the text ``before`` and ``after`` it.
+    Each has ``start`` and ``end`` in code points, its ``value``, and the text ``before`` and ``after`` it as far as
+    the neighbouring matches.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -45,8 +44,8 @@ def matches(text: Column, pattern: str) -> Column:
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                gaps[i].alias("before"),
+                gaps[i + 1].alias("after"),
             ),
         )
 

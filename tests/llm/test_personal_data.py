@@ -1,9 +1,13 @@
 """Personal data against Python's regular expressions. All names, numbers and secrets here are made up."""
 
+import math
 import random
 import re
 
-from skyframe.llm import personal_data
+from pyspark.sql import functions as F
+
+from skyframe.llm import personal_data, tables
+from tests.conftest import samples
 from tests.llm.corpora import ODD_TEXTS, by_id, prose
 
 PLAIN_PATTERNS = {
@@ -72,3 +76,48 @@ def test_redaction_of_odd_and_long_texts(documents, table):
     rows = [*enumerate([*clean, *changed]), (None, "a@b.c"), (None, "a@b.c")]
     result = by_id(personal_data.redact(documents(rows), table("value string", {"value": "staff-77421"}), passes=1))
     assert [row["text"] for row in result] == [*clean, *changed.values(), "[EMAIL]", "[EMAIL]"]
+
+
+def bootstrapped(pairs):
+    """The pairs of cue and value that plain bootstrapping marks, beyond the emails that it starts from."""
+    confidence = {value: 1.0 for _, value in pairs if "@example" in value}
+    while True:
+        scores = {}
+        for cue in {cue for cue, _ in pairs}:
+            values = [value for own, value in pairs if own == cue]
+            unusual = {value for value in values if not value.isalpha()}
+            score = sum(confidence.get(v, 0) for v in unusual) / (len(unusual) + sum(map(str.isalpha, values)) + 1)
+            if score >= 0.7 and len(unusual & confidence.keys()) >= 3:
+                scores[cue] = score
+        marked = {(cue, value) for cue, value in pairs if cue in scores and not value.isalpha()}
+        if all(value in confidence for _, value in marked):
+            return {pair for pair in marked if "@example" not in pair[1]}
+        for _, value in marked:
+            doubt = math.prod(1 - scores[cue] for cue, own in marked if own == value)
+            confidence[value] = max(confidence.get(value, 0), 1 - doubt)
+
+
+def test_discovered_spans_match_plain_bootstrapping_and_the_truth(documents):
+    emails, handles = [f"u{n}@example.org" for n in range(90)], [f"@{prose(n, 1)}_only" for n in range(10)]
+    # Each cue shares most of its identifiers with the one before, so trust needs five passes to reach the last.
+    ids = [*handles, "k1", "k2", "k3", "k4"]
+    true = [("contact", value) for value in handles]
+    true += [(cue, value) for n, cue in enumerate(["user", "login", "badge", "member"]) for value in ids[: 11 + n]]
+    others = [("contact", value) for value in [*emails, "us"]] + [("the", value) for value in emails[:30]]
+    others += [("the", word) for word in [*prose(1, 40).split(), "COVID-19", "1914-1918"]] + [("room", "k1")]
+    pairs = true + others
+    result = by_id(personal_data.find(documents(f"{cue} {value}" for cue, value in pairs)))
+    assert {pair for pair, row in zip(pairs, result) if discovered(row)} == bootstrapped(pairs) == set(true)
+
+
+def test_ordinary_sentences_survive_in_a_corpus_with_many_seeds(spark, documents):
+    sentences = ["the COVID-19 pandemic", "born in 1914-1918 and", "as of 2024-03-05 the", "a 32-bit and 64-bit of"]
+    corpus = tables.read(spark, samples("sf0.1"), "documents").select("doc_id", "text")
+    redacted = personal_data.redact(corpus.union(documents(enumerate(sentences, -len(sentences)))))
+    assert [row["text"] for row in by_id(redacted.where(F.col("doc_id") < 0))] == sentences
+
+
+def test_a_known_value_is_found_even_if_it_is_a_plain_word(documents, table):
+    known = table("value string", {"value": "Zoë"}, {"value": None})
+    result = by_id(personal_data.redact(documents(["Ask Zoë.", "Zoëtrope", None]), known))
+    assert [row["text"] for row in result] == ["Ask [IDENTIFIER].", "Zoëtrope", None]
