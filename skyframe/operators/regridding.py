@@ -19,6 +19,8 @@ from skyframe.presets import Box
 
 # A tile has this many rows and columns, so that a point's place in it fits 16 bits.
 TILE_SIDE = 128
+# What tells the routes of one mesh apart.
+TILE = ("first_lat_idx", "first_lon_idx", "first_cell")
 
 
 @dataclass(frozen=True)
@@ -97,47 +99,43 @@ def to_routes(nearest: DataFrame, block_cells: int, mesh: Sequence[str] = ()) ->
     lat_idx, lon_idx, offset = F.col("lat_idx"), F.col("lon_idx"), F.col("cell") % block_cells
     point = lat_idx % TILE_SIDE * TILE_SIDE + lon_idx % TILE_SIDE
     corner = (F.expr(f"{index} - {index} % {TILE_SIDE} AS first_{index}") for index in ("lat_idx", "lon_idx"))
-    pairs = F.sort_array(F.collect_list(F.struct(point, offset).cast("struct<point: smallint, offset: smallint>")))
+    pairs = F.sort_array(F.collect_list(F.struct(offset, point).cast("struct<offset: smallint, point: smallint>")))
     routes = nearest.groupBy(*mesh, (F.col("cell") - offset).alias("first_cell"), *corner).agg(pairs.alias("pairs"))
     return routes.withColumns({"points": F.col("pairs.point"), "offsets": F.col("pairs.offset")}).drop("pairs")
 
 
 def follow_routes(routed: DataFrame) -> DataFrame:
-    """Turn blocks that are joined with their routes into tiles: ``values`` then belongs to ``points``.
+    """Turn blocks that are joined with their routes into tiles, whose ``values`` belong to the route's ``points``.
 
-    A point whose cell lies beyond the end of a short field is left out.
+    Offsets ascend, so a field that ends early just lacks the last of them.
     """
-    offsets, size = F.col("offsets"), F.size("values")
+    within = F.filter("offsets", lambda offset: offset < F.size("values"))
+    offsets = F.when(F.element_at("offsets", -1) < F.size("values"), F.col("offsets")).otherwise(within)
+    values = F.transform(offsets, lambda offset: F.col("values")[offset])
+    return routed.withColumn("values", values).drop("points", "offsets")
 
-    def present(name: str) -> Column:
-        shortened = F.filter(name, lambda _, place: offsets[place] < size)
-        return F.when(F.array_max(offsets) < size, F.col(name)).otherwise(shortened)
 
-    routed = routed.withColumns({name: present(name) for name in ("points", "offsets")})
-    return routed.withColumn("values", F.transform(offsets, lambda offset: F.col("values")[offset]))
-
-
-def to_points(tiles: DataFrame, region: Box | None = None) -> DataFrame:
-    """A row per point of tiles that carry their grid's fields, or per point in a box of longitudes and latitudes."""
-    step, point = F.col("step"), F.col("points")[F.col("_at")]
+def touching(routes: DataFrame, region: Box) -> DataFrame:
+    """The routes, given with their grid's fields, whose tile reaches into a box of longitudes and latitudes."""
+    first = F.col("first_lat_idx"), F.col("first_lon_idx")
+    (south, west), (north, east) = _place(*first), _place(*(index + (TILE_SIDE - 1) for index in first))
+    routes = routes.where((south <= region.max_y) & (north >= region.min_y))
+    return routes.where((west <= region.max_x) & (east >= region.min_x))
 
-    def place(lat_idx: Column, lon_idx: Column) -> tuple[Column, Column]:
-        return coordinate(F.col("first_latitude"), step, lat_idx), coordinate(F.col("first_longitude"), step, lon_idx)
 
-    first = F.col("first_lat_idx"), F.col("first_lon_idx")
-    if region:
-        (south, west), (north, east) = place(*first), place(*(index + (TILE_SIDE - 1) for index in first))
-        tiles = tiles.where((south <= region.max_y) & (north >= region.min_y))
-        tiles = tiles.where((west <= region.max_x) & (east >= region.min_x))
-    latitude, longitude = place(F.col("lat_idx"), F.col("lon_idx"))
-    points = (
+def to_points(tiles: DataFrame) -> DataFrame:
+    """A row per point of tiles that are joined with their routes and their grid's fields."""
+    point, (latitude, longitude) = F.col("points")[F.col("_at")], _place(F.col("lat_idx"), F.col("lon_idx"))
+    return (
         tiles.select("*", F.posexplode("values").alias("_at", "value"))
-        .withColumn("lat_idx", first[0] + floor_div(point, TILE_SIDE).cast("int"))
-        .withColumn("lon_idx", first[1] + point % TILE_SIDE)
+        .withColumn("lat_idx", F.col("first_lat_idx") + floor_div(point, TILE_SIDE).cast("int"))
+        .withColumn("lon_idx", F.col("first_lon_idx") + point % TILE_SIDE)
         .withColumns({"latitude": latitude, "longitude": longitude})
         .withColumn("cell", F.col("first_cell") + F.col("offsets")[F.col("_at")])
-        .drop("_at", "points", "offsets", "values", "first_lat_idx", "first_lon_idx", "first_cell")
+        .drop("_at", "points", "offsets", "values", *TILE)
     )
-    if not region:
-        return points
-    return points.where(latitude.between(region.min_y, region.max_y) & longitude.between(region.min_x, region.max_x))
+
+
+def _place(lat_idx: Column, lon_idx: Column) -> tuple[Column, Column]:
+    step = F.col("step")
+    return coordinate(F.col("first_latitude"), step, lat_idx), coordinate(F.col("first_longitude"), step, lon_idx)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyframe.operators import manifests, regridding
 from skyframe.operators.messages import BLOCK_CELLS, BLOCK_PARQUET
 from skyframe.operators.regridding import RegularGrid
-from skyframe.operators.relational import look_up_few, spread, union_all
+from skyframe.operators.relational import look_up, look_up_few, spread, union_all
 from skyframe.plans import Output
 from skyframe.plans.run_archives import cell_places
 from skyframe.presets import REGRID_MAX_KM, Box
@@ -20,13 +20,14 @@ from skyframe.sources.archive import Archive, Layout
 from skyframe.workspace import scratch
 
 _FIELD = ("request_id", "variable", "step_hours", "level")
+# A request has rows of two kinds: its routes, once, with their grid; and the values of each field and route.
 REGRIDDED = Layout(
     """request_id bigint, variable string, step_hours int, level int, init_time timestamp_ntz,
     first_latitude double, first_longitude double, step double, n_latitudes int, n_longitudes int,
     first_lat_idx int, first_lon_idx int, first_cell int,
     points array<smallint>, offsets array<smallint>, values array<float>""",
     partition_by=("request_id",),
-    sort_by=("step_hours", "level", "variable", "first_lat_idx", "first_lon_idx"),
+    sort_by=("first_lat_idx", "step_hours", "level", "variable", "first_lon_idx"),
     parquet_options=BLOCK_PARQUET,
 )
 
@@ -55,9 +56,10 @@ def regrid_runs(
 
         fields = blocks.where("values IS NOT NULL").select(*_FIELD, "init_time", "first_cell", "values")
         routed = look_up_few(look_up_few(fields, meshes, ["request_id"]), routes, ["mesh", "first_cell"])
-        # A row without values stands for each request, so that one which covers no point is replaced too.
-        tiles = union_all([regridding.follow_routes(routed), meshes])
-        tiles = tiles.withColumns({name: F.lit(value) for name, value in dataclasses.asdict(grid).items()})
+        # A request without any route still gets a row, so that its earlier archive is replaced.
+        own_routes = look_up(meshes, routes, ["mesh"], "left")
+        own_routes = own_routes.withColumns({name: F.lit(value) for name, value in dataclasses.asdict(grid).items()})
+        tiles = union_all([regridding.follow_routes(routed), own_routes])
         covered = routes.groupBy("mesh").agg(F.sum(F.size("points")).alias("n_points"))
         concurrently(
             archive.spark,
@@ -75,6 +77,12 @@ def _meshes(blocks: DataFrame) -> DataFrame:
 
 
 def read_regridded(archive: Archive, region: Box | None = None) -> DataFrame:
-    """Regridded runs as a row per field and grid point, or only those in a box; other tiles are not expanded."""
-    points = regridding.to_points(archive.read(), region)
+    """Regridded runs as a row per field and grid point, or only those in a box. Other latitudes are then not read."""
+    stored, tile = archive.read(), [*regridding.TILE, "request_id"]
+    routes = stored.where("step IS NOT NULL AND points IS NOT NULL").drop(*_FIELD[1:], "init_time", "values")
+    fields = stored.where("values IS NOT NULL").select(*tile, *_FIELD[1:], "init_time", "values")
+    points = regridding.to_points(look_up_few(fields, regridding.touching(routes, region) if region else routes, tile))
+    if region:
+        points = points.where(F.col("latitude").between(region.min_y, region.max_y))
+        points = points.where(F.col("longitude").between(region.min_x, region.max_x))
     return points.select(*_FIELD, "lat_idx", "lon_idx", "init_time", "latitude", "longitude", "cell", "value")
