@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyframe.operators.relational import look_up
-from skyframe.workspace import materialize, scratch
+from skyframe.operators.holes import connected_components
+from skyframe.workspace import scratch
 
 
 def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -24,35 +24,9 @@ def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
 def lowest_connected(links: DataFrame) -> DataFrame:
     """For links given as two columns of nodes: each ``node`` and the lowest, ``root``, of its component.
 
-    Roots themselves have no row. Large-star and small-star steps alternate until every component is a star
-    (Kiveris et al., "Connected Components in MapReduce and Beyond"), which shortens long chains geometrically.
+    Roots themselves have no row.
     """
     a, b = (F.col(name) for name in links.columns)
     with scratch(links.sparkSession) as keep:
         links = keep(links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct())
-        while not _are_stars(links):
-            links = keep(_small_star(_large_star(links)))
-        return materialize(links)
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of every link on to its own lowest neighbour."""
-    moved = look_up(links, _lowest_neighbours(links).withColumnRenamed("node", "root"), ["root"], "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link a node and all its lower neighbours to the lowest of them."""
-    node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = look_up(links, _lowest_neighbours(links), ["node"])
-    return joined.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other link."""
-    ends = links.selectExpr("stack(2, node, true, root, false) AS (end, upper)")
-    return ends.groupBy("end").agg((F.bool_or("upper") & (F.count("*") > 1)).alias("inner")).where("`inner`").isEmpty()
+        return connected_components(links, graph=[])

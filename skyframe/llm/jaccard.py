@@ -7,19 +7,20 @@
 4. A large neighbourhood is cut into tiles. Each tile's count vectors are indexed in an R-tree, which the tile itself
    and every later one search in tasks of their own. Pairs that survive the bound are verified on their tokens.
 
-The time for a group of distinct near copies grows with its pairs, as they are all counted, but it is spread over the
-cluster, and no pair leaves its task unless ``similar_pairs`` asks for them.
+Components do not need every link. So each tile first meets only itself and a tile of pivots, and after that just the
+classes outside their neighbourhood's largest component meet all others. A group of near copies then takes time in
+proportion to its size. Counting or listing its links takes time in proportion to its pairs, spread over the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyframe.llm import arrays, components, exchange
@@ -30,24 +31,26 @@ from skyframe.operators.relational import computed_once, look_up
 from skyframe.workspace import materialize
 
 _TILE_CLASSES, _TILE_TOKENS = 512, 1 << 19
-_QUERIES_AT_ONCE = 64
+_FIRST_QUERIES, _QUERIES_AT_ONCE = 8, 64
 
 
-def link_similar(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
+def link_similar(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75, count_links: bool = False
+) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text of fewer than ``shingle_words`` words
     has them as its one shingle. Shingles are compared by fingerprints of 64 bits and more.
 
-    Adds ``n_shingles``, ``n_links`` (other documents linked directly) and ``component_id``, the smallest ``doc_id``
-    reachable by links, its own included.
+    Adds ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links, its own included. With
+    ``count_links`` it also adds ``n_links``, the number of other documents linked directly.
 
     A null or wordless text has no shingles and no links. Long texts are read whole, and a tie with the threshold
     is a link. Rows with the same id and text are one document and get the same result; different texts under one id
     are different documents. A component whose ids are all null has a null id. An empty table gives no rows.
     """
     join = _Join.of(documents, shingle_words, threshold)
-    return join.keyed.attach(join.outcomes().drop("is_first"))
+    return join.keyed.attach(join.outcomes(count_links).drop("is_first"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -77,7 +80,7 @@ def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float
         similarity = overlap / (sizes[left] + sizes[right] - overlap)
         return pa.table({"left": ids[left], "right": ids[right], "similarity": similarity})
 
-    between = join.cells().applyInArrow(pairs, "left bigint, right bigint, similarity double")
+    between = _cells(join.tiles()[0], _all_tiles()).applyInArrow(pairs, "left bigint, right bigint, similarity double")
     within = join.classes.where("linked_within").selectExpr(
         "class_id AS left", "class_id AS right", "n_shared / (2 * n_shingles - n_shared) AS similarity"
     )
@@ -132,40 +135,44 @@ class _Join:
         named = look_up(rare, names.where("n_classes > 1"), ["token"])
         return named.groupBy("class_id").agg(F.collect_set("name").alias("neighbourhoods"))
 
-    def cells(self) -> GroupedData:
-        """The units of work: the classes of an ``indexed`` tile together with those of a ``searching`` one."""
+    def tiles(self) -> tuple[DataFrame, bool]:
+        """Each class's ``tile`` among the ``n_tiles`` of each ``neighbourhood``, and whether any has several.
+
+        Tile 0 also gets the class with the least wording of its own, which the others are likeliest to resemble.
+        """
         placed = materialize(self.classes.join(self.neighbourhoods(), "class_id"))
         placed = placed.withColumn("neighbourhood", F.explode("neighbourhoods"))
-        load = F.greatest(F.size("tokens"), F.lit(_TILE_TOKENS // _TILE_CLASSES))
-        tile_counts = placed.groupBy("neighbourhood").agg(F.ceil(F.sum(load) / _TILE_TOKENS).alias("n_tiles"))
-        placed = look_up(placed, materialize(tile_counts.where("n_tiles > 1")), ["neighbourhood"], "left")
-        n_tiles = F.coalesce("n_tiles", F.lit(1))
-        tile = F.pmod("class_id", n_tiles)
-        return (
-            placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-            .select(
-                *("class_id", "n_members", "n_shingles", "tokens.token", "tokens.weight"),
-                *("neighbourhood", "neighbourhoods", tile.alias("tile")),
-                F.least(tile, "other").alias("indexed"),
-                F.greatest(tile, "other").alias("searching"),
-            )
-            .groupBy("neighbourhood", "indexed", "searching")
-        )
-
-    def outcomes(self) -> DataFrame:
-        """Per ``key``: ``n_shingles``, ``component_id``, ``n_links`` and whether it ``is_first`` in its component."""
-        threshold = self.threshold
-        schema = "class_id bigint, near bigint, n_links bigint"
-        forests = materialize(self.cells().applyInArrow(lambda cell: _forest(cell, threshold), schema))
-        roots = components.lowest_connected(forests.select("class_id", "near")).withColumnRenamed("node", "class_id")
+        centre = F.max(F.struct(F.expr("n_shared / n_shingles"), "class_id"))["class_id"].alias("centre")
+        sizes = placed.groupBy("neighbourhood").agg(F.ceil(_load() / _TILE_TOKENS).alias("n_tiles"), centre)
+        crowded = materialize(sizes.where("n_tiles > 1"))
+        placed = look_up(placed, crowded, ["neighbourhood"], "left").fillna({"n_tiles": 1})
+        tile = F.when(F.col("class_id") == F.col("centre"), 0).otherwise(F.pmod("class_id", "n_tiles"))
+        return placed.withColumns({"tile": tile, "root": F.col("class_id")}), not crowded.isEmpty()
+
+    def search(self, count_links: bool) -> tuple[DataFrame, DataFrame]:
+        """The forests of all cells that have to be searched, and the ``root`` of each linked class."""
+        threshold, (tiled, any_crowded) = self.threshold, self.tiles()
+
+        def forests_of(cells: GroupedData) -> DataFrame:
+            schema = "class_id bigint, near bigint, n_links bigint"
+            return materialize(cells.applyInArrow(lambda cell: _forest(cell, threshold, count_links), schema))
+
+        with_pivots = F.when(F.col("tile") == 0, _all_tiles()).otherwise(F.array(F.lit(0), "tile"))
+        forests = forests_of(_cells(tiled, _all_tiles() if count_links else with_pivots))
+        roots = components.lowest_connected(forests.select("class_id", "near"))
+        if any_crowded and not count_links:
+            further = forests_of(_stray_cells(_with_roots(tiled.where("n_tiles > 2"), roots)))
+            if not further.isEmpty():
+                return forests.union(further), components.lowest_connected(roots.union(further.drop("n_links")))
+        return forests, roots
+
+    def outcomes(self, count_links: bool = False) -> DataFrame:
+        """Per ``key``: ``n_shingles``, ``component_id``, whether it ``is_first`` there, and on request ``n_links``."""
+        forests, roots = self.search(count_links)
         linked = (
-            self.classes.join(forests.groupBy("class_id").agg(F.sum("n_links").alias("outside")), "class_id", "left")
-            .join(roots, "class_id", "left")
-            .selectExpr(
-                "class_id",
-                "coalesce(root, class_id) AS root",
-                "coalesce(outside, 0) + if(linked_within, n_members - 1, 0) AS n_links",
-            )
+            _with_roots(self.classes, roots)
+            .join(forests.groupBy("class_id").agg(F.sum("n_links").alias("outside")), "class_id", "left")
+            .selectExpr("class_id", "root", "coalesce(outside, 0) + if(linked_within, n_members - 1, 0) AS n_links")
             .where("n_links > 0")
         )
         ids = self.keyed.texts().select("key", "doc_id").distinct()
@@ -173,19 +180,69 @@ class _Join:
         members = look_up(documents.where("class_id IS NOT NULL"), linked, ["class_id"])
         firsts = members.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"))
         members = look_up(members, firsts, ["root"]).select("key", "n_links", "first")
-        return documents.join(members, "key", "left").selectExpr(
+        outcomes = documents.join(members, "key", "left").selectExpr(
             "key",
             "n_shingles",
             "coalesce(first.doc_id, doc_id) AS component_id",
             "coalesce(n_links, 0) AS n_links",
             "coalesce(first.key = key, true) AS is_first",
         )
+        return outcomes if count_links else outcomes.drop("n_links")
+
+
+def _load() -> Column:
+    """How much of a tile a group of classes takes."""
+    return F.sum(F.greatest(F.size("tokens"), F.lit(_TILE_TOKENS // _TILE_CLASSES)))
 
 
-def _verified_pairs(cell: pa.Table, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _all_tiles() -> Column:
+    return F.sequence(F.lit(0), F.col("n_tiles") - 1)
+
+
+def _cells(tiled: DataFrame, partners: Column) -> GroupedData:
+    """The units of work: the classes of an ``indexed`` tile together with those of a ``searching`` one.
+
+    ``partners`` are the tiles that a class's own meets. Classes with the same ``root`` are known to be connected.
+    """
+    return (
+        tiled.withColumn("other", F.explode(partners))
+        .select(
+            *("class_id", "root", "n_members", "n_shingles", "tokens.token", "tokens.weight"),
+            *("neighbourhood", "neighbourhoods", "tile"),
+            F.least("tile", "other").alias("indexed"),
+            F.greatest("tile", "other").alias("searching"),
+        )
+        .groupBy("neighbourhood", "indexed", "searching")
+    )
+
+
+def _with_roots(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = look_up(classes.drop("root"), roots.withColumnRenamed("node", "class_id"), ["class_id"], "left")
+    return rooted.withColumn("root", F.coalesce("root", "class_id"))
+
+
+def _stray_cells(crowded: DataFrame) -> GroupedData:
+    """Cells in which the classes outside their neighbourhood's largest component meet each other and all the rest."""
+    loads = crowded.groupBy("neighbourhood", "root").agg(_load().alias("load"))
+    sizes = loads.groupBy("neighbourhood").agg(
+        F.max(F.struct("load", "root"))["root"].alias("largest"),
+        F.ceil(F.max("load") / _TILE_TOKENS).alias("n_settled"),
+        F.ceil((F.sum("load") - F.max("load")) / _TILE_TOKENS).alias("n_stray"),
+    )
+    is_stray, n_stray = F.col("root") != F.col("largest"), F.col("n_stray")
+    tile = F.when(is_stray, F.pmod("class_id", n_stray)).otherwise(n_stray + F.pmod("class_id", "n_settled"))
+    tiled = look_up(crowded, materialize(sizes.where(n_stray > 0)), ["neighbourhood"])
+    tiled = tiled.withColumns({"tile": tile, "n_tiles": n_stray + F.col("n_settled")})
+    return _cells(tiled, F.when(is_stray, _all_tiles()).otherwise(F.sequence(F.lit(0), n_stray - 1)))
+
+
+def _verified_pairs(
+    cell: pa.Table, threshold: Fraction, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """A cell's similar pairs of rows with their overlaps, a few queries at a time.
 
-    Two classes may meet in several neighbourhoods. They are left to the lowest, so every pair is found once.
+    Only ``wanted`` pairs are verified. By default, two classes that meet in several neighbourhoods are left to the
+    lowest, so that every pair is found once.
     """
     sizes, tiles = cell["n_shingles"].to_numpy(), cell["tile"].to_numpy()
     indexed, searching = (np.flatnonzero(tiles == cell[side][0].as_py()) for side in ("indexed", "searching"))
@@ -196,21 +253,25 @@ def _verified_pairs(cell: pa.Table, threshold: Fraction) -> Iterator[tuple[np.nd
 
     points = count_vectors(offsets, tokens.to_numpy(), weights.to_numpy())
     tree = CountTree(points[indexed], sizes[indexed])
-    for queries in np.array_split(searching, len(searching) // _QUERIES_AT_ONCE + 1):
+    for queries in np.split(searching, range(_FIRST_QUERIES, len(searching), _QUERIES_AT_ONCE)):
         query, found = tree.search(points[queries], sizes[queries], threshold)
         pairs = np.stack([queries[query], indexed[found]])
         pairs = pairs[:, (tiles[pairs[0]] != tiles[pairs[1]]) | (pairs[0] < pairs[1])]
-        left, right = pairs[:, lower_places.overlaps(*pairs) == 0]
+        left, right = pairs[:, wanted(*pairs) if wanted else lower_places.overlaps(*pairs) == 0]
         overlap = sets.overlaps(left, right)
         similar = is_similar(overlap, sizes[left] + sizes[right], threshold)
         yield left[similar], right[similar], overlap[similar]
 
 
-def _forest(cell: pa.Table, threshold: Fraction) -> pa.Table:
-    """Per linked class of a cell, its number of links there and one class, ``near``, that names its component there."""
+def _forest(cell: pa.Table, threshold: Fraction, count_links: bool) -> pa.Table:
+    """Per linked class of a cell, the links found and one class, ``near``, that names its component there.
+
+    Unless they are to be counted, links within a component are not verified.
+    """
     ids, n_members = cell["class_id"].to_numpy(), cell["n_members"].to_numpy()
-    roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for left, right, _ in _verified_pairs(cell, threshold):
+    _, firsts, known = np.unique(cell["root"].to_numpy(), return_index=True, return_inverse=True)
+    roots, n_links = firsts[known], np.zeros(len(ids), np.int64)
+    for left, right, _ in _verified_pairs(cell, threshold, None if count_links else lambda a, b: roots[a] != roots[b]):
         roots = components.join_roots(roots, left, right)
         np.add.at(n_links, np.append(left, right), n_members[np.append(right, left)])
     lowest = ids.copy()

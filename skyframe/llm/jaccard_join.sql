@@ -19,5 +19,5 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT target, origin FROM reached JOIN links ON source = doc_id WHERE origin < target
 )
-SELECT doc_id, n_shingles, min(origin) AS component_id, (SELECT count(*) FROM links WHERE source = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(origin) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles

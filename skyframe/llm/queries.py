@@ -75,9 +75,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
-    """Per document, the size of its shingle set, its group of near copies, and how many documents it links to."""
+    """Per document, the size of its shingle set and its group of near copies."""
     linked = jaccard.link_similar(tables.read(spark, data_dir, "documents"), shingle_words, threshold)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    return linked.select("doc_id", "n_shingles", "component_id")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules: Mapping[str, str] = URL_RULES) -> DataFrame:

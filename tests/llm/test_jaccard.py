@@ -35,17 +35,34 @@ def corpus():
     return texts, all_links(texts)
 
 
-def test_components_and_link_counts_match_all_pairs(documents, corpus, monkeypatch):
-    monkeypatch.setattr(jaccard, "_TILE_CLASSES", 40)
+@pytest.mark.parametrize(("count_links", "tile_classes"), [(True, 40), (False, 5)])
+def test_components_and_link_counts_match_all_pairs(documents, corpus, monkeypatch, count_links, tile_classes):
+    monkeypatch.setattr(jaccard, "_TILE_CLASSES", tile_classes)
     texts, links = corpus
     lowest = list(range(len(texts)))
     while any(lowest[a] != lowest[b] for a, b in links):
         for a, b in links:
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])
-    result = by_id(jaccard.link_similar(documents(texts).repartition(5)))
+    result = by_id(jaccard.link_similar(documents(texts).repartition(5), count_links=count_links))
     assert [row["n_shingles"] for row in result] == [len(shingles_of(text)) for text in texts]
     assert [row["component_id"] for row in result] == lowest
-    assert [row["n_links"] for row in result] == np.bincount(np.ravel(list(links)), minlength=len(texts)).tolist()
+    if count_links:
+        assert [row["n_links"] for row in result] == np.bincount(np.ravel(list(links)), minlength=len(texts)).tolist()
+
+
+def test_twice_the_near_copies_take_about_twice_the_work(documents, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TILE_CLASSES", 16)
+    cells, base, n_rows = jaccard._cells, prose(1, 200), []
+
+    def counted_cells(*arguments):
+        n_rows[-1] += sum(row["count"] for row in cells(*arguments).count().collect())
+        return cells(*arguments)
+
+    monkeypatch.setattr(jaccard, "_cells", counted_cells)
+    for size in (400, 800):
+        n_rows.append(0)
+        assert jaccard.drop_near_duplicates(documents(edited(base, seed, 2) for seed in range(size))).count() == 1
+    assert n_rows[1] < 2.5 * n_rows[0]
 
 
 def test_pairs_of_classes_expand_to_all_links(documents, corpus):
