@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Callable
 
@@ -9,8 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyframe.operators.relational import look_up_few
-from skyframe.session import overriding
+from skyframe.operators.relational import look_up, look_up_few
 from skyframe.workspace import materialize
 
 _JUDGED_STEPS = 10
@@ -25,10 +25,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, per_la
     """
     labels = labels.groupBy("doc_id").agg(F.max(F.col(column).cast("int")).alias("label")).dropna()
     weights = labels.groupBy("label").agg(F.greatest(F.count("*") / per_label, F.lit(1.0)).alias("weight"))
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    # Below this threshold Spark also cuts the ranking within each task, ahead of the shuffle.
-    with overriding(labels.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", str(per_label)):
-        chosen = materialize(labels.withColumn("turn", turn).where(F.col("turn") <= per_label).join(weights, "label"))
+    drawn = look_up(labels, weights, ["label"]).withColumn("draw", F.xxhash64("doc_id") / 2.0**64 + 0.5)
+    # The lowest draws all but surely lie below this, so little more than the sample meets in the task that ranks it.
+    likely = drawn.where(F.col("draw") * F.col("weight") <= 1 + 8 / math.sqrt(per_label) + 30 / per_label)
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
+    chosen = materialize(likely.withColumn("turn", turn).where(F.col("turn") <= per_label).drop("draw", "turn"))
     sample = look_up_few(documents.select("doc_id", "text"), chosen, ["doc_id"])
     return sample.groupBy("doc_id", "label", "weight").agg(F.max("text").alias("text")).drop("doc_id")
 
