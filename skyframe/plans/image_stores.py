@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from skyframe import storage
 from skyframe.functions import names, times
 from skyframe.operators import attributes, catalogue, imagery
-from skyframe.operators.relational import local_table, look_up, matching, not_matching, only, spread, union_all
+from skyframe.operators.relational import look_up, matching, not_matching, only, spread, union_all
+from skyframe.plans.run_stores import list_stores
 from skyframe.presets import CHANNELS, Channel
 from skyframe.sources.landing import per_file
 from skyframe.sources.zarr_stores import Axis, StoredArrays, describe, each, extend_stores, label, placed
@@ -197,8 +198,7 @@ def summarise_stores(spark: SparkSession, root: str) -> DataFrame:
                     totals["value_sum"] += known.sum(dtype=np.float64)
             yield totals
 
-    found = storage.HadoopPath(spark, storage.join(root, "*/*.zarr/.zmetadata")).matches()
-    stores = spread(local_table(spark, ({"location": posixpath.dirname(path)} for path in found), "location string"))
+    stores = spread(list_stores(spark, root))
     scans = per_file(stores, ["location"], "time_index int, time bigint, product_id bigint, run_no int", list_scans)
     images = per_file(spread(scans), scans.columns, "variable string, n_values bigint, value_sum double", measure)
     name = r"([^/]+)/([\d-]+)_([^_./]+)[^/]*\z"

@@ -259,7 +259,11 @@ class Archive:
         """Add the rows whose key is not stored yet, so that a replay adds nothing. A key stays in one partition."""
         touched = self.around(rows)
         stored = touched.read_near(rows, key)
-        return touched.append(rows if stored is None else not_matching(rows, stored, key))
+        if stored is None:
+            return touched.append(rows)
+        new = not_matching(rows, stored, key)
+        # Without partitions, Spark would write a file even for no rows.
+        return touched.append(new) if self.layout.partition_by or not new.isEmpty() else []
 
     def add_absent(self, rows: DataFrame) -> list[Folder]:
         """Write only the partitions that are not stored. A half-written one counts as absent."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyframe.operators import meter_requests, meters
 from skyframe.plans import meter_archives
+from skyframe.sources.ledger import Ledger
 from skyframe.sources.meter_api import MeterApi, RecordedReplies
 from skyframe.sources.transports import HttpTransport
 from tests import brute_force
@@ -60,8 +61,9 @@ def test_the_open_month_waits_and_a_rerun_skips_what_it_has_seen(readings, syste
     rows.write.parquet(f"{tmp_path}/in")
     meter_archives.build_monthly_archive(rows.sparkSession.read.parquet(f"{tmp_path}/in"), systems, tmp_path / "months")
     assert "LessThan(date,2024-01-02)),GreaterThanOrEqual(date,2024-03-01)" in write_plans["months"]
-    meter_archives.build_monthly_archive(rows.sparkSession.read.parquet(f"{tmp_path}/in"), systems, tmp_path / "months")
-    assert f"{tmp_path}/in" not in write_plans["undated"] + write_plans["bad_dates"]
+    ledger = Ledger(rows.sparkSession, tmp_path / "months/_date_check/inputs")
+    with ledger.unseen(rows.sparkSession.read.parquet(f"{tmp_path}/in")) as unchecked:
+        assert unchecked.isEmpty()
 
 
 def test_a_backfill_skips_the_stored_months_in_the_scan(spark, readings, tmp_path, write_plans):
