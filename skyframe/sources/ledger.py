@@ -50,17 +50,15 @@ class Ledger:
 
 
 def _inputs_of(rows: DataFrame) -> DataFrame | None:
-    if not rows.inputFiles():
-        return None
     try:
-        places = rows.selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_size AS file_bytes",
-            "unix_micros(_metadata.file_modification_time) AS modified_micros",
-            "_metadata.row_index",
+        places = rows.select(rows.metadataColumn("_metadata").alias("origin")).selectExpr(
+            "origin.file_path AS file",
+            "origin.file_size AS file_bytes",
+            "unix_micros(origin.file_modification_time) AS modified_micros",
+            "origin.row_index",
         )
     except AnalysisException:
-        # After a union or an aggregation, Spark no longer knows where a row came from.
+        # Spark knows no origin for the rows of other sources, nor after a union or an aggregation.
         return None
     seen = F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64("row_index")).alias("positions")
     return places.groupBy("file", "file_bytes", "modified_micros").agg(*seen)
