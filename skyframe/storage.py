@@ -21,6 +21,8 @@ from pyspark.sql import SparkSession
 
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 PIECE_BYTES = 4 << 20
+# Ends the name of a file while it is written, and for good if its executor is lost.
+UNFINISHED = ".part"
 
 _LOCATION = re.compile(r"(?:([A-Za-z][\w+.-]*):(?://([^/]*))?)?(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -143,7 +145,7 @@ def appearing_whole(location: str) -> Iterator[pa.NativeFile]:
     filesystem, path = resolve(location)
     folder = posixpath.dirname(path)
     filesystem.create_dir(folder)
-    partial = f"{folder}/.{uuid.uuid4().hex}.part"
+    partial = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED}"
     try:
         with filesystem.open_output_stream(partial, compression=None) as file:
             yield file

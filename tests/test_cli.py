@@ -1,9 +1,13 @@
 """The commands, from their arguments to their exit status."""
 
+import bz2
+from dataclasses import replace
+
 import pytest
 
+from skyframe import presets, storage
 from skyframe.cli import main
-from skyframe.plans import meter_archives, regridded_runs, run_archives
+from skyframe.plans import meter_archives, regridded_runs, run_archives, run_stores
 from skyframe.sources.archive import Archive
 from tests import grib2_messages as grib
 from tests.support import assert_same_rows, at, rows_of
@@ -64,6 +68,23 @@ def test_a_stored_global_run_is_regridded_exported_and_read_at_a_site(spark, tab
     assert_same_rows(spark.read.parquet(f"{tmp_path}/series").select("site_id", "value"), [(1, 8.0)])
 
 
+def test_an_icon_run_is_published_under_its_dated_name_and_leaves_no_landed_files(spark, tmp_path, monkeypatch):
+    small = replace(presets.ICON_MODELS["icon_eu"], steps=(0, 1), single_level=("t_2m",), pressure_level=())
+    monkeypatch.setitem(presets.ICON_MODELS, "icon_eu", small)
+    message = grib.message(grib.regular_grid(1, 2, (50, 0), (50, 0.25)), grib.product(), grib.simple([1, 2]))
+    name = "icon-eu_europe_regular-lat-lon_single-level_2024030506_001_T_2M.grib2.bz2"
+    storage.write_bytes(f"{tmp_path}/mirror/icon-eu/grib/06/t_2m/{name}", bz2.compress(message))
+    places = f"--root {tmp_path}/runs --publish-to {tmp_path}/public --base-url {tmp_path.as_uri()}/mirror"
+    assert run(f"icon --area eu --date 2024-03-05 --remove-landed {places}") == 0
+    fields = run_stores.read_fields(run_stores.list_stores(spark, tmp_path / "public"))
+    assert_same_rows(fields.select("path", "field_values"), [("data/2024/3/5/20240305_06.zarr.zip", [1.0, 2.0])])
+    assert not (tmp_path / "runs/_landed").exists()
+
+    assert run(f"grids-ingest --folder {tmp_path}/mirror --root {tmp_path}/fields") == 0
+    cells = run_archives.read_ingested(Archive(spark, tmp_path / "fields", run_archives.INGESTED))
+    assert_same_rows(cells.select("longitude", "value"), [(0.0, 1.0), (0.25, 2.0)])
+
+
 def test_any_query_by_name(spark, sample_dir, tmp_path):
     assert run(f"query --name partition_calendar --tables {sample_dir} --root {tmp_path}/out") == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() > 0

@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 
 from skyframe import storage
+from skyframe.cli import main
 from skyframe.plans import scan_archives, scan_ingest
 from skyframe.queries.satellite import archives
 from skyframe.sources import packed_scans
@@ -89,6 +90,12 @@ def test_a_folder_is_loaded_one_channel_group_at_a_time(table, tmp_path):
         assert_same_rows(archive.read().select("collection_id", "variable"), expected)
 
 
+def test_the_command_reports_a_bad_file(spark, awkward_dir, tmp_path):
+    command = f"scans-ingest --tables {awkward_dir} --folder {tmp_path}/files --root {tmp_path}/root".split()
+    storage.write_bytes(f"{tmp_path}/files/scan.nat", two_channels())
+    assert [main([*command, "--scan-format", name]) for name in ("packed", "native")] == [0, 1]
+
+
 def test_only_scans_without_lines_are_fetched(spark, sample_dir):
     stored = shared_rows("normalised_lines", sample_dir)
     expected = [(line["product_id"], line["variable"], line["y_idx"], "stored", line["pixels"]) for line in stored]

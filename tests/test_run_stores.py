@@ -14,6 +14,7 @@ from skyframe.plans import exports, run_archives, run_cubes, run_stores
 from skyframe.presets import ICON_MODELS, RunChunks
 from skyframe.queries.forecast.archives import icon_cube_publish
 from skyframe.queries.partitions.exports import run_store_site_series
+from skyframe.sources import zarr_stores
 from tests import brute_force
 from tests.support import assert_same_rows, at, read_rows
 from tests.test_exports import open_store
@@ -92,6 +93,13 @@ def test_a_failed_upload_keeps_the_old_cube_and_a_later_one_replaces_it_whole(ru
     assert sorted(file.stat().st_mtime_ns == other for file in public.rglob("*") if file.is_file()) == [False, True]
 
 
+def test_what_a_lost_task_left_half_written_stays_out_of_the_zip_file(tmp_path):
+    for name in (".zgroup", "t/0.0", f"t/.1{storage.UNFINISHED}"):
+        storage.write_bytes(f"{tmp_path}/store/{name}", b"{}")
+    zarr_stores.zip_store(f"{tmp_path}/store", f"{tmp_path}/cube.zip")
+    assert zipfile.ZipFile(tmp_path / "cube.zip").namelist() == [".zgroup", "t/0.0"]
+
+
 def test_a_site_opens_only_its_own_chunks(spark, table, run, tmp_path, monkeypatch):
     monkeypatch.setattr(run_stores, "_SITES_AT_ONCE", 2)
     exports.export_runs(run(), tmp_path / "stores", chunks=RunChunks(step=2, latitude=2, longitude=3))
