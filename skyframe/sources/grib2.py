@@ -8,7 +8,7 @@ reported as an error; for those, wrap a GRIB library in ``grid_files.python_deco
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from skyframe.functions.numbers import span
 from skyframe.functions.octets import ieee, signed, unsigned
 from skyframe.operators.relational import computed_once, spread
-from skyframe.sources.grid_files import only_wanted
-from skyframe.sources.landing import content_of, described_by, per_file
+from skyframe.sources.grid_files import numbered, only_wanted
+from skyframe.sources.landing import described_by, per_file, pieces_of
 
 # Short names by "discipline.category.number" (code table 4.2), and the names that they take at fixed heights.
 _NAMES = """
@@ -39,6 +39,7 @@ _REGULAR, _UNSTRUCTURED = 0, 101
 _SIMPLE, _COMPLEX, _DIFFERENCED, _IEEE = 0, 2, 3, 4
 _ABSENT, _SAME_BITMAP = 255, 254
 _MICRODEGREES = 1e6
+_HELD_BYTES = 8 << 20
 
 
 def decode_grib2(files: DataFrame, wanted: Column | None = None) -> DataFrame:
@@ -55,12 +56,36 @@ def decode_grib2(files: DataFrame, wanted: Column | None = None) -> DataFrame:
     return per_file(spread(described), [*keep, "message_no", *headers], "values array<double>, error string", _unpack)
 
 
-def _split_file(file: dict) -> list[dict]:
-    try:
-        fields = [{"message_no": number, **field} for number, field in enumerate(_fields(content_of(file)), 1)]
-    except ValueError as error:
-        return [{"_error": str(error)}]
-    return fields or [{"_error": "no messages"}]
+def _split_file(file: dict) -> Iterable[dict]:
+    """A file's fields, or only an error if any message is broken. A file that is too large to hold is read twice."""
+
+    def read() -> Iterator[dict]:
+        return numbered((field for message in _messages(pieces_of(file)) for field in _fields(message)), ValueError)
+
+    held, n_bytes = [], 0
+    for field in read():
+        if "error" in field:
+            return [{"_error": field["error"]}]
+        n_bytes += sum(len(field.get(name, b"")) for name in _SECTIONS.values())
+        if n_bytes <= _HELD_BYTES:
+            held.append(field)
+    return held if n_bytes <= _HELD_BYTES else read()
+
+
+def _messages(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The bytes of one message after the other, by the lengths that they announce, and last whatever is left."""
+    held = bytearray()
+    for piece in pieces:
+        held += piece
+        while (start := held.find(b"GRIB")) >= 0:
+            end = start + max(16, int.from_bytes(held[start + 8 : start + 16], "big"))
+            if end > len(held):
+                break
+            yield bytes(held[start:end])
+            del held[:end]
+        else:
+            del held[:-3]
+    yield bytes(held)
 
 
 def _fields(content: bytes) -> Iterator[dict]:

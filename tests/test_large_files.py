@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from skyframe import storage
 from skyframe.plans import run_archives
 from skyframe.queries.registry import all_queries
-from skyframe.sources import grid_files, landing
+from skyframe.sources import grib2, grid_files, landing
+from tests import grib2_messages as grib
 from tests.shuffles import shuffle_reads
 from tests.support import assert_same_rows, write_rows
 
@@ -54,6 +55,18 @@ def test_a_task_holds_a_few_messages_of_a_file_at_a_time():
     assert numbers == list(range(1, 101))
 
 
+def test_grib2_messages_are_cut_from_the_stream_wherever_its_pieces_end():
+    def field(n_values: int) -> bytes:
+        grid = grib.regular_grid(1, n_values, (50, 0), (50, 1))
+        return b"padding" + grib.message(grid, grib.product(), grib.floats([1] * n_values))
+
+    bytewise = (bytes([octet]) for octet in field(2) * 3)
+    assert list(grib2._messages(bytewise)) == [field(2).removeprefix(b"padding")] * 3 + [b""]
+    file, numbers = {"content": bz2.compress(field(250_000)) * 60, "compressed": True}, []
+    assert peak_megabytes(lambda: numbers.extend(row["message_no"] for row in grib2._split_file(file))) < 20
+    assert numbers == list(range(1, 61))
+
+
 def test_a_callers_decoder_can_stream_and_a_failure_of_the_store_is_not_blamed_on_the_file(table, tmp_path):
     decoder = grid_files.streaming_decoder(lambda file: ({"values": [float(line)]} for line in file))
     contents = {"good.bz2": bz2.compress(b"1\n2\n"), "bad": b"3\nmade-up damage\n", "empty": b""}
