@@ -4,7 +4,9 @@ Item lengths are rounded down, by a fifth at most, to a few window sizes, and wi
 start to its end are indexed by their SimHash. Every window of every such size in a document is looked up. Where one
 lies within the Hamming radius, the document's words at that place are compared with the whole item.
 
-The corpus is never shuffled for the search. The benchmark is broadcast in blocks of bounded size, a pass each.
+The corpus is searched in one pass and without a shuffle. That pass sets aside the few texts with enough of the
+benchmark's shingles for any comparison to succeed, which changes no result. Only those are fingerprinted, against the
+benchmark in broadcast blocks of bounded size, so the cost of clean text does not grow with the benchmark.
 """
 
 from __future__ import annotations
@@ -17,13 +19,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.llm import arrays
 from skyframe.llm.rows import add_computed, attach, text, unused_name
-from skyframe.llm.simhash import LONGEST_WINDOW, HammingIndex, Votes
+from skyframe.llm.sieve import Sieve
+from skyframe.llm.simhash import HammingIndex, Votes
 from skyframe.llm.words import Words, places_in
 from skyframe.operators.relational import union_all
 from skyframe.workspace import materialize, scratch
@@ -32,6 +36,10 @@ _LEAKS = "array<struct<item_id: bigint, first_word: bigint, similarity: double>>
 # A word in this many items and this share of them has no vote, or unrelated windows would look alike.
 _COMMON_ITEMS, _COMMON_SHARE = 5, 0.05
 _WINDOWS_AT_ONCE = 1 << 14
+# Window sizes lie a fifth apart, above and below this one.
+_ANCHOR_SIZE = 127
+# The scripts that are written without spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
 
 
 @dataclass(frozen=True)
@@ -52,12 +60,12 @@ class Settings:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Add ``contaminated``, and ``leaks``: ``item_id``, ``first_word`` and ``similarity`` of each item that is held.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case and punctuation are ignored.
+    ``benchmark`` has ``item_id`` and ``text``. Case and punctuation are ignored, and in scripts without spaces every
+    character is a word. An item shorter than a shingle is its own one shingle, so even a single word is found.
 
-    Null and empty texts are clean, and long ones are searched to the end. An item that is null or shorter than a
-    shingle identifies nothing, and repeated items count once. Of equally good places the first is reported. Each
-    row is judged by its text, so ids may be null or repeat. An empty benchmark leaves all documents clean, and no
-    documents give no rows.
+    Null and empty texts are clean, and long ones are searched to the end. An item without words identifies nothing,
+    and repeated items count once. Of equally good places the first is reported. Each row is judged by its text, so
+    ids may be null or repeat. An empty benchmark leaves all documents clean, and no documents give no rows.
     """
     found = _attach_leaks(documents, benchmark, "leaks", settings)
     return found.withColumns({"contaminated": F.isnotnull("leaks"), "leaks": F.coalesce("leaks", F.array())})
@@ -71,38 +79,53 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Sett
 
 def _attach_leaks(documents: DataFrame, benchmark: DataFrame, name: str, settings: Settings) -> DataFrame:
     spark, key = documents.sparkSession, {"doc_id": F.col("doc_id"), "content": F.xxhash64("text")}
-    texts = documents.select("doc_id", "text").withColumns(key)
+    texts = documents.select("doc_id", "text")
     with scratch(spark) as keep:
         items = benchmark.select(F.col("item_id").cast("long"), "text")
         items = add_computed(items, "words array<bigint>", _hash_words, text()).drop("text")
-        items = keep(items.where(F.size("words") >= settings.shingle_words).distinct())
+        items = keep(items.where(F.size("words") > 0).distinct())
         frequencies = keep(items.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count())
-        found = []
-        for block in _blocks(items, frequencies, settings):
-            shared = spark.sparkContext.broadcast(block)
-            searched = add_computed(texts, f"leaks {_LEAKS}", functools.partial(_search, shared), text())
-            found.append(keep(searched.select(*key, F.explode("leaks").alias("leak"))))
+        size = F.size("words")
+        totals = [value or 0 for value in items.agg(F.count("*"), F.sum(size), F.max(size)).first()]
+        sieve, blocks, found = Sieve(totals[1]), [], []
+        for block in _blocks(items, frequencies, settings, *totals):
+            block.add_to(sieve)
+            blocks.append(spark.sparkContext.broadcast(block))
+        sift = functools.partial(_sift, spark.sparkContext.broadcast(sieve))
+        suspects = keep(add_computed(texts, "passes boolean", sift, text()).where("passes"))
+        for shared in blocks:
+            searched = add_computed(suspects, f"leaks {_LEAKS}", functools.partial(_search, shared), text())
+            found.append(keep(searched.withColumns(key).select(*key, F.explode("leaks").alias("leak"))))
             shared.unpersist()
         leaks = materialize(union_all(found).groupBy(*key).agg(F.sort_array(F.collect_set("leak")).alias(name)))
     return attach(documents, leaks, **key)
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.normalised(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "))
+
+
+def _sift(sieve: Broadcast, texts: pa.Array) -> dict:
+    return {"passes": sieve.value.passes(_words(texts))}
+
+
 def _hash_words(texts: pa.Array) -> dict:
-    words = Words.normalised(texts)
+    words = _words(texts)
     return {"words": arrays.as_lists(words.offsets, words.hashes.view(np.int64))}
 
 
-def _blocks(items: DataFrame, frequencies: DataFrame, settings: Settings) -> Iterator[_Block]:
+def _blocks(
+    items: DataFrame, frequencies: DataFrame, settings: Settings, n_items: int, n_words: int, longest: int
+) -> Iterator[_Block]:
     """The benchmark in blocks whose size is checked. Word weights come from all items, so blocks change no result."""
     size = F.size("words")
-    n_items, n_words, longest = (value or 0 for value in items.agg(F.count("*"), F.sum(size), F.max(size)).first())
 
     def largest(count: int) -> int:
         sizes = items.groupBy(F.pmod(F.xxhash64("item_id", "words"), F.lit(count))).agg(F.sum(size).alias("size"))
         return sizes.agg(F.max("size")).first()[0] or 0
 
     n_blocks = n_words // settings.block_words + 1
-    while largest(n_blocks) > settings.block_words + longest:
+    while n_blocks > 1 and largest(n_blocks) > settings.block_words + longest:
         n_blocks = math.ceil(n_blocks * 1.25)
     # There are at most 1 / _COMMON_SHARE times as many common words as the average item has words.
     common_from = max(_COMMON_ITEMS, _COMMON_SHARE * n_items)
@@ -117,7 +140,9 @@ def _blocks(items: DataFrame, frequencies: DataFrame, settings: Settings) -> Ite
 
 
 def _window_size(n_words: int) -> int:
-    size = LONGEST_WINDOW
+    size = _ANCHOR_SIZE
+    while size + size // 4 <= n_words:
+        size += size // 4
     while size > n_words:
         size -= max(1, size // 5)
     return size
@@ -137,6 +162,25 @@ class _Block:
     def votes(self, words: np.ndarray) -> Votes:
         return Votes(words, places_in(words, self.common) >= 0)
 
+    def shingle_weights(self, item: int) -> dict[tuple, float]:
+        """An item's distinct shingles, each with the weight of its words."""
+        own = slice(*self.offsets[item : item + 2])
+        length = min(self.settings.shingle_words, own.stop - own.start)
+        return dict(zip(_shingles(self.words[own], length), map(math.fsum, _shingles(self.weights[own], length))))
+
+    def add_to(self, sieve: Sieve) -> None:
+        """Make a sieve pass every place that has as many of an item's shingles as its heaviest need to be similar."""
+        for item, words in enumerate(np.split(self.words, self.offsets[1:])[:-1]):
+            shares = np.sort(list(self.shingle_weights(item).values()))[::-1].cumsum()
+            needed = 1 + int(np.searchsorted(shares / shares[-1], self.settings.min_similarity - 1e-9))
+            sieve.add(words, min(self.settings.shingle_words, len(words)), needed, len(words) + 2 * _margin(len(words)))
+
+    @functools.cached_property
+    def sieve(self) -> Sieve:
+        """A sieve for these items alone."""
+        self.add_to(sieve := Sieve(len(self.words)))
+        return sieve
+
     @functools.cached_property
     def indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
         """Per window size, an index of the items' windows, with each window's item and its start in that item."""
@@ -146,16 +190,19 @@ class _Block:
             fingerprints = self.votes(self.words[first:end]).fingerprints(size)
             last = len(fingerprints) - 1
             windows[size] += [(fingerprints[start], item, start) for start in (*range(0, last, size // 2 + 1), last)]
-        indexes = {}
+        indexes, lengths = {}, np.diff(self.offsets)
         for size, entries in windows.items():
             fingerprints, items, starts = map(np.array, zip(*entries))
-            indexes[size] = HammingIndex(fingerprints, self.settings.radius), items, starts
+            # An item of one shingle can only be matched verbatim.
+            radius = self.settings.radius if (lengths[items] > self.settings.shingle_words).any() else 0
+            indexes[size] = HammingIndex(fingerprints, radius), items, starts
         return indexes
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Text, item and the word at which the item would begin, wherever a window is within the radius."""
+        reach = _WINDOWS_AT_ONCE + max(self.indexes, default=0)
         for first in range(0, len(words.hashes), _WINDOWS_AT_ONCE):
-            votes, found = self.votes(words.hashes[first : first + _WINDOWS_AT_ONCE + LONGEST_WINDOW]), set()
+            votes, found = self.votes(words.hashes[first : first + reach]), set()
             for size, (index, items, starts) in self.indexes.items():
                 for window, entry in index.search(votes.fingerprints(size)[:_WINDOWS_AT_ONCE]):
                     owner = words.owner[first + window]
@@ -164,25 +211,26 @@ class _Block:
             yield from sorted(found)
 
     def compare(self, item: int, words: np.ndarray, start: int) -> tuple[float, int]:
-        """An item's similarity to a text's words at ``start``, and the first word that matches.
-
-        The place is widened by a quarter of the item on each side, since edits shift the words.
-        """
-        own, length = slice(*self.offsets[item : item + 2]), self.settings.shingle_words
-        margin = (own.stop - own.start) // 4
-        first = max(start - margin, 0)
-        there = _shingles(words[first : start + own.stop - own.start + margin], length)
-        weights = dict(zip(_shingles(self.words[own], length), map(math.fsum, _shingles(self.weights[own], length))))
+        """An item's similarity to a text's words at ``start``, and the first word that matches."""
+        size, weights = self.offsets[item + 1] - self.offsets[item], self.shingle_weights(item)
+        first = max(start - _margin(size), 0)
+        there = _shingles(words[first : start + size + _margin(size)], min(self.settings.shingle_words, size))
         share = math.fsum(weights[shingle] for shingle in weights.keys() & there) / math.fsum(weights.values())
         return round(share, 12), next((place for place, found in enumerate(there, first) if found in weights), first)
 
 
+def _margin(n_words: int) -> int:
+    """By how much a place is widened on each side, since edits shift the words."""
+    return n_words // 4
+
+
 def _shingles(values: np.ndarray, length: int) -> list[tuple]:
     return list(zip(*(values[shift:].tolist() for shift in range(length))))
 
 
 def _search(shared: Broadcast, texts: pa.Array) -> dict:
-    block, words = shared.value, Words.normalised(texts)
+    block = shared.value
+    words = _words(pc.if_else(block.sieve.passes(_words(texts)), texts, None))
     best = [{} for _ in range(len(texts))]
     for row, item, start in block.candidates(words):
         so_far = best[row][item][-1] if item in best[row] else 0

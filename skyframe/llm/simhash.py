@@ -8,9 +8,6 @@ import numpy as np
 
 from skyframe.llm import arrays
 
-# A window's votes for one bit, up to 2 per word, must fit in a byte.
-LONGEST_WINDOW = 127
-
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _ABSTAIN = 0x0101010101010101
 _CANDIDATES_AT_ONCE = 1 << 20
@@ -19,18 +16,23 @@ _CANDIDATES_AT_ONCE = 1 << 20
 class Votes:
     """Running totals of the words' votes on 64 bits: 2 for, 0 against, and 1 from a word that abstains.
 
-    Eight totals share one 64-bit number. Their carries cancel when two totals are subtracted.
+    As many totals share one 64-bit number as a window's votes leave room for: eight for up to 127 words. Their
+    carries cancel when two totals are subtracted.
     """
 
     def __init__(self, hashes: np.ndarray, abstains: np.ndarray):
-        votes = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8) << np.uint64(1)
-        votes[abstains] = _ABSTAIN
-        self._totals = np.zeros((len(hashes) + 1, 8), np.uint64)
-        np.cumsum(votes, axis=0, out=self._totals[1:])
+        self._votes = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8) << np.uint64(1)
+        self._votes[abstains] = _ABSTAIN
+        self._totals: dict[np.dtype, np.ndarray] = {}
 
     def fingerprints(self, size: int) -> np.ndarray:
         """The SimHash of the ``size`` words from every place on."""
-        tallies = (self._totals[size:] - self._totals[:-size]).view(np.uint8)
+        kind = np.min_scalar_type(2 * size)
+        if kind not in self._totals:
+            votes = self._votes.view(np.uint8).astype(kind, copy=False).view(np.uint64)
+            self._totals[kind] = np.zeros((len(votes) + 1, votes.shape[1]), np.uint64)
+            np.cumsum(votes, axis=0, out=self._totals[kind][1:])
+        tallies = (self._totals[kind][size:] - self._totals[kind][:-size]).view(kind)
         return np.packbits(tallies > size).view(np.uint64)
 
 
