@@ -21,11 +21,12 @@ from skyframe.llm.rows import add_computed, text, unused_name
 from skyframe.llm.words import Words, places_in
 from skyframe.workspace import scratch
 
-_STEM_BYTES = 4
-_SPARSITY, _SHRINKAGE = 0.5, 0.01
+_STEM_BYTES = (4, 6, 8)
+_SPARSITY, _SHRINKAGE = 0.5, 0.1
 _LEAST_THRESHOLD_GAP = 0.01
 # A term joins the fit if raising its weight from 0 has this slope or more. At least so many join at a time.
 _LEAST_SLOPE, _TERMS_AT_ONCE = 0.05, 300
+_EXAMPLES_AT_ONCE = 2000
 _FOLDS, _CUTOFFS = 4, np.geomspace(0.5, 0.01, 60)
 
 
@@ -62,7 +63,7 @@ def fit(
     column: str = "toxic",
     sample_per_grade: int = 10_000,
     flag_grades: int = 2,
-    max_false_alarms: float = 0.015,
+    max_false_alarms: float = 0.02,
 ) -> SeverityModel:
     """Fit to at most ``sample_per_grade`` labelled documents per grade, on all their terms.
 
@@ -128,11 +129,14 @@ def drop_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every word, and of every stem, which lets unseen inflections count."""
+    """Row and hash of every word, and of its stems, which let unseen inflections and compounds count."""
     words = Words.normalised(texts)
-    stemmed = words.ends - words.starts > _STEM_BYTES
-    stems = arrays.mix(words.leading_bytes(_STEM_BYTES)[stemmed])
-    return np.append(words.owner, words.owner[stemmed]), np.append(words.hashes, stems).view(np.int64)
+    rows, hashes, lengths, heads = [words.owner], [words.hashes], words.ends - words.starts, words.leading_bytes(8)
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(lengths > size)
+        rows.append(words.owner[longer])
+        hashes.append(arrays.mix(heads[longer] & np.uint64(256**size - 1)))
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 
 def _known_terms(rows: np.ndarray, hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,12 +187,12 @@ class _Sample:
 
         Most weights stay 0. So only a working set is fitted, which grows until no other term would gain from one.
         """
-        ranks, n_holders = np.unique(labels, return_inverse=True)[1], np.bincount(self.columns)
+        ranks, n_holders = np.unique(labels, return_inverse=True)[1], self._per_term(np.ones(len(labels)))
         weights, gaps, working = np.zeros(len(self.terms)), np.ones(ranks.max()), np.zeros(len(self.terms), bool)
         while True:
             weights[working], gaps = self._fit_some(working, weights[working], gaps, ranks, importance)
             by_score, _ = _slopes(self.scores(weights), gaps, ranks, importance)
-            gains = -np.bincount(self.columns, by_score.repeat(np.diff(self.offsets)), len(weights)) - _SPARSITY
+            gains = -self._per_term(by_score) - _SPARSITY
             wanted = np.flatnonzero((gains >= _LEAST_SLOPE) & ~working)
             if not len(wanted):
                 return weights, gaps.cumsum()
@@ -209,6 +213,15 @@ class _Sample:
         floor = np.r_[np.zeros(count), -np.inf, np.full(len(gaps) - 1, _LEAST_THRESHOLD_GAP)]
         return np.split(minimise(gradient, np.append(weights, gaps), floor), [count])
 
+    def _per_term(self, values: np.ndarray) -> np.ndarray:
+        """The sum of a value over the examples that hold each term. A few at a time keep the working memory small."""
+        totals = np.zeros(len(self.terms))
+        for first in range(0, len(values), _EXAMPLES_AT_ONCE):
+            offsets = self.offsets[first : first + _EXAMPLES_AT_ONCE + 1]
+            repeated = values[first : first + _EXAMPLES_AT_ONCE].repeat(np.diff(offsets))
+            totals += np.bincount(self.columns[offsets[0] : offsets[-1]], repeated, len(totals))
+        return totals
+
     def _entries(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The example and the column of every occurrence of some terms."""
         places = np.flatnonzero(chosen[self.columns])
