@@ -34,18 +34,17 @@ SEED_PATTERNS = {
 DISCOVERED = "identifier"
 KINDS = [*SEED_PATTERNS, DISCOVERED]
 
-# A token is a plain word unless it has one of these characters.
-_UNUSUAL, _IN_TOKEN = "[0-9@_]", r"[\p{L}\w.+/@-]"
-_TOKEN = rf"(?<!{_IN_TOKEN}){_IN_TOKEN}+(?<=[\p{{L}}0-9])"
-_CANDIDATE = rf"(?<!{_IN_TOKEN})[\p{{L}}.+/-]*+{_UNUSUAL}{_IN_TOKEN}*(?<=[\p{{L}}0-9])"
+# A token is a plain word unless it has an unusual character. Letters without case, such as Chinese, end a token.
+_UNUSUAL, _IN_TOKEN = "[0-9@_]", r"[\w.+/@\p{LC}-]"
+_TOKEN = rf"(?<!{_IN_TOKEN}){_IN_TOKEN}+(?<=[\p{{LC}}0-9])"
+_CANDIDATE = rf"(?<!{_IN_TOKEN})[\p{{LC}}.+/-]*+{_UNUSUAL}{_IN_TOKEN}*(?<=[\p{{LC}}0-9])"
 _SHORTEST_SECRET = 6
 _SECRET_CUE = r"""(?i)(password|passwd|secret|token|api[ _-]?key)["']? ?[=:] ?["']?\z"""
 _GAP = r"[^\p{L}\p{N}\n]{1,5}"
 # No context holds a digit, so this sets the patterns of a token's own shape apart.
 _SHAPE = "0"
 _SHARES = 32
-# So few contexts are first sought as plain strings, which spares most texts from being cut into words.
-_FEW_CONTEXTS = 100
+_MOST_LISTED_CONTEXTS, _MOST_NEEDLES = 100_000, 100
 
 
 def find(
@@ -144,8 +143,8 @@ class _Graph:
         for share, texts in enumerate(map(self._texts.where, (in_first_share, ~in_first_share))):
             contexts = patterns.select("pattern").where(~F.col("pattern").startswith(_SHAPE))
             new = not_matching(contexts, self._searched.where(F.col("share") == share), ["pattern"])
-            if examples := [row.pattern for row in new.limit(_FEW_CONTEXTS + 1).collect()]:
-                places = _plain_places(texts, new, examples if len(examples) <= _FEW_CONTEXTS else [""])
+            if needles := _needles(new):
+                places = _plain_places(texts, new, needles)
                 counted = places.union(new).groupBy("pattern").agg(F.lit(share), F.count("*") - 1)
                 self._searched = self._keep(self._searched.union(counted))
                 patterns = self._scored(patterns)
@@ -169,6 +168,13 @@ def _patterns() -> Column:
     return F.array_remove(F.array_compact(F.array(*before, after, shape)), "")
 
 
+def _needles(contexts: DataFrame) -> list[str]:
+    """Strings of which a text with any of the contexts holds one: a few if that can be, and else the empty one."""
+    listed = {row.pattern for row in contexts.limit(_MOST_LISTED_CONTEXTS + 1).collect()}
+    needles = [whole for whole in listed if not any(whole[start:] in listed for start in range(1, len(whole)))]
+    return sorted(needles) if len(listed) <= _MOST_LISTED_CONTEXTS and len(needles) <= _MOST_NEEDLES else [""]
+
+
 def _plain_places(texts: DataFrame, contexts: DataFrame, needles: list[str]) -> DataFrame:
     """A row per ``pattern`` of ``contexts`` and place where it holds a plain word, in the texts with any needle."""
     lowered = computed_once(texts, lowered=F.lower(text()))

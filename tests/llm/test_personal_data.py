@@ -70,6 +70,7 @@ def test_redaction_of_odd_and_long_texts(documents, table):
     changed = {
         "😀 a@b.org, 10.0.0.1 é": "😀 [EMAIL], [IP] é",
         "+4222222222222 and staff-77421": "[PHONE] and [IDENTIFIER]",
+        "请用token=abc123def登录": "请用token=[IDENTIFIER]登录",
         "x@" + "y." * 50_000 + "z": "[EMAIL]",
         "é a@b.c " * 20_000: "é [EMAIL] " * 20_000,
     }
