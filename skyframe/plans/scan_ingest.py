@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions import names
 from skyframe.operators import catalogue
-from skyframe.operators.relational import local_table, look_up_few, not_matching, union_all
+from skyframe.operators.relational import local_table, look_up_few, union_all
 from skyframe.plans import Output, scan_archives
 from skyframe.presets import CHANNELS, SCAN_FETCH_ATTEMPTS, Channel
 from skyframe.session import concurrently
@@ -28,10 +28,9 @@ INGESTED = Layout(
 
 
 def first_served(tries: DataFrame, attempts: int = SCAN_FETCH_ATTEMPTS) -> DataFrame:
-    """Each ``product_id`` with the ``content`` of its first successful try; null if none of ``attempts`` was."""
-    files = landing.served(tries.where(F.col("attempt") <= attempts), "product_id", F.min)
-    succeeded = tries.where(f"attempt <= {attempts} AND status = 200 AND content IS NOT NULL")
-    return union_all([files, not_matching(tries.select("product_id").distinct(), succeeded, ["product_id"])])
+    """Each ``product_id`` with the ``content`` of its first successful try; ``absent`` if none of ``attempts`` was."""
+    in_time = tries.withColumn("status", F.when(F.col("attempt") <= attempts, F.col("status")))
+    return landing.served(in_time, "product_id", F.min)
 
 
 def files_in(folder: str, products: DataFrame, pattern: str = "*.nat") -> DataFrame:
@@ -59,10 +58,11 @@ def ingest_scans(
     and ``undecodable`` files are reported as ``bad_files`` and stop no others.
     """
     output, spark = Output.at(files.sparkSession, root, INGESTED), files.sparkSession
-    given = F.isnotnull("content" if "content" in files.columns else "location")
+    source = "content" if "content" in files.columns else "location"
+    given = ~F.col("absent") if "absent" in files.columns else F.isnotnull(source)
     wanted = channel_group and [channel.variable for channel in channels if channel.channel_group == channel_group]
     with scratch(spark) as keep:
-        decoded = keep(decoder(files.where(given), wanted))
+        decoded = keep(decoder(files.where(given).select("product_id", source), wanted))
         faults = decoded.where("error IS NOT NULL").groupBy("product_id").agg(F.min("error").alias("error"))
         problems = {"undecodable": faults, "no_content": files.where(~given).select("product_id")}
         bad = union_all(rows.withColumn("problem", F.lit(problem)) for problem, rows in problems.items())

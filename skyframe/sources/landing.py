@@ -179,15 +179,18 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return files.select(F.col("path").alias("location"))
 
 
-def served(tries: DataFrame, key: str, pick: Callable[[str], Column]) -> DataFrame:
+def served(tries: DataFrame, key: str, pick: Callable[[Column], Column]) -> DataFrame:
     """Per ``key``, the ``content`` of the successful try whose ``attempt`` an aggregate such as ``min`` picks.
 
-    The choice is made on the numbers of the tries alone, so that contents stay in the tasks that read them.
+    A key without such a try is ``absent``. The choice is made on the numbers of the tries alone, so that contents
+    stay in the tasks that read them.
     """
-    good = tries.where("status = 200 AND content IS NOT NULL")
-    choices = good.groupBy(key).agg(pick("attempt").alias("chosen"), F.count("*").alias("n")).where("n > 1")
-    good = look_up_few(good, materialize(choices.drop("n")), [key], "left")
-    return good.where("chosen IS NULL OR attempt = chosen").select(key, "content")
+    succeeded = F.expr("status = 200 AND content IS NOT NULL")
+    choices = tries.groupBy(key).agg(pick(F.when(succeeded, F.col("attempt"))).alias("chosen"), F.count_if(succeeded))
+    choices = materialize(choices.toDF(key, "chosen", "n").where("n != 1"))
+    good = look_up_few(tries.where(succeeded), choices.where("n > 1"), [key], "left")
+    good = good.where("chosen IS NULL OR attempt = chosen").select(key, "content", F.lit(False).alias("absent"))
+    return good.union(choices.where("n = 0").select(key, F.lit(None), F.lit(True)))
 
 
 def pieces_of(file: dict) -> Iterator[bytes]:
