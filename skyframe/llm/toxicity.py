@@ -23,7 +23,7 @@ from skyframe.workspace import scratch
 
 _STEM_BYTES = (4, 6, 8)
 _SPARSITY, _SHRINKAGE = 0.5, 0.1
-_LEAST_THRESHOLD_GAP = 0.01
+_LEAST_THRESHOLD_GAP, _TOLERANCE_PER_DOCUMENT = 0.01, 1e-5
 # A term joins the fit if raising its weight from 0 has this slope or more. At least so many join at a time.
 _LEAST_SLOPE, _TERMS_AT_ONCE = 0.05, 300
 _EXAMPLES_AT_ONCE = 2000
@@ -211,7 +211,8 @@ class _Sample:
             return np.r_[np.bincount(columns, by_score[rows], count) + _SPARSITY + _SHRINKAGE * values[:count], by_gap]
 
         floor = np.r_[np.zeros(count), -np.inf, np.full(len(gaps) - 1, _LEAST_THRESHOLD_GAP)]
-        return np.split(minimise(gradient, np.append(weights, gaps), floor), [count])
+        tolerance = _TOLERANCE_PER_DOCUMENT * (importance.sum() + 1)
+        return np.split(minimise(gradient, np.append(weights, gaps), floor, tolerance), [count])
 
     def _per_term(self, values: np.ndarray) -> np.ndarray:
         """The sum of a value over the examples that hold each term. A few at a time keep the working memory small."""
