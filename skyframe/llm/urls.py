@@ -76,10 +76,11 @@ def _longest_rule(rules: Mapping[str, str]) -> Column:
 def _scores(addresses: DataFrame, order: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per address: ``id``, ``blocked``, ``held_back``, and its mean ``log_ratio`` and ``trial_ratio``."""
     padded = F.concat(F.lit(_START * order), "address", F.lit(_END))
-    grams = addresses.select(
-        F.xxhash64("address").alias("id"),
+    # Beside the explode, the hash of the whole address would be computed again for each of its characters.
+    grams = addresses.withColumn("id", F.xxhash64("address")).select(
+        "id",
         "blocked",
-        (F.pmod(F.xxhash64("address"), F.lit(_FOLDS)) == 0).alias("held_back"),
+        (F.pmod("id", F.lit(_FOLDS)) == 0).alias("held_back"),
         F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)).alias("gram"),
     )
     counts = [F.count_if(F.expr(rows)).alias(f"n_{model}") for model, rows in _MODELS.items()]

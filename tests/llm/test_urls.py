@@ -72,3 +72,9 @@ def test_the_models_judge_hosts_without_a_rule(judged, monkeypatch):
     for row, address in zip(result, unruled):
         ratio = mean_log_likelihood(set(blocked), address) - mean_log_likelihood(set(allowed), address)
         assert row["log_ratio"] == pytest.approx(ratio, abs=1e-8)
+
+
+def test_of_two_rules_of_equal_length_the_one_that_blocks_wins(table):
+    pages = table("url string", {"url": "http://a.org/bc"})
+    for rules in ({"a.org/": urls.ALLOW, "org/bc": urls.BLOCK}, {"a.org/": urls.BLOCK, "org/bc": urls.ALLOW}):
+        assert urls.judge(pages, rules).first().verdict == urls.BLOCK
