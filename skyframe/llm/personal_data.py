@@ -36,8 +36,8 @@ KINDS = [*SEED_PATTERNS, DISCOVERED]
 
 # A token is a plain word unless it has an unusual character. Letters without case, such as Chinese, end a token.
 _UNUSUAL, _IN_TOKEN = "[0-9@_]", r"[\w.+/@\p{LC}-]"
-_TOKEN = rf"(?<!{_IN_TOKEN}){_IN_TOKEN}+(?<=[\p{{LC}}0-9])"
 _CANDIDATE = rf"(?<!{_IN_TOKEN})[\p{{LC}}.+/-]*+{_UNUSUAL}{_IN_TOKEN}*(?<=[\p{{LC}}0-9])"
+_PLAIN_WORD = rf"(?<!{_IN_TOKEN})(?![\p{{LC}}.+/-]*+{_UNUSUAL}){_IN_TOKEN}+(?<=\p{{LC}})"
 _SHORTEST_SECRET = 6
 _SECRET_CUE = r"""(?i)(password|passwd|secret|token|api[ _-]?key)["']? ?[=:] ?["']?\z"""
 _GAP = r"[^\p{L}\p{N}\n]{1,5}"
@@ -94,7 +94,7 @@ def _attach_spans(
     texts = documents.where(may_hold_any).select("doc_id", "text").withColumns({**key, "text": text()})
     is_secret = (F.length("value") >= _SHORTEST_SECRET) & F.col("before").rlike(_SECRET_CUE)
     is_seed = (F.col("kind") != DISCOVERED) | is_secret
-    mentions = texts.select(*key, F.inline(_mentions(F.col("text"), _CANDIDATE if known is None else _TOKEN)))
+    mentions = texts.select(*key, F.inline(_mentions(F.col("text"), plain_words=known is not None)))
     with scratch(documents.sparkSession) as keep:
         if known is not None:
             listed = keep(known.select("value", F.lit(True).alias("listed")).distinct())
@@ -186,7 +186,7 @@ def _plain_places(texts: DataFrame, contexts: DataFrame, needles: list[str]) ->
     return look_up_few(lowered.select(F.explode_outer(found).alias("pattern")), contexts, ["pattern"])
 
 
-def _mentions(content: Column, candidate: str) -> Column:
+def _mentions(content: Column, plain_words: bool) -> Column:
     """The valid matches of the seed patterns, and the candidates that overlap none of those, with their ``kind``."""
 
     def of_kind(kind: str, pattern: str) -> Column:
@@ -207,7 +207,9 @@ def _mentions(content: Column, candidate: str) -> Column:
 
         return F.filter(placed, stays)["it"]
 
-    found = [of_kind(kind, pattern) for kind, pattern in (SEED_PATTERNS | {DISCOVERED: candidate}).items()]
+    found = [of_kind(kind, pattern) for kind, pattern in (SEED_PATTERNS | {DISCOVERED: _CANDIDATE}).items()]
+    if plain_words:
+        found.append(of_kind(DISCOVERED, _PLAIN_WORD))
     return spans.let(F.sort_array(F.concat(*found)), without_overlaps)
 
 
