@@ -121,6 +121,13 @@ def meter_months(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(meter_archives.build_monthly_archive(*inputs, *settings).reports)
 
 
+def meter_catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Append to the stored meter months the readings that came too late for them."""
+    tables = Tables(spark, args.tables)
+    inputs = tables["pv_readings"], tables["pv_systems"]
+    return _show(meter_archives.catch_up_months(*inputs, args.root, args.owner, args.period, args.month).reports)
+
+
 def meter_backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build the meter months that the datasets' calendars make due, as plain Parquet under their public names."""
     tables = Tables(spark, args.tables)
@@ -283,6 +290,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int], str] = {
     meter_months: "--tables --root --owner --period --month --as-of",
+    meter_catch_up: "--tables --root --owner --period --month",
     meter_backfill: "--tables --root --owner --as-of",
     meter_publish: "--source --root --period --month --year",
     meter_years: "--source --root --period --year",

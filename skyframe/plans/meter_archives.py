@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from skyframe import storage
 from skyframe.functions import names, times
-from skyframe.operators import meter_requests, meters
-from skyframe.operators.relational import local_table, newest, not_matching, only
+from skyframe.operators import differences, meter_requests, meters
+from skyframe.operators.relational import local_table, matching, newest, not_matching, only
 from skyframe.plans import Output
 from skyframe.plans.summaries import Summary
 from skyframe.presets import DEFAULT_OWNER, METER_MONTH_OFFSET_HOURS, SYSTEMS_ENDPOINT
@@ -46,6 +46,8 @@ YEARLY = Layout(
 _SYSTEM = "ss_id bigint, owner_name string, latitude double, longitude double, kwp double, response_id bigint"
 SYSTEMS = Layout(f"{_SYSTEM}, n_replies bigint", sort_by=("ss_id",))
 _LISTINGS = Layout(f"{_SYSTEM}, received_at timestamp_ntz, record_no int", sort_by=("ss_id",))
+# When a system joins the owner, only its share of the stored readings is compared row by row.
+_SYSTEM_SHARES = 64
 
 
 def _report_months(output: Output, written: list[Folder]) -> Output:
@@ -85,7 +87,8 @@ def build_monthly_archive(
     """Archive one owner's readings by period and month, building only the months that are not stored.
 
     ``months`` are first days. With ``as_of``, a month that is still open then is left for a later run. Readings
-    of stored months are skipped in the scan. Reports ``written``, and quarantines the owner's ``bad_dates``.
+    of stored months are skipped in the scan; ``catch_up_months`` adds those that came late. Reports ``written``,
+    and quarantines the owner's ``bad_dates``.
     """
     output, periods = Output.at(readings.sparkSession, root, MONTHLY), None if periods is None else list(periods)
     archive = output.archive.within(period_mins=periods, partition_month=months)
@@ -103,6 +106,35 @@ def build_monthly_archive(
     return output
 
 
+def catch_up_months(
+    readings: DataFrame,
+    systems: DataFrame,
+    root: str,
+    owner: str = DEFAULT_OWNER,
+    periods: Sequence[int] | None = None,
+    months: Sequence[dt.date] | None = None,
+) -> Output:
+    """Append to the stored months the owner's readings that they lack: late ones, and those of systems that joined.
+
+    ``readings`` may be the whole feed or any part of it. A month ends with each reading as often as it was stored or
+    is offered, whichever is more, so a rerun adds nothing. No stored file changes, and absent months are left to
+    ``build_monthly_archive``. Reports the rows added to each month as ``caught_up``.
+    """
+    output = Output.at(readings.sparkSession, root, MONTHLY)
+    archive = output.archive.within(period_mins=periods, partition_month=months)
+    stored = archive.folders()
+    owned = meters.of_owner(only(readings, period_mins=periods), systems, owner)
+    offered = meters.dated(owned) if months is None else meters.dated_in(owned, months)
+    offered = matching(offered, archive.partitions(stored), MONTHLY.partition_by)
+    # Late readings are scattered over the days that they measure, but bunch on the days when they arrive.
+    arrival, share = F.col("received_at").cast("date"), F.pmod(F.xxhash64("ss_id"), F.lit(_SYSTEM_SHARES))
+    blocks = [*map(F.col, MONTHLY.partition_by), arrival, share]
+    with scratch(archive.spark) as keep:
+        added = archive.append(keep(differences.surplus(offered, archive.read(stored), blocks, keep)))
+    output.reports.write("caught_up", archive.summary(added))
+    return output
+
+
 def quarantine_bad_dates(readings: DataFrame, systems: DataFrame, owner: str, reports: Reports) -> None:
     """Add the owner's readings with ``bad_dates`` to that quarantine, checking only inputs that no run has seen.
 

@@ -38,6 +38,17 @@ def pv_bad_dates(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.da
     return output.reports["bad_dates"]
 
 
+def pv_late_catch_up(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1, 18)
+) -> DataFrame:
+    """The owner's months that were built at ``cutoff``, once the readings that came ``late`` for them are appended."""
+    tables, root = Tables(spark, data_dir), new_folder(spark, "meter-months")
+    readings, systems = tables["pv_readings"], tables["pv_systems"]
+    meter_archives.build_monthly_archive(readings.where(F.col("received_at") < time_literal(cutoff)), systems, root)
+    history = meter_archives.catch_up_months(readings, systems, root).archive.read_history()
+    return history.withColumn("late", F.col("commit_no") > 1).drop("commit_no", "current")
+
+
 def pv_yearly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """That owner's monthly archives combined into one per year and period."""
     tables = Tables(spark, data_dir)
