@@ -11,7 +11,8 @@ from skyframe import storage
 from skyframe.functions import times
 from skyframe.operators import catalogue, image_quality, imagery
 from skyframe.operators.catalogue import SCAN
-from skyframe.operators.relational import look_up_few, not_matching
+from skyframe.operators.relational import look_up, look_up_few, not_matching
+from skyframe.operators.scan_grids import GRID
 from skyframe.plans import Output
 from skyframe.plans.scan_archives import NORMALISED
 from skyframe.plans.summaries import Summary
@@ -47,7 +48,8 @@ def ingest_lines(
 
     A batch chooses only among the products of the scans that it touches, so its cost does not grow with the
     catalogue. Give ``products`` as a function to have that read anew for every batch. Lines that arrive before
-    their product is listed are quarantined as ``uncatalogued``, from where ``catch_up_lines`` stores them.
+    their product is listed are quarantined as ``uncatalogued``, from where ``catch_up_lines`` stores them. A scan
+    that has stored lines keeps their product, even if one that would have been chosen is listed later.
     """
     archive = Archive(lines.sparkSession, root, NORMALISED)
     listed = products if callable(products) else lambda: products
@@ -73,12 +75,22 @@ def catch_up_lines(products: DataFrame, root: str, channels: Sequence[Channel] =
 def _append_lines(lines: DataFrame, products: DataFrame, archive: Archive, channels: Sequence[Channel]) -> None:
     with scratch(archive.spark) as keep:
         touched = keep(catalogue.with_scan_time(catalogue.entries_for(products, lines)).select(*SCAN).distinct())
-        chosen = keep(catalogue.choose_products(catalogue.of_scans(products, touched)).drop("data_file"))
-        lines = look_up_few(imagery.with_channel_bounds(lines, channels), chosen, ["product_id"])
+        chosen = catalogue.choose_products(catalogue.of_scans(products, touched)).drop("data_file")
+        chosen = keep(chosen.withColumn("channel_group", F.explode(F.lit(sorted({c.channel_group for c in channels})))))
+        if (stored := archive.read_near(chosen, SCAN)) is not None:
+            chosen = keep(_with_stored_products(chosen, stored))
+        lines = look_up_few(imagery.with_channel_bounds(lines, channels), chosen, GRID)
         normalised = keep(imagery.normalise_lines(imagery.distinct_lines(lines)))
         archive.append_new(normalised, [*SCAN, "variable", "y_idx"])
 
 
+def _with_stored_products(chosen: DataFrame, stored: DataFrame) -> DataFrame:
+    """Overrule the choice where a store already holds lines of the scan, so that no image mixes two products."""
+    key = [*SCAN, "channel_group"]
+    begun = look_up(chosen, stored.groupBy(*key).agg(F.min("product_id").alias("stored_id")), key, "left")
+    return begun.withColumn("product_id", F.coalesce("stored_id", "product_id")).drop("stored_id")
+
+
 def emit_scans(products: DataFrame, root: str, lateness: str = "6 hours", every: str | None = None) -> LiveTable:
     """Append each scan once from a feed that repeats and reissues products.
 

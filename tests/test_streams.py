@@ -10,7 +10,7 @@ from skyframe.sources.tables import Tables
 from skyframe.streaming import downloads, meters, scans
 from tests import brute_force
 from tests.shuffles import shuffle_reads
-from tests.support import assert_same_rows, data_files, read_rows, run_sql, shared_rows, write_rows
+from tests.support import assert_same_rows, at, data_files, read_rows, run_sql, shared_rows, write_rows
 
 
 @pytest.fixture
@@ -72,6 +72,22 @@ def test_lines_that_precede_their_product_are_stored_later(awkward, tmp_path):
     assert_equals_statement(scans.catch_up_lines(listed, tmp_path).read(), "stream_scan_ingest", awkward.folder)
 
 
+def test_a_scan_keeps_the_product_that_it_began_with_when_a_better_one_is_listed(spark, table, tmp_path):
+    line = {"variable": "HRV", "y": 0.0, "x_first": 0.0, "x_step": -1.0, "pixels": [1.0]}
+    scan = {"collection_id": 1, "satellite": "iodc", "entries": ["a.nat"], "sensing_end": at("2024-03-05 06:00")}
+
+    def land(name: str, listed: list[int], lines: list[tuple[int, int]]):
+        rows = [{**line, "product_id": product_id, "y_idx": y_idx} for product_id, y_idx in lines]
+        write_rows(tmp_path / "sat_lines.parquet" / f"{name}.parquet", "sat_lines", rows)
+        entries = table("sat_products", *({**scan, "product_id": n, "sensing_start": at("2024-03-05")} for n in listed))
+        landed = Tables(spark, str(tmp_path)).stream("sat_lines")
+        return scans.ingest_lines(landed, entries, tmp_path / "live").finished()
+
+    land("first", [11], [(11, 0)])
+    stored = land("second", [10, 11], [(10, 0), (10, 1), (10, 2), (11, 1)])
+    assert_same_rows(stored.select("product_id", "y_idx"), [(11, 0), (11, 1)])
+
+
 def test_a_batch_shuffles_no_more_for_a_larger_catalogue(spark, tmp_path):
     # Products 10 and 11 are one scan, of which the first is chosen. Product -1 is not listed.
     line = {"variable": "HRV", "y_idx": 0, "y": 0.0, "x_first": 0.0, "x_step": -1.0, "pixels": [1.0]}
