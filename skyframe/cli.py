@@ -252,6 +252,12 @@ def forecast_runs(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def forecast_reissues(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Report what reissues changed in the stored runs. One that dropped points needs attention."""
+    report = forecast_archives.review_reissues(spark, args.source)
+    return _show(Reports(spark, args.source), report.where("n_dropped > 0"))
+
+
 def forecast_months(spark: SparkSession, args: argparse.Namespace) -> int:
     """Archive decoded forecasts by dataset and month."""
     tables = Tables(spark, args.tables)
@@ -307,6 +313,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], int], str] = {
     site_series: "--source --sites --root",
     grids_ingest: "--folder --root --format --on-error",
     forecast_runs: "--tables --root",
+    forecast_reissues: "--source",
     forecast_months: "--tables --root --dataset --month",
     ensemble_months: "--tables --root --dataset --month",
     forecasts_export: "--tables --root",

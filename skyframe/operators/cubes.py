@@ -42,6 +42,32 @@ def latest_deliveries(fields: DataFrame) -> DataFrame:
     return look_up(fields, latest, [*RUN, "delivery"])
 
 
+def reissue_changes(fields: DataFrame) -> DataFrame:
+    """Per run, ``delivery`` and variable: how its points differ from those of the delivery that it ``replaced``.
+
+    Points are added, dropped, changed or unchanged. Their values are those of ``merge_copies``, so losing or gaining
+    a value is a change, and ``max_change`` is the greatest between two values. Runs issued once give no rows.
+    """
+    before = F.lag("delivery").over(Window.partitionBy(*RUN).orderBy("delivery"))
+    pairs = fields.select(*RUN, "delivery").distinct().withColumn("replaced", before).where("replaced IS NOT NULL")
+    sides = pairs.selectExpr(*RUN, "delivery AS reissue", "replaced", "explode(array(replaced, delivery)) AS delivery")
+    is_new = F.col("delivery") == F.col("reissue")
+    (old, _), (new, _) = (_merged(F.when(side, F.col("value").cast("double"))) for side in (~is_new, is_new))
+    return (
+        look_up(fields, materialize(sides), [*RUN, "delivery"])
+        .groupBy(*POINT, "reissue", "replaced")
+        .agg(F.bool_or(~is_new).alias("was"), F.bool_or(is_new).alias("stays"), old.alias("old"), new.alias("new"))
+        .groupBy(*RUN, F.col("reissue").alias("delivery"), "replaced", "variable")
+        .agg(
+            F.expr("count_if(NOT was) AS n_added"),
+            F.expr("count_if(NOT stays) AS n_dropped"),
+            F.expr("count_if(was AND stays AND NOT old <=> new) AS n_changed"),
+            F.expr("count_if(was AND stays AND old <=> new) AS n_unchanged"),
+            F.expr("max(abs(new - old)) AS max_change"),
+        )
+    )
+
+
 def instantaneous(fields: DataFrame) -> DataFrame:
     """The fields of deterministic runs that hold for an instant, as opposed to averages and members."""
     return fields.where("member = 0 AND step_type = 'instant'")

@@ -7,7 +7,7 @@ import functools
 from collections.abc import Callable, Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe import storage
@@ -123,6 +123,16 @@ def write_deliveries(fields: DataFrame, root: str) -> Archive:
     return archive
 
 
+def review_reissues(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the report ``reissues``: what each delivery added to a stored run, dropped and changed.
+
+    A reissue replaces its run whole, so a short one loses steps without any error. Only the runs that were replaced
+    are opened, and their old versions must still be kept.
+    """
+    output = Output.at(spark, root, RUNS)
+    return output.reports.write("reissues", cubes.reissue_changes(output.archive.rewritten().read_history()))
+
+
 def publish_runs(archive: Archive, root: str, **options) -> DataFrame:
     """Publish the runs of ``write_runs`` under their dated names; returns the log of ``publishing.publish``."""
     name = names.published_run_name(*cubes.RUN).alias("published_path")

@@ -98,6 +98,12 @@ def run_archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.agg(F.count("*").alias("n_rows"), F.count_distinct("step_hours").alias("n_steps"))
 
 
+def run_reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reissued run and variable, how many points the new delivery added to the archive, dropped and changed."""
+    archive = forecast_archives.write_deliveries(Tables(spark, data_dir)["nwp_fields"], new_folder(spark, "runs"))
+    return forecast_archives.review_reissues(spark, archive.root)
+
+
 def archive_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's public name, and the rows, cells and bytes of its published copy."""
     archive = forecast_archives.write_runs(Tables(spark, data_dir)["nwp_fields"], new_folder(spark, "runs"))

@@ -99,6 +99,10 @@ class Archive:
         view._last_visible = commit_no
         return view
 
+    def rewritten(self) -> Archive:
+        """A view of the partitions in which a write has been replaced, found without opening a file."""
+        return self._view({tuple(map(_glob_for, folder.partition)) for folder in self._replaced()})
+
     def _view(self, scope: Iterable[tuple[str, ...]]) -> Archive:
         view = copy.copy(self)
         view._scope = list(scope)
@@ -122,6 +126,10 @@ class Archive:
         commits = {write_id: (mode, label) for write_id, mode, label in markers}
         return [(folder, *commits[folder.write_id]) for folder in listed if folder.write_id in commits]
 
+    def _replaced(self) -> list[Folder]:
+        live = set(self.folders())
+        return [folder for folder, *_ in self._committed() if folder not in live]
+
     def unused_folders(self) -> list[Folder]:
         """The folders of replaced and unfinished writes."""
         live = set(self.as_of(self._last_number()).folders())
@@ -181,8 +189,7 @@ class Archive:
 
     def read_history(self) -> DataFrame:
         """All rows ever committed, with their ``commit_no`` and whether they are still ``current``."""
-        live = self.folders()
-        replaced = sorted({folder for folder, *_ in self._committed()} - set(live), key=lambda folder: folder.path)
+        live, replaced = self.folders(), self._replaced()
         number = F.regexp_extract("file", rf"/{_WRITE}=(\d+)-[^/]*/[^/]*$", 1).try_cast("bigint").alias("commit_no")
         now, before = (self.read_with_files(folders).select(*self.schema.names, number) for folders in (live, replaced))
         return now.withColumn("current", F.lit(True)).union(before.withColumn("current", F.lit(False)))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from skyframe.cli import main
 from skyframe.plans import forecast_archives
 from skyframe.sources.archive import Archive
 from tests.support import assert_same_rows, at, data_files, rows_of
@@ -64,6 +65,26 @@ def test_a_late_old_delivery_and_an_empty_one_change_nothing(deliver, tmp_path):
     assert contents(deliver(SECOND)) == contents(deliver([])) == TENTH and data_files(tmp_path) == files
 
 
+def test_a_review_compares_each_reissue_with_its_predecessor_and_opens_no_other_run(spark, table, tmp_path):
+    values = {1: [1.0, 2.0, 3.0, 4.0], 2: [1.0, 2.5, float("nan")], 7: [1.0, 2.5, None, 9.0]}
+    run = {"model": "a", "init_time": at("2024-03-05"), "variable": "t"}
+    rows = [{**run, "delivery": n, "step_hours": step, "value": v} for n in values for step, v in enumerate(values[n])]
+    forecast_archives.write_deliveries(table("nwp_fields", *rows, rows[5], {**rows[0], "model": "b"}), tmp_path)
+    # Corrupted on purpose: the run that was issued once must not be opened.
+    for file in data_files(tmp_path / "model=b"):
+        file.write_bytes(b"not Parquet")
+    report = forecast_archives.review_reissues(spark, tmp_path).drop(*run)
+    assert_same_rows(report, [(2, 1, 0, 1, 2, 1, 0.5), (7, 2, 1, 0, 0, 3, 0.0)])
+
+
+def test_the_review_command_fails_only_once_a_reissue_drops_points(deliver, tmp_path):
+    statuses = []
+    for rows in (FIRST, FIRST, SECOND):
+        deliver(rows)
+        statuses.append(main(["forecast-reissues", "--source", str(tmp_path)]))
+    assert statuses == [0, 0, 1]
+
+
 def test_a_failed_write_raises_and_keeps_the_old_archive(deliver, tmp_path):
     archive = deliver(FIRST)
     broken = archive.read().withColumns({"delivery": F.lit(2), "value": F.raise_error("on purpose").cast("float")})
