@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,26 @@ def test_odd_partition_values_survive_and_replays_add_nothing(spark, tmp_path, r
     assert_same_rows(archive.files().select("part"), [row[:1] for row in odd])
 
 
+def test_many_partitions_get_the_same_folders_and_rows_without_checksum_files(spark, tmp_path, rows):
+    odd = [(part, key, None) for part in (None, "007", "a/b=c", "50% + x", "*{?}", "a,b") for key in (3, 1, 2)]
+    layout = replace(LAYOUT, many_partitions=True, parquet_options={"parquet.block.row.count.limit": "2"})
+    few, many = Archive(spark, tmp_path / "few", LAYOUT), Archive(spark, tmp_path / "so many", layout)
+    for archive in (few, many):
+        archive.replace(rows(*odd))
+    assert_same_rows(many.read(), odd)
+    assert [folder.path.split("/")[-2] for folder in many.folders()] == [f.path.split("/")[-2] for f in few.folders()]
+    files = [pq.ParquetFile(path) for path in (tmp_path / "so many").glob("part=*/*/*")]
+    assert [(file.num_row_groups, file.read()["key"].to_pylist()) for file in files] == [(2, [1, 2, 3])] * 6
+
+
+def test_a_failed_write_of_many_partitions_shows_no_file(spark, tmp_path):
+    archive = Archive(spark, tmp_path, replace(LAYOUT, many_partitions=True))
+    columns = "string(id) AS part", "1 AS key", "if(id < 7, 2, raise_error('stop')) AS version"
+    with pytest.raises(Exception, match="stop"):
+        archive.stage(spark.range(8).selectExpr(*columns))
+    assert not data_files(tmp_path) and archive.folders() == []
+
+
 def test_work_on_one_partition_lists_nothing_of_a_long_history(archive, rows, monkeypatch):
     for number in range(2, 501):
         for path in (f"part=b/write_id={number:08}-old/_", f"_commits/{number}/{number:08}-old.append.done"):

@@ -5,6 +5,7 @@ import json
 import math
 import zipfile
 from collections import defaultdict
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -93,6 +94,18 @@ def test_a_failed_upload_keeps_the_old_cube_and_a_later_one_replaces_it_whole(ru
     assert sorted(file.stat().st_mtime_ns == other for file in public.rglob("*") if file.is_file()) == [False, True]
 
 
+def test_only_large_chunks_get_a_file_on_their_way_into_a_cube(table, tmp_path, monkeypatch):
+    shared = {"job": "icon_eu", "request_id": 1, "init_time": at("2024-03-05 06:00"), "kind": "single-level"}
+    shared |= {"step_hours": 0, "level": 0, "first_cell": 0, "lats": list(range(80)), "lons": list(range(150))}
+    fields = {"noise": np.random.default_rng(1).random(12_000, "f4"), "flat": np.ones(12_000, "f4")}
+    rows = (shared | {"variable": name, "values": values.tolist()} for name, values in fields.items())
+    monkeypatch.setattr(run_cubes, "scratch_folder", lambda _: nullcontext(tmp_path / "work"))
+    run_cubes.publish_cubes(table(run_archives.ICON_RUNS.schema, *rows), tmp_path / "public", tmp_path / "failed")
+    arrays = unzipped(tmp_path / "public" / PATH, tmp_path / "cube")
+    np.testing.assert_equal({name: arrays[name].ravel() for name in fields}, fields)
+    assert [file.parent.name for file in (tmp_path / "work").rglob("*") if file.is_file()] == ["noise"]
+
+
 def test_what_a_lost_task_left_half_written_stays_out_of_the_zip_file(tmp_path):
     for name in (".zgroup", "t/0.0", f"t/.1{storage.UNFINISHED}"):
         storage.write_bytes(f"{tmp_path}/store/{name}", b"{}")
