@@ -9,7 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +81,12 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The rows, and a count of how many of them Spark has read so far, over all its passes."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+    return rows.where(F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()()), n_read
+
+
 def data_files(root: str | Path) -> dict[Path, int]:
     """The modification time of every Parquet file of an archive, leaving out its reports."""
     root = Path(str(root).removeprefix("file:"))

@@ -16,8 +16,9 @@ from skyframe.plans import exports, image_stores, run_archives, run_cubes, scan_
 from skyframe.presets import CHANNELS
 from skyframe.queries.partitions.exports import array_store_export, run_store_export
 from skyframe.sources import zarr_stores
+from skyframe.sources.archive import Archive
 from tests import brute_force
-from tests.support import at, read_rows, shared_rows
+from tests.support import at, counting, read_rows, shared_rows
 
 
 def open_store(store: Path) -> dict[str, np.ndarray]:
@@ -174,6 +175,18 @@ def test_run_stores_on_regular_and_unstructured_grids(table, tmp_path):
     np.testing.assert_equal([world["latitude"], world["longitude"]], [[10.1, 20.2, np.nan], [30.3, 40.4, np.nan]])
 
 
+def test_an_archive_of_many_small_runs_is_read_once(spark, table, tmp_path):
+    shared = {"job": "gfs", "init_time": at("2024-03-05"), "variable": "t", "level_type": "surface", "level": 0}
+    shared |= {"first_cell": 0, "lats": [1], "lons": [2]}
+    rows = (shared | {"request_id": n, "step_hours": n, "values": [n]} for n in range(40))
+    archive = Archive(spark, tmp_path / "the runs", run_archives.GFS_RUNS)
+    archive.replace(table(archive.layout.schema, *rows))
+    blocks, n_read = counting(archive.read())
+    exports.export_runs(blocks, tmp_path / "out")
+    (store,) = open_stores(tmp_path / "out").values()
+    assert store["t"].ravel().tolist() == list(range(40)) and n_read.value == 40
+
+
 def test_all_archived_pixels_are_exported(spark, sample_dir):
     written = array_store_export(spark, sample_dir).collect()
     n_pixels = sum(len(line["pixels"]) for line in shared_rows("normalised_lines", sample_dir))
