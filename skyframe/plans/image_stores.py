@@ -20,7 +20,7 @@ from skyframe.plans.run_stores import list_stores
 from skyframe.presets import CHANNELS, Channel
 from skyframe.sources.landing import per_file
 from skyframe.sources.zarr_stores import Axis, StoredArrays, describe, each, extend_stores, label, placed
-from skyframe.workspace import scratch
+from skyframe.workspace import in_few_files, scratch
 
 _Y, _X = "y_geostationary", "x_geostationary"
 _MONTH = ("collection_id", "channel_group", "partition_month")
@@ -63,7 +63,9 @@ def export_images(
     root = storage.HadoopPath(lines.sparkSession, root).qualified()
     lines, scan = imagery.select_channels(lines, channels), [*_MONTH, "scan_time"]
     with scratch(lines.sparkSession) as keep:
-        offered = keep(lines.groupBy(scan).agg(*(F.min(name).alias(name) for name in ("product_id", "satellite"))))
+        lines, origin = in_few_files(lines, keep), ("product_id", "satellite")
+        products = lines.select(*scan, *origin).distinct()
+        offered = keep(products.groupBy(scan).agg(*(F.min(name).alias(name) for name in origin)))
         stores = keep(_open_stores(offered, root))
         stored = stores.select(*_MONTH, F.explode("time").alias("time"))
         new = not_matching(offered.withColumn("time", times.to_micros("scan_time") * 1000), stored, [*_MONTH, "time"])
@@ -81,7 +83,7 @@ def export_images(
         earliest = F.min_by("values", F.coalesce(at_time, F.lit(-1))).alias("values")
         contents = [
             _pixels(look_up(lines.select(*scan, "variable", "y_idx", "pixels"), scans, scan)),
-            own_axes.select(label(F.concat(axis, F.lit("_coordinates")), "coordinate", at_time, idx)),
+            own_axes.select(placed(F.concat(axis, F.lit("_coordinates")), F.array("coordinate"), at_time, idx)),
             union_all(labels).groupBy("store", "array", "i0").agg(earliest),
         ]
         entries = F.map_from_entries(F.collect_list(F.struct("attr_key", "attr_value"))).alias("attributes")
@@ -154,14 +156,11 @@ def _place_scans(
 
 def _pixels(lines: DataFrame) -> DataFrame:
     """Lines as contents of ``data``, cut where they cross into the next chunk."""
-
-    def piece(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.slice("pixels", start + 1, "chunk_width").alias("piece"))
-
     starts = F.when(F.size("pixels") > 0, F.sequence(F.lit(0), F.size("pixels") - 1, F.col("chunk_width")))
-    cut = lines.select("*", F.inline_outer(F.transform(starts, piece))).where("start IS NOT NULL")
+    cut = lines.select("*", F.explode_outer(starts).alias("start")).where("start IS NOT NULL")
+    cut = cut.withColumn("pixels", F.slice("pixels", F.col("start") + 1, "chunk_width"))
     at_channel = F.array_position("variables", F.col("variable")) - 1
-    return cut.select(placed("data", F.col("piece"), F.col("at_time"), F.col("y_idx"), F.col("start"), at_channel))
+    return cut.select(placed("data", F.col("pixels"), F.col("at_time"), F.col("y_idx"), F.col("start"), at_channel))
 
 
 def _arrays(stores: DataFrame, channels: Sequence[Channel]) -> DataFrame:

@@ -32,13 +32,15 @@ _LINES = Layout(
 )
 
 
-def _line_layout(more_columns: str, *partition_by: str) -> Layout:
-    return replace(_LINES, schema=f"{_LINES.schema}, {more_columns}", partition_by=partition_by)
+def _line_layout(more_columns: str, *partition_by: str, **options) -> Layout:
+    return replace(_LINES, schema=f"{_LINES.schema}, {more_columns}", partition_by=partition_by, **options)
 
 
 # Normalised lines: one store per channel group, collection and month.
 NORMALISED = _line_layout(
-    "satellite string, channel_group string, collection_id bigint", "channel_group", "collection_id", "partition_month"
+    "satellite string, channel_group string, collection_id bigint",
+    *("channel_group", "collection_id", "partition_month"),
+    many_partitions=True,
 )
 # The same with the columns that cropping and grid coordinates add; see scan_grids.cut_lines.
 LOCATED = replace(NORMALISED, schema=f"{NORMALISED.schema}, column_offset int, grid_row bigint")

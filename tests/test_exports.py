@@ -117,6 +117,19 @@ def test_late_and_larger_scans_are_appended_after_a_stop(table, tmp_path, monkey
     assert (store / "data/0.0.0.0").stat().st_mtime_ns == written
 
 
+def test_an_archive_of_many_small_months_is_read_once(spark, table, tmp_path):
+    shared = {"channel_group": "hrv", "partition_month": at("2024-03-01").date(), "scan_time": at("2024-03-05")}
+    shared |= {"variable": "HRV", "satellite": "iodc", "x_first": 0.1, "x_step": -1, "y_idx": 0, "y": 0}
+    rows = (shared | {"collection_id": n, "product_id": n, "pixels": [n]} for n in range(20))
+    archive = Archive(spark, tmp_path / "in", scan_archives.NORMALISED)
+    archive.replace(table(archive.layout.schema, *rows))
+    lines, n_read = counting(archive.read())
+    image_stores.export_images(lines, table(scan_archives.ATTRIBUTES.schema), CHANNELS, tmp_path / "out")
+    stores = open_stores(tmp_path / "out").values()
+    assert sorted(store["data"].item() for store in stores) == list(range(20)) and n_read.value == 20
+    assert {store["x_geostationary_coordinates"].item() for store in stores} == {0.1}
+
+
 def test_forecast_stores(awkward, tmp_path):
     exports.export_forecasts(
         awkward["nwp_fields"], awkward["grid_cells"], tmp_path / "out", chunk_steps=2, chunk_cells=4
