@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import itertools
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,16 +16,17 @@ from pyspark.sql import functions as F
 from skyframe import storage
 from skyframe.functions import names, times
 from skyframe.operators import attributes, catalogue, imagery
-from skyframe.operators.relational import look_up, matching, not_matching, only, spread, union_all
+from skyframe.operators.relational import local_table, look_up, matching, not_matching, only, spread, union_all
 from skyframe.plans.run_stores import list_stores
 from skyframe.presets import CHANNELS, Channel
 from skyframe.sources.landing import per_file
-from skyframe.sources.zarr_stores import Axis, StoredArrays, describe, each, extend_stores, label, placed
+from skyframe.sources.zarr_stores import WRITTEN, Axis, StoredArrays, describe, each, extend_stores, label, placed
 from skyframe.workspace import in_few_files, scratch
 
 _Y, _X = "y_geostationary", "x_geostationary"
 _MONTH = ("collection_id", "channel_group", "partition_month")
 _PER_SCAN = ("time", "product_id", "run_no")
+_PLACE = ("store", "at_time", "variables", "chunk_width")
 # A new store's chunks are as large as its images, within these bounds.
 _SHORTEST_CHUNK_SIDE, _LONGEST_CHUNK_LINE = 128, 4096
 _VECTOR_CHUNK = 4096
@@ -45,13 +47,21 @@ def append_scans(
     chosen = only(catalogue.choose_products(products), collection_id=collections, partition_month=months)
     with scratch(products.sparkSession) as keep:
         chosen = keep(matching(chosen, lines, ["product_id"]))
-        lines = imagery.normalise_lines(look_up(imagery.with_channel_bounds(lines, channels), chosen, ["product_id"]))
+        lines = look_up(imagery.with_channel_bounds(lines, channels), chosen, ["product_id"])
         notes = attributes.all_attributes(matching(products, chosen, ["product_id"]))
-        return export_images(lines, notes, channels, root, run_no=run_no)
+        # Pixels are rounded to half precision as they enter their chunk.
+        normalise = functools.partial(imagery.normalise_lines, half_precision=False)
+        return export_images(lines, notes, channels, root, run_no=run_no, normalise=normalise)
 
 
 def export_images(
-    lines: DataFrame, notes: DataFrame, channels: Sequence[Channel], root: str, chunk_lines: int = 1024, run_no: int = 0
+    lines: DataFrame,
+    notes: DataFrame,
+    channels: Sequence[Channel],
+    root: str,
+    chunk_lines: int = 1024,
+    run_no: int = 0,
+    normalise: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> DataFrame:
     """Append normalised lines to the stores below ``root``, and return a row per array of each store that grew.
 
@@ -59,6 +69,8 @@ def export_images(
     holds half-precision pixels by time, y, x and variable, and grows to fit the largest scan. The y and x axes carry
     the first grid that was stored, and ``*_coordinates`` each scan's own. ``product_id`` and ``run_no`` say where each
     scan came from. A store takes the attributes that ``notes`` lists for its last scan.
+
+    Lines may also come raw, with a step to ``normalise`` each pixel, which is then spent on new scans only.
     """
     root = storage.HadoopPath(lines.sparkSession, root).qualified()
     lines, scan = imagery.select_channels(lines, channels), [*_MONTH, "scan_time"]
@@ -69,6 +81,9 @@ def export_images(
         stores = keep(_open_stores(offered, root))
         stored = stores.select(*_MONTH, F.explode("time").alias("time"))
         new = not_matching(offered.withColumn("time", times.to_micros("scan_time") * 1000), stored, [*_MONTH, "time"])
+        new = keep(new)
+        if new.isEmpty():
+            return local_table(lines.sparkSession, [], WRITTEN)
         own_axes = keep(imagery.axis_coordinates(matching(lines, new, scan), scan))
         scans = keep(_place_scans(new, own_axes, stores, channels, chunk_lines).withColumn("run_no", F.lit(run_no)))
         grown = scans.where("at_time = n_times - 1")
@@ -82,7 +97,7 @@ def export_images(
         ]
         earliest = F.min_by("values", F.coalesce(at_time, F.lit(-1))).alias("values")
         contents = [
-            _pixels(look_up(lines.select(*scan, "variable", "y_idx", "pixels"), scans, scan)),
+            _pixels(look_up(lines.drop(*_PLACE), scans.select(*scan, *_PLACE), scan), normalise),
             own_axes.select(placed(F.concat(axis, F.lit("_coordinates")), F.array("coordinate"), at_time, idx)),
             union_all(labels).groupBy("store", "array", "i0").agg(earliest),
         ]
@@ -154,11 +169,11 @@ def _place_scans(
     )
 
 
-def _pixels(lines: DataFrame) -> DataFrame:
+def _pixels(lines: DataFrame, normalise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Lines as contents of ``data``, cut where they cross into the next chunk."""
     starts = F.when(F.size("pixels") > 0, F.sequence(F.lit(0), F.size("pixels") - 1, F.col("chunk_width")))
     cut = lines.select("*", F.explode_outer(starts).alias("start")).where("start IS NOT NULL")
-    cut = cut.withColumn("pixels", F.slice("pixels", F.col("start") + 1, "chunk_width"))
+    cut = normalise(cut.withColumn("pixels", F.slice("pixels", F.col("start") + 1, "chunk_width")))
     at_channel = F.array_position("variables", F.col("variable")) - 1
     return cut.select(placed("data", F.col("pixels"), F.col("at_time"), F.col("y_idx"), F.col("start"), at_channel))
 

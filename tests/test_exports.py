@@ -11,7 +11,7 @@ import numpy as np
 import zstandard
 from pyspark.sql import functions as F
 
-from skyframe.operators import cubes
+from skyframe.operators import cubes, imagery
 from skyframe.plans import exports, image_stores, run_archives, run_cubes, scan_archives
 from skyframe.presets import CHANNELS
 from skyframe.queries.partitions.exports import array_store_export, run_store_export
@@ -117,6 +117,28 @@ def test_late_and_larger_scans_are_appended_after_a_stop(table, tmp_path, monkey
     assert (store / "data/0.0.0.0").stat().st_mtime_ns == written
 
 
+def test_an_append_works_only_on_what_is_new(table, tmp_path, monkeypatch):
+    (hrv,) = (channel for channel in CHANNELS if channel.variable == "HRV")
+    product = {"collection_id": 1, "satellite": "iodc", "entries": ["a.nat"], "sensing_start": at("2024-03-01")}
+    products = table("sat_products", *(product | {"product_id": n, "sensing_end": at(f"2024-03-0{n}")} for n in (1, 2)))
+    # In the upper half, every other share lies midway between two half-precision numbers.
+    shares = np.arange(4097) / 4096
+    line = {"variable": "HRV", "y_idx": 0, "y": 0, "x_first": 0, "x_step": -1}
+    line |= {"pixels": (hrv.minimum + shares * (hrv.maximum - hrv.minimum)).tolist()}
+    lines, store = table("sat_lines", *(line | {"product_id": n} for n in (1, 2))), tmp_path / "1/2024-03_hrv_iodc.zarr"
+
+    image_stores.append_scans(products.where("product_id = 1"), lines, tmp_path)
+    unchanged = {file: file.stat().st_mtime_ns for file in [store / ".zgroup", *store.glob("*/.zattrs")]}
+    written = image_stores.append_scans(products, lines, tmp_path)
+    assert {file: file.stat().st_mtime_ns for file in unchanged} == unchanged
+    archived = imagery.normalise_lines(imagery.with_channel_bounds(lines, CHANNELS)).first().pixels
+    assert open_store(store)["data"].reshape(2, -1).tolist() == [archived] * 2
+
+    monkeypatch.setattr(image_stores, "extend_stores", lambda *_: pytest.fail("a replay has nothing to write"))
+    replayed = image_stores.append_scans(products, lines, tmp_path)
+    assert replayed.isEmpty() and replayed.dtypes == written.dtypes
+
+
 def test_an_archive_of_many_small_months_is_read_once(spark, table, tmp_path):
     shared = {"channel_group": "hrv", "partition_month": at("2024-03-01").date(), "scan_time": at("2024-03-05")}
     shared |= {"variable": "HRV", "satellite": "iodc", "x_first": 0.1, "x_step": -1, "y_idx": 0, "y": 0}
