@@ -17,7 +17,7 @@ from skyframe.plans.run_archives import cell_places
 from skyframe.presets import REGRID_MAX_KM, Box
 from skyframe.session import concurrently
 from skyframe.sources.archive import Archive, Layout
-from skyframe.workspace import scratch
+from skyframe.workspace import in_few_files, scratch
 
 _FIELD = ("request_id", "variable", "step_hours", "level")
 # A request has rows of two kinds: its routes, once, with their grid; and the values of each field and route.
@@ -29,6 +29,7 @@ REGRIDDED = Layout(
     partition_by=("request_id",),
     sort_by=("first_lat_idx", "step_hours", "level", "variable", "first_lon_idx"),
     parquet_options=BLOCK_PARQUET,
+    many_partitions=True,
 )
 
 
@@ -44,7 +45,9 @@ def regrid_runs(
     output = Output.at(blocks.sparkSession, root, REGRIDDED)
     archive, blocks = output.archive, blocks.where("job = 'icon_global'")
     with scratch(archive.spark) as keep:
-        meshes = keep(_meshes(blocks))
+        blocks = in_few_files(blocks, keep, **BLOCK_PARQUET)
+        # Spread, or one task would write the routes of all requests.
+        meshes = keep(spread(_meshes(blocks)))
         examples = meshes.groupBy("mesh").agg(F.min("request_id").alias("request_id"))
         cells = (
             spread(cell_places(blocks.join(examples, "request_id", "left_semi")).join(examples, "request_id"))

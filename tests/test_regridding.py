@@ -9,8 +9,9 @@ from skyframe.operators.messages import BLOCK_CELLS
 from skyframe.operators.regridding import RegularGrid, nearest_within
 from skyframe.plans import regridded_runs, run_archives
 from skyframe.presets import Box
+from skyframe.sources.archive import Archive
 from tests.brute_force import nearest_on_grid
-from tests.support import assert_same_rows, at, data_files
+from tests.support import assert_same_rows, at, counting, data_files
 
 COARSE = RegularGrid(step=7.5, n_latitudes=25, n_longitudes=48)
 ODD_PLACES = [(90, 0), (-89.9, 77), (0, 180), (3, -179.9), (30, 725), (45, 3.75), (45, -3.75), (45, 3.75), (45, 363.75)]
@@ -74,3 +75,19 @@ def test_runs_of_several_blocks_are_regridded_sliced_and_replaced(table, tmp_pat
     regridded_runs.regrid_runs(blocks.where("request_id = 1"), root, grid, max_km=0.5)
     assert_same_rows(stored(), expected(2, 17_000))
     assert data_files(root / "request_id=2") == untouched
+
+
+def test_many_small_runs_are_read_once_to_be_regridded(spark, table, tmp_path):
+    fields = [
+        {"kind": "time-invariant", "variable": "clat", "lats": [0]},
+        {"kind": "time-invariant", "variable": "clon", "lons": [0]},
+        {"kind": "single-level", "variable": "t", "step_hours": 3, "values": [7]},
+    ]
+    shared = {"job": "icon_global", "init_time": at("2024-03-05"), "level": 0, "first_cell": 0}
+    rows = (shared | field | {"request_id": n} for n in range(40) for field in fields)
+    archive = Archive(spark, tmp_path / "runs", run_archives.ICON_RUNS)
+    archive.replace(table(archive.layout.schema, *rows))
+    blocks, n_read = counting(archive.read())
+    points = regridded_runs.read_regridded(regridded_runs.regrid_runs(blocks, tmp_path / "out", max_km=1).archive)
+    assert_same_rows(points.select("request_id", "lat_idx", "value"), [(n, 600, 7.0) for n in range(40)])
+    assert n_read.value == 120
