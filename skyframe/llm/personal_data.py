personal_data_spans: search only the lines that can hold a match

Symptom: Finding or redacting personal data took 420 CPU seconds a GB, and more per GB the larger the corpus.
Evidence: On 0.51 GB, counting contexts took 111 of 211 JVM seconds, as each text was searched once per context; finding mentions took 49, as every pattern read whole texts.
Fix: Seek all contexts in one pass, shortening them when there are many, and run the costly patterns only on lines that pass a cheap test. The spans are unchanged.
Effect: at 0.6 GB of input CPU 636 -> 368 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4604 -> 3094 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 30.31 -> 30.31 GB, longest task 73 -> 52 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 276 -> 227 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -8,6 +8,8 @@ find identifiers that no regular expression describes.
 
 Two rules protect ordinary text. Every place in the corpus where a pattern's context holds a plain word counts against
 it, so a common word never becomes a cue. And a candidate is marked only where its own context or shape is trusted.
+
+No mention or context crosses a line break, so the costly expressions run only on the lines that can hold one.
 """
 
 from __future__ import annotations
@@ -31,11 +33,14 @@ SEED_PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# These kinds' patterns are slow to pass over a text, so a piece that each of their matches holds is sought first.
+_TELLTALES = {"email": "@", "ip": r"\.[0-9]"}
 DISCOVERED = "identifier"
 KINDS = [*SEED_PATTERNS, DISCOVERED]
 
 # A token is a plain word unless it has an unusual character. Letters without case, such as Chinese, end a token.
-_UNUSUAL, _IN_TOKEN = "[0-9@_]", r"[\w.+/@\p{LC}-]"
+# The digits are listed because Java tests a list of characters faster than a range beside other characters.
+_UNUSUAL, _IN_TOKEN = "[0123456789@_]", r"[\w.+/@\p{LC}-]"
 _CANDIDATE = rf"(?<!{_IN_TOKEN})[\p{{LC}}.+/-]*+{_UNUSUAL}{_IN_TOKEN}*(?<=[\p{{LC}}0-9])"
 _PLAIN_WORD = rf"(?<!{_IN_TOKEN})(?![\p{{LC}}.+/-]*+{_UNUSUAL}){_IN_TOKEN}+(?<=\p{{LC}})"
 _SHORTEST_SECRET = 6
@@ -44,7 +49,7 @@ _GAP = r"[^\p{L}\p{N}\n]{1,5}"
 # No context holds a digit, so this sets the patterns of a token's own shape apart.
 _SHAPE = "0"
 _SHARES = 32
-_MOST_LISTED_CONTEXTS, _MOST_NEEDLES = 100_000, 100
+_MOST_LISTED_CONTEXTS, _MOST_NEEDLES, _LONGEST_NEEDLE = 100_000, 100, 64
 
 
 def find(
@@ -90,11 +95,17 @@ def _attach_spans(
     documents: DataFrame, name: str, known: DataFrame | None, passes: int | None, min_confidence: float, support: int
 ) -> DataFrame:
     key = {"doc_id": F.col("doc_id"), "content": F.xxhash64("text")}
-    may_hold_any = text().rlike(_UNUSUAL if known is None else "").eqNullSafe(True)
+    needed = _UNUSUAL if known is None else "."
+    may_hold_any = F.col("text").cast("string").rlike(needed).eqNullSafe(True)
     texts = documents.where(may_hold_any).select("doc_id", "text").withColumns({**key, "text": text()})
     is_secret = (F.length("value") >= _SHORTEST_SECRET) & F.col("before").rlike(_SECRET_CUE)
     is_seed = (F.col("kind") != DISCOVERED) | is_secret
-    mentions = texts.select(*key, F.inline(_mentions(F.col("text"), plain_words=known is not None)))
+    mentions = (
+        _passages(texts, needed)
+        .select(*key, "offset", F.inline(_mentions(F.col("passage"), plain_words=known is not None)))
+        .withColumns({edge: F.col("offset") + F.col(edge) for edge in ("start", "end")})
+        .drop("offset")
+    )
     with scratch(documents.sparkSession) as keep:
         if known is not None:
             listed = keep(known.select("value", F.lit(True).alias("listed")).distinct())
@@ -169,28 +180,40 @@ def _patterns() -> Column:
 
 
 def _needles(contexts: DataFrame) -> list[str]:
-    """Strings of which a text with any of the contexts holds one: a few if that can be, and else the empty one."""
+    """A few strings of which a line with any of the contexts holds one. The more contexts, the shorter they are."""
     listed = {row.pattern for row in contexts.limit(_MOST_LISTED_CONTEXTS + 1).collect()}
+    if len(listed) > _MOST_LISTED_CONTEXTS:
+        return [""]
     needles = [whole for whole in listed if not any(whole[start:] in listed for start in range(1, len(whole)))]
-    return sorted(needles) if len(listed) <= _MOST_LISTED_CONTEXTS and len(needles) <= _MOST_NEEDLES else [""]
+    beginnings = ({needle[:length] for needle in needles} for length in range(_LONGEST_NEEDLE, -1, -1))
+    return sorted(next(few for few in beginnings if len(few) <= _MOST_NEEDLES))
 
 
 def _plain_places(texts: DataFrame, contexts: DataFrame, needles: list[str]) -> DataFrame:
-    """A row per ``pattern`` of ``contexts`` and place where it holds a plain word, in the texts with any needle."""
-    lowered = computed_once(texts, lowered=F.lower(text()))
-    lowered = lowered.where(F.exists(F.lit(needles), lambda needle: F.col("lowered").contains(needle)))
+    """A row per ``pattern`` of ``contexts`` and place where it holds a plain word, in the lines with any needle."""
+    lowered = computed_once(texts, lowered=F.lower(text())).where(spans.holds_any(F.col("lowered"), needles))
+    lines = lowered.select(F.explode(F.split("lowered", "\n")).alias("line"))
+    lines = lines.where(spans.holds_any(F.col("line"), needles))
     plain = rf"\p{{L}}++(?![.+/-]?\p{{L}}*+{_UNUSUAL})"
     before = (rf"(?=((?:\p{{L}}++{_GAP}){{{n}}}){plain})\p{{L}}++|\p{{L}}++" for n in (1, 2))
     after = rf"(?<!{_IN_TOKEN})\p{{L}}++(?=({_GAP}\p{{L}}++))"
-    found = F.concat(*(F.regexp_extract_all("lowered", F.lit(form), 1) for form in (*before, after)))
-    return look_up_few(lowered.select(F.explode_outer(found).alias("pattern")), contexts, ["pattern"])
+    found = F.concat(*(F.regexp_extract_all("line", F.lit(form), 1) for form in (*before, after)))
+    return look_up_few(lines.select(F.explode_outer(found).alias("pattern")), contexts, ["pattern"])
+
+
+def _passages(texts: DataFrame, needed: str) -> DataFrame:
+    """In place of each text, its runs of lines that hold a ``needed`` character: a ``passage`` and its ``offset``."""
+    keep = [name for name in texts.columns if name != "text"]
+    runs = texts.select(*keep, F.inline(spans.matches(F.col("text"), rf"(?md)^(?:.*?{needed}.*\n?)++")))
+    return runs.select(*keep, F.col("start").alias("offset"), F.col("value").alias("passage"))
 
 
 def _mentions(content: Column, plain_words: bool) -> Column:
     """The valid matches of the seed patterns, and the candidates that overlap none of those, with their ``kind``."""
 
     def of_kind(kind: str, pattern: str) -> Column:
-        valid = F.filter(spans.matches(content, pattern), lambda match: _is_valid(kind, match["value"]))
+        searched = F.when(content.rlike(_TELLTALES[kind]), content).otherwise("") if kind in _TELLTALES else content
+        valid = F.filter(spans.matches(searched, pattern), lambda match: _is_valid(kind, match["value"]))
         return F.transform(valid, lambda match: match.withField("kind", F.lit(kind)))
 
     def without_overlaps(found: Column) -> Column:

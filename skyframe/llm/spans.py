@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A pass of a regular expression over a text costs about as much as so many plain searches.
+_FEW_NEEDLES = 8
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once. Inside a lambda, Spark would compute it again for every element."""
@@ -29,6 +34,23 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def holds_any(text: Column, needles: Sequence[str]) -> Column:
+    """Whether a text contains any of some short strings. Many are sought in one pass, and not in a pass each."""
+    if len(needles) <= _FEW_NEEDLES or "" in needles:
+        return F.exists(F.lit(list(needles)), lambda needle: text.contains(needle))
+    initials = "".join(sorted({re.escape(needle[0]) for needle in needles}))
+    return text.rlike(f"(?=[{initials}]){_any_of(needles)}")
+
+
+def _any_of(needles: Sequence[str]) -> str:
+    """A pattern that matches where any of the strings starts, and tests the beginning that several share once."""
+    if len(needles) == 1 or "" in needles:
+        return re.escape(min(needles))
+    groups = itertools.groupby(sorted(needles), key=lambda needle: needle[0])
+    branches = [re.escape(first) + _any_of([needle[1:] for needle in alike]) for first, alike in groups]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match nothing.
 

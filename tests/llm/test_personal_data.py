@@ -3,10 +3,13 @@
 import math
 import random
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyframe.llm import personal_data, tables
+from skyframe.llm.spans import holds_any
 from tests.conftest import samples
 from tests.llm.corpora import ODD_TEXTS, by_id, prose
 
@@ -122,3 +125,41 @@ def test_a_known_value_is_found_even_if_it_is_a_plain_word(documents, table):
     known = table("value string", {"value": "Zoë"}, {"value": None})
     result = by_id(personal_data.redact(documents(["Ask Zoë.", "Zoëtrope", None]), known))
     assert [row["text"] for row in result] == ["Ask [IDENTIFIER].", "Zoëtrope", None]
+
+
+def test_only_runs_of_lines_with_an_unusual_character_are_searched_for_mentions(documents):
+    text = "😀 plain\na@b.c\r\u2028x\nk1\n\nplain\n_"
+    passages = personal_data._passages(documents([text, "plain\n", "", None]), personal_data._UNUSUAL)
+    assert sorted(passages.collect()) == [(0, text.index(run), run) for run in ("a@b.c\r\u2028x\nk1\n", "_")]
+
+
+def test_spans_keep_their_places_among_lines_with_odd_texts_and_ids(spark, documents):
+    lines = "\n😀 plain\r\na@b.c\nplain\n\né 10.0.0.1\npassword=\nhunter2222\n"
+    rows = [(1, lines), (1, lines), (1, "plain"), (None, lines), (None, None), (2, ""), (3, "\n")]
+    rows += [(4, "a@b.c\n" * 5000), (5, "a@b.c\nplain\n" * 5000)]
+    # These bytes are damaged on purpose: a character is cut short before the line break and before the address.
+    damaged = spark.range(6, 7).withColumn("text", F.lit(b"\xe2\x82\n\xf01.2.3.4").cast("string"))
+    found = personal_data.find(documents(rows).union(damaged)).select("doc_id", "spans").collect()
+    expected = [(doc_id, tuple(tuple(span.values()) for span in seed_spans(text))) for doc_id, text in rows]
+    assert Counter((doc_id, tuple(spans)) for doc_id, spans in found) == Counter([*expected, (6, ((3, 10, "ip"),))])
+
+
+@pytest.mark.parametrize("n_needles", [1, 9, 100])
+def test_a_search_for_many_needles_finds_what_single_searches_find(documents, n_needles):
+    rng, characters = random.Random(n_needles), 'ab .-^&[]\\|(*"\x00\té😀'
+    needles = ["".join(rng.choices(characters, k=rng.randint(2, 4))) for _ in range(n_needles)]
+    texts = ["", *needles, *("".join(rng.choices(characters, k=8)) for _ in range(500))]
+    result = by_id(documents([None, *texts]).withColumn("holds", holds_any(F.col("text"), needles)))
+    assert [row["holds"] for row in result] == [None, *(any(needle in text for needle in needles) for text in texts)]
+
+
+def test_many_contexts_are_counted_exactly_behind_one_search_for_their_beginnings(documents, table, capsys):
+    cues = [f"key{first}{second}: " for first in "abcdefghijklmnop" for second in "abcdefghijklmnop"]
+    contexts = table("pattern string", *({"pattern": cue} for cue in [*cues, "my keyab: ", '" end']))
+    needles = personal_data._needles(contexts)
+    assert needles == sorted({'" en', *(cue[:4] for cue in cues)})
+    texts = ["My KEYab: word\nplain\nmy\nkeyab: keypp: word", 'keyab: \nword" end\n" end', "keyab: k1", "", None]
+    places = personal_data._plain_places(documents(texts).select("text"), contexts, needles)
+    assert Counter(row.pattern for row in places.collect()) == {"keyab: ": 2, "my keyab: ": 1, "keypp: ": 1, '" end': 1}
+    places.explain()
+    assert "exists(" not in capsys.readouterr().out
